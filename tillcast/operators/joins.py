@@ -1,0 +1,33 @@
+"""Small join helpers."""
+
+from collections.abc import Collection, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A missing store or category is a value of its own, equal to itself.
+NULL_IS_A_VALUE = ("store_id", "category")
+
+
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: Collection[str] = NULL_IS_A_VALUE,
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which nulls of the ``null_safe`` keys match."""
+    if not set(keys) & set(null_safe):
+        return left.join(right, list(keys), how)
+    renamed = {key: f"_other_{key}" for key in keys}
+    matches = (f"{key} {'<=>' if key in null_safe else '='} {renamed[key]}" for key in keys)
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*renamed.values())
+
+
+def side_by_side(parts: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """Merge tables of at most one row per key into one; without keys, into a single row."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    values = (F.max(name).alias(name) for name in stacked.columns if name not in keys)
+    return stacked.groupBy(*keys).agg(*values)
