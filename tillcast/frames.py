@@ -1,14 +1,17 @@
-"""Small join helpers."""
+"""Small DataFrame helpers that the rest of the library shares."""
 
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A missing store or category is a value of its own, equal to itself.
 NULL_IS_A_VALUE = ("store_id", "category")
 
+MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 48
+
 
 def join_on(
     left: DataFrame,
@@ -31,3 +34,23 @@ def side_by_side(parts: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFr
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     values = (F.max(name).alias(name) for name in stacked.columns if name not in keys)
     return stacked.groupBy(*keys).agg(*values)
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """About how much memory a table of plain columns would take, by reading all of it."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Beyond the limit the table is left as it is, and a join with it shuffles both sides."""
+    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on columns that are costly to compute.
+
+    The optimizer pushes a plain filter below the projection, and so computes those columns
+    once more for every mention. It does not move a generator.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")

@@ -68,32 +68,24 @@ def initial_weights(seed: int) -> np.ndarray:
     return weights
 
 
-def predict(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """The next scaled value for each row of ``windows``."""
-    named, gate_matrix = tensors(weights), _gate_matrix(weights)
-    outputs = np.empty(len(windows), weights.dtype)
-    for start in range(0, len(windows), _SCORING_BLOCK):
-        block = windows[start : start + _SCORING_BLOCK]
-        step = Step.blank(len(block), weights.dtype)
-        for values in block.T:
-            _advance(gate_matrix, values, step, step)
-        outputs[start : start + len(block)] = _head(named, step.hidden)[1]
-    return outputs
-
-
 def roll_forward(
     weights: np.ndarray, windows: np.ndarray, floors: np.ndarray, steps: int
 ) -> np.ndarray:
-    """Predict ``steps`` values per window, feeding each back in no lower than its floor.
+    """Predict ``steps`` scaled values per window, feeding each back no lower than its floor.
 
     The returned predictions themselves are not floored.
     """
-    width = windows.shape[1]
-    known = np.hstack([windows, np.empty((len(windows), steps))])
+    named, gate_matrix = tensors(weights), _gate_matrix(weights)
     predictions = np.empty((len(windows), steps))
-    for step in range(steps):
-        predictions[:, step] = predict(weights, known[:, step : step + width])
-        known[:, width + step] = np.maximum(predictions[:, step], floors)
+    for start in range(0, len(windows), _SCORING_BLOCK):
+        block = slice(start, start + _SCORING_BLOCK)
+        recent = list(windows[block].T)
+        for step in range(steps):
+            state = Step.blank(len(recent[0]), weights.dtype)
+            for values in recent:
+                _advance(gate_matrix, values, state, state)
+            predictions[block, step] = _head(named, state.hidden)[1]
+            recent = [*recent[1:], np.maximum(predictions[block, step], floors[block])]
     return predictions
 
 

@@ -3,42 +3,68 @@
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import is_finite
+from tillcast.operators.ordering import Ordering, plan_ordering
 from tillcast.operators.skew import find_hot_groups
 from tillcast.sources.tables import SALES_COLUMNS, SALES_KEY
 
 
-def filter_valid(sales: DataFrame) -> DataFrame:
-    """Lines with a date, a SKU and finite, non-negative units. Zero is a real observation."""
-    return sales.where(
+def is_valid_sale() -> Column:
+    """A date, a SKU and finite, non-negative units. Zero is a real observation."""
+    return (
         F.col("sale_date").isNotNull()
         & F.col("sku_id").isNotNull()
         & F.col("units_sold").between(0, sys.float_info.max)
     )
 
 
-def dedupe_sales(
-    sales: DataFrame, scope: Sequence[str] = (), order_by: str = "line_id"
-) -> DataFrame:
-    """The first line by ``order_by`` for each date, store and SKU within ``scope``.
+def filter_valid(sales: DataFrame) -> DataFrame:
+    return sales.where(is_valid_sale())
+
 
-    A second line is dropped, not added. Copies collapse before the shuffle, and each column
-    is an aggregate of its own, so Spark does not read the ones that a caller leaves unused.
+def store_ordering(sales: DataFrame, scope: Sequence[str] = ()) -> Ordering:
+    """Each store's lines of a SKU by date. Only masses of copies can make such a group hot."""
+    return plan_ordering(sales, (*scope, "sku_id", "store_id"), ["sale_date"])
+
+
+def dedupe_sales(sales: DataFrame, ordering: Ordering, order_by: str = "line_id") -> DataFrame:
+    """The first line by ``order_by`` for each date, store and SKU. Others are dropped, not added.
+
+    The keys and order of ``ordering`` together must name those columns.
     """
-    keys = (*scope, *SALES_KEY)
-    others = [name for name in sales.columns if name not in (*keys, order_by)]
-    kept = (F.expr(f"min_by({name}, {order_by}) AS {name}") for name in others)
-    return sales.groupBy(*keys).agg(F.min(order_by).alias(order_by), *kept).select(*sales.columns)
+    return ordering.first_of_ties(_collapse_copies(sales, ordering, order_by), [order_by])
 
 
 def clean_sales(
-    sales: DataFrame, scope: Sequence[str] = (), order_by: str = "line_id"
+    sales: DataFrame, ordering: Ordering | None = None, order_by: str = "line_id"
 ) -> DataFrame:
-    """The rows that every analysis starts from: valid, and one per date, store and SKU."""
-    return dedupe_sales(filter_valid(sales), scope, order_by)
+    """The rows that every analysis starts from: valid, and one per date, store and SKU.
+
+    Cleaning takes one shuffle, which later steps reuse. By default it leaves each store's
+    series together and sorted. Pass the ``ordering`` of a later scan to share that one instead.
+    """
+    if ordering:
+        return dedupe_sales(filter_valid(sales), ordering, order_by)
+    ordering = store_ordering(sales)
+    return clean_sales(sales, ordering, order_by).drop(ordering.segment_column)
+
+
+def merge_lines(stored: DataFrame, lines: DataFrame, ordering: Ordering) -> DataFrame:
+    """Clean new ``lines`` together with the ``KeyedTable.history`` of rows stored before.
+
+    Per key this is the newest stored row, unless a line with a lower id has come. Such a line
+    has no ``_version``. ``stored_units`` are the units that its key held so far, if any.
+    """
+    arrived = _collapse_copies(filter_valid(lines), ordering, "line_id")
+    stored_line = F.when(F.isnotnull("_version"), F.col("line_id"))
+    return ordering.first_of_ties(
+        arrived.unionByName(stored, allowMissingColumns=True),
+        tiebreak=["line_id", F.desc_nulls_last("_version")],
+        over_ties={"stored_units": F.min_by("units_sold", stored_line)},
+    )
 
 
 def sum_sales(sales: DataFrame) -> DataFrame:
@@ -95,3 +121,13 @@ def dropped_lines(sales: DataFrame) -> DataFrame:
     return counted.select(
         "line_id", "reason", "deliveries", "kept_line_id", "dropped_units", "conflicting"
     )
+
+
+def _collapse_copies(sales: DataFrame, ordering: Ordering, order_by: str) -> DataFrame:
+    """Where one key has more lines than a task should get, aggregate them before any shuffle."""
+    if not ordering.tied_groups:
+        return sales
+    is_flooded = ordering.tied_groups.contains_row()
+    flooded = sales.where(is_flooded).groupBy(*ordering.keys, *ordering.order)
+    first = flooded.agg(F.min_by(F.struct("*"), order_by).alias("line")).select("line.*")
+    return sales.where(~is_flooded).unionByName(first)

@@ -6,6 +6,7 @@ All of it is worked out per store and SKU, where a group has at most one row per
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.frames import filter_computed
 from tillcast.operators.features import with_mean_and_deviation
 from tillcast.operators.ordering import Lags
 from tillcast.operators.series import BY_STORE
@@ -72,7 +73,8 @@ def demand_spikes(daily: DataFrame, span: int = WEEK, deviations: float = 3) ->
     rows = BY_STORE.scan(daily, lags=earlier).where(F.isnotnull(earlier.names[-1]))
     rows = with_mean_and_deviation(rows, earlier.names, "prior_mean", "prior_std")
     excess = F.col("units_sold") - F.col("prior_mean")
-    return rows.where(F.abs(excess) > deviations * F.col("prior_std") + TOLERANCE).select(
+    is_outside = F.abs(excess) > deviations * F.col("prior_std") + TOLERANCE
+    return filter_computed(rows, is_outside).select(
         "line_id",
         "sale_date",
         "store_id",

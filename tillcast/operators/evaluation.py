@@ -9,7 +9,7 @@ from tillcast.functions import arrays
 from tillcast.functions.rounding import exact_mean2
 from tillcast.models.scoring import Forecaster, Network, spread_evenly
 from tillcast.operators.forecasting import continuing, in_units, one_step
-from tillcast.operators.joins import side_by_side
+from tillcast.frames import side_by_side
 from tillcast.operators.ordering import plan_ordering
 from tillcast.operators.planning import overall_errors, with_errors
 from tillcast.operators.series import (

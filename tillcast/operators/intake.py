@@ -9,8 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.frames import filter_computed
 from tillcast.functions.parsing import parse_date, parse_number
 from tillcast.functions.rounding import round2
+from tillcast.operators.cleaning import is_valid_sale
 from tillcast.settings import DEFAULT_CATEGORY, DEFAULT_PRICE, DEFAULT_STORE, MIN_UPLOAD_ROWS
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import SALES_COLUMNS
@@ -109,8 +111,12 @@ def type_cells(cells: DataFrame, extra_date_formats: Sequence[str] = ()) -> Data
 
 
 def type_till_lines(till_lines: DataFrame) -> DataFrame:
-    """Type each till line once, however often it was delivered."""
-    return type_cells(till_lines.dropDuplicates(["till_line_id"]))
+    """Type each till line once. A line that is delivered again is equal in every column."""
+    return type_cells(till_lines.select("till_line_id", *CELL_BY_HEADER.values()).distinct())
+
+
+def usable_lines(typed: DataFrame) -> DataFrame:
+    return filter_computed(typed, is_valid_sale())
 
 
 def canonical_sales(typed: DataFrame, ids: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ question depends on its own length, not on how many names begin alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.frames import broadcast_if_small
 from tillcast.operators.planning import with_figures
 from tillcast.operators.questions import is_valid_question
 from tillcast.operators.runs import run_dates, run_in_force
@@ -18,8 +19,7 @@ from tillcast.sources.scratch import materialize
 
 # A name's anchor has the greatest of these widths that fits into it.
 _ANCHOR_WIDTHS = (12, 6, 3, 1)
-# The most pairs of anchor and length that are broadcast, at about 40 bytes each.
-MAX_BROADCAST_ANCHORS = 1_000_000
+_ANCHOR_BYTES = 40
 
 _NAME_IN_RUN = ("run_date", "name")
 
@@ -55,8 +55,7 @@ def _candidate_names(asked: DataFrame, records: DataFrame) -> DataFrame:
     """The distinct stretches of each text that share anchor and length with some name."""
     anchors = materialize(_anchors(records), "name-anchors")
     anchors_by_width = dict(anchors.groupBy("width").count().collect())
-    if sum(anchors_by_width.values()) <= MAX_BROADCAST_ANCHORS:
-        anchors = F.broadcast(anchors)
+    anchors = broadcast_if_small(anchors, sum(anchors_by_width.values()) * _ANCHOR_BYTES)
 
     asked = asked.repartition(task_count(asked.sparkSession), "question_id")
     widths = F.array(*map(F.lit, anchors_by_width)).cast("array<int>")

@@ -7,6 +7,7 @@ before it: how many rows, their sums, and their last few values. The cuts are co
 the plan, so a retried task puts every row where it was before.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,9 +15,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from tillcast.operators.joins import join_on
+from tillcast.frames import join_on
 from tillcast.operators.skew import HotGroups, group_hash_sql, sample_for_splitting
 
 
@@ -32,6 +33,13 @@ class Lags(NamedTuple):
         return [f"_{self.column}_{distance}_back" for distance in range(1, self.depth + 1)]
 
 
+class Cut(NamedTuple):
+    """Where a segment begins: the hash of its group, and the place in that group as JSON."""
+
+    group: int
+    place: str
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Groups by ``keys``, each sorted by the SQL expressions ``order``: ascending, nulls first.
@@ -41,12 +49,59 @@ class Ordering:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cut_groups: tuple[int, ...] = ()
-    cuts: Column | None = None
+    cuts: tuple[Cut, ...] = ()
+    place_type: DataType | None = None
 
     @property
     def hot_groups(self) -> HotGroups:
-        return HotGroups(self.keys, {g: cuts + 1 for g, cuts in Counter(self.cut_groups).items()})
+        """The groups that are cut."""
+        cut_counts = Counter(cut.group for cut in self.cuts)
+        return HotGroups(self.keys, {group: count + 1 for group, count in cut_counts.items()})
+
+    @property
+    def tied_groups(self) -> HotGroups:
+        """The groups in which more rows share one place than a segment should hold."""
+        return HotGroups(self.keys, {c.group: n for c, n in Counter(self.cuts).items() if n > 1})
+
+    @property
+    def segment_column(self) -> str:
+        """Named after the cuts, so that two orderings never take each other's segments."""
+        return f"_segment_{zlib.crc32(repr((self.keys, self.order, self.cuts)).encode()):08x}"
+
+    def segmented(self, rows: DataFrame) -> DataFrame:
+        """Add ``segment_column`` if there are cuts. Steps on rows that carry it share a shuffle.
+
+        It counts the cuts at or before each hot row, by binary search. Other rows get 0.
+        """
+        name = self.segment_column
+        if not self.cuts or name in rows.columns:
+            return rows
+        # Spark folds this into one array constant, however many cuts there are.
+        listed = F.lit(f"[{','.join(cut.place for cut in self.cuts)}]")
+        cuts = F.sort_array(F.from_json(listed, ArrayType(self.place_type)))
+        place = F.when(self.hot_groups.contains_row(), _place(self.keys, self.order))
+        rows, segment = rows.withColumns({"_place": place, name: F.lit(0)}), F.col(name)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << bit
+            passed = F.get(cuts, segment + (stride - 1)) <= F.col("_place")
+            rows = rows.withColumn(name, segment + F.when(passed, stride).otherwise(0))
+        return rows.drop("_place")
+
+    def first_of_ties(
+        self,
+        rows: DataFrame,
+        tiebreak: Sequence[str | Column],
+        over_ties: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """One ``segmented`` row per place, with the ``over_ties`` aggregates of all rows there."""
+        order = [F.expr(term) for term in self.order]
+        ties = Window.partitionBy(*self._partition_columns, *order)
+        rows = self.segmented(rows).withColumns({n: a.over(ties) for n, a in (over_ties or {}).items()})
+        in_order = Window.partitionBy(*self._partition_columns).orderBy(*order, *tiebreak)
+        repeats = F.row_number().over(in_order) > 1
+        for term in order:
+            repeats &= term.eqNullSafe(F.lag(term).over(in_order))
+        return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
     def scan(
         self,
@@ -56,15 +111,13 @@ class Ordering:
         running: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add columns that depend on a row's place in its group, with one shuffle of the rows.
+        """Add columns that depend on a row's place in its group. No two rows may share a place.
 
         ``position`` counts from 1. ``running`` sums non-null values up to and including each
         row. ``totals`` are aggregate functions over the whole group.
         """
         running, totals = running or {}, totals or {}
-        if self.cut_groups:
-            rows = self._with_segment(rows)
-        whole = Window.partitionBy(*self.keys, *(["_segment"] if self.cut_groups else []))
+        whole = Window.partitionBy(*self._partition_columns)
         in_order = whole.orderBy(*map(F.expr, self.order))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -74,64 +127,58 @@ class Ordering:
                 local[name] = F.lag(lags.column, distance).over(in_order)
         local |= {name: F.sum(value).over(so_far) for name, value in running.items()}
         local |= {name: aggregate.over(whole) for name, aggregate in totals.items()}
-        scanned = rows.withColumns(local)
-        if self.cut_groups:
-            scanned = self._connect_segments(scanned, rows, lags, running, totals)
+        segmented = self.segmented(rows)
+        scanned = segmented.withColumns(local)
+        if self.cuts:
+            context = self._segment_context(segmented, in_order, lags, running, totals)
+            scanned = self._connect_segments(scanned, context, lags, running, totals)
         if position:
             scanned = scanned.withColumn(position, F.col("_row").cast("long"))
-        return scanned.drop("_row", "_segment")
+        return scanned.drop("_row", *([] if segmented is rows else [self.segment_column]))
 
-    def _with_segment(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each hot row by binary search; other rows get 0."""
-        place = F.when(self.hot_groups.contains_row(), _place(self.keys, self.order))
-        rows = rows.withColumns({"_place": place, "_segment": F.lit(0)})
-        segment = F.col("_segment")
-        for bit in reversed(range(len(self.cut_groups).bit_length())):
-            stride = 1 << bit
-            passed = F.get(self.cuts, segment + (stride - 1)) <= F.col("_place")
-            rows = rows.withColumn("_segment", segment + F.when(passed, stride).otherwise(0))
-        return rows.drop("_place")
-
-    def _connect_segments(self, scanned, rows, lags, running, totals) -> DataFrame:
-        """Correct each segment's own results by what lies outside of it."""
-        context = self._segment_context(rows, lags, running, totals)
-        corrected = {"_row": F.expr("_row + coalesce(_context.rows, 0)")}
-        if lags:
-            for distance, name in enumerate(lags.names, start=1):
-                carried = f"try_element_at(_context.tail, _row - {distance + 1})"
-                corrected[name] = F.expr(f"if(_row > {distance}, {name}, {carried})")
-        corrected |= {name: F.expr(f"{name} + coalesce(_context.{name}, 0)") for name in running}
-        corrected |= {name: F.coalesce(f"_context.{name}", name) for name in totals}
-        # The context has one row per segment, and the sample's size bounds the segments.
-        on = (*self.keys, "_segment")
-        joined = join_on(scanned, F.broadcast(context), on, "left", null_safe=self.keys)
-        return joined.withColumns(corrected).select(*scanned.columns)
+    @property
+    def _partition_columns(self) -> tuple[str, ...]:
+        return (*self.keys, self.segment_column) if self.cuts else self.keys
 
-    def _segment_context(self, rows, lags, running, totals) -> DataFrame:
+    def _segment_context(self, rows, in_order, lags, running, totals) -> DataFrame:
         """Per segment of a hot group: what the earlier segments hold, and the group's totals."""
         rows = hot_rows = rows.where(self.hot_groups.contains_row())
         group = F.max(F.expr(group_hash_sql(self.keys))).alias("_group")
-        segments = Window.partitionBy("_group", *self.keys).orderBy("_segment")
+        segments = Window.partitionBy("_group", *self.keys).orderBy(self.segment_column)
         earlier = segments.rowsBetween(Window.unboundedPreceding, -1)
 
         sums = {"rows": F.lit(1), **running}
         own = [F.sum(value).alias(f"_own_{name}") for name, value in sums.items()]
         context = [F.sum(f"_own_{name}").over(earlier).alias(name) for name in sums]
         if lags:
-            backwards = Window.partitionBy(*self.keys, "_segment").orderBy(*_reverse(self.order))
-            rows = rows.withColumn("_from_end", -F.row_number().over(backwards))
-            last = F.when(F.col("_from_end") >= -lags.depth, F.struct("_from_end", lags.column))
-            own.append(F.sort_array(F.collect_list(last))[lags.column].alias("_own_tail"))
+            is_near_end = F.lead(self.segment_column, lags.depth).over(in_order).isNull()
+            numbered = F.struct(F.row_number().over(in_order), lags.column)
+            rows = rows.withColumn("_last", F.when(is_near_end, numbered))
+            own.append(F.sort_array(F.collect_list("_last"))[lags.column].alias("_own_tail"))
             # The summary has no empty segments, so `depth` of them hold at least `depth` values.
             tails = F.collect_list("_own_tail").over(segments.rowsBetween(-lags.depth, -1))
             context.append(F.flatten(tails).alias("tail"))
-        summary = rows.groupBy(*self.keys, "_segment").agg(group, *own)
+        summary = rows.groupBy(*self._partition_columns).agg(group, *own)
         if totals:
             overall = hot_rows.groupBy(*self.keys).agg(group, *(a.alias(n) for n, a in totals.items()))
             # Having no segment, this row sorts first in its group and joins with no input row.
             summary = summary.unionByName(overall, allowMissingColumns=True)
             context += [F.first(name).over(earlier).alias(name) for name in totals]
-        return summary.select(*self.keys, "_segment", F.struct(*context).alias("_context"))
+        return summary.select(*self._partition_columns, F.struct(*context).alias("_context"))
+
+    def _connect_segments(self, scanned, context, lags, running, totals) -> DataFrame:
+        """Correct each segment's own results by what lies outside of it."""
+        corrected = {"_row": F.expr("_row + coalesce(_context.rows, 0)")}
+        if lags:
+            for distance, name in enumerate(lags.names, start=1):
+                carried = f"try_element_at(_context.tail, _row - {distance + 1})"
+                corrected[name] = F.expr(f"if(_row > {distance}, {name}, {carried})")
+        corrected |= {name: F.expr(f"{name} + coalesce(_context.{name}, 0)") for name in running}
+        corrected |= {name: F.coalesce(f"_context.{name}", name) for name in totals}
+        # The context has one row per segment, and the sample's size bounds the segments.
+        on = self._partition_columns
+        joined = join_on(scanned, F.broadcast(context), on, "left", null_safe=self.keys)
+        return joined.withColumns(corrected).select(*scanned.columns)
 
 
 def plan_ordering(like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
@@ -147,13 +194,8 @@ def plan_ordering(like: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     places = sample.select(_place(keys, order).alias("place"))
     number = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
     chosen = places.withColumn("number", number).where(F.col("number") % per_piece == 0)
-    cuts = chosen.select("place.group", F.to_json("place").alias("text")).collect()
-    if not cuts:
-        return Ordering(keys, order)
-    # Spark folds this into one array constant, however many cuts there are.
-    listed = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
-    parsed = F.from_json(listed, ArrayType(places.schema["place"].dataType))
-    return Ordering(keys, order, tuple(cut.group for cut in cuts), F.sort_array(parsed))
+    cuts = sorted(map(Cut._make, chosen.select("place.group", F.to_json("place")).collect()))
+    return Ordering(keys, order, tuple(cuts), places.schema["place"].dataType)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

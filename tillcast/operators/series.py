@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.cleaning import filter_valid
-from tillcast.operators.joins import join_on, side_by_side
+from tillcast.operators.cleaning import clean_sales, filter_valid
+from tillcast.frames import join_on, side_by_side
 from tillcast.operators.ordering import Lags, Ordering, last_rows, plan_ordering
 from tillcast.operators.skew import HotGroups
 from tillcast.settings import (
@@ -39,7 +39,13 @@ SCALERS_SCHEMA = "sku_id string, row_count bigint, mean_units double, scale doub
 
 def series_ordering(sales: DataFrame, keys: Sequence[str] = SKU) -> Ordering:
     """The order of each series, with hot ones cut up. Raw sales will do as input."""
-    return plan_ordering(sales, keys, SERIES_ORDER)
+    return plan_ordering(sales, keys, [name for name in SERIES_ORDER if name not in keys])
+
+
+def ordered_series(sales: DataFrame) -> tuple[DataFrame, Ordering]:
+    """Raw sales cleaned under the order of each SKU's series, and that order to scan them by."""
+    ordering = series_ordering(sales)
+    return clean_sales(sales, ordering), ordering
 
 
 def attribute_aggregates() -> list[Column]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.joins import join_on
+from tillcast.frames import join_on
 from tillcast.session import task_count
 from tillcast.settings import SEED
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.rounding import cents
-from tillcast.operators.joins import side_by_side
+from tillcast.frames import side_by_side
 from tillcast.operators.ordering import last_rows, plan_ordering
 from tillcast.operators.series import SERIES_ORDER, SKU
 from tillcast.settings import WEEK

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.cleaning import clean_sales
+from tillcast.frames import filter_computed
+from tillcast.operators.cleaning import clean_sales, store_ordering
 from tillcast.operators.intake import (
     CELL_BY_HEADER,
     OPTIONAL_HEADERS,
@@ -32,31 +33,30 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
 
 def header_report(uploads: DataFrame) -> DataFrame:
     """Per readable file: the required columns it lacks, those defaulted and those dropped."""
-    unknown = F.array_except("header", F.lit(list(CELL_BY_HEADER)))
-    report = F.struct(
+    return filter_computed(split_files(uploads), F.isnotnull("header")).select(
+        "upload_id",
         F.col("header").alias("header_names"),
         _absent(REQUIRED_HEADERS).alias("missing_required"),
         _absent(OPTIONAL_HEADERS).alias("defaulted"),
-        F.sort_array(unknown).alias("dropped"),
+        F.sort_array(F.array_except("header", F.lit(list(CELL_BY_HEADER)))).alias("dropped"),
         F.size("records").cast("long").alias("row_count"),
     )
-    # A filter would be pushed below the splitting and repeat it; an empty array drops the row.
-    if_readable = F.when(F.isnotnull("header"), F.array(report))
-    return split_files(uploads).select("upload_id", F.inline(if_readable))
 
 
 def bad_records(uploads: DataFrame) -> DataFrame:
     """The records whose date or units get a file rejected, with the cells as they were sent."""
-    complete = file_cells(uploads).where("row_no IS NOT NULL")
-    flagged = type_cells(complete).withColumns(
-        {"bad_date": F.isnull("sale_date"), "bad_units": F.isnull("units_sold")}
-    )
-    record = F.struct(
-        "upload_id", "row_no", "retailer_id", "sku_id", "date_text", "units_text",
-        "bad_date", "bad_units",
-    )
+    typed = type_cells(file_cells(uploads).where("row_no IS NOT NULL"))
     is_bad = F.isnotnull("problem") & (F.size(_absent(REQUIRED_HEADERS)) == 0)
-    return flagged.select(F.inline(F.when(is_bad, F.array(record))))
+    return filter_computed(typed, is_bad).selectExpr(
+        "upload_id",
+        "row_no",
+        "retailer_id",
+        "sku_id",
+        "date_text",
+        "units_text",
+        "sale_date IS NULL AS bad_date",
+        "units_sold IS NULL AS bad_units",
+    )
 
 
 def typed_records(uploads: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def upload_changes(records: DataFrame, verdicts: DataFrame) -> DataFrame:
         "upload_id AS compared_in",
         "stack(2, upload_id, true, previous_upload_id, false) AS (upload_id, is_new)",
     )
-    keyed = clean_sales(records, scope=["upload_id"], order_by="row_no")
+    keyed = clean_sales(records, store_ordering(records, ["upload_id"]), order_by="row_no")
     filed = find_hot_groups(records, ["upload_id"]).join(keyed, roles, spread_by=["row_no"])
     compared = filed.groupBy(F.col("compared_in").alias("upload_id"), *SALES_KEY).agg(
         F.expr("max(units_sold) FILTER (WHERE is_new) AS new"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import filter_valid
-from tillcast.operators.joins import join_on
+from tillcast.frames import join_on
 from tillcast.sources.tables import SALES_COLUMNS, SALES_KEY, SALES_SCHEMA
 from tillcast.sources.versions import KeyedTable
 

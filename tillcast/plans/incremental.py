@@ -10,7 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.cleaning import filter_valid
+from tillcast.frames import filter_computed
+from tillcast.operators.cleaning import filter_valid, merge_lines
 from tillcast.operators.features import (
     DEFAULT_LAGS,
     TRAILING_FEATURES,
@@ -26,8 +27,6 @@ FEATURE_TABLE_SCHEMA = (
     "line_id bigint, sale_date date, store_id string, sku_id string, units_sold double, "
     f"{TRAILING_FEATURES_SCHEMA}, batch_month date"
 )
-_LINE = ("line_id", "units_sold", "batch_month")
-_COMPARED = ("line_id", *TRAILING_FEATURES)
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -42,33 +41,35 @@ def refresh_by_month(sales: DataFrame, table: KeyedTable) -> None:
     """
     lines = sales.withColumn("batch_month", F.trunc(F.to_date("received_at"), "month"))
     months = sorted(row.batch_month for row in lines.select("batch_month").distinct().collect())
-    ordering = series_ordering(sales.select(*SALES_KEY).union(table.stored_keys()))
+    ordering = series_ordering(sales.select(*SALES_KEY).union(table.history().select(*SALES_KEY)))
     for month in months:
         label = f"month-{month:%Y-%m}"
         if not table.has_applied(label):
-            table.upsert(changed_features(_arrived_in(lines, month), table, ordering), label)
-
-
-def changed_features(lines: DataFrame, table: KeyedTable, ordering: Ordering) -> DataFrame:
-    """The feature rows that ``lines``, with their ``batch_month``, add to or alter in ``table``."""
-    arrived = filter_valid(lines).select(*SALES_KEY, *_LINE)
-    touched = arrived.groupBy("sku_id").agg(F.min("sale_date").alias("since"))
-
-    def affected(stored: DataFrame) -> DataFrame:
-        own = ordering.hot_groups.join(stored, touched, SERIES_ORDER)
-        backwards = Window.partitionBy("sku_id").orderBy(*map(F.desc_nulls_last, SERIES_ORDER))
-        context = own.where("sale_date < since").withColumn("distance", F.dense_rank().over(backwards))
-        context = context.where(F.col("distance") <= max(DEFAULT_LAGS))
-        return context.unionByName(own.where("sale_date >= since"), allowMissingColumns=True)
-
-    before = {f"stored_{name}": F.col(name) for name in _COMPARED}
-    stored = table.read(affected).withColumns(before).drop(*TRAILING_FEATURES)
-    rows = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*SALES_KEY).agg(
-        *(F.min_by(name, "line_id").alias(name) for name in _LINE),
-        *(F.max(name).alias(name) for name in ("distance", *before)),
+            apply_batch(_arrived_in(lines, month), table, ordering, label)
+
+
+def apply_batch(
+    lines: DataFrame, table: KeyedTable, ordering: Ordering, label: str | None = None
+) -> None:
+    """Upsert the feature rows that ``lines``, each with its ``batch_month``, add or alter."""
+    lines = filter_valid(lines).select(*SALES_KEY, "line_id", "units_sold", "batch_month")
+    touched = lines.groupBy("sku_id").agg(F.min("sale_date").alias("since"))
+    stored = table.history().withColumnsRenamed({n: f"stored_{n}" for n in TRAILING_FEATURES})
+    stored = ordering.hot_groups.join(stored, touched, SERIES_ORDER)
+
+    # Versions of one row share a rank, so this keeps the last seven rows in all their versions.
+    backwards = Window.partitionBy("sku_id").orderBy(*map(F.desc_nulls_last, SERIES_ORDER))
+    context = (
+        stored.where("sale_date < since")
+        .withColumn("distance", F.dense_rank().over(backwards))
+        .where(F.col("distance") <= max(DEFAULT_LAGS))
     )
-    unchanged = " AND ".join(f"{name} <=> stored_{name}" for name in _COMPARED)
-    return trailing_features(rows, ordering).where(f"distance IS NULL AND NOT ({unchanged})")
+    affected = context.unionByName(stored.where("sale_date >= since"), allowMissingColumns=True)
+
+    rows = trailing_features(merge_lines(affected, lines, ordering), ordering)
+    unchanged = " AND ".join(f"{name} <=> stored_{name}" for name in TRAILING_FEATURES)
+    changed = filter_computed(rows, F.expr(f"distance IS NULL AND NOT ({unchanged})"))
+    table.upsert(changed, label, replaces="stored_units IS NOT NULL")
 
 
 def _arrived_in(lines: DataFrame, month: date) -> DataFrame:

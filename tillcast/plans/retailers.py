@@ -78,32 +78,34 @@ def receive_uploads(uploads: DataFrame, store: RetailerStore) -> None:
     A retailer's latest accepted upload replaces its current sales, and its earliest is kept
     as the baseline. The order of arrival does not matter.
     """
-    unseen = uploads.join(store.verdicts.read(), "upload_id", "left_anti")
+    known = store.verdicts.read()
+    unseen = uploads.join(known, "upload_id", "left_anti")
     records = materialize(typed_records(unseen), "upload-records")
     verdicts, hot_uploads = run_together(
         store.spark,
         lambda: materialize(upload_verdicts(records), "upload-verdicts"),
         lambda: find_hot_groups(records, ["upload_id"]),
     )
-    standing = standing_uploads(store.verdicts.read().unionByName(verdicts))
+    standing = standing_uploads(known.unionByName(verdicts))
+    accepted = verdicts.where("status = 'accepted'").select("upload_id", "saved_as")
 
-    def records_of(chosen: DataFrame) -> DataFrame:
-        return hot_uploads.join(records, chosen, spread_by=["row_no"])
+    def archive() -> None:
+        rows = hot_uploads.join(records, accepted, spread_by=["row_no"])
+        in_order = rows.orderBy("upload_id", "sku_id", "sale_date", "row_no")
+        store.archive.replace_groups(accepted, in_order)
 
-    accepted = records_of(verdicts.where("status = 'accepted'").select("upload_id", "saved_as"))
-    earliest = records_of(standing.selectExpr("earliest_upload_id AS upload_id"))
-    latest = records_of(standing.selectExpr("latest_upload_id AS upload_id"))
+    def install(table: KeyedTable, upload_column: str) -> None:
+        chosen = standing.select(*RETAILER, F.col(upload_column).alias("upload_id"))
+        chosen = chosen.join(accepted, "upload_id", "left_semi")
+        rows = hot_uploads.join(records, chosen, spread_by=["row_no"], how="left_semi")
+        table.replace_groups(chosen, rows)
 
     def back_up_then_replace() -> None:
-        store.baseline.upsert(earliest)
-        store.current.upsert(latest)
+        install(store.baseline, "earliest_upload_id")
+        install(store.current, "latest_upload_id")
 
-    run_together(
-        store.spark,
-        lambda: store.archive.upsert(accepted.orderBy("upload_id", "sku_id", "sale_date", "row_no")),
-        back_up_then_replace,
-    )
-    store.verdicts.upsert(verdicts)
+    run_together(store.spark, archive, back_up_then_replace)
+    store.verdicts.append(verdicts)
 
 
 def restore_baseline(
@@ -113,7 +115,7 @@ def restore_baseline(
     baseline = store.baseline.read()
     if retailers is not None:
         baseline = _rows_of(baseline, retailers)
-    store.current.upsert(baseline)
+    store.current.replace_groups(baseline.select(*RETAILER).distinct(), baseline)
     refresh_retailers(store, epochs)
 
 
@@ -133,11 +135,11 @@ def refresh_retailers(store: RetailerStore, epochs: int = UPLOAD_EPOCHS) -> None
         lambda: series_ordering(current, (*RETAILER, "sku_id")),
         lambda: find_hot_groups(current, RETAILER),
     )
-    daily = clean_sales(sales, RETAILER, order_by="row_no")
+    daily = clean_sales(sales, ordering, order_by="row_no")
     daily = materialize(calendar_features(trailing_features(daily, ordering)), "features")
 
     def replace_all(outputs: list[tuple[KeyedTable, DataFrame]]) -> None:
-        run_together(store.spark, *(partial(t.upsert, rows, clearing=stale) for t, rows in outputs))
+        run_together(store.spark, *(partial(t.replace_groups, stale, rows) for t, rows in outputs))
 
     def store_etl() -> None:
         replace_all(

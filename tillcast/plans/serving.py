@@ -23,12 +23,13 @@ def publish_runs(records: DataFrame, table: KeyedTable) -> None:
     runs = forecast_points(records).groupBy("run_date").agg(F.min("sale_date"), F.max("sale_date"))
     for run_date, first_day, last_day in sorted(runs.collect()):
         run = records.where(F.col("run_date") == run_date)
-        table.upsert(_merged(run, table, first_day, last_day), label=f"run-{run_date}")
+        merged = _merged(run, table, first_day, last_day)
+        table.upsert(merged, label=f"run-{run_date}", replaces="versions > 1")
 
 
 def _merged(run: DataFrame, table: KeyedTable, first_day: date, last_day: date) -> DataFrame:
     """The run's points merged with what is stored for its days, which may be older or newer."""
-    stored = table.read(lambda rows: rows.where(F.col("sale_date").between(first_day, last_day)))
+    stored = table.read(F.col("sale_date").between(first_day, last_day))
     stored = stored.selectExpr(
         *SKU_DAY,
         "struct(run_date, step, units) AS newest",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import intake, uploads
-from tillcast.operators.cleaning import filter_valid
 from tillcast.operators.summaries import aggregate_daily
 from tillcast.plans import retailers
 from tillcast.plans.retailers import RetailerStore
@@ -68,7 +67,8 @@ def type_till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregate_till_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales table, summed from the usable till lines."""
-    return published(aggregate_daily(filter_valid(_till_lines(spark, data_dir))), "daily-sales")
+    daily = aggregate_daily(intake.usable_lines(_till_lines(spark, data_dir)))
+    return published(daily, "daily-sales")
 
 
 def till_value_faults(spark: SparkSession, data_dir: str) -> DataFrame:

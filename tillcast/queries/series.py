@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import series
-from tillcast.operators.ordering import Ordering
 from tillcast.operators.skew import find_hot_groups
 from tillcast.queries.inputs import daily_sales, published, raw_sales
 
@@ -55,19 +54,15 @@ def split_windows_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's rows with the last 14 marked, scaled without regard to those."""
-    ordering = _ordering(spark, data_dir)
-    split = series.holdout_split(daily_sales(spark, data_dir), ordering)
+    daily, ordering = series.ordered_series(raw_sales(spark, data_dir))
+    split = series.holdout_split(daily, ordering)
     standardized = series.standardize_without_holdout(split, ordering)
     return standardized.select("line_id", "sku_id", "pos", "units_sold", "is_holdout", "z")
 
 
 def sku_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.training_windows(daily_sales(spark, data_dir), _ordering(spark, data_dir))
+    return series.training_windows(*series.ordered_series(raw_sales(spark, data_dir)))
 
 
 def pooled_training_set(spark: SparkSession, data_dir: str) -> series.TrainingSet:
-    return series.split_windows(daily_sales(spark, data_dir), _ordering(spark, data_dir))
-
-
-def _ordering(spark: SparkSession, data_dir: str) -> Ordering:
-    return series.series_ordering(raw_sales(spark, data_dir))
+    return series.split_windows(*series.ordered_series(raw_sales(spark, data_dir)))

@@ -42,7 +42,7 @@ def stream_till_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest lag and rolling features of every store and SKU."""
     output = _backfilled(spark, data_dir, "retail_sales", sales.start_latest_features)
-    return sales.latest_features_table(spark, output).read()
+    return sales.read_latest_features(spark, output)
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

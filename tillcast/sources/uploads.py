@@ -4,6 +4,7 @@ Spark's CSV reader takes one layout for all files and repairs broken quoting sil
 files are split with JVM regular expressions instead. A field that opens with a double quote
 may hold commas, line breaks and doubled quotes; any other quote is plain text. Every
 quantifier is possessive, which keeps matching linear and off the stack for files of any size.
+Text without any quote, which is most of it, is simply split at line ends and commas.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillcast.session import task_count
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 # Filled in with the number of commas in the header, this matches a whole readable file.
 _READABLE_FILE = rf"\A(?:(?!\z){_FIELD}(?:,{_FIELD}){{0,%d}}+(?:\r?\n|\z))*+\z"
 
@@ -45,18 +46,24 @@ def split_files(uploads: DataFrame) -> DataFrame:
     A file is unreadable if it has no record, leaves a quote open, or has a record with more
     fields than the header. A byte-order mark and empty lines are ignored.
     """
-    has_mark = F.col("csv_text").startswith("\N{BYTE ORDER MARK}")
-    text = F.when(has_mark, F.substr("csv_text", F.lit(2))).otherwise(F.col("csv_text"))
+    text = F.col("csv_text")
+    has_mark, has_quotes = text.startswith("\N{BYTE ORDER MARK}"), F.col("has_quotes")
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     files = (
-        uploads.withColumn("csv_text", text)
-        .withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
+        uploads.withColumn("csv_text", F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text))
+        .withColumn("has_quotes", text.contains('"'))
+        .withColumn("records", F.when(has_quotes, _extract_all(text, _RECORD)).otherwise(lines))
         .withColumn("header", F.transform(_fields(F.get("records", 0)), _header_name))
     )
-    pattern = F.format_string(_READABLE_FILE, F.size("header") - 1)
-    readable = F.when(F.isnotnull("header"), F.regexp_like("csv_text", pattern))
+    width = F.size("header")
+    readable = (
+        F.when(F.isnull("header"), False)
+        .when(has_quotes, F.regexp_like(text, F.format_string(_READABLE_FILE, width - 1)))
+        .otherwise(F.forall("records", lambda record: _comma_count(record) < width))
+    )
     files = files.withColumn("header", F.when(readable, F.col("header")))
     data_records = F.when(F.isnotnull("header"), F.slice("records", 2, F.size("records")))
-    return files.withColumn("records", data_records).drop("csv_text")
+    return files.withColumn("records", data_records).drop("csv_text", "has_quotes")
 
 
 def file_cells(uploads: DataFrame) -> DataFrame:
@@ -87,12 +94,19 @@ def file_cells(uploads: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    """Most records have no quotes and need nothing more than a split at the commas."""
     terminated = F.concat(record, F.lit(","))
-    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1), _unquote)
+    quoted = F.transform(_extract_all(terminated, rf"\G({_FIELD}),"), _unquote)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def _extract_all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+
+def _comma_count(record: Column) -> Column:
+    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+
+
 def _unquote(field: Column) -> Column:
     quoted_part = rf'\A"({_INSIDE_QUOTES})"'
     inside = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))

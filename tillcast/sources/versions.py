@@ -6,19 +6,22 @@ supersedes the old output without deleting anything. One job writes to a path at
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.frames import broadcast_if_small, measure_bytes
 from tillcast.sources.files import read_table, write_table
 
 _MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"v(\d{8})-(.+)")
+_DIGITS = 8
+_FOLDER = re.compile(rf"/(v(\d{{{_DIGITS}}})-([^/]+))(?:/{_MARKER})?$")
 _WHOLE = "whole"
 
 
@@ -37,17 +40,13 @@ class Versions:
 
     def live(self) -> list[Version]:
         """The newest whole version and the changes published after it, oldest first."""
-        versions = []
-        for version in filter(self._is_published, reversed(self._started())):
-            versions.append(version)
-            if version.label == _WHOLE:
-                break
-        return versions[::-1]
-
-    def find(self, label: str | None = None) -> Version | None:
+        published = self._matching(f"v*/{_MARKER}")
+        wholes = (n for n, version in enumerate(published) if version.label == _WHOLE)
+        return published[max(wholes, default=0) :]
+
+    def find(self, label: str = "*") -> Version | None:
         """The newest published version, or the newest one with that label."""
-        wanted = (v for v in reversed(self._started()) if label in (None, v.label))
-        return next(filter(self._is_published, wanted), None)
+        return max(self._matching(f"v{'?' * _DIGITS}-{label}/{_MARKER}"), default=None)
 
     def current_folder(self) -> str:
         version = self.find()
@@ -58,33 +57,32 @@ class Versions:
     @contextmanager
     def publishing(self, label: str = _WHOLE) -> Iterator[str]:
         """Yield a new folder, and publish it if the block ends without an error."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        folder = f"{self.path}/v{number:08d}-{label}"
+        number = max((version.number for version in self._matching("v*")), default=0) + 1
+        folder = f"{self.path}/v{number:0{_DIGITS}d}-{label}"
         yield folder
-        file_system, marker = self._locate(f"{folder}/{_MARKER}")
-        file_system.create(marker, False).close()
+        self._file_system.create(self._hadoop_path(f"{folder}/{_MARKER}"), False).close()
 
-    def _started(self) -> list[Version]:
-        file_system, root = self._locate(self.path)
-        entries = file_system.listStatus(root) if file_system.exists(root) else []
-        names = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-        return sorted(Version(int(n[1]), n[2], f"{self.path}/{n[0]}") for n in names if n)
+    def _matching(self, pattern: str) -> list[Version]:
+        entries = self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
+        names = (_FOLDER.search(entry.getPath().toString()) for entry in entries)
+        return sorted(Version(int(n[2]), n[3], f"{self.path}/{n[1]}") for n in names if n)
 
-    def _is_published(self, version: Version) -> bool:
-        file_system, marker = self._locate(f"{version.folder}/{_MARKER}")
-        return file_system.exists(marker)
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
-    def _locate(self, path: str):
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that takes upserts at the cost of the change, not of the table.
+    """A table that takes changes at the cost of the change, not of the table.
 
-    An upsert stores only its own rows. They replace all earlier rows with the same ``keys``,
-    which may identify one row (a store's day) or several (a retailer's data set).
+    A change stores only its own rows, and flags those that replace earlier ones. Reading takes
+    the replaced rows out by an anti join. ``keys`` may identify one row (a store's day) or a
+    group of them (a retailer's data set). A change with a ``label`` is applied only once.
     """
 
     spark: SparkSession
@@ -92,77 +90,84 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     file_format: str = "parquet"
-    max_live_versions: int = 16
+    max_live_versions: int = 32
 
     @property
     def versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
-    def is_new(self) -> bool:
-        return self.versions.find() is None
-
     def has_applied(self, label: str) -> bool:
         return self.versions.find(label) is not None
 
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those that ``select_keys`` keeps.
-
-        ``select_keys`` sees superseded rows too, so it must choose by key columns alone. In
-        return it runs at the scan, and only the chosen keys are shuffled.
-        """
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where``, a condition on the keys alone, is applied at the scan."""
         live = self.versions.live()
-        rows = self._scan(live)
-        if select_keys:
-            rows = select_keys(rows)
-        if len(live) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.where("NOT _removed").drop("_version", "_age", "_removed")
-
-    def stored_keys(self) -> DataFrame:
-        """The keys of all stored rows, superseded ones included: a cheap view of their spread."""
-        return self._scan(self.versions.live()).select(*self.keys)
+        rows, later = self._scan(live), self._scan(live[1:])
+        if where is not None:
+            rows, later = rows.where(where), later.where(where)
+        replaced = later.where("_replaces").selectExpr(
+            *(f"{name} AS _replaced_{name}" for name in (*self.keys, "_version"))
+        )
+        size = measure_bytes(replaced) if len(live) > 1 else 0
+        if size:
+            same_key = " AND ".join(f"{key} <=> _replaced_{key}" for key in self.keys)
+            is_older = F.expr(f"{same_key} AND _version < _replaced__version")
+            rows = rows.join(broadcast_if_small(replaced, size), is_older, "left_anti")
+        return self._without_bookkeeping(rows)
+
+    def history(self) -> DataFrame:
+        """The stored rows with their ``_version``, replaced ones included. A plain scan."""
+        return self._without_bookkeeping(self._scan(self.versions.live()), "_version")
 
     def changes(self, label: str) -> DataFrame:
-        """The rows that the upsert with this label stored."""
-        rows = self._scan([self.versions.find(label)])
-        return rows.where("NOT _removed").drop("_version", "_removed")
+        """The rows that the change with this label stored."""
+        return self._without_bookkeeping(self._scan([self.versions.find(label)]))
 
-    def upsert(
-        self, rows: DataFrame, label: str | None = None, clearing: DataFrame | None = None
-    ) -> None:
-        """Insert or replace ``rows``. A label that was applied before makes this a no-op.
+    def upsert(self, rows: DataFrame, label: str | None = None, replaces: str = "true") -> None:
+        """Insert or replace single rows. ``replaces`` may be false for keys known to be new."""
+        self._change(self._flagged(rows, replaces), label)
 
-        The keys in ``clearing`` lose their earlier rows even if ``rows`` has none for them.
-        """
-        if label and self.has_applied(label):
-            return
-        live_count = len(self.versions.live())
-        if live_count >= self.max_live_versions:
-            self.compact()
-        self._store(rows, label or "change", clearing if live_count else None)
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        self.upsert(rows, label, replaces="false")
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Give each key in ``groups`` its ``rows``, possibly none, in place of those it had."""
+        markers = groups.selectExpr(*self.keys, "true AS _replaces", "false AS _is_row")
+        rows = self._flagged(rows, "false")
+        is_first = self.versions.find() is None
+        self._change(rows if is_first else rows.unionByName(markers, allowMissingColumns=True))
 
     def replace(self, rows: DataFrame) -> None:
-        self._store(rows, _WHOLE)
+        self._store(self._flagged(rows, "false"), _WHOLE)
 
     def compact(self) -> None:
-        """Fold the changes into one whole version, which is then read without a shuffle."""
+        """Fold the changes into one whole version."""
         if len(self.versions.live()) > 1:
             self.replace(self.read())
 
-    def _store(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
-        columns = StructType.fromDDL(self.schema).names
-        rows = rows.selectExpr(*columns, "false AS _removed")
-        if clearing is not None:
-            cleared = clearing.selectExpr(*self.keys, "true AS _removed")
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
+    def _change(self, rows: DataFrame, label: str | None = None) -> None:
+        if label and self.has_applied(label):
+            return
+        if len(self.versions.live()) >= self.max_live_versions:
+            self.compact()
+        self._store(rows, label or "change")
+
+    def _store(self, rows: DataFrame, label: str) -> None:
         previous = self.versions.find()
         rows = rows.withColumn("_version", F.lit(previous.number + 1 if previous else 1))
         with self.versions.publishing(label) as folder:
             write_table(rows, folder, self.file_format)
 
+    def _flagged(self, rows: DataFrame, replaces: str) -> DataFrame:
+        return rows.selectExpr(*self._columns, f"{replaces} AS _replaces", "true AS _is_row")
+
+    def _without_bookkeeping(self, rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.where("_is_row").selectExpr(*self._columns, *kept)
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = f"{self.schema}, _removed boolean, _version int"
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
+        schema = f"{self.schema}, _replaces boolean, _is_row boolean, _version int"
         return read_table(self.spark, [v.folder for v in versions], schema, self.file_format)

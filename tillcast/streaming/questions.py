@@ -47,7 +47,7 @@ def start_question_answers(
         )
         run_together(
             spark,
-            lambda: answers.upsert(answered.where("is_valid"), label),
+            lambda: answers.append(answered.where("is_valid"), label),
             lambda: add_to_totals(counts, additions, label),
         )
 

@@ -7,6 +7,7 @@ No job has a watermark: data may arrive weeks late and must still count.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ BatchHandler = Callable[[DataFrame, str], None]
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
 
+_ROWS_PER_FILE = 250_000
+
 # The ids seen so far grow without bound, so they belong on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,13 +70,14 @@ def backfill(
 
     After each delivery the job is started from its checkpoint, catches up and stops.
     """
-    seconds = F.expr(f"timestampdiff(SECOND, timestamp_ntz'1970-01-01', {arrival_column})")
-    first, last = history.agg(F.min(seconds), F.max(seconds)).first()
+    first, last = history.agg(F.min(arrival_column), F.max(arrival_column)).first()
     if first is None:
         return
-    delivery = F.width_bucket(seconds, F.lit(first), F.lit(last + 1), F.lit(deliveries))
-    for number in range(1, deliveries + 1):
-        history.where(delivery == number).write.mode("append").parquet(landing)
+    span = (last - first) / deliveries + timedelta(seconds=1)
+    for number in range(deliveries):
+        since, until = (f"timestamp_ntz'{first + span * n}'" for n in (number, number + 1))
+        delivery = history.where(f"{arrival_column} >= {since} AND {arrival_column} < {until}")
+        delivery.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(landing, mode="append")
         start_job().awaitTermination()
 
 

@@ -1,27 +1,27 @@
 """Streaming jobs over the sales feed.
 
 Any line may displace an earlier one, however old, so their state is the stored table of clean
-sales itself. Each micro-batch is first absorbed into that table, and then whatever depends on
-the rows that changed is brought up to date.
+sales itself. Each micro-batch is first absorbed into that table. Whatever depends on the rows
+that changed is then brought forward from those rows, not recomputed from all history.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.rounding import exact_sum
 from tillcast.models.scoring import Forecaster
-from tillcast.operators.cleaning import clean_sales
-from tillcast.operators.features import TRAILING_FEATURES_SCHEMA, trailing_features
+from tillcast.operators.cleaning import merge_lines, store_ordering
+from tillcast.operators.features import TRAILING_FEATURES, TRAILING_FEATURES_SCHEMA
 from tillcast.operators.forecasting import forecast_arrays
-from tillcast.operators.joins import join_on
 from tillcast.operators.monitoring import SKU_DAY, forecast_points
-from tillcast.operators.series import BY_STORE, SERIES_ORDER, SKU, series_profiles
-from tillcast.operators.skew import HotGroups, find_hot_groups
+from tillcast.operators.series import BY_STORE, SKU
+from tillcast.operators.skew import find_hot_groups
 from tillcast.sources.tables import CLEAN_SALES_SCHEMA, SALES_KEY
 from tillcast.sources.versions import KeyedTable
+from tillcast.streaming import series_state
 from tillcast.streaming.runner import CATCH_UP, start
 from tillcast.streaming.totals import add_to_totals
 
@@ -36,16 +36,22 @@ _ERROR_TERMS = {
 
 
 def clean_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The date leads the key, so that stored rows cluster by it and old days can be skipped."""
-    schema = f"{CLEAN_SALES_SCHEMA}, days_late int, displaced_units double, batch string"
-    return KeyedTable(spark, f"{output}/clean_sales", schema, ("sale_date", "sku_id", "store_id"))
+    """Each row notes its ``batch``, and the ``stored_units`` of the line that it displaced."""
+    schema = f"{CLEAN_SALES_SCHEMA}, days_late int, stored_units double, batch string"
+    return KeyedTable(spark, f"{output}/clean_sales", schema, SALES_KEY)
 
 
-def latest_features_table(spark: SparkSession, output: str) -> KeyedTable:
+def units_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The clean table cut down to what the jobs on top of it need."""
     schema = (
-        "sku_id string, store_id string, row_count bigint, sale_date date, units_sold double, "
-        f"{TRAILING_FEATURES_SCHEMA}"
+        "line_id bigint, sale_date date, store_id string, sku_id string, units_sold double, "
+        "stored_units double, batch string"
     )
+    return KeyedTable(spark, f"{output}/clean_units", schema, SALES_KEY)
+
+
+def latest_features_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = f"{series_state.SCHEMA}, sale_date date, units_sold double, {TRAILING_FEATURES_SCHEMA}"
     return KeyedTable(spark, f"{output}/latest_features", schema, BY_STORE.keys)
 
 
@@ -63,38 +69,43 @@ def error_sums_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_clean_sales(feed: DataFrame, output: str, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Keep one stored row per date, store and SKU, with how many days late it came."""
     clean = clean_table(feed.sparkSession, output)
-    return start(feed, lambda lines, label: absorb(lines, clean, label), output, trigger)
+    days_late = F.expr("greatest(datediff(to_date(received_at), sale_date) - 1, 0)")
+    marked = feed.withColumn("days_late", days_late)
+    return start(marked, lambda lines, label: absorb(lines, clean, label), output, trigger)
 
 
 def start_latest_features(
     feed: DataFrame, output: str, trigger: Mapping = CATCH_UP
 ) -> StreamingQuery:
     """Keep the features of each store and SKU's last row current, going by date, not arrival."""
-    clean = clean_table(feed.sparkSession, output)
+    clean = units_table(feed.sparkSession, output)
     latest = latest_features_table(feed.sparkSession, output)
 
     def update(lines: DataFrame, label: str) -> None:
         absorb(lines, clean, label)
-        series = _rows_beside_changes(clean, label, HotGroups(BY_STORE.keys))
-        counted = BY_STORE.scan(series, position="pos", totals={"row_count": F.count("*")})
-        latest.upsert(trailing_features(counted, BY_STORE).where("pos = row_count"), label)
+        states = series_state.advance(latest, clean, label)
+        latest.upsert(series_state.with_latest_features(states), label)
 
-    return start(feed, update, output, trigger)
+    return start(_units_only(feed), update, output, trigger)
 
 
 def start_forecast_refresh(
     feed: DataFrame, model: Forecaster, output: str, trigger: Mapping = CATCH_UP
 ) -> StreamingQuery:
     """Refit the scaler and redo the forecast of every SKU whose sales change."""
-    clean = clean_table(feed.sparkSession, output)
-    forecasts = forecasts_table(feed.sparkSession, output)
+    spark = feed.sparkSession
+    clean, forecasts = units_table(spark, output), forecasts_table(spark, output)
+    states = KeyedTable(spark, f"{output}/series_state", series_state.SCHEMA, BY_STORE.keys)
 
     def update(lines: DataFrame, label: str) -> None:
         absorb(lines, clean, label)
-        series = _rows_beside_changes(clean, label, find_hot_groups(clean.stored_keys(), SKU))
-        forecasts.upsert(forecast_arrays(series_profiles(series), model), label)
+        states.upsert(series_state.advance(states, clean, label), label)
+        touched = states.changes(label).select(*SKU).distinct()
+        hot_skus = find_hot_groups(states.history(), SKU)
+        stores = hot_skus.join(states.read(), touched, spread_by=["store_id"], how="left_semi")
+        forecasts.upsert(forecast_arrays(series_state.sku_profiles(stores), model), label)
 
-    return start(feed, update, output, trigger)
+    return start(_units_only(feed), update, output, trigger)
 
 
 def start_forecast_error(
@@ -104,30 +115,34 @@ def start_forecast_error(
 
     When a day's sales are revised, its points take back their old error and add the new one.
     """
-    clean = clean_table(feed.sparkSession, output)
+    clean = units_table(feed.sparkSession, output)
     error_sums = error_sums_table(feed.sparkSession, output)
     points = forecast_points(records, "category")
 
     def update(lines: DataFrame, label: str) -> None:
-        absorb(lines, clean, label)
-        days = _rows_beside_changes(clean, label, find_hot_groups(clean.stored_keys(), SKU_DAY))
-        units = F.col("units_sold")
-        units_before = F.when(F.col("batch") == label, F.col("displaced_units")).otherwise(units)
-        revised = days.groupBy(*SKU_DAY).agg(
-            exact_sum(units_before).alias("before"), exact_sum(units).alias("now")
+        on_days_of_batch = absorb(lines, clean, label)
+        units, is_new = F.col("units_sold"), F.col("batch") == label
+        days = clean.read(on_days_of_batch).groupBy(*SKU_DAY).agg(
+            exact_sum(F.when(is_new, F.col("stored_units")).otherwise(units)).alias("before"),
+            exact_sum(units).alias("now"),
         )
-        signed = revised.join(points, SKU_DAY).selectExpr(
+        signed = days.where("NOT before <=> now").join(points, SKU_DAY).selectExpr(
             "run_date", "category", "units", "stack(2, -1L, before, 1L, now) AS (sign, actual)"
         )
         terms = (f"cast(sign * {term} AS {_ERROR_SUM}) AS {n}" for n, term in _ERROR_TERMS.items())
         additions = signed.where("actual IS NOT NULL").selectExpr("*", "sign AS point_count", *terms)
         add_to_totals(error_sums, additions, label)
 
-    return start(feed, update, output, trigger)
+    return start(_units_only(feed), update, output, trigger)
 
 
 def read_clean_sales(spark: SparkSession, output: str) -> DataFrame:
-    return clean_table(spark, output).read().drop("displaced_units", "batch")
+    return clean_table(spark, output).read().drop("stored_units", "batch")
+
+
+def read_latest_features(spark: SparkSession, output: str) -> DataFrame:
+    shown = ("row_count", "sale_date", "units_sold", *TRAILING_FEATURES)
+    return latest_features_table(spark, output).read().select(*BY_STORE.keys, *shown)
 
 
 def read_forecast_errors(spark: SparkSession, output: str) -> DataFrame:
@@ -142,26 +157,19 @@ def read_forecast_errors(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> None:
+def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> Column:
     """Store each usable line whose key is new, or is held by a line with a higher id.
 
-    The stored row notes its ``batch`` and the ``displaced_units`` of the line it pushed out.
+    Only the stored rows within the batch's range of dates are read. Returns that condition.
     """
-    stored = clean.read(lambda rows: _on_days_of(lines, rows)).selectExpr(
-        *SALES_KEY, "line_id AS stored_line_id", "units_sold AS displaced_units"
-    )
-    compared = join_on(clean_sales(lines), stored, SALES_KEY, "left")
-    winners = compared.where("stored_line_id IS NULL OR line_id < stored_line_id")
-    days_late = F.expr("greatest(datediff(to_date(received_at), sale_date) - 1, 0)")
-    clean.upsert(winners.withColumns({"days_late": days_late, "batch": F.lit(label)}), label)
-
-
-def _rows_beside_changes(clean: KeyedTable, label: str, groups: HotGroups) -> DataFrame:
-    """All stored rows of the groups in which the batch changed something."""
-    changed = clean.changes(label).select(*groups.keys).distinct()
-    return clean.read(lambda rows: groups.join(rows, changed, SERIES_ORDER, how="left_semi"))
+    first_day, last_day = lines.agg(F.min("sale_date"), F.max("sale_date")).first()
+    on_days_of_batch = F.col("sale_date").between(first_day, last_day)
+    stored = clean.history().where(on_days_of_batch)
+    stored = stored.select(*SALES_KEY, "line_id", "units_sold", "_version")
+    winners = merge_lines(stored, lines, store_ordering(lines)).where("_version IS NULL")
+    clean.upsert(winners.withColumn("batch", F.lit(label)), label, "stored_units IS NOT NULL")
+    return on_days_of_batch
 
 
-def _on_days_of(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    first_day, last_day = lines.agg(F.min("sale_date"), F.max("sale_date")).first()
-    return rows.where(F.col("sale_date").between(first_day, last_day))
+def _units_only(feed: DataFrame) -> DataFrame:
+    return feed.select("line_id", *SALES_KEY, "units_sold")

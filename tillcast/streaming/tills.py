@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.cleaning import filter_valid
-from tillcast.operators.intake import type_cells
+from tillcast.operators.intake import type_cells, usable_lines
 from tillcast.session import run_together
 from tillcast.sources.tables import SCHEMAS
 from tillcast.sources.versions import KeyedTable
@@ -37,14 +36,14 @@ def start_till_totals(feed: DataFrame, output: str, trigger: Mapping = CATCH_UP)
 
     def update(lines: DataFrame, label: str) -> None:
         typed = type_cells(lines)
-        additions = filter_valid(typed).selectExpr(
+        additions = usable_lines(typed).selectExpr(
             "*",
             "1L AS line_count",
             "bigint(datediff(to_date(received_at), sale_date) > 1) AS late_lines",
         )
         run_together(
             spark,
-            lambda: quarantine.upsert(typed.where("problem IS NOT NULL"), label),
+            lambda: quarantine.append(typed.where("problem IS NOT NULL"), label),
             lambda: add_to_totals(totals, additions, label, largest=["promo_flag"]),
         )
 
