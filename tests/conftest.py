@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.builders import awkward_tables, write_tables
 from tillcast.operators.skew import MIN_PIECE_ROWS_SETTING
 from tillcast.session import build_session
 
@@ -38,3 +39,17 @@ def eager_splitting(spark):
     spark.conf.set(MIN_PIECE_ROWS_SETTING, "2")
     yield
     spark.conf.unset(MIN_PIECE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["given", "awkward"])
+def data_dir(request) -> str:
+    """The given tables as they are, and the awkward ones with every large group split."""
+    if request.param == "given":
+        return request.getfixturevalue("small_data")
+    request.getfixturevalue("eager_splitting")
+    return request.getfixturevalue("awkward_data")

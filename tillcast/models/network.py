@@ -3,7 +3,8 @@
 The network is a 64-unit LSTM (Hochreiter and Schmidhuber 1997, with the forget gate of Gers
 et al. 2000), 32 rectified units and one linear output. Its weights travel as one flat
 vector, and every function computes in that vector's precision. Activations are laid out one
-column per window, so that each gate is a contiguous block.
+column per window, so that each gate is a contiguous block. Matrix products are taken in pieces
+small enough for BLAS to skip repacking its operands.
 """
 
 import math
@@ -29,6 +30,7 @@ WEIGHT_COUNT = int(_TENSOR_ENDS[-1])
 
 # Windows scored together; their activations then stay in the processor's cache.
 _SCORING_BLOCK = 128
+_CACHE_LINE = 64
 
 
 class Step(NamedTuple):
@@ -42,9 +44,9 @@ class Step(NamedTuple):
 
     @classmethod
     def blank(cls, count: int, dtype: np.dtype) -> "Step":
-        inputs = np.zeros((HIDDEN + 2, count), dtype)
+        inputs = _aligned_zeros((HIDDEN + 2, count), dtype)
         inputs[-1] = 1
-        blocks = np.zeros((6, HIDDEN, count), dtype)
+        blocks = _aligned_zeros((6, HIDDEN, count), dtype)
         return cls(inputs, inputs[1:-1], blocks[0], blocks[1], blocks[2:])
 
 
@@ -114,10 +116,10 @@ def loss_and_gradient(
     slopes["out_kernel"][:, 0], slopes["out_bias"][0] = dense @ d_output, d_output.sum()
     slopes["dense_kernel"][:], slopes["dense_bias"][:] = hidden @ d_dense.T, d_dense.sum(axis=1)
 
-    d_hidden, d_cell = named["dense_kernel"] @ d_dense, np.zeros_like(hidden)
-    d_gates, d_matrix = np.empty_like(trace[-1].gates), np.zeros_like(gate_matrix)
+    _, d_hidden, d_cell, _, d_gates = Step.blank(len(errors), weights.dtype)
+    np.matmul(named["dense_kernel"], d_dense, out=d_hidden)
     d_enter, d_forget, d_candidate, d_emit = d_gates
-    d_stacked = d_gates.reshape(4 * HIDDEN, -1)
+    d_matrix, recurrent = np.zeros_like(gate_matrix), _halves(named["lstm_recurrent"])
     for before, after in reversed(transitions):
         enter, forget, candidate, emit = after.gates
         np.subtract(1, after.gates, out=d_gates)
@@ -129,9 +131,9 @@ def loss_and_gradient(
         d_candidate *= entered + written
         d_cell *= forget
         d_forget *= d_cell * before.cell
-        d_matrix += d_stacked @ before.inputs.T.copy()
-        np.matmul(named["lstm_recurrent"], d_stacked, out=d_hidden)
-    _lstm_block(gradient)[:] = d_matrix.T
+        d_matrix += d_gates @ before.inputs.T.copy()
+        np.matmul(recurrent, d_gates.reshape(4 * HIDDEN, -1), out=_halves(d_hidden))
+    _lstm_block(gradient)[:] = d_matrix.reshape(4 * HIDDEN, -1).T
     return float(errors @ errors) / len(errors), gradient
 
 
@@ -141,16 +143,16 @@ def _lstm_block(weights: np.ndarray) -> np.ndarray:
 
 
 def _gate_matrix(weights: np.ndarray) -> np.ndarray:
-    """Halves the sigmoid gates: sigmoid(a) = (1 + tanh(a / 2)) / 2, so one tanh serves all."""
+    """One matrix per gate. As sigmoid(a) = (1 + tanh(a / 2)) / 2, one tanh can serve all four."""
     factors = np.repeat(np.array([0.5, 0.5, 1, 0.5], weights.dtype), HIDDEN)
-    return np.ascontiguousarray((_lstm_block(weights) * factors).T)
+    return (_lstm_block(weights) * factors).T.copy().reshape(4, HIDDEN, -1)
 
 
 def _advance(gate_matrix: np.ndarray, values: np.ndarray, before: Step, after: Step) -> None:
     """Feed one value per window. ``after`` may be ``before`` when no trace is needed."""
     before.inputs[0] = values
     gates = after.gates
-    np.matmul(gate_matrix, before.inputs, out=gates.reshape(4 * HIDDEN, -1))
+    np.matmul(gate_matrix, before.inputs, out=gates)
     np.tanh(gates, out=gates)
     for sigmoids in (gates[:2], gates[3]):
         sigmoids *= 0.5
@@ -165,3 +167,15 @@ def _advance(gate_matrix: np.ndarray, values: np.ndarray, before: Step, after: S
 def _head(named: dict[str, np.ndarray], hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     dense = np.maximum(named["dense_kernel"].T @ hidden + named["dense_bias"][:, None], 0)
     return dense, named["out_kernel"][:, 0] @ dense + named["out_bias"]
+
+
+def _halves(matrix: np.ndarray) -> np.ndarray:
+    return matrix.reshape(2, len(matrix) // 2, -1)
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Starts on a cache line, which vector instructions need to run at full speed."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + size].view(dtype).reshape(shape)

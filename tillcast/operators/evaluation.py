@@ -127,8 +127,8 @@ def holdout_comparison(profiles: DataFrame, model: Forecaster) -> DataFrame:
 
 def rolling_origin_backtest(daily: DataFrame, model: Forecaster) -> DataFrame:
     """Backtest each store's series from every 14th row back, knowing only the rows up to it."""
-    series = Window.partitionBy(*BY_STORE.keys)
-    by_date = series.orderBy("sale_date")
+    by_date = Window.partitionBy(*BY_STORE.keys).orderBy("sale_date")
+    series = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     moments = scaler_moments(F.col("units_sold"))
     rows = daily.select(

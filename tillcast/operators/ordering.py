@@ -117,8 +117,8 @@ class Ordering:
         row. ``totals`` are aggregate functions over the whole group.
         """
         running, totals = running or {}, totals or {}
-        whole = Window.partitionBy(*self._partition_columns)
-        in_order = whole.orderBy(*map(F.expr, self.order))
+        in_order = Window.partitionBy(*self._partition_columns).orderBy(*map(F.expr, self.order))
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
         local = {"_row": F.row_number().over(in_order)}

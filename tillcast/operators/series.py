@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import clean_sales, filter_valid
-from tillcast.frames import join_on, side_by_side
+from tillcast.frames import broadcast_if_small, join_on, measure_bytes, side_by_side
 from tillcast.operators.ordering import Lags, Ordering, last_rows, plan_ordering
 from tillcast.operators.skew import HotGroups
 from tillcast.settings import (
@@ -193,6 +193,7 @@ def split_windows_pooled(
         scalers, running={"through": own}, totals={"pool_size": F.sum(own)}
     )
     offsets = counted.select(*hot.keys, (F.col("through") - own).alias("offset"), "pool_size")
+    offsets = broadcast_if_small(offsets, measure_bytes(scalers))
     return (
         hot.join(windows, offsets, spread_by=["pos"])
         .withColumn("pooled_pos", F.col("offset") + F.col("pos") - WINDOW)

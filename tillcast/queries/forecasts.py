@@ -9,8 +9,14 @@ from tillcast.models.store import load_model, load_networks, save_model
 from tillcast.operators import evaluation, forecasting
 from tillcast.operators.series import BY_STORE, fit_scalers, history_tail, series_profiles
 from tillcast.plans import refresh
-from tillcast.queries.inputs import daily_sales, live_network, published, raw_sales
-from tillcast.queries.series import pooled_training_set, sku_windows
+from tillcast.queries.inputs import (
+    daily_sales,
+    live_network,
+    pooled_training_set,
+    published,
+    raw_sales,
+    sku_windows,
+)
 from tillcast.settings import WEEK, WINDOW
 from tillcast.sources.files import write_table
 from tillcast.sources.scratch import scratch_folder

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.models.scoring import Network
 from tillcast.models.store import load_network
 from tillcast.operators.cleaning import clean_sales
+from tillcast.operators.series import TrainingSet, ordered_series, split_windows, training_windows
 from tillcast.sources.files import read_table, write_table
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import load_table
@@ -19,6 +20,14 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales(raw_sales(spark, data_dir))
 
 
+def sku_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_windows(*ordered_series(raw_sales(spark, data_dir)))
+
+
+def pooled_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    return split_windows(*ordered_series(raw_sales(spark, data_dir)))
+
+
 def issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "issued_forecasts")
 

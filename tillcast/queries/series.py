@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import series
 from tillcast.operators.skew import find_hot_groups
-from tillcast.queries.inputs import daily_sales, published, raw_sales
+from tillcast.queries.inputs import (
+    daily_sales,
+    pooled_training_set,
+    published,
+    raw_sales,
+    sku_windows,
+)
 
 
 def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +64,3 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     split = series.holdout_split(daily, ordering)
     standardized = series.standardize_without_holdout(split, ordering)
     return standardized.select("line_id", "sku_id", "pos", "units_sold", "is_holdout", "z")
-
-
-def sku_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.training_windows(*series.ordered_series(raw_sales(spark, data_dir)))
-
-
-def pooled_training_set(spark: SparkSession, data_dir: str) -> series.TrainingSet:
-    return series.split_windows(*series.ordered_series(raw_sales(spark, data_dir)))

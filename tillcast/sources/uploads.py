@@ -59,7 +59,7 @@ def split_files(uploads: DataFrame) -> DataFrame:
     readable = (
         F.when(F.isnull("header"), False)
         .when(has_quotes, F.regexp_like(text, F.format_string(_READABLE_FILE, width - 1)))
-        .otherwise(F.forall("records", lambda record: _comma_count(record) < width))
+        .otherwise(F.forall("records", lambda line: _has_at_most(width, line)))
     )
     files = files.withColumn("header", F.when(readable, F.col("header")))
     data_records = F.when(F.isnotnull("header"), F.slice("records", 2, F.size("records")))
@@ -103,8 +103,8 @@ def _extract_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
-def _comma_count(record: Column) -> Column:
-    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+def _has_at_most(field_count: Column, line: Column) -> Column:
+    return F.call_function("substring_index", line, F.lit(","), field_count) == line
 
 
 def _unquote(field: Column) -> Column:
