@@ -114,7 +114,9 @@ def validate(upload: dict) -> tuple[str, str | None, list[dict]]:
         (any(row["units_sold"] is None for row in rows), "bad_units", None),
         (short, "short_history", ", ".join(short[:5])),
     ]
-    return next(((s, detail, []) for applies, s, detail in faults if applies), ("accepted", None, rows))
+    return next(
+        ((s, detail, []) for applies, s, detail in faults if applies), ("accepted", None, rows)
+    )
 
 
 def clean(rows: list[dict], order: str = "line_id") -> dict[tuple, dict]:

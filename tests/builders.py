@@ -84,7 +84,9 @@ def upload(upload_id: int, text: str | None, retailer: int = 1, offset: float =
 
 
 def sales_file(units_by_sku: dict[str, Iterable], header: str = "date,sku_id,units_sold") -> str:
-    lines = (f"{day(n)},{sku},{u}" for sku, units in units_by_sku.items() for n, u in enumerate(units))
+    lines = (
+        f"{day(n)},{sku},{u}" for sku, units in units_by_sku.items() for n, u in enumerate(units)
+    )
     return "\n".join([header, *lines, ""])
 
 
@@ -199,7 +201,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         )
         for _ in range(300)
     ]
-    texts = [None, "hi", "   ", "x" * 800, "x" * 801, "LIVESTOCK", "dairy sales", "Snacks or dairy?"]
+    texts = [
+        None, "hi", "   ", "x" * 800, "x" * 801, "LIVESTOCK", "dairy sales", "Snacks or dairy?"
+    ]
     texts += ["bakery", "any error?", "green tea or tea", "steam", "snack"]
     questions = [question(draw.choice(texts), draw.uniform(15, 55)) for _ in range(150)]
     lookups = [
@@ -213,5 +217,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "till_lines": tills + tills[:30],
         "planner_questions": questions + questions[:20],
         "sku_lookups": lookups + lookups[:9],
-        "model_weights": weight_rows("live", random_weights(1)) + weight_rows("new", random_weights(2)),
+        "model_weights": weight_rows("live", random_weights(1)) + weight_rows(
+            "new", random_weights(2)
+        ),
     }

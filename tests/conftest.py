@@ -1,10 +1,12 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests.builders import awkward_tables, write_tables
 from tillcast.operators.skew import MIN_PIECE_ROWS_SETTING
 from tillcast.session import build_session
+from tillcast.sources.files import write_table
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +55,21 @@ def data_dir(request) -> str:
         return request.getfixturevalue("small_data")
     request.getfixturevalue("eager_splitting")
     return request.getfixturevalue("awkward_data")
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Within the block, a change whose folder contains ``text`` is written, and then all stops."""
+
+    @contextmanager
+    def stopping(text: str):
+        def write_then_stop(rows, folder, file_format):
+            write_table(rows, folder, file_format)
+            if text in folder:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr("tillcast.sources.versions.write_table", write_then_stop)
+            yield
+
+    return stopping

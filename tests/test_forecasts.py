@@ -150,7 +150,9 @@ def test_compare_forecasters(spark, data_dir):
     known, expected = world(data_dir), []
     for sku in known.skus:
         before = sku.units[:-14]
-        predictions = {n: slow.recurse(model, before, sku.fitted) for n, model in known.models.items()}
+        predictions = {
+            n: slow.recurse(model, before, sku.fitted) for n, model in known.models.items()
+        }
         predictions |= {"last_value": before[-1:] * 14, "last_week": before[-7:] * 2}
         maes = {name: slow.errors(p, sku.units[-14:])[0] for name, p in predictions.items()}
         expected += [
@@ -180,21 +182,30 @@ def test_published_bundle(spark, data_dir):
     expected = []
     for sku in skus.values():
         first, total = sku.rows[0], slow.round2(sum(sku.future))
-        one, two = (sum(Fraction(str(u)) for u in week) for week in (sku.future[:7], sku.future[7:]))
+        one, two = (
+            sum(Fraction(str(u)) for u in week) for week in (sku.future[:7], sku.future[7:])
+        )
         change = (two - one) * 100
+        trend = "rising" if change > 8 * one else "softening" if change < -8 * one else "stable"
         expected.append(
             {name: first[name] for name in ("sku_id", "sku_name", "category", "unit_price")}
             | {
-                "history": [dict(sale_date=r["sale_date"], units=r["units_sold"]) for r in sku.rows[-60:]],
+                "history": [
+                    dict(sale_date=r["sale_date"], units=r["units_sold"]) for r in sku.rows[-60:]
+                ],
                 "forecast": [dict(sale_date=d, units=u) for d, u in zip(sku.days, sku.future)],
                 "total_units": total,
-                "forecast_revenue": first["unit_price"] and slow.round2(total * first["unit_price"]),
+                "forecast_revenue": first["unit_price"] and slow.round2(
+                    total * first["unit_price"]
+                ),
                 "mae": slow.round2(sku.mae),
                 "rmse": slow.round2(sku.rmse),
-                "trend": "rising" if change > 8 * one else "softening" if change < -8 * one else "stable",
+                "trend": trend,
             }
         )
-    expected.sort(key=lambda r: (r["unit_price"] is None, -(r["forecast_revenue"] or 0), r["sku_id"]))
+    expected.sort(
+        key=lambda r: (r["unit_price"] is None, -(r["forecast_revenue"] or 0), r["sku_id"])
+    )
     for row in published:
         insight = row.pop("insight")
         assert row["trend"] in insight and f"{skus[row['sku_id']].mae:.1f}" in insight
@@ -215,7 +226,12 @@ def test_resumed_refresh_equals_an_uninterrupted_one(spark, small_data):
 
 def test_streamed_forecasts_equal_batch_forecasts(spark, data_dir):
     expected = [
-        dict(sku_id=sku.id, row_count=len(sku.rows), first_forecast_date=sku.days[0], units=sku.future)
+        dict(
+            sku_id=sku.id,
+            row_count=len(sku.rows),
+            first_forecast_date=sku.days[0],
+            units=sku.future,
+        )
         for sku in world(data_dir).skus
     ]
     assert_same_rows(streams.stream_forecast_refresh(spark, data_dir), expected)

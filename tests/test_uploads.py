@@ -1,17 +1,19 @@
 """Uploaded files, against a parser that reads one character at a time."""
 
+import os
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
 from tests import brute_force as slow
 from tests.builders import frame, read_rows, sales_file, upload, write_tables
-from tests.comparing import assert_same_rows, by
-from tillcast.operators.intake import CELL_BY_HEADER
-from tillcast.operators.uploads import upload_rows
+from tests.comparing import assert_same_rows
+from tillcast.operators.uploads import unreadable_uploads, upload_rows
 from tillcast.queries import intake, streams
-from tillcast.sources.uploads import read_upload_folder
+from tillcast.sources.tables import CELL_BY_HEADER
+from tillcast.sources.uploads import load_uploads
 
 GOOD = sales_file({"007": range(30), "7": [-1, *range(30)]})
 
@@ -60,7 +62,9 @@ def uploads_dir(request) -> str:
 
 
 def readable(data_dir: str) -> list[tuple[dict, list[str], list[dict]]]:
-    parsed = ((file, slow.parse_csv(file["csv_text"])) for file in read_rows(data_dir, "sales_uploads"))
+    parsed = (
+        (file, slow.parse_csv(file["csv_text"])) for file in read_rows(data_dir, "sales_uploads")
+    )
     return [(file, *content) for file, content in parsed if content]
 
 
@@ -122,13 +126,13 @@ def test_verdicts(spark, uploads_dir):
         status, detail, rows = slow.validate(file)
         profile = dict.fromkeys(["row_count", "skus", "date_min", "date_max", "saved_as"])
         if rows:
-            days = [row["sale_date"] for row in rows]
+            days, name = [row["sale_date"] for row in rows], file["file_name"].split("/")[-1]
             profile = {
                 "row_count": len(rows),
                 "skus": len({row["sku_id"] for row in rows} - {None}),
                 "date_min": min(days),
                 "date_max": max(days),
-                "saved_as": f"{file['uploaded_at']:%Y%m%d_%H%M%S}_{file['file_name'].split('/')[-1]}",
+                "saved_as": f"{file['uploaded_at']:%Y%m%d_%H%M%S}_{name}",
             }
         ids = {name: file[name] for name in ("upload_id", "retailer_id")}
         expected.append(ids | {"status": status, "detail": detail} | profile)
@@ -203,12 +207,15 @@ def test_a_huge_file_with_a_huge_quoted_cell_keeps_its_order(spark):
 def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
     contents = {"12/march.csv": GOOD.encode(), "34/latin.csv": b"caf\xe9", "notes/x.csv": b"x"}
     for name, content in contents.items():
-        (tmp_path / name).parent.mkdir()
-        (tmp_path / name).write_bytes(content)
-    uploads = read_upload_folder(spark, str(tmp_path))
+        file = tmp_path / "sales_uploads" / name
+        file.parent.mkdir(parents=True)
+        file.write_bytes(content)
+        os.utime(file, (0, 86_400))
+    uploads = load_uploads(spark, str(tmp_path))
     assert uploads.dtypes == frame(spark, "sales_uploads", []).dtypes
-    files = by("retailer_id", uploads)
-    assert {r: (f["file_name"], f["csv_text"]) for r, f in files.items()} == {
-        12: ("march.csv", GOOD),
-        34: ("latin.csv", None),
-    }
+    assert sorted(row[1:] for row in uploads.collect()) == [
+        (12, datetime(1970, 1, 2), "march.csv", GOOD),
+        (34, datetime(1970, 1, 2), "latin.csv", None),
+    ]
+    assert [row.file_name for row in unreadable_uploads(uploads).collect()] == ["latin.csv"]
+    assert intake.read_upload_rows(spark, str(tmp_path)).count() == 61

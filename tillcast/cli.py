@@ -117,7 +117,8 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reset retailers to their first accepted upload and rebuild their forecasts."""
     chosen = options.retailer and spark.createDataFrame(zip(options.retailer), "retailer_id bigint")
-    retailers.restore_baseline(retailers.RetailerStore(spark, options.output), chosen, options.epochs)
+    store = retailers.RetailerStore(spark, options.output)
+    retailers.restore_baseline(store, chosen, options.epochs)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -221,7 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("input", metavar="INPUT")
     command.add_argument("output", metavar="OUTPUT")
-    command.add_argument("--every", help="keep running, e.g. '1 minute'; default: catch up and stop")
+    command.add_argument(
+        "--every", help="keep running, e.g. '1 minute'; default: catch up and stop"
+    )
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--weights", help="the table of stored networks")
     command.add_argument("--forecasts", help="the table of issued forecasts")

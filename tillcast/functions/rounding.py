@@ -1,11 +1,12 @@
-"""Rounding for money and reported figures. Halves always go to the even neighbour."""
+"""Rounding for money and reported figures. Halves always go to the even neighbour.
+
+The exact aggregates work in decimals. A figure too large for those, such as a barcode typed
+in as a quantity, makes its group fall back to floating point instead of failing the job.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any sales figure, and narrow enough that a sum times 100 keeps its scale.
-_EXACT = "decimal(24, 10)"
-
 
 def cents(value: Column) -> Column:
     """The nearest whole number of hundredths, as a double."""
@@ -18,12 +19,8 @@ def round2(value: Column) -> Column:
 
 def exact_sum2(value: Column) -> Column:
     """Aggregate: the sum of two-decimal values, whatever the order of the rows."""
-    return F.sum(value.cast("decimal(28, 2)")).cast("double")
-
-
-def exact_sum(value: Column) -> Column:
-    """Aggregate: a sum that comes out the same on every run, taken to ten decimals."""
-    return F.sum(value.cast(_EXACT)).cast("double")
+    exact = F.sum(value.try_cast("decimal(17, 2)")).cast("double")
+    return F.when(_fits_decimal(value), exact).otherwise(F.sum(value))
 
 
 def exact_mean2(value: Column) -> Column:
@@ -32,8 +29,13 @@ def exact_mean2(value: Column) -> Column:
     A floating-point mean can land on either side of an exact half, depending on the order
     of the rows. Integer division with a remainder cannot. ``value`` must not be negative.
     """
-    total = F.sum(value.cast(_EXACT)) * 100
+    total = F.sum(value.try_cast("decimal(24, 10)")) * 100
     count = F.greatest(F.count(value), F.lit(1))
     whole, remainder = F.call_function("div", total, count), total % count
     goes_up = (remainder * 2 > count) | ((remainder * 2 == count) & (whole % 2 == 1))
-    return (whole + goes_up.cast("long")) / 100
+    exact = (whole + goes_up.cast("long")) / 100
+    return F.when(_fits_decimal(value), exact).otherwise(round2(F.avg(value)))
+
+
+def _fits_decimal(value: Column) -> Column:
+    return F.max(F.abs(value)) < 1e14

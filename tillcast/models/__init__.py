@@ -1,7 +1,7 @@
 """The demand network and the smaller models it is measured against.
 
-All Python that runs inside tasks lives in this package. It is sent along with the tasks, so
-executors need NumPy, pandas and PyArrow, but not the library itself.
+The code of this package is sent along with the tasks that run it, so executors need NumPy,
+pandas and PyArrow, but not the library itself.
 """
 
 import sys

@@ -35,16 +35,16 @@ def weekday_profiles(daily: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add ``cluster_no``, the mean profile of that cluster, and the ``distance`` from it."""
     profiles = materialize(profiles, "weekday-profiles")
-    distances = [_distance(F.lit(center)) for center in _find_centers(profiles, clusters)]
-    nearest = F.array_min(F.transform(F.array(*distances), lambda d, no: F.struct(d, no.alias("no"))))
-    assigned = profiles.withColumn("cluster_no", nearest["no"])
+    centers = _find_centers(profiles, clusters)
+    distances = F.array(*(_distance(F.lit(center)) for center in centers)).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    assigned = profiles.withColumn("cluster_no", nearest.cast("int"))
 
     mean_profile = F.array(*(F.avg(F.col("profile")[day]) for day in range(WEEK)))
     # One row per cluster.
     centroids = F.broadcast(assigned.groupBy("cluster_no").agg(mean_profile.alias("centroid")))
-    return assigned.join(centroids, "cluster_no").select(
-        "sku_id", "profile", "cluster_no", "centroid", _distance(F.col("centroid")).alias("distance")
-    )
+    clustered = assigned.join(centroids, "cluster_no").select(*assigned.columns, "centroid")
+    return clustered.withColumn("distance", _distance(F.col("centroid")))
 
 
 def _find_centers(profiles: DataFrame, clusters: int) -> list[Sequence[float]]:

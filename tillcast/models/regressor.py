@@ -22,7 +22,9 @@ from tillcast.settings import HOLDOUT, WEEK
 _LEVEL_ROWS = 4 * WEEK
 _SAME_WEEKDAYS = 8
 _LAG_FEATURES = [f"relative_lag_{distance}" for distance in range(1, WEEK + 1)]
-_NUMERIC_FEATURES = [*_LAG_FEATURES, "relative_std", "relative_weekday", "smallness", "promo", "log_price"]
+_NUMERIC_FEATURES = [
+    *_LAG_FEATURES, "relative_std", "relative_weekday", "smallness", "promo", "log_price"
+]
 _HASHED_FEATURES = ["weekday", "category_weekday", "category_promo"]
 _HASH_BUCKETS = 256
 _RIDGE_PENALTY = 1e-4
@@ -33,14 +35,15 @@ def demand_examples(daily: DataFrame) -> DataFrame:
     earlier = Lags("units_sold", WEEK)
     by_date = Window.partitionBy(*BY_STORE.keys).orderBy("sale_date")
     by_weekday = Window.partitionBy(*BY_STORE.keys, "weekday").orderBy("sale_date")
-    rows = BY_STORE.scan(daily.withColumn("weekday", F.dayname("sale_date")), lags=earlier).withColumns(
+    known = {"weekday": F.dayname("sale_date"), "promo": is_promoted().cast("double")}
+    rows = BY_STORE.scan(daily.withColumns(known), lags=earlier).withColumns(
         {
             # Adding one keeps the level positive for products that did not sell at all.
             "level": F.avg("units_sold").over(by_date.rowsBetween(-_LEVEL_ROWS, -1)) + 1,
             "weekday_mean": F.avg("units_sold").over(by_weekday.rowsBetween(-_SAME_WEEKDAYS, -1)),
         }
     )
-    rows = rows.where(F.isnotnull(earlier.names[-1])).withColumn("promo", is_promoted().cast("double"))
+    rows = rows.where(F.isnotnull(earlier.names[-1]))
     return with_mean_and_deviation(rows, earlier.names, "prior_mean", "prior_std").selectExpr(
         "line_id",
         *BY_STORE.keys,
@@ -83,4 +86,5 @@ def predict_demand(examples: DataFrame, model: PipelineModel | None) -> DataFram
     """Add ``predicted`` units. Without a model, that is the series' recent mean."""
     if model is None:
         return examples.withColumn("predicted", F.col("level") - 1)
-    return model.transform(examples).withColumn("predicted", F.expr("greatest(prediction * level, 0)"))
+    in_units = F.expr("greatest(prediction * level, 0)")
+    return model.transform(examples).withColumn("predicted", in_units)

@@ -37,5 +37,7 @@ def _best_fit(series: pa.Array) -> pa.Array:
     near_lowest = squared_errors <= squared_errors.min(axis=1, keepdims=True) + TOLERANCE
     best = near_lowest.argmax(axis=1)
     chosen = np.arange(len(series)), best
-    fields = {"alpha": alphas[best], "sse": squared_errors[chosen], "forecast_units": levels[chosen]}
+    fields = {
+        "alpha": alphas[best], "sse": squared_errors[chosen], "forecast_units": levels[chosen]
+    }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

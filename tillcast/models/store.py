@@ -14,8 +14,6 @@ from tillcast.operators.series import SCALER_COLUMNS, SCALERS_SCHEMA
 from tillcast.sources.files import read_table, write_table
 from tillcast.sources.tables import SCHEMAS
 
-TENSORS_SCHEMA = "tensor_name string, dims array<int>, weights array<double>"
-
 # The most networks loaded at once, 150 KB each. Larger sets are applied as NetworkPerGroup.
 MAX_LOADED_NETWORKS = 256
 
@@ -56,7 +54,7 @@ def tensor_rows(networks: DataFrame) -> DataFrame:
     """Cut each row's flat ``weights`` into one row per tensor, with its name and shape."""
     pieces = (
         f"named_struct('tensor_name', '{name}', 'dims', array({', '.join(map(str, places.shape))}),"
-        f" 'weights', cast(slice(weights, {places.min()}, {places.size}) AS array<double>))"
+        f" 'weights', slice(weights, {places.min()}, {places.size}))"
         for name, places in tensors(np.arange(1, WEIGHT_COUNT + 1)).items()
     )
     ids = (name for name in networks.columns if name != "weights")
@@ -65,7 +63,8 @@ def tensor_rows(networks: DataFrame) -> DataFrame:
 
 def save_model(networks: Mapping[str, Network], scalers: DataFrame, folder: str) -> None:
     """Write ``model_weights.parquet`` and ``scalers.parquet`` into ``folder``."""
-    flat = pa.table({"model_name": list(networks), "weights": [n.weights for n in networks.values()]})
+    weights = [network.weights.astype(np.float64) for network in networks.values()]
+    flat = pa.table({"model_name": list(networks), "weights": weights})
     rows = tensor_rows(scalers.sparkSession.createDataFrame(flat))
     write_table(rows, f"{folder}/model_weights.parquet")
     write_table(scalers.select("sku_id", *SCALER_COLUMNS), f"{folder}/scalers.parquet")

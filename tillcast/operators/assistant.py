@@ -62,7 +62,8 @@ def answer_open_questions(
     """
     grounded = ground_questions(questions, records)
     if model is None:
-        replied = grounded.withColumn("reply", F.lit(None).cast("struct<text: string, failure: string>"))
+        no_reply = F.lit(None).cast("struct<text: string, failure: string>")
+        replied = grounded.withColumn("reply", no_reply)
     else:
         replied = _with_replies(materialize(grounded, "grounded-questions"), model)
     return replied.selectExpr(
@@ -102,7 +103,7 @@ def _named_products(questions: DataFrame, records: DataFrame) -> DataFrame:
         planning.trend_label(),
         short_decimal(F.col("mae")),
     )
-    products = products.select("run_date", "name", "product", "units", "revenue", line.alias("line"))
+    products = products.withColumn("line", line)
     by_revenue = F.sort_array(F.collect_list(F.struct("revenue", "product", "line")), asc=False)
     return join_on_mentions(questions, records, products).groupBy("question_id").agg(
         by_revenue["product"].alias("products"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import is_finite
 from tillcast.operators.ordering import Ordering, plan_ordering
-from tillcast.operators.skew import find_hot_groups
 from tillcast.sources.tables import SALES_COLUMNS, SALES_KEY
 
 
@@ -72,7 +71,9 @@ def sum_sales(sales: DataFrame) -> DataFrame:
 
     Name, category and price are those of the first line. Repeated deliveries count once.
     """
-    first = (F.min_by(name, "line_id").alias(name) for name in ("sku_name", "category", "unit_price"))
+    first = (
+        F.min_by(name, "line_id").alias(name) for name in ("sku_name", "category", "unit_price")
+    )
     summed = filter_valid(sales).dropDuplicates(["line_id"]).groupBy(*SALES_KEY).agg(
         F.min("line_id").alias("line_id"),
         *first,
@@ -96,31 +97,25 @@ def dropped_lines(sales: DataFrame) -> DataFrame:
         .when(units.isNull() | ~is_finite(units), "bad_units")
         .when(units < 0, "negative_units")
     )
-    faulty = sales.select("line_id", fault.alias("reason")).where("reason IS NOT NULL")
-
-    valid = filter_valid(sales).select("line_id", *SALES_KEY, "units_sold")
-    contested = valid.groupBy(*SALES_KEY).agg(
-        F.min("line_id").alias("kept_line_id"),
-        F.max("line_id").alias("last_line_id"),
-        F.min_by("units_sold", "line_id").alias("kept_units"),
-    ).where("kept_line_id < last_line_id")
-    repeated = (
-        find_hot_groups(sales, SALES_KEY)
-        .join(valid, contested, spread_by=["line_id"])
-        .where("line_id > kept_line_id")
-        .selectExpr(
-            "line_id",
-            "'repeated_key' AS reason",
-            "kept_line_id",
-            "units_sold AS dropped_units",
-            "units_sold != kept_units AS conflicting",
-        )
-    )
-    deliveries = repeated.unionByName(faulty, allowMissingColumns=True)
-    counted = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
-    return counted.select(
-        "line_id", "reason", "deliveries", "kept_line_id", "dropped_units", "conflicting"
+    lines = sales.selectExpr("line_id", *SALES_KEY, "units_sold", "1L AS deliveries")
+    faulty = lines.withColumn("reason", fault).where("reason IS NOT NULL")
+
+    valid, ordering = filter_valid(lines), plan_ordering(sales, SALES_KEY, ["line_id"])
+    if ordering.tied_groups:
+        copies = valid.groupBy("line_id", *SALES_KEY, "units_sold")
+        valid = copies.agg(F.sum("deliveries").alias("deliveries"))
+    kept = {"kept_line_id": F.min("line_id"), "kept_units": F.min_by("units_sold", "line_id")}
+    repeated = ordering.scan(valid, totals=kept).where("line_id > kept_line_id").selectExpr(
+        "line_id",
+        "'repeated_key' AS reason",
+        "deliveries",
+        "kept_line_id",
+        "units_sold AS dropped_units",
+        "units_sold != kept_units AS conflicting",
     )
+    dropped = repeated.unionByName(faulty, allowMissingColumns=True)
+    per_line = dropped.groupBy(*repeated.drop("deliveries").columns)
+    return per_line.agg(F.sum("deliveries").alias("deliveries")).select(*repeated.columns)
 
 
 def _collapse_copies(sales: DataFrame, ordering: Ordering, order_by: str) -> DataFrame:

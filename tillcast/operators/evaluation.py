@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.frames import side_by_side
 from tillcast.functions import arrays
 from tillcast.functions.rounding import exact_mean2
 from tillcast.models.scoring import Forecaster, Network, spread_evenly
 from tillcast.operators.forecasting import continuing, in_units, one_step
-from tillcast.frames import side_by_side
 from tillcast.operators.ordering import plan_ordering
 from tillcast.operators.planning import overall_errors, with_errors
 from tillcast.operators.series import (
@@ -75,7 +75,9 @@ def one_step_errors(split: DataFrame, networks: Mapping[int, Network]) -> DataFr
     """
     rollout = one_step(F.col("x"))
     errors = (
-        F.struct(F.lit(epoch).alias("epoch"), (network.column(rollout)[0] - F.col("y")).alias("miss"))
+        F.struct(
+            F.lit(epoch).alias("epoch"), (network.column(rollout)[0] - F.col("y")).alias("miss")
+        )
         for epoch, network in networks.items()
     )
     scored = spread_evenly(split.select("is_train", "x", "y")).select(
@@ -139,7 +141,9 @@ def rolling_origin_backtest(daily: DataFrame, model: Forecaster) -> DataFrame:
         F.collect_list("units_sold").over(by_date.rowsBetween(1 - WINDOW, HOLDOUT)).alias("units"),
         *(moment.over(known).alias(name) for name, moment in moments.items()),
     )
-    origins = rows.where(f"known_rows >= {WINDOW} AND later_rows > 0 AND later_rows % {HOLDOUT} = 0")
+    origins = rows.where(
+        f"known_rows >= {WINDOW} AND later_rows > 0 AND later_rows % {HOLDOUT} = 0"
+    )
 
     units = F.col("units")
     rollout = continuing(units, HOLDOUT, holding_out=HOLDOUT)

@@ -15,22 +15,8 @@ from tillcast.functions.rounding import round2
 from tillcast.operators.cleaning import is_valid_sale
 from tillcast.settings import DEFAULT_CATEGORY, DEFAULT_PRICE, DEFAULT_STORE, MIN_UPLOAD_ROWS
 from tillcast.sources.scratch import materialize
-from tillcast.sources.tables import SALES_COLUMNS
-
-# The header names of a sales file, and the text column that each one fills.
-CELL_BY_HEADER = {
-    "date": "date_text",
-    "store_id": "store_id",
-    "sku_id": "sku_id",
-    "sku_name": "sku_name",
-    "category": "category",
-    "unit_price": "price_text",
-    "units_sold": "units_text",
-    "revenue": "revenue_text",
-    "promo_flag": "promo_text",
-}
-REQUIRED_HEADERS = ("date", "sku_id", "units_sold")
-OPTIONAL_HEADERS = tuple(name for name in CELL_BY_HEADER if name not in REQUIRED_HEADERS)
+from tillcast.sources.tables import CELL_BY_HEADER, REQUIRED_HEADERS, SALES_COLUMNS
+
 SHORT_SKUS_NAMED = 5
 
 
@@ -156,9 +142,9 @@ def ingest(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> Ingested:
     """
     if raw.isEmpty():
         raise RejectedSales("empty", "there are no data rows")
-    cells = apply_defaults(normalize_columns(raw))
-    typed = type_cells(cells.withColumn("line_id", F.monotonically_increasing_id()), extra_date_formats)
-    sales = materialize(canonical_sales(typed, ["line_id"]), "typed-sales")
+    typed = type_cells(apply_defaults(normalize_columns(raw)), extra_date_formats)
+    numbered = typed.withColumn("line_id", F.monotonically_increasing_id())
+    sales = materialize(canonical_sales(numbered, ["line_id"]), "typed-sales")
 
     counts = validate_values(sales).first()
     for status in ("bad_dates", "bad_units"):

@@ -6,17 +6,12 @@ than the calendar has days, so the joins and windows here have no hot keys.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import arrays
 from tillcast.functions.rounding import round2
-from tillcast.operators.planning import (
-    forecast_totals,
-    overall_errors,
-    with_errors,
-    with_trend,
-)
+from tillcast.operators.planning import forecast_totals, overall_errors, with_errors, with_trend
 from tillcast.operators.runs import run_dates
 from tillcast.operators.skew import find_hot_groups
 from tillcast.operators.summaries import is_promoted
@@ -27,11 +22,9 @@ RECORD = ["run_date", "sku_id"]
 SKU_DAY = ["sku_id", "sale_date"]
 
 
-def daily_actuals(daily: DataFrame) -> DataFrame:
-    """Units per SKU and day over all stores, and whether any of them was promoting it."""
-    return daily.groupBy(*SKU_DAY).agg(
-        F.sum("units_sold").alias("actual"), F.bool_or(is_promoted()).alias("on_promo")
-    )
+def daily_actuals(daily: DataFrame, *also: Column) -> DataFrame:
+    """The ``actual`` units per SKU and day over all stores, plus the ``also`` aggregates."""
+    return daily.groupBy(*SKU_DAY).agg(F.sum("units_sold").alias("actual"), *also)
 
 
 def forecast_points(records: DataFrame, *carried: str) -> DataFrame:
@@ -40,15 +33,15 @@ def forecast_points(records: DataFrame, *carried: str) -> DataFrame:
     return points.selectExpr(*RECORD, *carried, "offset + 1 AS step", "point.*")
 
 
-def point_errors(records: DataFrame, daily: DataFrame, *carried: str) -> DataFrame:
+def point_errors(records: DataFrame, actuals: DataFrame, *carried: str) -> DataFrame:
     """The points for which sales are known, with ``actual`` and ``error`` (units minus actual)."""
-    matched = forecast_points(records, *carried).join(daily_actuals(daily), SKU_DAY)
+    matched = forecast_points(records, *carried).join(actuals, SKU_DAY)
     return matched.withColumn("error", F.col("units") - F.col("actual"))
 
 
 def forecast_vs_actual(records: DataFrame, daily: DataFrame) -> DataFrame:
     """Each record's error on the days with sales, beside the error its holdout had promised."""
-    scores = point_errors(records, daily).groupBy(*RECORD).agg(
+    scores = point_errors(records, daily_actuals(daily)).groupBy(*RECORD).agg(
         F.count("*").cast("int").alias("matched_days"),
         F.sum("units").alias("forecast_units"),
         F.sum("actual").alias("actual_units"),
@@ -61,7 +54,8 @@ def forecast_vs_actual(records: DataFrame, daily: DataFrame) -> DataFrame:
 
 def error_by_step_and_promo(records: DataFrame, daily: DataFrame) -> DataFrame:
     """Error by days ahead over all runs, for promotion days and ordinary ones."""
-    return point_errors(records, daily).groupBy("step", "on_promo").agg(
+    actuals = daily_actuals(daily, F.bool_or(is_promoted()).alias("on_promo"))
+    return point_errors(records, actuals).groupBy("step", "on_promo").agg(
         F.count("*").alias("point_count"),
         F.expr("avg(abs(error)) AS mae"),
         F.expr("sqrt(avg(error * error)) AS rmse"),
@@ -75,8 +69,13 @@ def safety_buffer_coverage(records: DataFrame, daily: DataFrame) -> DataFrame:
     records = with_errors(records)
     # One row per run.
     overall = F.broadcast(records.groupBy("run_date").agg(*overall_errors()))
-    points = point_errors(records, daily, "category", "mae").join(overall, "run_date")
-    buffers = {"covered_plain": F.lit(0), "covered_overall": F.col("overall_mae"), "covered_own": F.col("mae")}
+    points = point_errors(records, daily_actuals(daily), "category", "mae")
+    points = points.join(overall, "run_date")
+    buffers = {
+        "covered_plain": F.lit(0),
+        "covered_overall": F.col("overall_mae"),
+        "covered_own": F.col("mae"),
+    }
     return points.groupBy("run_date", "category").agg(
         F.count("*").alias("point_count"),
         *(

@@ -96,7 +96,8 @@ class Ordering:
         """One ``segmented`` row per place, with the ``over_ties`` aggregates of all rows there."""
         order = [F.expr(term) for term in self.order]
         ties = Window.partitionBy(*self._partition_columns, *order)
-        rows = self.segmented(rows).withColumns({n: a.over(ties) for n, a in (over_ties or {}).items()})
+        aggregates = {name: aggregate.over(ties) for name, aggregate in (over_ties or {}).items()}
+        rows = self.segmented(rows).withColumns(aggregates)
         in_order = Window.partitionBy(*self._partition_columns).orderBy(*order, *tiebreak)
         repeats = F.row_number().over(in_order) > 1
         for term in order:
@@ -111,10 +112,11 @@ class Ordering:
         running: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add columns that depend on a row's place in its group. No two rows may share a place.
+        """Add columns that depend on a row's place in its group.
 
         ``position`` counts from 1. ``running`` sums non-null values up to and including each
-        row. ``totals`` are aggregate functions over the whole group.
+        row. ``totals`` are aggregate functions over the whole group; only they allow for
+        rows that share a place.
         """
         running, totals = running or {}, totals or {}
         in_order = Window.partitionBy(*self._partition_columns).orderBy(*map(F.expr, self.order))
@@ -143,7 +145,8 @@ class Ordering:
     def _segment_context(self, rows, in_order, lags, running, totals) -> DataFrame:
         """Per segment of a hot group: what the earlier segments hold, and the group's totals."""
         rows = hot_rows = rows.where(self.hot_groups.contains_row())
-        group = F.max(F.expr(group_hash_sql(self.keys))).alias("_group")
+        group_hash = F.expr(group_hash_sql(self.keys))
+        group = F.max(group_hash).alias("_group")
         segments = Window.partitionBy("_group", *self.keys).orderBy(self.segment_column)
         earlier = segments.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -160,7 +163,8 @@ class Ordering:
             context.append(F.flatten(tails).alias("tail"))
         summary = rows.groupBy(*self._partition_columns).agg(group, *own)
         if totals:
-            overall = hot_rows.groupBy(*self.keys).agg(group, *(a.alias(n) for n, a in totals.items()))
+            aggregates = (aggregate.alias(name) for name, aggregate in totals.items())
+            overall = hot_rows.groupBy(group_hash, *self.keys).agg(group, *aggregates)
             # Having no segment, this row sorts first in its group and joins with no input row.
             summary = summary.unionByName(overall, allowMissingColumns=True)
             context += [F.first(name).over(earlier).alias(name) for name in totals]
@@ -210,8 +214,8 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
 
 def _limit_groups(rows, keys, order: list[Column], count: int, number: str) -> DataFrame:
     """Spark applies this limit before the shuffle as well, so hot groups need no cuts."""
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(number) <= count)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(number, F.row_number().over(in_order)).where(F.col(number) <= count)
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -53,8 +53,8 @@ def with_errors(records: DataFrame) -> DataFrame:
 def with_trend(records: DataFrame) -> DataFrame:
     """Add both weeks' units in hundredths, the relative change ``delta``, and its ``trend``."""
     weeks = {
-        f"week_{week + 1}_cents": cents(arrays.total(F.slice("points.units", week * WEEK + 1, WEEK)))
-        for week in range(2)
+        "week_1_cents": cents(arrays.total(F.slice("points.units", 1, WEEK))),
+        "week_2_cents": cents(arrays.total(F.slice("points.units", 1 + WEEK, WEEK))),
     }
     return records.withColumns(weeks).withColumns(
         {"delta": _weekly_change(TREND_FLOOR), "trend": trend_label()}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import join_on
-from tillcast.session import task_count
+from tillcast.session import shuffle_width
 from tillcast.settings import SEED
 
 # Session setting: groups below this many rows are never split.
@@ -98,7 +98,7 @@ def sample_for_splitting(
     if min_piece_rows is None:
         min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
     row_count = rows.count()
-    piece_count = min(_PIECES_PER_TASK * task_count(spark), _MAX_PIECES)
+    piece_count = min(_PIECES_PER_TASK * shuffle_width(spark), _MAX_PIECES)
     piece_rows = max(min_piece_rows, math.ceil(row_count / piece_count))
     if row_count < piece_rows:
         return None, 0

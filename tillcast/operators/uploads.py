@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import filter_computed
 from tillcast.operators.cleaning import clean_sales, store_ordering
-from tillcast.operators.intake import (
+from tillcast.operators.intake import SHORT_SKUS_NAMED, absent_column_values, type_cells
+from tillcast.operators.ordering import Lags, plan_ordering
+from tillcast.operators.skew import find_hot_groups
+from tillcast.settings import MIN_UPLOAD_ROWS
+from tillcast.sources.tables import (
     CELL_BY_HEADER,
     OPTIONAL_HEADERS,
     REQUIRED_HEADERS,
-    SHORT_SKUS_NAMED,
-    absent_column_values,
-    type_cells,
+    SALES_COLUMNS,
+    SALES_KEY,
 )
-from tillcast.operators.ordering import Lags, plan_ordering
-from tillcast.operators.skew import find_hot_groups
-from tillcast.settings import MIN_UPLOAD_ROWS
-from tillcast.sources.tables import SALES_COLUMNS, SALES_KEY
 from tillcast.sources.uploads import file_cells, split_files
 
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
@@ -31,6 +30,11 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
     return rows.select("upload_id", "row_no", *CELL_BY_HEADER.values())
 
 
+def unreadable_uploads(uploads: DataFrame) -> DataFrame:
+    """The files that ``upload_rows`` leaves out because they cannot be read as CSV."""
+    return filter_computed(split_files(uploads), F.isnull("header")).select(*_FILE_COLUMNS)
+
+
 def header_report(uploads: DataFrame) -> DataFrame:
     """Per readable file: the required columns it lacks, those defaulted and those dropped."""
     return filter_computed(split_files(uploads), F.isnotnull("header")).select(

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.cleaning import filter_valid
 from tillcast.frames import join_on
-from tillcast.sources.tables import SALES_COLUMNS, SALES_KEY, SALES_SCHEMA
+from tillcast.operators.cleaning import filter_valid
+from tillcast.sources.tables import CLEAN_SALES_SCHEMA, SALES_COLUMNS, SALES_KEY
 from tillcast.sources.versions import KeyedTable
 
 
 def corrected_sales_table(spark: SparkSession, path: str) -> KeyedTable:
     """Clean sales that take corrections. A voided key stays on file, to outrank older ones."""
-    schema = f"{SALES_SCHEMA}, line_id bigint, correction_id bigint, issued_at timestamp_ntz, is_void boolean"
+    schema = f"{CLEAN_SALES_SCHEMA}, correction_id bigint, issued_at timestamp_ntz, is_void boolean"
     return KeyedTable(spark, path, schema, SALES_KEY)
 
 
@@ -27,7 +27,7 @@ def load_sales(daily: DataFrame, table: KeyedTable) -> None:
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """Per key, the latest usable correction: a 'void', or a 'put' that is a valid sales row."""
-    voids = corrections.where("change_kind = 'void' AND sale_date IS NOT NULL AND sku_id IS NOT NULL")
+    voids = corrections.where("change_kind = 'void'").dropna(subset=["sale_date", "sku_id"])
     usable = filter_valid(corrections.where("change_kind = 'put'")).unionByName(voids)
     content = F.struct(*(name for name in usable.columns if name not in SALES_KEY))
     latest = F.max_by(content, F.struct("issued_at", "correction_id")).alias("latest")

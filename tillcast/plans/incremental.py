@@ -36,14 +36,13 @@ def feature_table(spark: SparkSession, path: str) -> KeyedTable:
 def refresh_by_month(sales: DataFrame, table: KeyedTable) -> None:
     """Apply the lines in one batch per month of arrival, oldest first.
 
-    A batch and the record that it is done are published as one. Months already done are
-    skipped, so a stopped run resumes where it was; pass only months that are complete.
+    A batch and the record that it is done are published as one, so a stopped run resumes with
+    the first unfinished month. A month that has gained lines since is applied again.
     """
     lines = sales.withColumn("batch_month", F.trunc(F.to_date("received_at"), "month"))
-    months = sorted(row.batch_month for row in lines.select("batch_month").distinct().collect())
     ordering = series_ordering(sales.select(*SALES_KEY).union(table.history().select(*SALES_KEY)))
-    for month in months:
-        label = f"month-{month:%Y-%m}"
+    for month, line_count in sorted(lines.groupBy("batch_month").count().collect()):
+        label = f"month-{month:%Y-%m}-of-{line_count}-lines"
         if not table.has_applied(label):
             apply_batch(_arrived_in(lines, month), table, ordering, label)
 

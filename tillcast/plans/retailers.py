@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.store import TENSORS_SCHEMA, tensor_rows
+from tillcast.models.store import tensor_rows
 from tillcast.models.training import fit_forecaster_per_group
 from tillcast.operators.cleaning import clean_sales
 from tillcast.operators.features import calendar_features, trailing_features
@@ -27,13 +27,14 @@ from tillcast.plans.bundle import SECTION_SCHEMAS, forecast_bundle
 from tillcast.plans.etl import DERIVED_COLUMNS_SCHEMA
 from tillcast.session import run_together
 from tillcast.settings import UPLOAD_EPOCHS
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.tables import SALES_SCHEMA
 from tillcast.sources.versions import KeyedTable
 
 RETAILER = ("retailer_id",)
 
 _RECORDS_SCHEMA = f"upload_id bigint, row_no bigint, {SALES_SCHEMA}"
+_TENSORS_SCHEMA = "tensor_name string, dims array<int>, weights array<float>"
 _VERDICTS_SCHEMA = (
     "upload_id bigint, uploaded_at timestamp_ntz, status string, detail string, row_count bigint, "
     "skus bigint, date_min date, date_max date, saved_as string"
@@ -57,7 +58,7 @@ class RetailerStore:
         self.features = table("daily_features", f"{_RECORDS_SCHEMA}, {DERIVED_COLUMNS_SCHEMA}")
         self.sku_summary = table("sku_summary", f"upload_id bigint, {SKU_SUMMARY_SCHEMA}")
         self.profile = table("profile", ETL_PROFILE_SCHEMA, file_format="json")
-        self.model_weights = table("model_weights", TENSORS_SCHEMA)
+        self.model_weights = table("model_weights", _TENSORS_SCHEMA)
         self.scalers = table("scalers", SCALERS_SCHEMA)
         self.bundle = {
             section: table(f"bundle/{section}", schema, file_format="json")
@@ -66,12 +67,15 @@ class RetailerStore:
         self.published = table("published", "upload_id bigint")
 
 
-def upload_to_forecast(uploads: DataFrame, store: RetailerStore, epochs: int = UPLOAD_EPOCHS) -> None:
+def upload_to_forecast(
+    uploads: DataFrame, store: RetailerStore, epochs: int = UPLOAD_EPOCHS
+) -> None:
     """The whole way from uploaded files to published forecasts."""
     receive_uploads(uploads, store)
     refresh_retailers(store, epochs)
 
 
+@scratch_scope()
 def receive_uploads(uploads: DataFrame, store: RetailerStore) -> None:
     """Validate the uploads not seen before, record their verdicts and archive the accepted.
 
@@ -119,6 +123,7 @@ def restore_baseline(
     refresh_retailers(store, epochs)
 
 
+@scratch_scope()
 def refresh_retailers(store: RetailerStore, epochs: int = UPLOAD_EPOCHS) -> None:
     """Rebuild all that is derived for retailers whose current upload is not the published one.
 

@@ -1,6 +1,7 @@
 """Forecasts and backtests made with the stored networks."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +50,17 @@ def sku_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live network's overall errors, as read back from their JSON metrics file."""
-    network = live_network(spark, data_dir)
+    network, training = live_network(spark, data_dir), pooled_training_set(spark, data_dir)
     records = forecasting.forecast_records(_profiles(spark, data_dir), network)
-    summary = evaluation.model_summary(records, pooled_training_set(spark, data_dir), network, "live")
+    summary = evaluation.model_summary(records, training, network, "live")
     return published(summary, "metrics", "json")
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all networks with the scalers, then predict each SKU's next row from the copies."""
     daily, folder = daily_sales(spark, data_dir), scratch_folder(spark, "models")
-    save_model(load_networks(load_table(spark, data_dir, "model_weights")), fit_scalers(daily), folder)
+    networks = load_networks(load_table(spark, data_dir, "model_weights"))
+    save_model(networks, fit_scalers(daily), folder)
     saved = load_model(spark, folder)
     profiles = saved.scalers.join(history_tail(daily, rows=WINDOW), "sku_id")
     return forecasting.next_units_by_model(profiles, saved.networks).select(
@@ -87,7 +89,8 @@ def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast day with an 80% band."""
-    records = forecasting.forecast_records(_profiles(spark, data_dir), live_network(spark, data_dir))
+    network = live_network(spark, data_dir)
+    records = forecasting.forecast_records(_profiles(spark, data_dir), network)
     return evaluation.forecast_intervals(records)
 
 
@@ -103,11 +106,12 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns what is stored for each SKU afterwards, and which attempt wrote it.
     """
-    job = raw_sales(spark, data_dir), live_network(spark, data_dir), scratch_folder(spark, "refresh")
+    sales, network = raw_sales(spark, data_dir), live_network(spark, data_dir)
+    run = partial(refresh.resume_refresh, sales, network, scratch_folder(spark, "refresh"))
     with suppress(InterruptedError):
-        refresh.resume_refresh(*job, attempt=1, write_forecasts=_write_half_and_stop)
-    refresh.resume_refresh(*job, attempt=2)
-    features, forecasts = refresh.resume_refresh(*job, attempt=3)
+        run(attempt=1, write_forecasts=_write_half_and_stop)
+    run(attempt=2)
+    features, forecasts = run(attempt=3)
 
     stored_features = features.groupBy("sku_id").agg(
         F.count("*").alias("feature_rows"), F.max("attempt").alias("features_attempt")

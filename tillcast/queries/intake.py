@@ -9,21 +9,27 @@ from tillcast.plans.retailers import RetailerStore
 from tillcast.queries.inputs import published
 from tillcast.sources.scratch import materialize, scratch_folder
 from tillcast.sources.tables import SALES_COLUMNS, load_table
+from tillcast.sources.uploads import load_uploads
 
 
 def read_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all readable uploads as text cells, whatever each file's layout."""
-    return uploads.upload_rows(_uploads(spark, data_dir))
+    """The records of all readable uploads as text cells, whatever each file's layout.
+
+    Unreadable files are set aside in a table of their own.
+    """
+    files = load_uploads(spark, data_dir)
+    published(uploads.unreadable_uploads(files), "unreadable-uploads")
+    return uploads.upload_rows(files)
 
 
 def upload_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per readable upload: the columns that are missing, get defaults or are dropped."""
-    return uploads.header_report(_uploads(spark, data_dir))
+    return uploads.header_report(load_uploads(spark, data_dir))
 
 
 def upload_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records with a bad date or bad units, so that senders can fix them."""
-    return published(uploads.bad_records(_uploads(spark, data_dir)), "upload-quarantine")
+    return published(uploads.bad_records(load_uploads(spark, data_dir)), "upload-quarantine")
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,7 @@ def replace_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each accepted upload added, removed and restated against the one it replaced."""
-    records = materialize(uploads.typed_records(_uploads(spark, data_dir)), "upload-records")
+    records = materialize(uploads.typed_records(load_uploads(spark, data_dir)), "upload-records")
     verdicts = materialize(uploads.upload_verdicts(records), "upload-verdicts")
     return uploads.upload_changes(records, verdicts)
 
@@ -49,7 +55,7 @@ def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish a forecast of its own for every retailer; returns an overview."""
     store = RetailerStore(spark, scratch_folder(spark, "retailers"))
-    retailers.upload_to_forecast(_uploads(spark, data_dir), store)
+    retailers.upload_to_forecast(load_uploads(spark, data_dir), store)
     return retailers.retailer_overview(store)
 
 
@@ -83,11 +89,8 @@ def till_intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_short_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU with too few records in its upload. A verdict names only the first five."""
-    return intake.short_history(read_upload_rows(spark, data_dir), scope=["upload_id"])
-
-
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "sales_uploads")
+    rows = uploads.upload_rows(load_uploads(spark, data_dir))
+    return intake.short_history(rows, scope=["upload_id"])
 
 
 def _till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +99,5 @@ def _till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _received(spark: SparkSession, data_dir: str) -> RetailerStore:
     store = RetailerStore(spark, scratch_folder(spark, "retailers"))
-    retailers.receive_uploads(_uploads(spark, data_dir), store)
+    retailers.receive_uploads(load_uploads(spark, data_dir), store)
     return store

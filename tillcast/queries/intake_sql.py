@@ -14,7 +14,8 @@ parsed AS (
 ),
 typed AS (
     SELECT till_line_id,
-        CASE WHEN regexp_full_match(day_text, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){{2}})?')
+        CASE WHEN regexp_full_match(day_text,
+                    '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){{2}})?')
                 THEN try_strptime(day_text[:10], '%Y-%m-%d')
             WHEN regexp_full_match(day_text, '\d{{4}}/\d\d?/\d\d?')
                 THEN try_strptime(day_text, '%Y/%m/%d')

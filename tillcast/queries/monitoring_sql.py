@@ -73,7 +73,8 @@ stores AS (
     GROUP BY ALL
 )
 SELECT run_date, sku_id, store_id, recent_units,
-    coalesce(recent_units / nullif(sum(recent_units) OVER w, 0), 1 / count(*) OVER w) AS store_share,
+    coalesce(recent_units / nullif(sum(recent_units) OVER w, 0), 1 / count(*) OVER w)
+        AS store_share,
     store_share * total_units AS allocated_units
 FROM stores WINDOW w AS (PARTITION BY run_date, sku_id)
 """

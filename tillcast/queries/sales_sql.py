@@ -169,7 +169,8 @@ WITH {CLEAN_ROWS},
 winners AS (
     SELECT * FROM sales_corrections
     WHERE sale_date IS NOT NULL AND sku_id IS NOT NULL
-        AND (change_kind = 'void' OR change_kind = 'put' AND isfinite(units_sold) AND units_sold >= 0)
+        AND (change_kind = 'void'
+            OR change_kind = 'put' AND isfinite(units_sold) AND units_sold >= 0)
     QUALIFY row_number() OVER (PARTITION BY sale_date, store_id, sku_id
         ORDER BY issued_at DESC, correction_id DESC) = 1
 ),

@@ -30,7 +30,8 @@ def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every SKU long enough to train on, with their units under its scaler."""
-    daily, hot = daily_sales(spark, data_dir), find_hot_groups(raw_sales(spark, data_dir), series.SKU)
+    daily = daily_sales(spark, data_dir)
+    hot = find_hot_groups(raw_sales(spark, data_dir), series.SKU)
     standardized = series.standardize(daily, series.fit_scalers(daily), hot)
     return standardized.select("line_id", "sku_id", "sale_date", "units_sold", "z")
 

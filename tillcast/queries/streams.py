@@ -56,18 +56,24 @@ def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every issued run per category, tracked as the sales came in."""
     records = issued_forecasts(spark, data_dir)
     output = _backfilled(spark, data_dir, "retail_sales", sales.start_forecast_error, records)
-    return sales.read_forecast_errors(spark, output)
+    return sales.forecast_errors_table(spark, output).read()
 
 
 def stream_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer questions as they come, and return their counts per hour and intent."""
     book = answer_book(issued_forecasts(spark, data_dir)).stored()
-    output = _backfilled(spark, data_dir, "planner_questions", questions.start_question_answers, book)
+    output = _backfilled(
+        spark, data_dir, "planner_questions", questions.start_question_answers, book
+    )
     return questions.hourly_counts_table(spark, output).read()
 
 
 def _backfilled(
-    spark: SparkSession, data_dir: str, table: str, start_job: Callable[..., StreamingQuery], *inputs
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start_job: Callable[..., StreamingQuery],
+    *inputs,
 ) -> str:
     """Run the job over the whole table in a fresh output folder, and return that folder."""
     landing, output = scratch_folder(spark, f"{table}-landing"), scratch_folder(spark, "stream")

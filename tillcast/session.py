@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,14 +24,27 @@ def build_session(app_name: str = "tillcast", **settings: str) -> SparkSession:
     return builder.config(map={**DEFAULT_SETTINGS, **settings}).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have, going by the cluster's own settings."""
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Among how many tasks a shuffle divides its rows, going by the cluster's own settings."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that needs processors rather than memory.
+
+    One machine's cores are known. A cluster may still grow, so its shuffle setting decides.
+    """
+    return spark.sparkContext.defaultParallelism if runs_locally(spark) else shuffle_width(spark)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that small ones share the cluster."""
+    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
         return [future.result() for future in running]

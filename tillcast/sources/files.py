@@ -6,22 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Ordinary CSV: a header, quotes doubled inside quoted cells, and cells kept as they are.
-CSV_DIALECT = {
+_CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+CSV_READING = {
+    **_CSV_DIALECT,
+    "multiLine": True,
+    "enforceSchema": False,
+    # By default this is the NUL character, which the reader would then drop from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 _WRITE_OPTIONS = {
     "parquet": {},
     # A file whose cells may hold line breaks cannot be split, so files are kept small.
-    "csv": {**CSV_DIALECT, "maxRecordsPerFile": 1_000_000},
+    "csv": {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": 1_000_000},
     "json": {"ignoreNullFields": False},
 }
 _READ_OPTIONS = {
     "parquet": {},
-    "csv": {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
+    "csv": {**CSV_READING, "lineSep": "\n", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
 
@@ -40,3 +47,9 @@ def read_table(
     """Read with a declared schema. A malformed record or a foreign CSV header is an error."""
     reader = spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format])
     return reader.load(path if isinstance(path, str) else list(path))
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.sources.files import CSV_DIALECT, read_table, write_table
+from tillcast.sources.files import CSV_READING, read_table, write_table
 from tillcast.sources.tables import CLEAN_SALES_SCHEMA, SALES_COLUMNS, SCHEMAS
 from tillcast.sources.versions import Versions
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed files of one layout, every cell as text, so that an id like 007 keeps its zeros."""
-    return spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    return spark.read.options(**CSV_READING).csv(path)
 
 
 def read_typed_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Files with ``line_id`` and the nine sales columns, and perhaps ``received_at`` after them."""
     feed = StructType.fromDDL(SCHEMAS["retail_sales"])
     is_feed = read_sales_csv(spark, path).columns == feed.names
-    return read_table(spark, path, feed if is_feed else CLEAN_SALES_SCHEMA, "csv")
+    reader = spark.read.options(**CSV_READING, mode="FAILFAST")
+    return reader.schema(feed if is_feed else CLEAN_SALES_SCHEMA).csv(path)
 
 
 def write_sales(sales: DataFrame, path: str) -> str:

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.files import read_table, write_table
+from tillcast.session import runs_locally
+from tillcast.sources.files import hadoop_path, read_table, write_table
+
+_tables_in_scope: ContextVar[list | None] = ContextVar("scratch_tables", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -19,9 +25,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The table cuts the lineage, survives the loss of executors, and gives the optimizer a
     true size to choose joins by.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
     write_table(rows, folder)
-    return read_table(rows.sparkSession, folder, rows.schema)
+    if (tables := _tables_in_scope.get()) is not None:
+        tables.append((spark, folder))
+    return read_table(spark, folder, rows.schema)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end, remove the tables that ``materialize`` made within, and nothing else.
+
+    Use it, also as a decorator, around a job whose results are stored elsewhere by then.
+    """
+    tables = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for spark, folder in tables:
+            file_system, own_table = hadoop_path(spark, folder)
+            file_system.delete(own_table, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +55,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
     return context.getCheckpointDir()

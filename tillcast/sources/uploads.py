@@ -10,8 +10,9 @@ Text without any quote, which is most of it, is simply split at line ends and co
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.intake import CELL_BY_HEADER
 from tillcast.session import task_count
+from tillcast.sources.files import hadoop_path
+from tillcast.sources.tables import CELL_BY_HEADER, load_table
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
@@ -22,6 +23,14 @@ _READABLE_FILE = rf"\A(?:(?!\z){_FIELD}(?:,{_FIELD}){{0,%d}}+(?:\r?\n|\z))*+\z"
 _RECORDS_PER_CHUNK = 2_000
 
 
+def load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder of files ``<data_dir>/sales_uploads`` if there is one, else the table."""
+    file_system, folder = hadoop_path(spark, f"{data_dir}/sales_uploads")
+    if file_system.exists(folder):
+        return read_upload_folder(spark, f"{data_dir}/sales_uploads")
+    return load_table(spark, data_dir, "sales_uploads")
+
+
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<retailer_id>/<name>`` in the shape of the uploads table.
 
@@ -29,11 +38,11 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     new one. Text that is not UTF-8 becomes null. Spark does not list files of zero bytes.
     """
     files = spark.read.format("binaryFile").load(f"{folder}/[0-9]*")
-    since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(16)") / 1000)
+    in_utc = "timestampadd(SECOND, unix_seconds(modificationTime), timestamp_ntz'1970-01-01')"
     uploads = files.select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
         F.expr("try_cast(split_part(path, '/', -2) AS bigint)").alias("retailer_id"),
-        (F.expr("timestamp_ntz'1970-01-01'") + since_epoch).alias("uploaded_at"),
+        F.expr(in_utc).alias("uploaded_at"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.frames import broadcast_if_small, measure_bytes
-from tillcast.sources.files import read_table, write_table
+from tillcast.sources.files import hadoop_path, read_table, write_table
 
 _MARKER = "_PUBLISHED"
-_DIGITS = 8
-_FOLDER = re.compile(rf"/(v(\d{{{_DIGITS}}})-([^/]+))(?:/{_MARKER})?$")
+_FOLDER = re.compile(r"v(\d{8})-([\w-]+)")
 _WHOLE = "whole"
 
 
@@ -40,13 +39,17 @@ class Versions:
 
     def live(self) -> list[Version]:
         """The newest whole version and the changes published after it, oldest first."""
-        published = self._matching(f"v*/{_MARKER}")
-        wholes = (n for n, version in enumerate(published) if version.label == _WHOLE)
-        return published[max(wholes, default=0) :]
-
-    def find(self, label: str = "*") -> Version | None:
+        versions = []
+        for version in filter(self._is_published, self._newest_first()):
+            versions.append(version)
+            if version.label == _WHOLE:
+                break
+        return versions[::-1]
+
+    def find(self, label: str | None = None) -> Version | None:
         """The newest published version, or the newest one with that label."""
-        return max(self._matching(f"v{'?' * _DIGITS}-{label}/{_MARKER}"), default=None)
+        wanted = (version for version in self._newest_first() if label in (None, version.label))
+        return next(filter(self._is_published, wanted), None)
 
     def current_folder(self) -> str:
         version = self.find()
@@ -57,23 +60,25 @@ class Versions:
     @contextmanager
     def publishing(self, label: str = _WHOLE) -> Iterator[str]:
         """Yield a new folder, and publish it if the block ends without an error."""
-        number = max((version.number for version in self._matching("v*")), default=0) + 1
-        folder = f"{self.path}/v{number:0{_DIGITS}d}-{label}"
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"A label consists of letters, digits and hyphens, not {label!r}.")
+        number = max((version.number for version in self._newest_first()), default=0) + 1
+        folder = f"{self.path}/v{number:08d}-{label}"
         yield folder
-        self._file_system.create(self._hadoop_path(f"{folder}/{_MARKER}"), False).close()
-
-    def _matching(self, pattern: str) -> list[Version]:
-        entries = self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-        names = (_FOLDER.search(entry.getPath().toString()) for entry in entries)
-        return sorted(Version(int(n[2]), n[3], f"{self.path}/{n[1]}") for n in names if n)
-
-    @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-
-    @cached_property
-    def _file_system(self):
-        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
+        file_system.create(marker, False).close()
+
+    def _newest_first(self) -> list[Version]:
+        """All version folders, published or not."""
+        file_system, root = hadoop_path(self.spark, self.path)
+        entries = file_system.listStatus(root) if file_system.exists(root) else []
+        names = filter(None, (_FOLDER.fullmatch(entry.getPath().getName()) for entry in entries))
+        versions = (Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
+        return sorted(versions, reverse=True)
+
+    def _is_published(self, version: Version) -> bool:
+        file_system, marker = hadoop_path(self.spark, f"{version.folder}/{_MARKER}")
+        return file_system.exists(marker)
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,9 @@ def hourly_counts_table(spark: SparkSession, output: str) -> KeyedTable:
         "asked_date date, asked_hour int, intent string, questions bigint, answered bigint, "
         "empty_category bigint"
     )
-    return KeyedTable(spark, f"{output}/hourly_counts", schema, ("asked_date", "asked_hour", "intent"))
+    return KeyedTable(
+        spark, f"{output}/hourly_counts", schema, ("asked_date", "asked_hour", "intent")
+    )
 
 
 def start_question_answers(
@@ -36,7 +38,7 @@ def start_question_answers(
     answers, counts = answers_table(spark, output), hourly_counts_table(spark, output)
 
     def update(questions: DataFrame, label: str) -> None:
-        answered = look_up_answers(route_questions(questions), book)
+        answered = look_up_answers(route_questions(questions, book.categories), book)
         additions = answered.selectExpr(
             "to_date(asked_at) AS asked_date",
             "hour(asked_at) AS asked_hour",

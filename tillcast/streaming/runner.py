@@ -9,11 +9,14 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.sources.scratch import materialize
+from tillcast.session import task_count
+from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -51,12 +54,21 @@ def start_once_per_id(
 ) -> StreamingQuery:
     """Like ``start``, but each id reaches ``handle`` once, however much later it is repeated."""
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stream's deduplication has no step before its shuffle, where copies could collapse."""
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    @scratch_scope()
     def handle_stored(batch: DataFrame, label: str) -> None:
-        # Reading a batch updates the state, so it is read exactly once, even on a replay.
+        """Reading a batch updates the state, so it is read exactly once, even on a replay."""
         handle(materialize(batch, "micro-batch"), label)
 
-    with _default_settings(feed.sparkSession, _STATE_DEFAULTS):
-        return start(feed.dropDuplicates([id_column]), handle_stored, output, trigger)
+    spark = feed.sparkSession
+    first_deliveries = feed.mapInArrow(thin_out, feed.schema).dropDuplicates([id_column])
+    state_stores = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    with _default_settings(spark, _STATE_DEFAULTS | state_stores):
+        return start(first_deliveries, handle_stored, output, trigger)
 
 
 def backfill(

@@ -11,33 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.rounding import exact_sum
 from tillcast.models.scoring import Forecaster
 from tillcast.operators.cleaning import merge_lines, store_ordering
 from tillcast.operators.features import TRAILING_FEATURES, TRAILING_FEATURES_SCHEMA
 from tillcast.operators.forecasting import forecast_arrays
-from tillcast.operators.monitoring import SKU_DAY, forecast_points
+from tillcast.operators.monitoring import daily_actuals, point_errors
 from tillcast.operators.series import BY_STORE, SKU
 from tillcast.operators.skew import find_hot_groups
 from tillcast.sources.tables import CLEAN_SALES_SCHEMA, SALES_KEY
 from tillcast.sources.versions import KeyedTable
 from tillcast.streaming import series_state
 from tillcast.streaming.runner import CATCH_UP, start
-from tillcast.streaming.totals import add_to_totals
-
-# Decimal sums let a revised point take back exactly what it had added.
-_ERROR_SUM = "decimal(38, 14)"
-_ERROR_TERMS = {
-    "forecast_units": "units",
-    "actual_units": "actual",
-    "absolute_error": "abs(units - actual)",
-    "squared_error": "(units - actual) * (units - actual)",
-}
 
 
 def clean_table(spark: SparkSession, output: str) -> KeyedTable:
-    """Each row notes its ``batch``, and the ``stored_units`` of the line that it displaced."""
-    schema = f"{CLEAN_SALES_SCHEMA}, days_late int, stored_units double, batch string"
+    """A row that displaced another keeps that one's units in ``stored_units``."""
+    schema = f"{CLEAN_SALES_SCHEMA}, days_late int, stored_units double"
     return KeyedTable(spark, f"{output}/clean_sales", schema, SALES_KEY)
 
 
@@ -45,7 +34,7 @@ def units_table(spark: SparkSession, output: str) -> KeyedTable:
     """The clean table cut down to what the jobs on top of it need."""
     schema = (
         "line_id bigint, sale_date date, store_id string, sku_id string, units_sold double, "
-        "stored_units double, batch string"
+        "stored_units double"
     )
     return KeyedTable(spark, f"{output}/clean_units", schema, SALES_KEY)
 
@@ -60,9 +49,21 @@ def forecasts_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/forecasts", schema, SKU)
 
 
-def error_sums_table(spark: SparkSession, output: str) -> KeyedTable:
-    sums = ", ".join(f"{name} {_ERROR_SUM}" for name in _ERROR_TERMS)
-    schema = f"run_date date, category string, point_count bigint, {sums}"
+def daily_errors_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = (
+        "run_date date, category string, sale_date date, point_count bigint, "
+        "forecast_units double, actual_units double, absolute_error double, squared_error double"
+    )
+    return KeyedTable(
+        spark, f"{output}/daily_errors", schema, ("run_date", "category", "sale_date")
+    )
+
+
+def forecast_errors_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = (
+        "run_date date, category string, point_count bigint, forecast_units double, "
+        "actual_units double, mae double, rmse double"
+    )
     return KeyedTable(spark, f"{output}/forecast_errors", schema, ("run_date", "category"))
 
 
@@ -111,33 +112,40 @@ def start_forecast_refresh(
 def start_forecast_error(
     feed: DataFrame, records: DataFrame, output: str, trigger: Mapping = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the error sums of the issued ``records`` current, per run and category.
+    """Keep the error of the issued ``records`` current, per run and category.
 
-    When a day's sales are revised, its points take back their old error and add the new one.
+    A further store's line revises a day's sales, so errors are kept per day. A batch scores
+    only its own days again, and the totals follow from that small table.
     """
-    clean = units_table(feed.sparkSession, output)
-    error_sums = error_sums_table(feed.sparkSession, output)
-    points = forecast_points(records, "category")
+    spark = feed.sparkSession
+    clean, errors = units_table(spark, output), forecast_errors_table(spark, output)
+    daily_errors = daily_errors_table(spark, output)
 
     def update(lines: DataFrame, label: str) -> None:
         on_days_of_batch = absorb(lines, clean, label)
-        units, is_new = F.col("units_sold"), F.col("batch") == label
-        days = clean.read(on_days_of_batch).groupBy(*SKU_DAY).agg(
-            exact_sum(F.when(is_new, F.col("stored_units")).otherwise(units)).alias("before"),
-            exact_sum(units).alias("now"),
+        points = point_errors(records, daily_actuals(clean.read(on_days_of_batch)), "category")
+        days = points.groupBy(*daily_errors.keys).agg(
+            F.count("*").alias("point_count"),
+            F.sum("units").alias("forecast_units"),
+            F.sum("actual").alias("actual_units"),
+            F.expr("sum(abs(error)) AS absolute_error"),
+            F.expr("sum(error * error) AS squared_error"),
         )
-        signed = days.where("NOT before <=> now").join(points, SKU_DAY).selectExpr(
-            "run_date", "category", "units", "stack(2, -1L, before, 1L, now) AS (sign, actual)"
+        daily_errors.upsert(days, label)
+        totals = daily_errors.read().groupBy(*errors.keys).agg(
+            F.sum("point_count").alias("point_count"),
+            F.sum("forecast_units").alias("forecast_units"),
+            F.sum("actual_units").alias("actual_units"),
+            F.expr("sum(absolute_error) / sum(point_count) AS mae"),
+            F.expr("sqrt(sum(squared_error) / sum(point_count)) AS rmse"),
         )
-        terms = (f"cast(sign * {term} AS {_ERROR_SUM}) AS {n}" for n, term in _ERROR_TERMS.items())
-        additions = signed.where("actual IS NOT NULL").selectExpr("*", "sign AS point_count", *terms)
-        add_to_totals(error_sums, additions, label)
+        errors.replace(totals)
 
     return start(_units_only(feed), update, output, trigger)
 
 
 def read_clean_sales(spark: SparkSession, output: str) -> DataFrame:
-    return clean_table(spark, output).read().drop("stored_units", "batch")
+    return clean_table(spark, output).read().drop("stored_units")
 
 
 def read_latest_features(spark: SparkSession, output: str) -> DataFrame:
@@ -145,29 +153,18 @@ def read_latest_features(spark: SparkSession, output: str) -> DataFrame:
     return latest_features_table(spark, output).read().select(*BY_STORE.keys, *shown)
 
 
-def read_forecast_errors(spark: SparkSession, output: str) -> DataFrame:
-    return error_sums_table(spark, output).read().selectExpr(
-        "run_date",
-        "category",
-        "point_count",
-        "double(forecast_units) AS forecast_units",
-        "double(actual_units) AS actual_units",
-        "double(absolute_error) / point_count AS mae",
-        "sqrt(double(squared_error) / point_count) AS rmse",
-    )
-
-
 def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> Column:
     """Store each usable line whose key is new, or is held by a line with a higher id.
 
-    Only the stored rows within the batch's range of dates are read. Returns that condition.
+    Only the stored rows of the days that occur in the batch are read. Returns that condition.
     """
-    first_day, last_day = lines.agg(F.min("sale_date"), F.max("sale_date")).first()
-    on_days_of_batch = F.col("sale_date").between(first_day, last_day)
+    days = lines.select("sale_date").dropna().distinct().collect()
+    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
+    on_days_of_batch = F.expr(f"sale_date IN ({listed})" if days else "false")
     stored = clean.history().where(on_days_of_batch)
     stored = stored.select(*SALES_KEY, "line_id", "units_sold", "_version")
     winners = merge_lines(stored, lines, store_ordering(lines)).where("_version IS NULL")
-    clean.upsert(winners.withColumn("batch", F.lit(label)), label, "stored_units IS NOT NULL")
+    clean.upsert(winners, label, replaces="stored_units IS NOT NULL")
     return on_days_of_batch
 
 

@@ -39,9 +39,10 @@ def advance(states: KeyedTable, clean: KeyedTable, label: str) -> DataFrame:
         known = join_on(known, displaced, keys, "left_anti")
 
     news = _summarize(rows).withColumn("touched", F.lit(True))
+    newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
     merged = news.unionByName(known, allowMissingColumns=True).groupBy(*keys).agg(
         *map(F.expr, _MERGED_MOMENTS),
-        F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, WINDOW).alias("recent"),
+        F.slice(newest_first, 1, WINDOW).alias("recent"),
         F.max("touched").alias("touched"),
     )
     return merged.where("touched")

@@ -11,7 +11,9 @@ from tillcast.plans.retailers import RetailerStore, receive_uploads
 from tillcast.streaming.runner import CATCH_UP, start
 
 
-def start_upload_ingest(feed: DataFrame, output: str, trigger: Mapping = CATCH_UP) -> StreamingQuery:
+def start_upload_ingest(
+    feed: DataFrame, output: str, trigger: Mapping = CATCH_UP
+) -> StreamingQuery:
     """Keep the ``RetailerStore`` at ``output`` current. Its verdicts make a replay harmless."""
     store = RetailerStore(feed.sparkSession, output)
     return start(feed, lambda uploads, _: receive_uploads(uploads, store), output, trigger)
