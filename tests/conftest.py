@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests.builders import awkward_tables, write_tables
-from tillcast.operators.skew import MIN_PIECE_ROWS_SETTING
+from tillcast.operators.skew import MIN_HOT_ROWS_SETTING
 from tillcast.session import build_session
 from tillcast.sources.files import write_table
 
@@ -38,9 +38,9 @@ def medium_data() -> str:
 @pytest.fixture
 def eager_splitting(spark):
     """Treat even tiny groups as hot, so that small inputs take the paths meant for skew."""
-    spark.conf.set(MIN_PIECE_ROWS_SETTING, "2")
+    spark.conf.set(MIN_HOT_ROWS_SETTING, "2")
     yield
-    spark.conf.unset(MIN_PIECE_ROWS_SETTING)
+    spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,7 @@ from tillcast.session import build_session
 from tillcast.settings import REFRESH_EPOCHS, UPLOAD_EPOCHS
 from tillcast.sources.files import read_table, write_table
 from tillcast.sources.sales_files import read_sales_csv, read_typed_sales_csv
+from tillcast.sources.scratch import materialize, scratch_scope
 from tillcast.sources.tables import SCHEMAS
 from tillcast.sources.uploads import read_upload_folder
 from tillcast.streaming import questions, sales, tills, uploads
@@ -29,7 +30,7 @@ from tillcast.streaming.runner import CATCH_UP, read_feed
 _SALES_READERS = {
     "parquet": lambda spark, path: read_table(spark, path, SCHEMAS["retail_sales"]),
     "table": lambda spark, name: spark.table(name),
-    "csv": read_typed_sales_csv,
+    "csv": lambda spark, path: materialize(read_typed_sales_csv(spark, path), "typed-sales"),
     "export": lambda spark, path: ingest(read_sales_csv(spark, path)).sales,
 }
 
@@ -48,7 +49,8 @@ _STREAMS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
-        options.job(spark or build_session(), options)
+        with scratch_scope():
+            options.job(spark or build_session(), options)
     except (RejectedSales, NotEnoughHistory, FileNotFoundError) as error:
         print(f"tillcast: {error}", file=sys.stderr)
         return 1

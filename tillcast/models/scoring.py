@@ -1,12 +1,12 @@
 """Applying demand networks to DataFrames, a whole Arrow batch of series at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tillcast.models.matrices import to_lists, to_matrix
@@ -49,10 +49,10 @@ class Network:
 
 @dataclass(frozen=True)
 class NetworkPerGroup:
-    """A table of ``weights`` per group, such as per retailer.
+    """A table of ``weights`` per group, such as per retailer, with the group's size in ``shards``.
 
     It grows with the groups, so each network is shuffled to its own rows instead of being
-    broadcast. The rows of a hot group are divided among copies of its network.
+    broadcast. A large group's rows are divided among one copy of its network per shard.
     """
 
     networks: DataFrame
@@ -61,7 +61,13 @@ class NetworkPerGroup:
     def apply(self, rows: DataFrame, rollouts: Mapping[str, Rollout]) -> DataFrame:
         steps = {name: rollout.steps for name, rollout in rollouts.items()}
         floors = {f"_{name}_floor": rollout.floor for name, rollout in rollouts.items()}
-        rows = rows.withColumns({name: r.windows for name, r in rollouts.items()} | floors)
+        # The alias makes a new column of it; both sides of a cogroup must not share one.
+        sizes = self.networks.selectExpr(*self.groups.keys, "shards AS shards")
+        rows = (
+            self.groups.join(rows, sizes, spread_by=rows.columns)
+            .withColumn("shard", F.pmod(F.xxhash64(*rows.columns), "shards"))
+            .withColumns({name: rollout.windows for name, rollout in rollouts.items()} | floors)
+        )
 
         def apply_own_network(own_rows: pa.Table, network: pa.Table) -> pa.Table:
             for name in steps if own_rows.num_rows else ():
@@ -74,14 +80,18 @@ class NetworkPerGroup:
                 position = own_rows.schema.get_field_index(name)
                 column = to_lists(predictions).cast(own_rows[name].type)
                 own_rows = own_rows.set_column(position, name, column)
-            return own_rows.drop_columns("_salt")
+            return own_rows
 
-        keys, tasks = (*self.groups.keys, "_salt"), task_count(rows.sparkSession)
-        left, right = (
-            side.repartition(tasks, *keys).groupBy(*keys)
-            for side in self.groups.salt(rows, self.networks, spread_by=list(steps))
-        )
-        return left.cogroup(right).applyInArrow(apply_own_network, rows.schema).drop(*floors)
+        paired = pair_shards(rows, self.networks, self.groups.keys)
+        return paired.applyInArrow(apply_own_network, rows.schema).drop("shards", "shard", *floors)
+
+
+def pair_shards(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Bring the rows of each ``shard`` of a group together with that group's row."""
+    copies = per_group.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+    ids, tasks = (*keys, "shards", "shard"), task_count(rows.sparkSession)
+    left, right = (side.repartition(tasks, *ids).groupBy(*ids) for side in (rows, copies))
+    return left.cogroup(right)
 
 
 def spread_evenly(rows: DataFrame) -> DataFrame:

@@ -76,15 +76,14 @@ class Ordering:
         name = self.segment_column
         if not self.cuts or name in rows.columns:
             return rows
-        # Spark folds this into one array constant, however many cuts there are.
-        listed = F.lit(f"[{','.join(cut.place for cut in self.cuts)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self.place_type)))
         place = F.when(self.hot_groups.contains_row(), _place(self.keys, self.order))
         rows, segment = rows.withColumns({"_place": place, name: F.lit(0)}), F.col(name)
         for bit in reversed(range(len(self.cuts).bit_length())):
-            stride = 1 << bit
-            passed = F.get(cuts, segment + (stride - 1)) <= F.col("_place")
-            rows = rows.withColumn(name, segment + F.when(passed, stride).otherwise(0))
+            # The cuts that this step may probe. Spark folds them into one array constant.
+            listed = ",".join(cut.place for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivots = F.from_json(F.lit(f"[{listed}]"), ArrayType(self.place_type))
+            passed = F.get(pivots, segment) <= F.col("_place")
+            rows = rows.withColumn(name, segment * 2 + F.when(passed, 1).otherwise(0))
         return rows.drop("_place")
 
     def first_of_ties(
@@ -192,13 +191,15 @@ def plan_ordering(like: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     scanned, such as the sales before cleaning. Without keys, the table is always cut.
     """
     keys, order = tuple(keys), tuple(order)
-    sample, per_piece = sample_for_splitting(like, min_piece_rows=None if keys else 1)
+    sample = sample_for_splitting(like, min_hot_rows=None if keys else 1)
     if sample is None:
         return Ordering(keys, order)
-    places = sample.select(_place(keys, order).alias("place"))
+    places = sample.rows.select(_place(keys, order).alias("place"))
     number = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-    chosen = places.withColumn("number", number).where(F.col("number") % per_piece == 0)
-    cuts = sorted(map(Cut._make, chosen.select("place.group", F.to_json("place")).collect()))
+    chosen = places.withColumn("number", number).where(F.col("number") % sample.per_piece == 0)
+    found = sorted(chosen.select("place.group", "number", F.to_json("place")).collect())
+    pieces = Counter(cut.group for cut in found)
+    cuts = (Cut(group, place) for group, _, place in found if pieces[group] >= sample.hot_pieces)
     return Ordering(keys, order, tuple(cuts), places.schema["place"].dataType)
 
 

@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from tillcast.session import shuffle_width
 from tillcast.settings import SEED
 
 # Session setting: groups below this many rows are never split.
-MIN_PIECE_ROWS_SETTING = "spark.tillcast.minPieceRows"
-_MIN_PIECE_ROWS = 50_000
+MIN_HOT_ROWS_SETTING = "spark.tillcast.minHotRows"
+_MIN_HOT_ROWS = 50_000
 
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 8
 _MAX_PIECES = 16_384
 _SAMPLES_PER_PIECE = 64
 
@@ -53,17 +54,10 @@ class HotGroups:
         on = self.keys if on is None else on
         if not self:
             return join_on(facts, lookup, on, how)
-        return join_on(*self.salt(facts, lookup, spread_by), (*on, "_salt"), how).drop("_salt")
-
-    def salt(
-        self, facts: DataFrame, lookup: DataFrame, spread_by: Sequence[str | Column]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Give each fact one ``_salt`` value, and each lookup row all those of its group."""
         salts = self._salt_count()
-        return (
-            facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts)),
-            lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-        )
+        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_on(facts, lookup, (*on, "_salt"), how).drop("_salt")
 
     def _salt_count(self) -> Column:
         """Piece counts go up to powers of two, so a few set lookups cover all hot groups."""
@@ -77,33 +71,41 @@ class HotGroups:
         return F.expr(f"{group_hash_sql(self.keys)} IN ({', '.join(f'{g}L' for g in groups)})")
 
 
+class Sample(NamedTuple):
+    """Sampled ``rows``, how many of them stand for one piece, and from how many a group is hot."""
+
+    rows: DataFrame
+    per_piece: int
+    hot_pieces: int
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Scans ``rows`` twice, so pass a stored table rather than a costly plan."""
-    sample, per_piece = sample_for_splitting(rows)
+    sample = sample_for_splitting(rows)
     if sample is None:
         return HotGroups(tuple(keys))
-    sizes = sample.groupBy(F.expr(group_hash_sql(keys))).count()
-    hot = sizes.where(F.col("count") > per_piece).collect()
-    return HotGroups(tuple(keys), {group: math.ceil(size / per_piece) for group, size in hot})
+    whole_pieces = F.floor(F.count("*") / sample.per_piece).alias("pieces")
+    sizes = sample.rows.groupBy(F.expr(group_hash_sql(keys))).agg(whole_pieces)
+    hot = sizes.where(F.col("pieces") >= sample.hot_pieces).collect()
+    return HotGroups(tuple(keys), {group: pieces + 1 for group, pieces in hot})
 
 
-def sample_for_splitting(
-    rows: DataFrame, min_piece_rows: int | None = None
-) -> tuple[DataFrame | None, int]:
-    """A sample of about a million rows at most, and how many of them stand for one piece.
+def sample_for_splitting(rows: DataFrame, min_hot_rows: int | None = None) -> Sample | None:
+    """A sample of about a million rows at most; None if no group can be hot.
 
-    A piece is a quarter of one task's fair share. There is no sample if all rows fit in one.
+    A piece is an eighth of one task's fair share, so that hashing deals the pieces out evenly.
     """
     spark = rows.sparkSession
-    if min_piece_rows is None:
-        min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
+    if min_hot_rows is None:
+        min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
     row_count = rows.count()
-    piece_count = min(_PIECES_PER_TASK * shuffle_width(spark), _MAX_PIECES)
-    piece_rows = max(min_piece_rows, math.ceil(row_count / piece_count))
-    if row_count < piece_rows:
-        return None, 0
+    if row_count < min_hot_rows:
+        return None
+    fair_share = max(min_hot_rows, row_count / shuffle_width(spark))
+    piece_rows = math.ceil(max(fair_share / _PIECES_PER_TASK, row_count / _MAX_PIECES))
     per_piece = min(piece_rows, _SAMPLES_PER_PIECE)
-    return rows.sample(fraction=per_piece / piece_rows, seed=SEED), per_piece
+    sampled = rows.sample(fraction=per_piece / piece_rows, seed=SEED)
+    return Sample(sampled, per_piece, math.ceil(min_hot_rows / piece_rows))
 
 
 def group_hash_sql(keys: Sequence[str]) -> str:
