@@ -23,7 +23,7 @@ def run(spark):
         record("milk", [50] * 7 + [40] * 7, unit_price=2.0),
         record("rusk", 1, sku_name=None, category="Bakery"),
     ]
-    return frame(spark, "issued_forecasts", records)
+    return planning.with_figures(frame(spark, "issued_forecasts", records))
 
 
 def asked(spark, *texts: str, offset: float = 1):
@@ -103,7 +103,7 @@ def test_mentions_are_exactly_the_substrings(spark, monkeypatch, broadcast_limit
     records = frame(
         spark, "issued_forecasts", [record(str(n), 1, sku_name=s) for n, s in enumerate(names)]
     )
-    found = question_sku_mentions(asked(spark, *texts), records).collect()
+    found = question_sku_mentions(asked(spark, *texts), planning.with_figures(records)).collect()
     assert sorted((row.question_id, int(row.sku_id)) for row in found) == [
         (q, n)
         for q, text in enumerate(texts)

@@ -12,6 +12,7 @@ from tillcast.models.store import load_network
 from tillcast.models.training import NotEnoughHistory
 from tillcast.operators.assistant import answer_open_questions
 from tillcast.operators.intake import RejectedSales, ingest
+from tillcast.operators.planning import stored_figures
 from tillcast.operators.questions import MAX_QUESTION_LENGTH, MIN_QUESTION_LENGTH, answer_book
 from tillcast.plans import refresh, retailers
 from tillcast.plans.bundle import Bundle, as_forecast_run
@@ -102,7 +103,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
         F.localtimestamp().alias("asked_at"),
         F.lit(options.question).alias("question"),
     )
-    print(answer_open_questions(asked, records, configured_endpoint(spark)).first().answer)
+    answered = answer_open_questions(asked, stored_figures(records), configured_endpoint(spark))
+    print(answered.first().answer)
 
 
 def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,8 +134,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if needs == "weights":
         inputs = [_read_network(spark, options)]
     elif needs == "forecasts":
-        records = read_table(spark, options.forecasts, SCHEMAS["issued_forecasts"])
-        inputs = [answer_book(records).stored() if options.name == "answers" else records]
+        inputs = [read_table(spark, options.forecasts, SCHEMAS["issued_forecasts"])]
+    if options.name == "answers":
+        inputs = [answer_book(stored_figures(*inputs)).stored()]
     feed = read_feed(spark, table, options.input, options.files_per_batch)
     trigger = {"processingTime": options.every} if options.every else CATCH_UP
     start_job(feed, *inputs, options.output, trigger).awaitTermination()

@@ -26,19 +26,19 @@ INSTRUCTIONS = (
 _PERCENTAGE = r"(?<![\d.])(\d{1,3}(?:\.\d+)?) ?(?:%|per ?cent)"
 
 
-def ground_questions(questions: DataFrame, records: DataFrame) -> DataFrame:
+def ground_questions(questions: DataFrame, figures: DataFrame) -> DataFrame:
     """Per valid question: the ``products`` it names, its ``grounding`` and a ``rule_answer``."""
-    overview = planning.portfolio_kpis(records).select(
+    overview = planning.portfolio_kpis(figures).select(
         "run_date",
         "all_sku_units",
         "all_sku_revenue",
         F.array_join(planning.digest_heading(), "\n").alias("heading"),
     )
     grounded = (
-        answer_questions(questions, records)
+        answer_questions(questions, figures)
         # The overview has one row per run.
         .join(F.broadcast(overview), "run_date", "left")
-        .join(_named_products(questions, records), "question_id", "left")
+        .join(_named_products(questions, figures), "question_id", "left")
     )
     findings = F.concat_ws("\n", "product_lines", _comparison(), _what_if(), "answer")
     return grounded.select(
@@ -53,14 +53,14 @@ def ground_questions(questions: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def answer_open_questions(
-    questions: DataFrame, records: DataFrame, model: LanguageModel | None = None
+    questions: DataFrame, figures: DataFrame, model: LanguageModel | None = None
 ) -> DataFrame:
     """Answer every valid question; ``answered_by`` is 'model' or 'rules'.
 
     The rules answer when there is no model or no forecast yet, and when the model fails, in
     which case ``model_failure`` names the error.
     """
-    grounded = ground_questions(questions, records)
+    grounded = ground_questions(questions, figures)
     if model is None:
         no_reply = F.lit(None).cast("struct<text: string, failure: string>")
         replied = grounded.withColumn("reply", no_reply)
@@ -86,9 +86,9 @@ def _with_replies(grounded: DataFrame, model: LanguageModel) -> DataFrame:
     return find_hot_groups(grounded, prompt).join(grounded, replies, ["question_id"], how="left")
 
 
-def _named_products(questions: DataFrame, records: DataFrame) -> DataFrame:
+def _named_products(questions: DataFrame, figures: DataFrame) -> DataFrame:
     """SKUs that share a name count as one product, so a question's length bounds its list."""
-    products = planning.with_figures(records).groupBy("run_date", searchable_name()).agg(
+    products = figures.groupBy("run_date", searchable_name()).agg(
         F.min(F.trim("sku_name")).alias("product"),
         exact_sum2(F.col("total_units")).alias("units"),
         exact_sum2(F.col("forecast_revenue")).alias("revenue"),
@@ -105,7 +105,7 @@ def _named_products(questions: DataFrame, records: DataFrame) -> DataFrame:
     )
     products = products.withColumn("line", line)
     by_revenue = F.sort_array(F.collect_list(F.struct("revenue", "product", "line")), asc=False)
-    return join_on_mentions(questions, records, products).groupBy("question_id").agg(
+    return join_on_mentions(questions, figures, products).groupBy("question_id").agg(
         by_revenue["product"].alias("products"),
         by_revenue["revenue"].alias("revenues"),
         F.array_join(by_revenue["line"], "\n").alias("product_lines"),

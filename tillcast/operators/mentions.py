@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import broadcast_if_small
-from tillcast.operators.planning import with_figures
 from tillcast.operators.questions import is_valid_question
 from tillcast.operators.runs import run_dates, run_in_force
 from tillcast.operators.skew import find_hot_groups
@@ -28,32 +27,32 @@ def searchable_name() -> Column:
     return F.lower(F.trim("sku_name")).alias("name")
 
 
-def join_on_mentions(questions: DataFrame, records: DataFrame, products: DataFrame) -> DataFrame:
+def join_on_mentions(questions: DataFrame, figures: DataFrame, products: DataFrame) -> DataFrame:
     """Pair each valid question with the ``products`` whose ``name`` it contains.
 
-    ``products`` are derived from ``records``; only those of the question's own run match.
+    ``products`` are derived from ``figures``; only those of the question's own run match.
     """
     asked = questions.where(is_valid_question()).select(
         "question_id",
-        run_in_force("asked_at", run_dates(records)).alias("run_date"),
+        run_in_force("asked_at", run_dates(figures)).alias("run_date"),
         F.lower("question").alias("text"),
     )
     asked = asked.where("run_date IS NOT NULL").distinct()
-    candidates = materialize(_candidate_names(asked, records), "named-products")
+    candidates = materialize(_candidate_names(asked, figures), "named-products")
     return find_hot_groups(candidates, _NAME_IN_RUN).join(candidates, products, ["question_id"])
 
 
-def question_sku_mentions(questions: DataFrame, records: DataFrame) -> DataFrame:
+def question_sku_mentions(questions: DataFrame, figures: DataFrame) -> DataFrame:
     """The forecast facts of every SKU that a question names, even inside a longer word."""
     facts = ("total_units", "forecast_revenue", "mae")
-    skus = with_figures(records).select("run_date", searchable_name(), "sku_id", *facts)
-    mentioned = join_on_mentions(questions, records, skus)
+    skus = figures.select("run_date", searchable_name(), "sku_id", *facts)
+    mentioned = join_on_mentions(questions, figures, skus)
     return mentioned.select("question_id", "sku_id", "run_date", *facts)
 
 
-def _candidate_names(asked: DataFrame, records: DataFrame) -> DataFrame:
+def _candidate_names(asked: DataFrame, figures: DataFrame) -> DataFrame:
     """The distinct stretches of each text that share anchor and length with some name."""
-    anchors = materialize(_anchors(records), "name-anchors")
+    anchors = materialize(_anchors(figures), "name-anchors")
     anchors_by_width = dict(anchors.groupBy("width").count().collect())
     anchors = broadcast_if_small(anchors, sum(anchors_by_width.values()) * _ANCHOR_BYTES)
 
@@ -72,11 +71,11 @@ def _candidate_names(asked: DataFrame, records: DataFrame) -> DataFrame:
     return stretches.distinct()
 
 
-def _anchors(records: DataFrame) -> DataFrame:
+def _anchors(figures: DataFrame) -> DataFrame:
     length = F.col("length")
     width = F.coalesce(*(F.when(length >= width, width) for width in _ANCHOR_WIDTHS))
     return (
-        records.select(searchable_name())
+        figures.select(searchable_name())
         .withColumn("length", F.length("name"))
         .where(length > 0)
         .withColumn("width", width)

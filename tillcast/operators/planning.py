@@ -1,7 +1,8 @@
 """Planning figures, rankings and text from forecast records.
 
-A record is one SKU's forecast: ``points``, ``holdout_errors`` and product attributes.
-``scope`` names the columns that identify one set of forecasts, by default a run.
+A record is one SKU's forecast: ``points``, ``holdout_errors`` and product attributes. The
+reports take ``figures``, which are records ``with_figures``. ``scope`` names the columns that
+identify one set of forecasts, by default a run.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ from tillcast.operators.runs import run_dates, run_in_force
 from tillcast.operators.series import SERIES_ORDER, history_tail
 from tillcast.operators.skew import HotGroups, find_hot_groups
 from tillcast.settings import CURRENCY, DEFAULT_CATEGORY, HORIZON, TOP_SKUS, WEEK
+from tillcast.sources.scratch import materialize
 
 RUN = ("run_date",)
 BY_REVENUE = ("forecast_revenue IS NULL", "-forecast_revenue", "sku_id")
@@ -66,6 +68,11 @@ def with_figures(records: DataFrame) -> DataFrame:
     return with_trend(with_errors(forecast_totals(records)))
 
 
+def stored_figures(records: DataFrame) -> DataFrame:
+    """The figures computed once and without the arrays, for several reports to share."""
+    return materialize(with_figures(records).drop("points", "holdout_errors"), "figures")
+
+
 def trend_label() -> Column:
     return _label_change(TREND_PERCENT, TREND_FLOOR, "rising", "softening", "stable")
 
@@ -108,18 +115,16 @@ def rank_by_revenue(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame
     return plan_ordering(figures, scope, BY_REVENUE).scan(figures, position="place")
 
 
-def planning_board(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
+def planning_board(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
     """Every record ranked by forecast revenue, overall and within its category."""
     shown = ("sku_name", "category", "total_units", "forecast_revenue", "mae", "trend")
-    figures = with_figures(records).select(*scope, "sku_id", *shown)
     in_category = plan_ordering(figures, (*scope, "category"), BY_REVENUE)
     board = in_category.scan(rank_by_revenue(figures, scope), position="category_place")
     return board.select(*scope, "sku_id", "place", "category_place", *shown)
 
 
-def restock_priorities(records: DataFrame, count: int = TOP_SKUS) -> DataFrame:
+def restock_priorities(figures: DataFrame, count: int = TOP_SKUS) -> DataFrame:
     """Each run's SKUs with the most forecast units, and its ``overall_mae`` as a daily buffer."""
-    figures = with_figures(records)
     # One row per run.
     buffers = F.broadcast(figures.groupBy(*RUN).agg(*overall_errors()))
     return first_rows(figures, RUN, BY_UNITS, count).join(buffers, list(RUN)).select(
@@ -127,9 +132,9 @@ def restock_priorities(records: DataFrame, count: int = TOP_SKUS) -> DataFrame:
     )
 
 
-def revenue_leader(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
+def revenue_leader(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
     """The SKU with the highest forecast revenue, and its share of that of all SKUs."""
-    leaders = with_figures(records).groupBy(*scope).agg(
+    leaders = figures.groupBy(*scope).agg(
         _leader("sku_id", "sku_name", "forecast_revenue", "trend").alias("leader"),
         exact_sum2(F.col("forecast_revenue")).alias("all_sku_revenue"),
     )
@@ -138,19 +143,19 @@ def revenue_leader(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
 
 
 def planning_brief(
-    records: DataFrame, scope: Sequence[str] = RUN, count: int = TOP_SKUS
+    figures: DataFrame, scope: Sequence[str] = RUN, count: int = TOP_SKUS
 ) -> DataFrame:
     """One formatted line for each of the top SKUs by forecast revenue."""
     units, revenue = whole(F.col("total_units")), money(F.col("forecast_revenue"))
     line = F.format_string("• %s: %s units · %s · %s", display_name(), units, revenue, "trend")
-    return first_rows(with_figures(records), scope, BY_REVENUE, count).select(
+    return first_rows(figures, scope, BY_REVENUE, count).select(
         *scope, "place", "sku_id", "total_units", "forecast_revenue", line.alias("brief_line")
     )
 
 
-def portfolio_kpis(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
+def portfolio_kpis(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
     """The headline figures over all SKUs, as numbers and as display text."""
-    totals = with_figures(records).groupBy(*scope).agg(
+    totals = figures.groupBy(*scope).agg(
         F.count("*").alias("skus"),
         exact_sum2(F.col("total_units")).alias("all_sku_units"),
         exact_sum2(F.col("forecast_revenue")).alias("all_sku_revenue"),
@@ -170,7 +175,7 @@ def portfolio_kpis(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
     )
 
 
-def kpi_cards(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
+def kpi_cards(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
     """The headline figures as four labelled dashboard cards. A missing value shows as a dash."""
     cards = [
         ("Forecast units", F.col("units_text"), f"All SKUs over the next {HORIZON} days"),
@@ -187,13 +192,13 @@ def kpi_cards(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
         )
         for number, (label, value, hint) in enumerate(cards, start=1)
     )
-    return portfolio_kpis(records, scope).select(*scope, F.inline(F.array(*rows)))
+    return portfolio_kpis(figures, scope).select(*scope, F.inline(F.array(*rows)))
 
 
-def category_outlook(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
+def category_outlook(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
     """Per category: totals, trend counts and the leader. ``planning_board`` lists its SKUs."""
     leader = _leader("sku_id", "sku_name")
-    return with_figures(records).groupBy(*scope, "category").agg(
+    return figures.groupBy(*scope, "category").agg(
         F.count("*").alias("skus"),
         exact_sum2(F.col("total_units")).alias("category_units"),
         exact_sum2(F.col("forecast_revenue")).alias("category_revenue"),
@@ -227,9 +232,8 @@ def digest_line() -> Column:
     )
 
 
-def forecast_context(records: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
+def forecast_context(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
     """The forecasts as numbered lines of text: a heading, then the SKUs by revenue."""
-    figures = with_figures(records)
     heading = (
         figures.groupBy(*scope)
         .agg(*overall_errors())

@@ -15,22 +15,22 @@ from tillcast.sources.tables import load_table
 
 def planning_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU of each run, ranked by forecast revenue overall and within its category."""
-    return planning.planning_board(issued_forecasts(spark, data_dir))
+    return planning.planning_board(_figures(spark, data_dir))
 
 
 def restock_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's three SKUs with the most forecast units, and the buffer to keep."""
-    return planning.restock_priorities(issued_forecasts(spark, data_dir))
+    return planning.restock_priorities(_figures(spark, data_dir))
 
 
 def revenue_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's top SKU by forecast revenue, against that of all SKUs."""
-    return planning.revenue_leader(issued_forecasts(spark, data_dir))
+    return planning.revenue_leader(_figures(spark, data_dir))
 
 
 def planning_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """A formatted line for each run's three top SKUs by forecast revenue."""
-    return planning.planning_brief(issued_forecasts(spark, data_dir))
+    return planning.planning_brief(_figures(spark, data_dir))
 
 
 def trend_insight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +49,22 @@ def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's headline figures in one row."""
-    return planning.portfolio_kpis(issued_forecasts(spark, data_dir))
+    return planning.portfolio_kpis(_figures(spark, data_dir))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's headline figures as four labelled dashboard cards."""
-    return planning.kpi_cards(issued_forecasts(spark, data_dir))
+    return planning.kpi_cards(_figures(spark, data_dir))
 
 
 def category_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's forecast per category, with trend counts and the leading product."""
-    return planning.category_outlook(issued_forecasts(spark, data_dir))
+    return planning.category_outlook(_figures(spark, data_dir))
 
 
 def forecast_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run as the numbered lines of a text digest."""
-    lines = planning.forecast_context(issued_forecasts(spark, data_dir))
+    lines = planning.forecast_context(_figures(spark, data_dir))
     return lines.select("run_date", "line_no", "sku_id", "line_text")
 
 
@@ -87,3 +87,7 @@ def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = serving_table(spark, scratch_folder(spark, "serving"))
     publish_runs(issued_forecasts(spark, data_dir), table)
     return table.read()
+
+
+def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.with_figures(issued_forecasts(spark, data_dir))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.operators.planning import stored_figures
 from tillcast.operators.questions import answer_book
 from tillcast.plans.retailers import RetailerStore
 from tillcast.queries.inputs import issued_forecasts, live_network
@@ -61,7 +62,7 @@ def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer questions as they come, and return their counts per hour and intent."""
-    book = answer_book(issued_forecasts(spark, data_dir)).stored()
+    book = answer_book(stored_figures(issued_forecasts(spark, data_dir))).stored()
     output = _backfilled(
         spark, data_dir, "planner_questions", questions.start_question_answers, book
     )

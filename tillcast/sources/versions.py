@@ -175,4 +175,7 @@ class KeyedTable:
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         schema = f"{self.schema}, _replaces boolean, _is_row boolean, _version int"
+        if not versions:
+            # The limit tells the optimizer that it is empty, which removes joins with it.
+            return self.spark.createDataFrame([], schema).limit(0)
         return read_table(self.spark, [v.folder for v in versions], schema, self.file_format)
