@@ -82,5 +82,5 @@ def test_a_salted_join_equals_a_plain_one(spark, eager_splitting, how):
 def test_a_flood_of_lines_for_one_key_is_aggregated_before_the_shuffle(spark, eager_splitting):
     lines = series("tea", [4, 5]) + [sale(2, units) for units in range(6, 300)]
     sales = frame(spark, "retail_sales", reversed(lines))
-    assert store_ordering(sales).tied_groups
+    assert store_ordering(sales).crowded_places
     assert_same_rows(clean_sales(sales), lines[:3])

@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import arrow_table, read_rows, sales_file, upload
 from tests.comparing import assert_same_rows, run_sql
+from tillcast.operators.planning import with_figures
 from tillcast.operators.questions import answer_book
 from tillcast.plans.retailers import RetailerStore
 from tillcast.queries import intake_sql, questions_sql, streams_sql
@@ -50,7 +51,7 @@ def test_latest_features(spark, awkward_data, run_roughly):
 
 def test_forecast_error(spark, awkward_data, run_roughly):
     records = load_table(spark, awkward_data, "issued_forecasts")
-    output = run_roughly("retail_sales", "forecast_errors", sales.start_forecast_error, records)
+    output = run_roughly("retail_sales", "daily_errors", sales.start_forecast_error, records)
     expected = run_sql(streams_sql.STREAM_FORECAST_ERROR, awkward_data)
     assert_same_rows(sales.forecast_errors_table(spark, output).read(), expected)
 
@@ -65,7 +66,7 @@ def test_till_totals_and_quarantine(spark, awkward_data, run_roughly):
 
 
 def test_each_question_is_answered_and_counted_once(spark, awkward_data, run_roughly):
-    book = answer_book(load_table(spark, awkward_data, "issued_forecasts")).stored()
+    book = answer_book(with_figures(load_table(spark, awkward_data, "issued_forecasts"))).stored()
     output = run_roughly(
         "planner_questions", "hourly_counts", questions.start_question_answers, book
     )

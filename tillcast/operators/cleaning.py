@@ -71,12 +71,9 @@ def sum_sales(sales: DataFrame) -> DataFrame:
 
     Name, category and price are those of the first line. Repeated deliveries count once.
     """
-    first = (
-        F.min_by(name, "line_id").alias(name) for name in ("sku_name", "category", "unit_price")
-    )
     summed = filter_valid(sales).dropDuplicates(["line_id"]).groupBy(*SALES_KEY).agg(
         F.min("line_id").alias("line_id"),
-        *first,
+        *(F.min_by(name, "line_id").alias(name) for name in ("sku_name", "category", "unit_price")),
         F.sum("units_sold").alias("units_sold"),
         F.sum("revenue").alias("revenue"),
         F.max("promo_flag").alias("promo_flag"),
@@ -101,9 +98,10 @@ def dropped_lines(sales: DataFrame) -> DataFrame:
     faulty = lines.withColumn("reason", fault).where("reason IS NOT NULL")
 
     valid, ordering = filter_valid(lines), plan_ordering(sales, SALES_KEY, ["line_id"])
-    if ordering.tied_groups:
-        copies = valid.groupBy("line_id", *SALES_KEY, "units_sold")
-        valid = copies.agg(F.sum("deliveries").alias("deliveries"))
+    if crowded := ordering.crowded_places:
+        copies = valid.where(crowded.contains_row()).groupBy("line_id", *SALES_KEY, "units_sold")
+        counted = copies.agg(F.sum("deliveries").alias("deliveries"))
+        valid = valid.where(~crowded.contains_row()).unionByName(counted)
     kept = {"kept_line_id": F.min("line_id"), "kept_units": F.min_by("units_sold", "line_id")}
     repeated = ordering.scan(valid, totals=kept).where("line_id > kept_line_id").selectExpr(
         "line_id",
@@ -120,9 +118,9 @@ def dropped_lines(sales: DataFrame) -> DataFrame:
 
 def _collapse_copies(sales: DataFrame, ordering: Ordering, order_by: str) -> DataFrame:
     """Where one key has more lines than a task should get, aggregate them before any shuffle."""
-    if not ordering.tied_groups:
+    crowded = ordering.crowded_places
+    if not crowded:
         return sales
-    is_flooded = ordering.tied_groups.contains_row()
-    flooded = sales.where(is_flooded).groupBy(*ordering.keys, *ordering.order)
-    first = flooded.agg(F.min_by(F.struct("*"), order_by).alias("line")).select("line.*")
-    return sales.where(~is_flooded).unionByName(first)
+    copies = sales.where(crowded.contains_row()).groupBy(*crowded.keys)
+    first = copies.agg(F.min_by(F.struct("*"), order_by).alias("line")).select("line.*")
+    return sales.where(~crowded.contains_row()).unionByName(first)

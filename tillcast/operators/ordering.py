@@ -34,10 +34,11 @@ class Lags(NamedTuple):
 
 
 class Cut(NamedTuple):
-    """Where a segment begins: the hash of its group, and the place in that group as JSON."""
+    """Where a segment begins: the hash of its group, and the place as JSON and as a hash."""
 
     group: int
     place: str
+    place_hash: int
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,10 @@ class Ordering:
         return HotGroups(self.keys, {group: count + 1 for group, count in cut_counts.items()})
 
     @property
-    def tied_groups(self) -> HotGroups:
-        """The groups in which more rows share one place than a segment should hold."""
-        return HotGroups(self.keys, {c.group: n for c, n in Counter(self.cuts).items() if n > 1})
+    def crowded_places(self) -> HotGroups:
+        """The places that more rows share than a segment should hold. No cut can part those."""
+        repeated = {cut.place_hash: count for cut, count in Counter(self.cuts).items() if count > 1}
+        return HotGroups((*self.keys, *self.order), repeated)
 
     @property
     def segment_column(self) -> str:
@@ -194,13 +196,16 @@ def plan_ordering(like: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     sample = sample_for_splitting(like, min_hot_rows=None if keys else 1)
     if sample is None:
         return Ordering(keys, order)
-    places = sample.rows.select(_place(keys, order).alias("place"))
+    place_hash = F.expr(group_hash_sql((*keys, *order))).alias("place_hash")
+    places = sample.rows.select(_place(keys, order).alias("place"), place_hash)
     number = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
     chosen = places.withColumn("number", number).where(F.col("number") % sample.per_piece == 0)
-    found = sorted(chosen.select("place.group", "number", F.to_json("place")).collect())
-    pieces = Counter(cut.group for cut in found)
-    cuts = (Cut(group, place) for group, _, place in found if pieces[group] >= sample.hot_pieces)
-    return Ordering(keys, order, tuple(cuts), places.schema["place"].dataType)
+    found = chosen.select("place.group", "number", F.to_json("place"), "place_hash").collect()
+
+    pieces = Counter(row.group for row in found)
+    hot = (row for row in sorted(found) if pieces[row.group] >= sample.hot_pieces)
+    cuts = tuple(Cut(group, *place) for group, _, *place in hot)
+    return Ordering(keys, order, cuts, places.schema["place"].dataType)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
