@@ -84,3 +84,14 @@ def test_an_interrupted_or_repeated_upload_does_no_harm(spark, tmp_path, stop_be
     assert len(archived) == 121 and len({row.saved_as for row in archived}) == 1
     second = [(row.sku_id, row.sale_date) for row in archived if row.upload_id == 2]
     assert second == sorted(second)
+
+
+def test_a_reset_also_undoes_a_rebuild_that_was_stopped(spark, tmp_path, stop_before_publishing):
+    store = RetailerStore(spark, str(tmp_path))
+    retailers.upload_to_forecast(uploads(spark, upload(1, TEA)), store)
+    with stop_before_publishing("/scalers/"):
+        retailers.upload_to_forecast(uploads(spark, upload(2, JAM)), store)
+    assert {row.sku_id for row in store.features.read().collect()} == {"jam", "egg"}
+    retailers.restore_baseline(store)
+    for table in (store.features, store.scalers, store.bundle["forecasts"]):
+        assert {row.sku_id for row in table.read().collect()} == {"tea"}

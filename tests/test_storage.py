@@ -43,14 +43,18 @@ def test_upserts_replace_by_key_and_apply_once(
     spark, tmp_path, pairs, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_limit)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["store_id"], max_live_versions=2)
+    monkeypatch.setattr("tillcast.sources.versions.MIN_CHANGES_TO_COMPACT", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["store_id"])
     assert content(table) == []
     table.upsert(pairs(("a", 1), (None, 2), ("", 3)), "batch-1")
     table.upsert(pairs((None, 4)), "batch-2")
     table.upsert(pairs(("a", 5), ("b", 6)), "batch-11")
-    table.upsert(pairs(("a", 99)), "batch-1")
     assert content(table) == [("", 3), (None, 4), ("a", 5), ("b", 6)]
-    assert len(table.versions.live()) == 2
+
+    table.upsert(pairs(("b", 7)), "batch-12")
+    assert [version.label for version in table.versions.live()] == ["whole", "batch-12"]
+    table.upsert(pairs(("a", 99)), "batch-1")
+    assert content(table) == [("", 3), (None, 4), ("a", 5), ("b", 7)]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])

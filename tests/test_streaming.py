@@ -57,7 +57,9 @@ def test_forecast_error(spark, awkward_data, run_roughly):
 
 
 def test_till_totals_and_quarantine(spark, awkward_data, run_roughly):
+    settings = spark.conf.getAll
     output = run_roughly("till_lines", "quarantine", tills.start_till_totals)
+    assert spark.conf.getAll == settings
     expected = run_sql(streams_sql.STREAM_TILL_DAILY_TOTALS, awkward_data)
     assert_same_rows(tills.store_totals_table(spark, output).read(), expected)
     bad = f"SELECT till_line_id, problem FROM ({intake_sql.TYPE_TILL_LINES}) WHERE problem NOT NULL"

@@ -88,7 +88,7 @@ def test_rows(spark, uploads_dir):
 
     counts = Counter((row["upload_id"], row["sku_id"]) for row in expected if row["sku_id"])
     short = [dict(upload_id=u, sku_id=s, row_count=n) for (u, s), n in counts.items() if n < 30]
-    assert_same_rows(intake.upload_short_history(spark, uploads_dir), short)
+    assert_same_rows(intake.short_history(spark, uploads_dir), short)
 
 
 def test_header_report(spark, uploads_dir):

@@ -197,7 +197,9 @@ def plan_ordering(like: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if sample is None:
         return Ordering(keys, order)
     place_hash = F.expr(group_hash_sql((*keys, *order))).alias("place_hash")
-    places = sample.rows.select(_place(keys, order).alias("place"), place_hash)
+    # One task may sort the whole sample, which is bounded. Behind a generator the group is not
+    # seen to be constant, which spares the log a false alarm about unpartitioned windows.
+    places = sample.rows.select(F.explode(F.array(_place(keys, order))).alias("place"), place_hash)
     number = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
     chosen = places.withColumn("number", number).where(F.col("number") % sample.per_piece == 0)
     found = chosen.select("place.group", "number", F.to_json("place"), "place_hash").collect()

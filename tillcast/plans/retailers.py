@@ -118,7 +118,8 @@ def restore_baseline(
     """Make the baseline current again, for some ``retailers`` or all, and rebuild from it."""
     baseline = store.baseline.read()
     if retailers is not None:
-        baseline = _rows_of(baseline, retailers)
+        hot_retailers = find_hot_groups(baseline, RETAILER)
+        baseline = hot_retailers.join(baseline, retailers, spread_by=["row_no"], how="left_semi")
     store.current.replace_groups(baseline.select(*RETAILER).distinct(), baseline)
     refresh_retailers(store, epochs)
 
@@ -134,41 +135,37 @@ def refresh_retailers(store: RetailerStore, epochs: int = UPLOAD_EPOCHS) -> None
     stale = materialize(uploads.join(store.published.read(), uploads.columns, "left_anti"), "stale")
     if stale.isEmpty():
         return
-    sales = _rows_of(current, stale)
+    if store.published.versions.find():
+        # Half rebuilt, their tables match no upload, not even the one that a reset brings back.
+        store.published.upsert(stale.withColumn("upload_id", F.lit(None).cast("bigint")))
+
     ordering, hot_retailers = run_together(
         store.spark,
         lambda: series_ordering(current, (*RETAILER, "sku_id")),
         lambda: find_hot_groups(current, RETAILER),
     )
+    sales = hot_retailers.join(current, stale, spread_by=["row_no"], how="left_semi")
     daily = clean_sales(sales, ordering, order_by="row_no")
     daily = materialize(calendar_features(trailing_features(daily, ordering)), "features")
-
-    def replace_all(outputs: list[tuple[KeyedTable, DataFrame]]) -> None:
-        run_together(store.spark, *(partial(t.replace_groups, stale, rows) for t, rows in outputs))
-
-    def store_etl() -> None:
-        replace_all(
-            [
-                (store.features, daily),
-                (store.sku_summary, sku_summary(daily, (*RETAILER, "upload_id"))),
-                (store.profile, etl_profile(sales, daily, RETAILER)),
-            ]
-        )
+    etl_outputs = [
+        (store.features, daily),
+        (store.sku_summary, sku_summary(daily, (*RETAILER, "upload_id"))),
+        (store.profile, etl_profile(sales, daily, RETAILER)),
+    ]
 
     def train_and_publish() -> None:
         training = split_windows(daily, ordering, RETAILER).stored(*RETAILER, "pool_size")
         sizes = stale.select(*RETAILER).join(training.sizes, list(RETAILER), "left").fillna(0)
         model = fit_forecaster_per_group(training.split, hot_retailers, epochs)
         bundle = forecast_bundle(daily, training._replace(sizes=sizes), model, "trained", RETAILER)
-        replace_all(
-            [
-                (store.model_weights, tensor_rows(model.networks)),
-                (store.scalers, training.scalers),
-                *((store.bundle[name], section) for name, section in bundle._asdict().items()),
-            ]
-        )
-
-    run_together(store.spark, store_etl, train_and_publish)
+        outputs = [
+            (store.model_weights, tensor_rows(model.networks)),
+            (store.scalers, training.scalers),
+            *((store.bundle[name], section) for name, section in bundle._asdict().items()),
+        ]
+        _replace_all(stale, outputs)
+
+    run_together(store.spark, partial(_replace_all, stale, etl_outputs), train_and_publish)
     store.published.upsert(stale)
 
 
@@ -184,5 +181,6 @@ def retailer_overview(store: RetailerStore) -> DataFrame:
     return store.published.read().join(profile, on).join(summary, on).join(totals, on, "left")
 
 
-def _rows_of(sales: DataFrame, retailers: DataFrame) -> DataFrame:
-    return find_hot_groups(sales, RETAILER).join(sales, retailers, ["row_no"], how="left_semi")
+def _replace_all(retailers: DataFrame, outputs: list[tuple[KeyedTable, DataFrame]]) -> None:
+    writes = (partial(table.replace_groups, retailers, rows) for table, rows in outputs)
+    run_together(retailers.sparkSession, *writes)

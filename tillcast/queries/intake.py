@@ -77,17 +77,17 @@ def aggregate_till_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(daily, "daily-sales")
 
 
-def till_value_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: its till lines, and how many have an unusable date or unusable units."""
     return intake.validate_values(_till_lines(spark, data_dir), scope=["store_id"])
 
 
-def till_intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: the rows, distinct SKUs and date range that its tills delivered."""
     return intake.ingest_profile(_till_lines(spark, data_dir), scope=["store_id"])
 
 
-def upload_short_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU with too few records in its upload. A verdict names only the first five."""
     rows = uploads.upload_rows(load_uploads(spark, data_dir))
     return intake.short_history(rows, scope=["upload_id"])

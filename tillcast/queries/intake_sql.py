@@ -42,14 +42,14 @@ SELECT sale_date, store_id, sku_id, sku_name, category, unit_price, sum(units_so
 FROM usable GROUP BY ALL
 """
 
-TILL_VALUE_FAULTS = f"""
+VALIDATE_VALUES = f"""
 WITH {TYPED_TILL_LINES}
 SELECT store_id, count(*) AS row_count, count(*) - count(sale_date) AS bad_dates,
     count(*) - count(units_sold) AS bad_units
 FROM typed GROUP BY store_id
 """
 
-TILL_INTAKE_PROFILE = f"""
+INGEST_PROFILE = f"""
 WITH {TYPED_TILL_LINES}
 SELECT store_id, count(*) AS row_count, count(DISTINCT sku_id) AS skus,
     min(sale_date) AS date_min, max(sale_date) AS date_max

@@ -28,7 +28,7 @@ def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(series.fit_scalers(daily_sales(spark, data_dir)), "scalers")
 
 
-def standardized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every SKU long enough to train on, with their units under its scaler."""
     daily = daily_sales(spark, data_dir)
     hot = find_hot_groups(raw_sales(spark, data_dir), series.SKU)

@@ -35,7 +35,7 @@ FROM series JOIN totals USING (sku_id) WHERE pos = 1
 
 FIT_SCALERS = f"WITH {SCALED_ROWS} SELECT * FROM scalers"
 
-STANDARDIZED_SALES = f"""
+STANDARDIZE = f"""
 WITH {SCALED_ROWS}
 SELECT line_id, sku_id, sale_date, units_sold, z FROM scaled
 """

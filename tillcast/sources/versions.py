@@ -23,6 +23,8 @@ _MARKER = "_PUBLISHED"
 _FOLDER = re.compile(r"v(\d{8})-([\w-]+)")
 _WHOLE = "whole"
 
+MIN_CHANGES_TO_COMPACT = 8
+
 
 class Version(NamedTuple):
     number: int
@@ -95,7 +97,6 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     file_format: str = "parquet"
-    max_live_versions: int = 32
 
     @property
     def versions(self) -> Versions:
@@ -153,10 +154,19 @@ class KeyedTable:
     def _change(self, rows: DataFrame, label: str | None = None) -> None:
         if label and self.has_applied(label):
             return
-        if len(self.versions.live()) >= self.max_live_versions:
+        if self._has_doubled():
             self.compact()
         self._store(rows, label or "change")
 
+    def _has_doubled(self) -> bool:
+        """Compacting only then keeps its cost in proportion to what the changes wrote."""
+        live = self.versions.live()
+        if len(live) <= MIN_CHANGES_TO_COMPACT:
+            return False
+        folders = (hadoop_path(self.spark, version.folder) for version in live)
+        base, *changes = (system.getContentSummary(path).getLength() for system, path in folders)
+        return sum(changes) >= base
+
     def _store(self, rows: DataFrame, label: str) -> None:
         previous = self.versions.find()
         rows = rows.withColumn("_version", F.lit(previous.number + 1 if previous else 1))

@@ -66,8 +66,10 @@ def start_once_per_id(
 
     spark = feed.sparkSession
     first_deliveries = feed.mapInArrow(thin_out, feed.schema).dropDuplicates([id_column])
-    state_stores = {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    with _default_settings(spark, _STATE_DEFAULTS | state_stores):
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    # Each partition is a state store that must be opened and committed in every batch.
+    settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
+    with _changed_settings(spark, settings):
         return start(first_deliveries, handle_stored, output, trigger)
 
 
@@ -94,13 +96,16 @@ def backfill(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream keeps those that it starts with."""
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session for a moment. A stream keeps the settings that it starts with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -41,12 +41,12 @@ def units_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def latest_features_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = f"{series_state.SCHEMA}, sale_date date, units_sold double, {TRAILING_FEATURES_SCHEMA}"
-    return _series_table(spark, f"{output}/latest_features", schema, BY_STORE.keys)
+    return KeyedTable(spark, f"{output}/latest_features", schema, BY_STORE.keys)
 
 
 def forecasts_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "sku_id string, row_count bigint, first_forecast_date date, units array<double>"
-    return _series_table(spark, f"{output}/forecasts", schema, SKU)
+    return KeyedTable(spark, f"{output}/forecasts", schema, SKU)
 
 
 def daily_errors_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -54,9 +54,8 @@ def daily_errors_table(spark: SparkSession, output: str) -> KeyedTable:
         "run_date date, category string, sale_date date, point_count bigint, "
         "forecast_units double, actual_units double, absolute_error double, squared_error double"
     )
-    return KeyedTable(
-        spark, f"{output}/daily_errors", schema, ("run_date", "category", "sale_date")
-    )
+    keys = ("run_date", "category", "sale_date")
+    return KeyedTable(spark, f"{output}/daily_errors", schema, keys)
 
 
 def forecast_errors_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -96,7 +95,7 @@ def start_forecast_refresh(
     """Refit the scaler and redo the forecast of every SKU whose sales change."""
     spark = feed.sparkSession
     clean, forecasts = units_table(spark, output), forecasts_table(spark, output)
-    states = _series_table(spark, f"{output}/series_state", series_state.SCHEMA, BY_STORE.keys)
+    states = KeyedTable(spark, f"{output}/series_state", series_state.SCHEMA, BY_STORE.keys)
 
     def update(lines: DataFrame, label: str) -> None:
         absorb(lines, clean, label)
@@ -168,10 +167,5 @@ def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> Column:
     return on_days_of_batch
 
 
-def _series_table(spark: SparkSession, path: str, schema: str, keys: tuple[str, ...]) -> KeyedTable:
-    """Most series change in every batch, so the changes are folded together often."""
-    return KeyedTable(spark, path, schema, keys, max_live_versions=4)
-
-
 def _units_only(feed: DataFrame) -> DataFrame:
     return feed.select("line_id", *SALES_KEY, "units_sold")
