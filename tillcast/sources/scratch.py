@@ -5,10 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.session import runs_locally
 from tillcast.sources.files import hadoop_path, read_table, write_table
 
 _tables_in_scope: ContextVar[list | None] = ContextVar("scratch_tables", default=None)
@@ -50,12 +50,26 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(own_table, True)
 
 
+@contextmanager
+def outside_scope() -> Iterator[None]:
+    """Tables made within outlive the current ``scratch_scope``, as a job's result must."""
+    token = _tables_in_scope.set(None)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not runs_locally(spark):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="tillcast-")
