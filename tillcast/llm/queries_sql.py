@@ -59,7 +59,7 @@ WITH split AS (
     SELECT doc_id, {_WORDS} AS words,
            len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
 words AS (

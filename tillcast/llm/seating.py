@@ -71,5 +71,6 @@ def _draw_for_crowds(customers, log_weights, discount: float, rng) -> np.ndarray
         low, high = np.where(too_many, low, tilt), np.where(too_many, tilt, high)
     mean = -np.exp(log_weights) / discount * np.expm1(-discount * np.logaddexp(0, low))
     lost_variance = free / (1 + (1 - discount) * np.exp(low))
-    trials = np.clip(np.rint(mean**2 / np.maximum(lost_variance, mean**2 / free)), 1, free)
-    return 1 + rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1.0))
+    trials = np.maximum(np.rint(mean / np.maximum(lost_variance / mean, 1e-4)), 1)
+    drawn = rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1.0))
+    return 1 + np.minimum(drawn, free)
