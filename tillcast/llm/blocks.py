@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import mix, offsets_of, runs
-from tillcast.llm.corpus import releasing_shuffles
+from tillcast.llm.corpus import store
 from tillcast.session import shuffle_width, task_count
+from tillcast.sources.scratch import scratch_scope
 
 # A row holds a block of records of one kind for one shard, or else a term of a named total.
 BLOCKS = "shard int, kind string, block binary, total double"
@@ -144,8 +145,8 @@ def sum_matrices(
 
     schema = "slice int, part binary"
     dealt = rows.mapInArrow(add_terms, schema).repartitionById(slices, "slice")
-    with releasing_shuffles(rows.sparkSession):
-        summed = sorted(dealt.mapInArrow(add_parts, schema).collect())
+    with scratch_scope():
+        summed = sorted(store(dealt.mapInArrow(add_parts, schema), "matrix").collect())
     if not summed:
         return np.zeros(shape, dtype)
     return np.concatenate([np.frombuffer(row.part, dtype) for row in summed]).reshape(shape)

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -88,21 +87,15 @@ def map_texts(
     return texts.mapInArrow(measure_chunks, result)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action within as soon as that action ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """A scratch table on shared storage. The shuffles that led to it are not needed again."""
-    with releasing_shuffles(rows.sparkSession):
+    """A scratch table on shared storage. Spark is told to free the shuffles that led to it."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
         return materialize(rows, purpose)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def store_result(rows: DataFrame, purpose: str) -> DataFrame:
@@ -135,8 +128,7 @@ class Survey(NamedTuple):
 
         counted = self.sample.mapInArrow(count_keys, "key long, n long")
         totals = counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        with releasing_shuffles(totals.sparkSession):
-            top = totals.orderBy(F.desc("n"), "key").limit(limit).select("key").toArrow()
+        top = totals.orderBy(F.desc("n"), "key").limit(limit).select("key").toArrow()
         return top["key"].to_numpy().astype(np.uint64)
 
 
