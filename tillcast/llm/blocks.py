@@ -27,6 +27,7 @@ from tillcast.sources.scratch import scratch_scope
 BLOCKS = "shard int, kind string, block binary, total double"
 _FIELDS = {"shard": pa.int32(), "kind": pa.string(), "block": pa.binary(), "total": pa.float64()}
 
+_MOST_PER_NEEDED = 8
 _OWN_CODE_BYTES = 1024
 
 # The columns of all records of each kind that a shard was sent.
@@ -46,8 +47,12 @@ class Shards:
 
     @classmethod
     def sized(cls, spark: SparkSession, total: float, per_shard: float) -> "Shards":
-        """Enough shards to bound each one's load, and at least one per shuffle partition."""
-        return cls(max(shuffle_width(spark), math.ceil(total / per_shard)))
+        """Enough shards to bound each one's load, and some more if the cluster has room.
+
+        Shards send blocks to one another, so many small ones would make countless tiny blocks.
+        """
+        needed = max(1, math.ceil(total / per_shard))
+        return cls(max(needed, min(shuffle_width(spark), _MOST_PER_NEEDED * needed)))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         return (mix(keys) % self.count).astype(np.int32)
