@@ -109,7 +109,7 @@ def fit_toxicity(
     max_training_docs: int = 50_000,
     max_lexicon: int = 200_000,
     stem_bytes: Sequence[int] = (4, 6),
-    prior_strength: float = 10.0,
+    prior_strength: float = 2.0,
     min_log_odds: float = 2.5,
     gap_cost: float = 0.1,
 ) -> ToxicityModel:
