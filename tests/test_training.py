@@ -12,9 +12,12 @@ from tillcast.models import network, training
 from tillcast.models.descent import State, average, descend
 from tillcast.models.scoring import Network
 from tillcast.models.store import load_model
+from tillcast.operators.evaluation import one_step_errors
 from tillcast.operators.series import ordered_series, split_windows
+from tillcast.operators.skew import HotGroups
 from tillcast.plans.training_runs import continue_training
 from tillcast.queries import learning
+from tillcast.queries.inputs import pooled_training_set
 from tillcast.sources.versions import Versions
 
 
@@ -47,7 +50,7 @@ def test_the_gradient_matches_finite_differences():
 def test_the_first_adam_step_moves_each_weight_by_the_learning_rate():
     start = State.starting_from(random_weights(4))
     examples = np.random.default_rng(0).normal(size=(64, 15)).astype(np.float32)
-    after = descend(start, examples, [1])
+    after = descend(start, examples)
     assert (after.updates, after.windows) == (1, 64)
     assert np.median(np.abs(after.weights - start.weights)) == pytest.approx(0.001, rel=0.01)
 
@@ -60,14 +63,12 @@ def test_states_are_averaged_by_their_windows():
 
 
 def test_sharded_training_uses_every_window_and_ignores_partitioning(spark, sales, monkeypatch):
-    monkeypatch.setattr(training, "MIN_SHARD_WINDOWS", 8)
-    monkeypatch.setattr(training, "MAX_SHARD_WINDOWS", 16)
-    monkeypatch.setattr(training, "MAX_TASKS", 8)
+    small = training.Averaging(shard_windows=16)
     monkeypatch.setattr(training, "FAN_IN", 3)
     split = split_windows(*ordered_series(sales)).stored().split
     spoiled = split.selectExpr("sku_id", "pos", "x", "is_train", "if(is_train, y, 1e6) AS y")
     first, second = (
-        list(training.train_epochs(windows, training.fresh_state(), [1, 2]))
+        list(training.train_epochs(windows, training.fresh_state(), [1, 2], averaging=small))
         for windows in (split, spoiled.repartition(5))
     )
     assert [state.windows for state in first] == [6 * 66 * 4 // 5] * 2
@@ -75,6 +76,27 @@ def test_sharded_training_uses_every_window_and_ignores_partitioning(spark, sale
     assert np.array_equal(first[1].weights, second[1].weights)
 
 
+def test_the_number_of_shards_hardly_changes_the_test_error(spark, medium_data):
+    split = pooled_training_set(spark, medium_data).stored().split
+    sizes = {count: -(-split.where("is_train").count() // count) for count in (1, 3, 6)}
+    networks = {
+        count: training.fit_forecaster(split, averaging=training.Averaging(size))
+        for count, size in sizes.items()
+    }
+    errors = [row.test_mse for row in one_step_errors(split, networks).collect()]
+    assert len(errors) == 3 and max(errors) < 1.01 * min(errors)
+
+
+@pytest.mark.parametrize("shard_windows", [150, 10_000])
+def test_a_group_gets_the_network_that_it_would_get_alone(spark, sales, shard_windows):
+    averaging, split = training.Averaging(shard_windows), split_windows(*ordered_series(sales)).split
+    grouped = split.selectExpr("*", "explode(array(7, 8)) AS retailer_id").cache()
+    model = training.fit_forecaster_per_group(grouped, HotGroups(("retailer_id",)), 3, averaging)
+    alone = training.fit_forecaster(split, 3, averaging=averaging).weights
+    found = np.array([row.weights for row in model.networks.collect()])
+    assert found == pytest.approx(np.array([alone, alone]), abs=1e-5)
+
+
 def test_a_stopped_training_resumes_as_if_it_had_never_stopped(spark, sales, tmp_path):
     start, stopped = Network(random_weights(5)), str(tmp_path / "stopped")
     straight = continue_training(sales, start, str(tmp_path / "straight"), epochs=3)
