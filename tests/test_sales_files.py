@@ -47,7 +47,9 @@ def test_junk_in_optional_numbers_falls_back(spark, tmp_path):
 @pytest.mark.parametrize(
     ("text", "message"),
     [
-        ("", "empty"),
+        ("", "unreadable"),
+        (MONTH + "2025-03-01,007,1,200\n", "unreadable"),
+        (MONTH + '2025-03-01,"007,1\n' + MONTH, "unreadable"),
         ("date,sku_id,units_sold\n", "empty"),
         (MONTH.replace("date,sku_id", "day,sku"), "missing_columns: date, sku_id"),
         (MONTH + "2025-02-30,007,abc\n", "bad_dates: 1 of 31 rows"),

@@ -10,8 +10,10 @@ import pytest
 from tests import brute_force as slow
 from tests.builders import frame, read_rows, sales_file, upload, write_tables
 from tests.comparing import assert_same_rows
+from tillcast.operators.intake import RejectedSales, ingest
 from tillcast.operators.uploads import unreadable_uploads, upload_rows
 from tillcast.queries import intake, streams
+from tillcast.sources.sales_files import read_sales_csv
 from tillcast.sources.tables import CELL_BY_HEADER
 from tillcast.sources.uploads import load_uploads
 
@@ -204,18 +206,45 @@ def test_a_huge_file_with_a_huge_quoted_cell_keeps_its_order(spark):
     assert [row.sku_name for row in rows if row.sku_name != "plain"] == [cell]
 
 
-def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
-    contents = {"12/march.csv": GOOD.encode(), "34/latin.csv": b"caf\xe9", "notes/x.csv": b"x"}
-    for name, content in contents.items():
-        file = tmp_path / "sales_uploads" / name
-        file.parent.mkdir(parents=True)
+def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path):
+    accepted = ["12/march.csv", "7/_jan.csv", "7/.feb.csv", "7/2026/mär 100%.csv"]
+    strays = ["acme/apr.csv", "may.csv"]
+    contents = dict.fromkeys(accepted + strays, GOOD.encode())
+    for name, content in (contents | {"34/latin.csv": b"caf\xe9", "7/empty.csv": b""}).items():
+        file = tmp_path / "in box" / "sales_uploads" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(content)
         os.utime(file, (0, 86_400))
-    uploads = load_uploads(spark, str(tmp_path))
+    data_dir = str(tmp_path / "in box")
+    uploads = load_uploads(spark, data_dir)
     assert uploads.dtypes == frame(spark, "sales_uploads", []).dtypes
-    assert sorted(row[1:] for row in uploads.collect()) == [
-        (12, datetime(1970, 1, 2), "march.csv", GOOD),
-        (34, datetime(1970, 1, 2), "latin.csv", None),
-    ]
-    assert [row.file_name for row in unreadable_uploads(uploads).collect()] == ["latin.csv"]
-    assert intake.read_upload_rows(spark, str(tmp_path)).count() == 61
+    assert uploads.where("retailer_id = 12").first()[1:] == (12, datetime(1970, 1, 2), "march.csv", GOOD)
+
+    verdicts = intake.ingest_uploads(spark, data_dir).join(uploads.drop("retailer_id"), "upload_id")
+    assert {row.file_name: (row.retailer_id, row.status) for row in verdicts.collect()} == {
+        "march.csv": (12, "accepted"),
+        **dict.fromkeys(["_jan.csv", ".feb.csv", "2026/mär 100%.csv"], (7, "accepted")),
+        **dict.fromkeys(strays, (None, "no_retailer")),
+        "latin.csv": (34, "unreadable"),
+        "empty.csv": (7, "unreadable"),
+    }
+    assert {row.file_name for row in unreadable_uploads(uploads).collect()} == {"latin.csv", "empty.csv"}
+    assert intake.read_upload_rows(spark, data_dir).count() == 61 * len(contents)
+
+
+def test_a_table_a_folder_and_a_single_file_give_the_same_verdicts(spark, tmp_path):
+    texts = [row["csv_text"] or "" for row in odd_uploads()][:14]
+    texts += [GOOD + '2025-03-01,"two\nlines",1\n', GOOD + '2025-03-01,"open,1\n', GOOD + "a,b,1,200"]
+    folder, alone = tmp_path / "files" / "sales_uploads", {}
+    for number, text in enumerate(texts):
+        (folder / str(number)).mkdir(parents=True)
+        (folder / str(number) / "sales.csv").write_bytes(text.encode())
+        try:
+            ingested = ingest(read_sales_csv(spark, str(folder / str(number) / "sales.csv")))
+            alone[number] = ("accepted", ingested.profile.first().row_count)
+        except RejectedSales as rejection:
+            alone[number] = (rejection.status, None)
+    uploads = [upload(number, text, retailer=number) for number, text in enumerate(texts)]
+    for data_dir in (str(folder.parent), write_tables(tmp_path / "table", sales_uploads=uploads)):
+        verdicts = intake.ingest_uploads(spark, data_dir).collect()
+        assert {row.retailer_id: (row.status, row.row_count) for row in verdicts} == alone

@@ -14,34 +14,33 @@ from tillcast.functions.parsing import parse_date, parse_number
 from tillcast.functions.rounding import round2
 from tillcast.operators.cleaning import is_valid_sale
 from tillcast.settings import DEFAULT_CATEGORY, DEFAULT_PRICE, DEFAULT_STORE, MIN_UPLOAD_ROWS
+from tillcast.sources.sales_files import RECORD_ORDER, RejectedSales
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import CELL_BY_HEADER, REQUIRED_HEADERS, SALES_COLUMNS
 
 SHORT_SKUS_NAMED = 5
 
 
-class RejectedSales(ValueError):
-    """A data set that cannot be used. ``status`` says why, in the words used for uploads."""
-
-    def __init__(self, status: str, detail: str):
-        super().__init__(f"{status}: {detail}")
-        self.status = status
-        self.detail = detail
-
-
 class Ingested(NamedTuple):
     sales: DataFrame
     profile: DataFrame
 
 
 def normalize_columns(raw: DataFrame) -> DataFrame:
-    """Match headers whatever their case and padding. The first of equal names counts."""
+    """Match headers whatever their case and padding. The first of equal names counts.
+
+    Adds a ``line_id`` that follows ``RECORD_ORDER``, or without that the order of the rows.
+    """
     headers = [name.strip().lower() for name in raw.columns]
     absent = [name for name in REQUIRED_HEADERS if name not in headers]
     if absent:
         raise RejectedSales("missing_columns", ", ".join(absent))
     by_position = raw.toDF(*(f"field_{position}" for position in range(len(headers))))
+    order = F.monotonically_increasing_id()
+    if RECORD_ORDER in raw.columns:
+        order = F.col(f"field_{raw.columns.index(RECORD_ORDER)}")
     return by_position.select(
+        order.alias("line_id"),
         *(
             F.col(f"field_{headers.index(header)}").cast("string").alias(cell)
             for header, cell in CELL_BY_HEADER.items()
@@ -143,8 +142,7 @@ def ingest(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> Ingested:
     if raw.isEmpty():
         raise RejectedSales("empty", "there are no data rows")
     typed = type_cells(apply_defaults(normalize_columns(raw)), extra_date_formats)
-    numbered = typed.withColumn("line_id", F.monotonically_increasing_id())
-    sales = materialize(canonical_sales(numbered, ["line_id"]), "typed-sales")
+    sales = materialize(canonical_sales(typed, ["line_id"]), "typed-sales")
 
     counts = validate_values(sales).first()
     for status in ("bad_dates", "bad_units"):

@@ -105,7 +105,8 @@ def upload_verdicts(records: DataFrame) -> DataFrame:
 
     is_csv = F.coalesce(F.col("file_name").rlike(r"(?i)\.csv\z"), F.lit(False))
     status = (
-        F.when(~is_csv, "not_csv")
+        F.when(F.isnull("retailer_id"), "no_retailer")
+        .when(~is_csv, "not_csv")
         .when(F.isnull("missing"), "unreadable")
         .when(F.col("row_count") == 0, "empty")
         .when(F.col("missing") != "", "missing_columns")

@@ -1,22 +1,55 @@
 """Sales as CSV files: retailers' exports coming in, and the typed hand-off between stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.frames import broadcast_if_small, measure_bytes
 from tillcast.sources.files import CSV_READING, read_table, write_table
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import CLEAN_SALES_SCHEMA, SALES_COLUMNS, SCHEMAS
+from tillcast.sources.uploads import header_names, is_whole_record, split_fields, split_files
 from tillcast.sources.versions import Versions
 
+# Header names are lower-cased, so none can be mistaken for this column.
+RECORD_ORDER = "RECORD_ORDER"
+
+
+class RejectedSales(ValueError):
+    """A data set that cannot be used. ``status`` says why, in the words used for uploads."""
+
+    def __init__(self, status: str, detail: str):
+        super().__init__(f"{status}: {detail}")
+        self.status = status
+        self.detail = detail
+
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed files of one layout, every cell as text, so that an id like 007 keeps its zeros."""
-    return spark.read.options(**CSV_READING).csv(path)
+    """Headed files of one layout, every cell as text, so that an id like 007 keeps its zeros.
+
+    They are read by the rules for uploads, and raise ``RejectedSales`` if they break those.
+    ``RECORD_ORDER`` rises within each file. Unless a cell spans lines, many tasks share a file.
+    """
+    records = _records_by_line(spark, path) or _records_by_file(spark, path)
+    overlong = F.size(split_fields(F.col("record"))) > F.size("header")
+    layouts = records.groupBy("header").agg(F.count_if(overlong).alias("overlong")).take(2)
+    if not layouts:
+        raise RejectedSales("unreadable", "there is no header")
+    if any(layout.header is None or layout.overlong for layout in layouts):
+        raise RejectedSales("unreadable", "an open quote, an overlong record, or not UTF-8")
+    if len(layouts) > 1:
+        raise RejectedSales("unreadable", "the files have different headers")
+
+    names = layouts[0].header
+    split = records.where("record IS NOT NULL").withColumn("fields", split_fields(F.col("record")))
+    cells = (f"nullif(get(fields, {number}), '')" for number in range(len(names)))
+    return split.selectExpr(*cells, "place").toDF(*names, RECORD_ORDER)
 
 
 def read_typed_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Files with ``line_id`` and the nine sales columns, and perhaps ``received_at`` after them."""
     feed = StructType.fromDDL(SCHEMAS["retail_sales"])
-    is_feed = read_sales_csv(spark, path).columns == feed.names
+    is_feed = spark.read.options(**CSV_READING).csv(path).columns == feed.names
     reader = spark.read.options(**CSV_READING, mode="FAILFAST")
     return reader.schema(feed if is_feed else CLEAN_SALES_SCHEMA).csv(path)
 
@@ -35,3 +68,28 @@ def write_sales(sales: DataFrame, path: str) -> str:
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_sales`` published last. A file with another header fails the read."""
     return read_table(spark, Versions(spark, path).current_folder(), CLEAN_SALES_SCHEMA, "csv")
+
+
+def _records_by_line(spark: SparkSession, path: str) -> DataFrame | None:
+    """Each ``record`` with its ``place`` and its file's ``header``; None if lines are not records.
+
+    A file without data still has one row, whose record is null.
+    """
+    record = F.regexp_replace(F.try_validate_utf8("value"), r"\r\z", "").alias("record")
+    place = F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", place, record)
+    lines = materialize(lines.where("NOT record <=> ''"), "export-lines")
+    if not lines.where(F.isnull("record") | ~is_whole_record(F.col("record"))).isEmpty():
+        return None
+    header = header_names(F.min_by("record", "place")).alias("header")
+    headers = lines.groupBy("file_path").agg(header, F.min("place").alias("header_place"))
+    headers = materialize(headers, "export-headers")
+    headed = lines.join(broadcast_if_small(headers, measure_bytes(headers)), "file_path")
+    return headed.withColumn("record", F.expr("if(place > header_place, record, NULL)"))
+
+
+def _records_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """The same from whole files, where a null ``header`` marks an unreadable one."""
+    files = spark.read.text(path, wholetext=True).select(F.try_validate_utf8("value").alias("csv_text"))
+    records = split_files(files).select("header", F.explode_outer("records").alias("record"))
+    return materialize(records.withColumn("place", F.monotonically_increasing_id()), "export-records")

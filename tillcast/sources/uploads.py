@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.session import task_count
 from tillcast.sources.files import hadoop_path
+from tillcast.sources.folders import read_all_files
 from tillcast.sources.tables import CELL_BY_HEADER, load_table
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -32,21 +33,22 @@ def load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<retailer_id>/<name>`` in the shape of the uploads table.
+    """Every file under ``<folder>/<retailer_id>/``, at any depth, in the shape of the uploads table.
 
     A file's path and modification time identify the upload, so sending it again counts as a
-    new one. Text that is not UTF-8 becomes null. Spark does not list files of zero bytes.
+    new one. Text that is not UTF-8 becomes null. A file outside any retailer's folder has a null
+    ``retailer_id``, and is set aside with that reason when the uploads are validated.
     """
-    files = spark.read.format("binaryFile").load(f"{folder}/[0-9]*")
-    in_utc = "timestampadd(SECOND, unix_seconds(modificationTime), timestamp_ntz'1970-01-01')"
-    uploads = files.select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.expr("try_cast(split_part(path, '/', -2) AS bigint)").alias("retailer_id"),
-        F.expr(in_utc).alias("uploaded_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+    first_folder = F.regexp_extract("path", r"\A([0-9]+)/", 1)
+    files = read_all_files(spark, folder).withColumn("retailer_id", first_folder.try_cast("bigint"))
+    below_it = F.when(F.isnotnull("retailer_id"), F.regexp_replace("path", r"\A[0-9]+/", ""))
+    return files.select(
+        F.xxhash64("path", "modified_at").alias("upload_id"),
+        "retailer_id",
+        F.col("modified_at").alias("uploaded_at"),
+        F.coalesce(below_it, "path").alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
-    return uploads.where("retailer_id IS NOT NULL")
 
 
 def split_files(uploads: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def split_files(uploads: DataFrame) -> DataFrame:
         uploads.withColumn("csv_text", F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text))
         .withColumn("has_quotes", text.contains('"'))
         .withColumn("records", F.when(has_quotes, _extract_all(text, _RECORD)).otherwise(lines))
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _header_name))
+        .withColumn("header", header_names(F.get("records", 0)))
     )
     width = F.size("header")
     readable = (
@@ -98,11 +100,20 @@ def file_cells(uploads: DataFrame) -> DataFrame:
         F.expr(f"nullif(get(fields, positions[{number}] - 1), '') AS {cell}")
         for number, cell in enumerate(CELL_BY_HEADER.values())
     )
-    with_fields = records.withColumn("fields", _fields(F.col("record")))
+    with_fields = records.withColumn("fields", split_fields(F.col("record")))
     return with_fields.select(*kept, row_no.alias("row_no"), *cells)
 
 
-def _fields(record: Column) -> Column:
+def is_whole_record(line: Column) -> Column:
+    """Whether a line closes every quote that it opens."""
+    return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def header_names(record: Column) -> Column:
+    return F.transform(split_fields(record), _header_name)
+
+
+def split_fields(record: Column) -> Column:
     terminated = F.concat(record, F.lit(","))
     quoted = F.transform(_extract_all(terminated, rf"\G({_FIELD}),"), _unquote)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
