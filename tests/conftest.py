@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import contextmanager
 
 import pytest
@@ -27,12 +28,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture
@@ -43,6 +44,41 @@ def eager_splitting(spark):
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
+@pytest.fixture
+def settings(spark):
+    """Set options under ``spark.sql`` for one test."""
+    names = []
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            names.append(f"spark.sql.{name}")
+            spark.conf.set(names[-1], value)
+
+    yield change
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def traffic(spark):
+    """Run an action, and return how many rows its tasks read from files and shuffled."""
+    context = spark.sparkContext
+
+    def measure(action) -> tuple[int, int]:
+        group, tracker = uuid.uuid4().hex, context.statusTracker()
+        context.setJobGroup(group, "measured by a test")
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, {n for j in jobs for n in j.stageIds}))
+        return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -63,8 +99,8 @@ def stop_before_publishing(monkeypatch):
 
     @contextmanager
     def stopping(text: str):
-        def write_then_stop(rows, folder, file_format):
-            write_table(rows, folder, file_format)
+        def write_then_stop(rows, folder, file_format, **options):
+            write_table(rows, folder, file_format, **options)
             if text in folder:
                 raise InterruptedError("stopped by the test")
 
@@ -73,3 +109,9 @@ def stop_before_publishing(monkeypatch):
             yield
 
     return stopping
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -5,12 +5,22 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, read_rows, sales_file, upload
+from tests.builders import (
+    arrow_table,
+    random_weights,
+    read_rows,
+    sale,
+    sales_file,
+    upload,
+    weekly_pattern,
+    weight_rows,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, run_sql
 from tillcast.operators.planning import with_figures
 from tillcast.operators.questions import answer_book
 from tillcast.plans.retailers import RetailerStore
-from tillcast.queries import intake_sql, questions_sql, streams_sql
+from tillcast.queries import forecasts, intake_sql, questions_sql, streams, streams_sql
 from tillcast.sources.tables import load_table
 from tillcast.streaming import questions, sales, tills, uploads
 from tillcast.streaming.runner import read_feed
@@ -49,6 +59,18 @@ def test_latest_features(spark, awkward_data, run_roughly):
     assert_same_rows(sales.read_latest_features(spark, output), expected)
 
 
+def test_streamed_forecasts_equal_the_batch_at_a_very_high_level(spark, tmp_path):
+    lines = [
+        sale(offset, 1e9 + units, store_id=store)
+        for seed, store in enumerate(["north", "south", "west"])
+        for offset, units in enumerate(weekly_pattern(20 + 15 * seed, 40 + 20 * seed, seed))
+    ]
+    data_dir = write_tables(tmp_path, retail_sales=lines, model_weights=weight_rows("live", random_weights(1)))
+    expected = [row.units for row in forecasts.recursive_forecast(spark, data_dir).orderBy("step").collect()]
+    streamed = streams.stream_forecast_refresh(spark, data_dir).first().units
+    assert streamed == pytest.approx(expected, abs=0.001)
+
+
 def test_forecast_error(spark, awkward_data, run_roughly):
     records = load_table(spark, awkward_data, "issued_forecasts")
     output = run_roughly("retail_sales", "daily_errors", sales.start_forecast_error, records)

@@ -36,10 +36,15 @@ def side_by_side(parts: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFr
     return stacked.groupBy(*keys).agg(*values)
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """About how much memory a table of plain columns would take, by reading all of it."""
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row of a table of plain columns would take."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    return rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.octet_length(text) + _ROW_OVERHEAD_BYTES
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """The ``row_bytes`` of a whole table, by reading all of it."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:

@@ -19,7 +19,7 @@ from tillcast.operators.features import (
     trailing_features,
 )
 from tillcast.operators.ordering import Ordering
-from tillcast.operators.series import SERIES_ORDER, series_ordering
+from tillcast.operators.series import SERIES_ORDER, SKU, series_ordering
 from tillcast.sources.tables import SALES_KEY
 from tillcast.sources.versions import KeyedTable
 
@@ -30,7 +30,7 @@ FEATURE_TABLE_SCHEMA = (
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, FEATURE_TABLE_SCHEMA, SALES_KEY)
+    return KeyedTable(spark, path, FEATURE_TABLE_SCHEMA, SALES_KEY, bucket_by=SKU)
 
 
 def refresh_by_month(sales: DataFrame, table: KeyedTable) -> None:
@@ -53,7 +53,8 @@ def apply_batch(
     """Upsert the feature rows that ``lines``, each with its ``batch_month``, add or alter."""
     lines = filter_valid(lines).select(*SALES_KEY, "line_id", "units_sold", "batch_month")
     touched = lines.groupBy("sku_id").agg(F.min("sale_date").alias("since"))
-    stored = table.history().withColumnsRenamed({n: f"stored_{n}" for n in TRAILING_FEATURES})
+    stored = table.touched_by(lines, SKU, history=True)
+    stored = stored.withColumnsRenamed({n: f"stored_{n}" for n in TRAILING_FEATURES})
     stored = ordering.hot_groups.join(stored, touched, SERIES_ORDER)
 
     # Versions of one row share a rank, so this keeps the last seven rows in all their versions.

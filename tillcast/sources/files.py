@@ -33,9 +33,9 @@ _READ_OPTIONS = {
 }
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
     """Write a new folder. An existing one is an error: see ``versions`` for replacing."""
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options).save(path)
 
 
 def read_table(

@@ -5,10 +5,12 @@ A job that is stopped midway therefore leaves the previous state readable, and a
 supersedes the old output without deleting anything. One job writes to a path at a time.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -16,14 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.frames import broadcast_if_small, measure_bytes
+from tillcast.frames import broadcast_if_small, join_on, measure_bytes, row_bytes
 from tillcast.sources.files import hadoop_path, read_table, write_table
 
 _MARKER = "_PUBLISHED"
 _FOLDER = re.compile(r"v(\d{8})-([\w-]+)")
 _WHOLE = "whole"
+_MERGED = "merged-from-"
 
 MIN_CHANGES_TO_COMPACT = 8
+BUCKETS = 4_096
+# Parquet skips files, row groups and pages by their ranges, so small pages make for small reads.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 
 class Version(NamedTuple):
@@ -40,12 +46,15 @@ class Versions:
     path: str
 
     def live(self) -> list[Version]:
-        """The newest whole version and the changes published after it, oldest first."""
-        versions = []
-        for version in filter(self._is_published, self._newest_first()):
-            versions.append(version)
-            if version.label == _WHOLE:
-                break
+        """The newest whole version and the changes after it, oldest first, each once."""
+        versions, merged_from = [], math.inf
+        for version in self._newest_first():
+            if version.number < merged_from and self._is_published(version):
+                versions.append(version)
+                if version.label == _WHOLE:
+                    break
+                if version.label.startswith(_MERGED):
+                    merged_from = int(version.label.removeprefix(_MERGED))
         return versions[::-1]
 
     def find(self, label: str | None = None) -> Version | None:
@@ -90,6 +99,9 @@ class KeyedTable:
     A change stores only its own rows, and flags those that replace earlier ones. Reading takes
     the replaced rows out by an anti join. ``keys`` may identify one row (a store's day) or a
     group of them (a retailer's data set). A change with a ``label`` is applied only once.
+
+    With ``bucket_by``, rows are stored in the order of a hash bucket of those keys, and before that
+    of the key ``dated_by``. ``touched_by`` then reads only the ranges that a batch falls into.
     """
 
     spark: SparkSession
@@ -97,6 +109,8 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     file_format: str = "parquet"
+    bucket_by: Sequence[str] = ()
+    dated_by: str | None = None
 
     @property
     def versions(self) -> Versions:
@@ -121,9 +135,27 @@ class KeyedTable:
             rows = rows.join(broadcast_if_small(replaced, size), is_older, "left_anti")
         return self._without_bookkeeping(rows)
 
-    def history(self) -> DataFrame:
+    def history(self, where: Column | None = None) -> DataFrame:
         """The stored rows with their ``_version``, replaced ones included. A plain scan."""
-        return self._without_bookkeeping(self._scan(self.versions.live()), "_version")
+        rows = self._scan(self.versions.live())
+        return self._without_bookkeeping(rows if where is None else rows.where(where), "_version")
+
+    def touched_by(self, batch: DataFrame, on: Sequence[str], history: bool = False) -> DataFrame:
+        """The current rows, or their ``history``, that agree with a row of the batch ``on`` some keys.
+
+        ``on`` must include ``bucket_by``. The calendar and ``BUCKETS`` bound the scan's filter.
+        """
+        read = self.history if history else self.read
+        if self.versions.find() is None:
+            return read()
+        touched, layout = batch.select(*on).distinct(), self._layout(self.dated_by in on)
+        sets = map(F.collect_set, layout.values())
+        size, *ranges = touched.agg(F.sum(row_bytes(touched)), *sets).first()
+        if not size:
+            return read(F.lit(False))
+        tests = (f"{name} IN ({', '.join(map(_literal, own))})" for name, own in zip(layout, ranges))
+        nearby = read(F.expr(" AND ".join(["true", *tests])))
+        return join_on(nearby, broadcast_if_small(touched, size), on, "left_semi", null_safe=on)
 
     def changes(self, label: str) -> DataFrame:
         """The rows that the change with this label stored."""
@@ -154,24 +186,43 @@ class KeyedTable:
     def _change(self, rows: DataFrame, label: str | None = None) -> None:
         if label and self.has_applied(label):
             return
-        if self._has_doubled():
-            self.compact()
+        self._fold_changes()
         self._store(rows, label or "change")
 
-    def _has_doubled(self) -> bool:
-        """Compacting only then keeps its cost in proportion to what the changes wrote."""
+    def _fold_changes(self) -> None:
+        """Keep the live versions few, by merging from the oldest one that the newer outweigh.
+
+        A version is thus rewritten only as often as what follows it doubles, save for the last two.
+        """
         live = self.versions.live()
         if len(live) <= MIN_CHANGES_TO_COMPACT:
-            return False
+            return
         folders = (hadoop_path(self.spark, version.folder) for version in live)
-        base, *changes = (system.getContentSummary(path).getLength() for system, path in folders)
-        return sum(changes) >= base
+        sizes = [system.getContentSummary(path).getLength() for system, path in folders]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = min(next(outweighed, len(live)), len(live) - 2)
+        if first == 0:
+            self.compact()
+        else:
+            self._publish(self._scan(live[first:]), f"{_MERGED}{live[first - 1].number + 1}")
 
     def _store(self, rows: DataFrame, label: str) -> None:
         previous = self.versions.find()
-        rows = rows.withColumn("_version", F.lit(previous.number + 1 if previous else 1))
+        self._publish(rows.withColumn("_version", F.lit(previous.number + 1 if previous else 1)), label)
+
+    def _publish(self, rows: DataFrame, label: str) -> None:
+        layout = self._layout(with_date=True)
+        if layout:
+            rows = rows.withColumns(layout).orderBy(*layout, *self.keys)
         with self.versions.publishing(label) as folder:
-            write_table(rows, folder, self.file_format)
+            write_table(rows, folder, self.file_format, **(_SMALL_PAGES if layout else {}))
+
+    def _layout(self, with_date: bool) -> dict[str, Column]:
+        """The stored columns that rows are ordered by, as computed from the keys."""
+        layout = {self.dated_by: F.col(self.dated_by)} if with_date and self.dated_by else {}
+        if self.bucket_by:
+            layout["_bucket"] = F.pmod(F.hash(*self.bucket_by), F.lit(BUCKETS))
+        return layout
 
     def _flagged(self, rows: DataFrame, replaces: str) -> DataFrame:
         return rows.selectExpr(*self._columns, f"{replaces} AS _replaces", "true AS _is_row")
@@ -184,8 +235,12 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = f"{self.schema}, _replaces boolean, _is_row boolean, _version int"
+        schema = f"{self.schema}, _replaces boolean, _is_row boolean, _version int, _bucket int"
         if not versions:
             # The limit tells the optimizer that it is empty, which removes joins with it.
             return self.spark.createDataFrame([], schema).limit(0)
         return read_table(self.spark, [v.folder for v in versions], schema, self.file_format)
+
+
+def _literal(value: date | int) -> str:
+    return f"DATE '{value}'" if isinstance(value, date) else str(value)

@@ -17,17 +17,18 @@ from tillcast.operators.features import TRAILING_FEATURES, TRAILING_FEATURES_SCH
 from tillcast.operators.forecasting import forecast_arrays
 from tillcast.operators.monitoring import daily_actuals, point_errors
 from tillcast.operators.series import BY_STORE, SKU
-from tillcast.operators.skew import find_hot_groups
 from tillcast.sources.tables import CLEAN_SALES_SCHEMA, SALES_KEY
 from tillcast.sources.versions import KeyedTable
 from tillcast.streaming import series_state
 from tillcast.streaming.runner import CATCH_UP, start
 
+_BY_DAY_AND_SKU = {"bucket_by": SKU, "dated_by": "sale_date"}
+
 
 def clean_table(spark: SparkSession, output: str) -> KeyedTable:
     """A row that displaced another keeps that one's units in ``stored_units``."""
     schema = f"{CLEAN_SALES_SCHEMA}, days_late int, stored_units double"
-    return KeyedTable(spark, f"{output}/clean_sales", schema, SALES_KEY)
+    return KeyedTable(spark, f"{output}/clean_sales", schema, SALES_KEY, **_BY_DAY_AND_SKU)
 
 
 def units_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -36,12 +37,17 @@ def units_table(spark: SparkSession, output: str) -> KeyedTable:
         "line_id bigint, sale_date date, store_id string, sku_id string, units_sold double, "
         "stored_units double"
     )
-    return KeyedTable(spark, f"{output}/clean_units", schema, SALES_KEY)
+    return KeyedTable(spark, f"{output}/clean_units", schema, SALES_KEY, **_BY_DAY_AND_SKU)
 
 
 def latest_features_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = f"{series_state.SCHEMA}, sale_date date, units_sold double, {TRAILING_FEATURES_SCHEMA}"
-    return KeyedTable(spark, f"{output}/latest_features", schema, BY_STORE.keys)
+    return KeyedTable(spark, f"{output}/latest_features", schema, BY_STORE.keys, bucket_by=SKU)
+
+
+def series_states_table(spark: SparkSession, output: str) -> KeyedTable:
+    path = f"{output}/series_state"
+    return KeyedTable(spark, path, series_state.SCHEMA, BY_STORE.keys, bucket_by=SKU)
 
 
 def forecasts_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -95,14 +101,12 @@ def start_forecast_refresh(
     """Refit the scaler and redo the forecast of every SKU whose sales change."""
     spark = feed.sparkSession
     clean, forecasts = units_table(spark, output), forecasts_table(spark, output)
-    states = KeyedTable(spark, f"{output}/series_state", series_state.SCHEMA, BY_STORE.keys)
+    states = series_states_table(spark, output)
 
     def update(lines: DataFrame, label: str) -> None:
         absorb(lines, clean, label)
         states.upsert(series_state.advance(states, clean, label), label)
-        touched = states.changes(label).select(*SKU).distinct()
-        hot_skus = find_hot_groups(states.history(), SKU)
-        stores = hot_skus.join(states.read(), touched, spread_by=["store_id"], how="left_semi")
+        stores = states.touched_by(states.changes(label), SKU)
         forecasts.upsert(forecast_arrays(series_state.sku_profiles(stores), model), label)
 
     return start(_units_only(feed), update, output, trigger)
@@ -121,8 +125,10 @@ def start_forecast_error(
     daily_errors = daily_errors_table(spark, output)
 
     def update(lines: DataFrame, label: str) -> None:
-        on_days_of_batch = absorb(lines, clean, label)
-        points = point_errors(records, daily_actuals(clean.read(on_days_of_batch)), "category")
+        absorb(lines, clean, label)
+        days_of_batch = [day for (day,) in lines.select("sale_date").dropna().distinct().collect()]
+        sold = clean.read(F.col("sale_date").isin(days_of_batch))
+        points = point_errors(records, daily_actuals(sold), "category")
         days = points.groupBy(*daily_errors.keys).agg(
             F.count("*").alias("point_count"),
             F.sum("units").alias("forecast_units"),
@@ -152,19 +158,12 @@ def read_latest_features(spark: SparkSession, output: str) -> DataFrame:
     return latest_features_table(spark, output).read().select(*BY_STORE.keys, *shown)
 
 
-def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> Column:
-    """Store each usable line whose key is new, or is held by a line with a higher id.
-
-    Only the stored rows of the days that occur in the batch are read. Returns that condition.
-    """
-    days = lines.select("sale_date").dropna().distinct().collect()
-    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
-    on_days_of_batch = F.expr(f"sale_date IN ({listed})" if days else "false")
-    stored = clean.history().where(on_days_of_batch)
+def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> None:
+    """Store each usable line whose key is new, or is held by a line with a higher id."""
+    stored = clean.touched_by(lines, SALES_KEY, history=True)
     stored = stored.select(*SALES_KEY, "line_id", "units_sold", "_version")
     winners = merge_lines(stored, lines, store_ordering(lines)).where("_version IS NULL")
     clean.upsert(winners, label, replaces="stored_units IS NOT NULL")
-    return on_days_of_batch
 
 
 def _units_only(feed: DataFrame) -> DataFrame:

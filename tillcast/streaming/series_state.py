@@ -10,15 +10,19 @@ from tillcast.settings import MIN_FORECAST_ROWS, WEEK, WINDOW
 from tillcast.sources.tables import POINTS_TYPE
 from tillcast.sources.versions import KeyedTable
 
-# `recent` holds the last rows of the series, newest first.
+# `spread` is the sum of squared distances from the mean; `recent` has the last rows, newest first.
 SCHEMA = (
-    "sku_id string, store_id string, row_count bigint, total double, total_squares double, "
+    "sku_id string, store_id string, row_count bigint, mean double, spread double, "
     f"lowest double, highest double, recent {POINTS_TYPE}"
 )
+_MEAN = "sum(row_count * mean) / sum(row_count)"
+# The parts' means add sum(n * (mean - overall)^2). Covariances give that in one pass, and as they
+# are centred, a high level of sales does not drown a small spread.
+_BETWEEN = f"count(*) * (covar_pop(row_count * mean, mean) - {_MEAN} * covar_pop(row_count, mean))"
 _MERGED_MOMENTS = (
     "sum(row_count) AS row_count",
-    "sum(total) AS total",
-    "sum(total_squares) AS total_squares",
+    f"{_MEAN} AS mean",
+    f"sum(spread) + greatest({_BETWEEN}, 0) AS spread",
     "min(lowest) AS lowest",
     "max(highest) AS highest",
 )
@@ -31,21 +35,17 @@ def advance(states: KeyedTable, clean: KeyedTable, label: str) -> DataFrame:
     which that happened are summarized anew from their stored rows.
     """
     keys = BY_STORE.keys
-    rows, known = clean.changes(label), states.read()
+    rows = clean.changes(label)
+    known = states.touched_by(rows, keys)
     displaced = rows.where("stored_units IS NOT NULL").select(*keys)
     if not displaced.isEmpty():
-        whole_series = join_on(clean.read(), displaced, keys, "left_semi")
+        whole_series = clean.touched_by(displaced, keys)
         rows = join_on(rows, displaced, keys, "left_anti").unionByName(whole_series)
         known = join_on(known, displaced, keys, "left_anti")
 
-    news = _summarize(rows).withColumn("touched", F.lit(True))
+    parts = _summarize(rows).unionByName(known, allowMissingColumns=True).groupBy(*keys)
     newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-    merged = news.unionByName(known, allowMissingColumns=True).groupBy(*keys).agg(
-        *map(F.expr, _MERGED_MOMENTS),
-        F.slice(newest_first, 1, WINDOW).alias("recent"),
-        F.max("touched").alias("touched"),
-    )
-    return merged.where("touched")
+    return parts.agg(*map(F.expr, _MERGED_MOMENTS), F.slice(newest_first, 1, WINDOW).alias("recent"))
 
 
 def with_latest_features(states: DataFrame) -> DataFrame:
@@ -61,14 +61,11 @@ def with_latest_features(states: DataFrame) -> DataFrame:
 def sku_profiles(states: DataFrame) -> DataFrame:
     """Merge all stores of each SKU into the scaler and history that a forecast starts from."""
     merged = states.groupBy("sku_id").agg(*map(F.expr, _MERGED_MOMENTS))
-    variance = "total_squares / row_count - pow(total / row_count, 2)"
-    # The range gives the variance a floor, in case that difference cancels out.
-    least_variance = "pow(highest - lowest, 2) / (2 * row_count)"
     moments = merged.where(F.col("row_count") >= MIN_FORECAST_ROWS).selectExpr(
         "sku_id",
         "row_count",
-        "total / row_count AS mean_units",
-        f"sqrt(greatest({variance}, {least_variance})) AS _deviation",
+        "mean AS mean_units",
+        "sqrt(spread / row_count) AS _deviation",
         "lowest AS _lowest",
         "highest AS _highest",
     )
@@ -80,8 +77,8 @@ def _summarize(rows: DataFrame) -> DataFrame:
     """A store has at most one row of a SKU per day, which bounds the list."""
     return rows.groupBy(*BY_STORE.keys).agg(
         F.count("*").alias("row_count"),
-        F.sum("units_sold").alias("total"),
-        F.expr("sum(units_sold * units_sold) AS total_squares"),
+        F.avg("units_sold").alias("mean"),
+        F.expr("var_pop(units_sold) * count(*) AS spread"),
         F.min("units_sold").alias("lowest"),
         F.max("units_sold").alias("highest"),
         F.expr("collect_list(struct(sale_date, units_sold AS units)) AS recent"),

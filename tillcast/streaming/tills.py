@@ -18,7 +18,8 @@ def store_totals_table(spark: SparkSession, output: str) -> KeyedTable:
         "sale_date date, store_id string, line_count bigint, units_sold double, revenue double, "
         "promo_flag int, late_lines bigint"
     )
-    return KeyedTable(spark, f"{output}/store_totals", schema, ("sale_date", "store_id"))
+    path, keys = f"{output}/store_totals", ("sale_date", "store_id")
+    return KeyedTable(spark, path, schema, keys, bucket_by=["store_id"], dated_by="sale_date")
 
 
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:

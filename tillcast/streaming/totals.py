@@ -14,14 +14,13 @@ def add_to_totals(
     """Sum ``additions`` into ``table`` by its keys; the ``largest`` columns keep their maximum.
 
     ``additions`` has the table's columns and any number of rows per key. Only the totals that
-    it touches are written.
+    it touches are read and written.
     """
-    stored = table.read()
+    stored = table.touched_by(additions, table.keys)
     measures = (
         (F.max(name) if name in largest else F.sum(name)).alias(name)
         for name in stored.columns
         if name not in table.keys
     )
-    new = additions.select(*stored.columns, F.lit(True).alias("touched"))
-    totals = new.unionByName(stored, allowMissingColumns=True).groupBy(*table.keys)
-    table.upsert(totals.agg(*measures, F.max("touched").alias("touched")).where("touched"), label)
+    totals = additions.select(*stored.columns).union(stored).groupBy(*table.keys)
+    table.upsert(totals.agg(*measures), label)
