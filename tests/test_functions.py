@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tillcast.functions import formatting
 from tillcast.functions.parsing import parse_date, parse_number
-from tillcast.functions.rounding import exact_mean2, round2
+from tillcast.functions.rounding import exact_mean2, exact_sum2, round2
 
 
 def applied(spark, function, kind: str, values) -> dict:
@@ -54,6 +54,8 @@ def test_halves_go_to_the_even_neighbour(spark):
         ([0.545] * 3, 0.54),
         ([1, 1, 0], 0.67),
         ([4e15, 0], 2e15),
+        ([2e14, *[0.01] * 99], 2e12 + 0.01),
+        ([1e40, 3e40], 2e40),
         ([], None),
     ],
 )
@@ -62,6 +64,11 @@ def test_the_exact_mean_has_no_floating_point_doubt(spark, values, mean):
     assert rows.agg(exact_mean2(F.col("value"))).first()[0] == mean
 
 
+def test_the_exact_sum_keeps_cents_beside_huge_values(spark):
+    rows = frame(spark, "value double", [{"value": value} for value in (1e20, 0.01, -1e20, None)])
+    assert rows.agg(exact_sum2(F.col("value"))).first()[0] == 0.01
+
+
 @pytest.mark.parametrize(
     ("function", "expected"),
     [

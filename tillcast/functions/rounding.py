@@ -1,9 +1,11 @@
 """Rounding for money and reported figures. Halves always go to the even neighbour.
 
-The exact aggregates work in decimals. A figure too large for those, such as a barcode typed
-in as a quantity, makes its group fall back to floating point instead of failing the job.
+The exact aggregates work in Spark's widest decimals. Only a group whose sum does not fit their 38
+digits falls back to floating point, instead of failing the job.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,23 +21,24 @@ def round2(value: Column) -> Column:
 
 def exact_sum2(value: Column) -> Column:
     """Aggregate: the sum of two-decimal values, whatever the order of the rows."""
-    exact = F.sum(value.try_cast("decimal(17, 2)")).cast("double")
-    return F.when(_fits_decimal(value), exact).otherwise(F.sum(value))
+    return F.coalesce(_decimal_sum(value, scale=2).cast("double"), F.sum(value))
 
 
 def exact_mean2(value: Column) -> Column:
     """Aggregate: the decimal mean to two decimals; null over no rows.
 
     A floating-point mean can land on either side of an exact half, depending on the order
-    of the rows. Integer division with a remainder cannot. ``value`` must not be negative.
+    of the rows. Division with a remainder cannot. ``value`` must not be negative.
     """
-    total = F.sum(value.try_cast("decimal(24, 10)")) * 100
-    count = F.greatest(F.count(value), F.lit(1))
-    whole, remainder = F.call_function("div", total, count), total % count
-    goes_up = (remainder * 2 > count) | ((remainder * 2 == count) & (whole % 2 == 1))
-    exact = (whole + goes_up.cast("long")) / 100
-    return F.when(_fits_decimal(value), exact).otherwise(round2(F.avg(value)))
-
-
-def _fits_decimal(value: Column) -> Column:
-    return F.max(F.abs(value)) < 1e14
+    total, count = _decimal_sum(value, scale=10), F.greatest(F.count(value), F.lit(1))
+    one_cent_each = count * F.lit(Decimal("0.01"))
+    remainder, is_odd = total % one_cent_each, total % (2 * one_cent_each) >= one_cent_each
+    goes_up = (2 * remainder > one_cent_each) | ((2 * remainder == one_cent_each) & is_odd)
+    exact = (total - remainder + goes_up.cast("int") * one_cent_each) / count
+    return F.coalesce(exact.cast("double"), round2(F.avg(value)))
+
+
+def _decimal_sum(value: Column, scale: int) -> Column:
+    """Null if a value or the sum does not fit."""
+    exact = value.try_cast(f"decimal(38, {scale})")
+    return F.when(F.count(exact) == F.count(value), F.try_sum(exact))
