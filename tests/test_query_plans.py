@@ -1,7 +1,10 @@
 """The properties of the executed plans that decide how they scale."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from tillcast.operators import cleaning, ordering, skew
 from tillcast.queries import forecasts, planning, sales, series
 
 
@@ -35,3 +38,21 @@ def test_rankings_never_pass_through_a_single_task(spark, small_data, eager_spli
     plan = executed_plan(query(spark, small_data))
     assert "_segment_" in plan
     assert not any(word in plan for word in ("SinglePartition", "Cartesian", "NestedLoop"))
+
+
+def test_windows_are_scored_after_a_single_shuffle_of_sales(spark, small_data):
+    plan = executed_plan(forecasts.score_windows(spark, small_data))
+    assert plan.count("Exchange ") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize(
+    "query", [forecasts.model_summary, series.standardize, planning.demand_timeline]
+)
+def test_a_query_samples_and_cleans_the_feed_once(spark, small_data, monkeypatch, query):
+    sample, dedupe = Mock(wraps=ordering.sample_for_splitting), Mock(wraps=cleaning.dedupe_sales)
+    monkeypatch.setattr(ordering, "sample_for_splitting", sample)
+    monkeypatch.setattr(skew, "sample_for_splitting", sample)
+    monkeypatch.setattr(cleaning, "dedupe_sales", dedupe)
+    query(spark, small_data)
+    assert sum("line_id" in call.args[0].columns for call in sample.call_args_list) == 1
+    assert dedupe.call_count == 1

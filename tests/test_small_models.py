@@ -1,7 +1,7 @@
 """The linear, regression, clustering and intent models, and the sketches."""
 
 import bisect
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -142,3 +142,16 @@ def test_heavy_skus_are_found_among_far_more_skus_than_counters(spark):
     for sku_id, row in found.items():
         assert row["category_rows"] == 400_000
         assert row["approx_rows"] == pytest.approx(exact[sku_id], abs=0.0025 * 400_000)
+
+
+def test_heavy_skus_of_the_given_feed_are_those_of_an_exact_count(spark, medium_data):
+    lines = [row for row in read_rows(medium_data, "retail_sales") if row["sku_id"] is not None]
+    totals = Counter(row["category"] for row in lines)
+    found = {(row.category, row.sku_id): row for row in sales.approx_heavy_skus(spark, medium_data).collect()}
+    for key, count in Counter((row["category"], row["sku_id"]) for row in lines).items():
+        total = totals[key[0]]
+        if key in found:
+            assert count >= 0.005 * total and found[key].category_rows == total
+            assert found[key].approx_rows == pytest.approx(count, abs=0.005 * total)
+        else:
+            assert count < 0.01 * total

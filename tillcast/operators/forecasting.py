@@ -30,10 +30,12 @@ def in_units(predictions: Column) -> Column:
     return F.transform(predictions, unscaled)
 
 
-def score_windows(windows: DataFrame, model: Forecaster) -> DataFrame:
-    """Add the one-step prediction: ``y_hat`` in scaled form, and ``predicted_units``."""
-    scored = model.apply(windows, {"y_hat": one_step(F.col("x"))})
-    scored = scored.withColumn("y_hat", F.col("y_hat")[0])
+def score_windows(windows: DataFrame, network: Network) -> DataFrame:
+    """Add the one-step prediction: ``y_hat`` in scaled form, and ``predicted_units``.
+
+    Windows are many times wider than their sales, so they are scored in the tasks that cut them.
+    """
+    scored = windows.withColumn("y_hat", network.column(one_step(F.col("x")))[0])
     return scored.withColumn("predicted_units", unscaled(F.col("y_hat")))
 
 

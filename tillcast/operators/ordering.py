@@ -46,12 +46,14 @@ class Ordering:
     """Groups by ``keys``, each sorted by the SQL expressions ``order``: ascending, nulls first.
 
     Construct it directly for groups that are small by nature, else use ``plan_ordering``.
+    ``tasks`` fixes the width of the shuffle in ``first_of_ties``, for costly work that follows.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[Cut, ...] = ()
     place_type: DataType | None = None
+    tasks: int | None = None
 
     @property
     def hot_groups(self) -> HotGroups:
@@ -98,7 +100,10 @@ class Ordering:
         order = [F.expr(term) for term in self.order]
         ties = Window.partitionBy(*self._partition_columns, *order)
         aggregates = {name: aggregate.over(ties) for name, aggregate in (over_ties or {}).items()}
-        rows = self.segmented(rows).withColumns(aggregates)
+        rows = self.segmented(rows)
+        if self.tasks:
+            rows = rows.repartition(self.tasks, *self._partition_columns)
+        rows = rows.withColumns(aggregates)
         in_order = Window.partitionBy(*self._partition_columns).orderBy(*order, *tiebreak)
         repeats = F.row_number().over(in_order) > 1
         for term in order:

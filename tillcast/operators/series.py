@@ -6,6 +6,7 @@ whole series: arrays hold a window or a tail of fixed length.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,9 +43,12 @@ def series_ordering(sales: DataFrame, keys: Sequence[str] = SKU) -> Ordering:
     return plan_ordering(sales, keys, [name for name in SERIES_ORDER if name not in keys])
 
 
-def ordered_series(sales: DataFrame) -> tuple[DataFrame, Ordering]:
-    """Raw sales cleaned under the order of each SKU's series, and that order to scan them by."""
-    ordering = series_ordering(sales)
+def ordered_series(sales: DataFrame, tasks: int | None = None) -> tuple[DataFrame, Ordering]:
+    """Raw sales cleaned under the order of each SKU's series, and that order to scan them by.
+
+    Spark sizes the tasks by bytes, unless their number is given.
+    """
+    ordering = replace(series_ordering(sales), tasks=tasks)
     return clean_sales(sales, ordering), ordering
 
 

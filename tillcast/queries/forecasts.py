@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 
 from tillcast.models.store import load_model, load_networks, save_model
 from tillcast.operators import evaluation, forecasting
-from tillcast.operators.series import BY_STORE, fit_scalers, history_tail, series_profiles
-from tillcast.plans import refresh
-from tillcast.queries.inputs import (
-    daily_sales,
-    live_network,
-    pooled_training_set,
-    published,
-    raw_sales,
-    sku_windows,
+from tillcast.operators.series import (
+    BY_STORE,
+    fit_scalers,
+    history_tail,
+    ordered_series,
+    series_profiles,
+    split_windows,
 )
-from tillcast.settings import WEEK, WINDOW
+from tillcast.plans import refresh
+from tillcast.queries.inputs import daily_sales, live_network, published, raw_sales, sku_windows
+from tillcast.session import task_count
+from tillcast.settings import MIN_FORECAST_ROWS, WEEK, WINDOW
 from tillcast.sources.files import write_table
-from tillcast.sources.scratch import scratch_folder
-from tillcast.sources.tables import load_table
+from tillcast.sources.scratch import materialize, scratch_folder
+from tillcast.sources.tables import SALES_KEY, load_table
 
 
 def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live network's one-step prediction for every window."""
-    windows = sku_windows(spark, data_dir)
+    windows = sku_windows(spark, data_dir, task_count(spark))
     scored = forecasting.score_windows(windows, live_network(spark, data_dir))
     return scored.select("line_id", "sku_id", "y", "y_hat", "predicted_units")
 
@@ -50,8 +51,12 @@ def sku_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live network's overall errors, as read back from their JSON metrics file."""
-    network, training = live_network(spark, data_dir), pooled_training_set(spark, data_dir)
-    records = forecasting.forecast_records(_profiles(spark, data_dir), network)
+    daily, ordering = ordered_series(raw_sales(spark, data_dir))
+    daily = materialize(daily.select(*SALES_KEY, "units_sold"), "clean-sales")
+    network, training = live_network(spark, data_dir), split_windows(daily, ordering)
+    long_enough = training.scalers.where(F.col("row_count") >= MIN_FORECAST_ROWS)
+    profiles = long_enough.join(history_tail(daily, rows=MIN_FORECAST_ROWS), "sku_id")
+    records = forecasting.forecast_records(profiles, network)
     summary = evaluation.model_summary(records, training, network, "live")
     return published(summary, "metrics", "json")
 

@@ -20,8 +20,8 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales(raw_sales(spark, data_dir))
 
 
-def sku_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_windows(*ordered_series(raw_sales(spark, data_dir)))
+def sku_windows(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    return training_windows(*ordered_series(raw_sales(spark, data_dir), tasks))
 
 
 def pooled_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:

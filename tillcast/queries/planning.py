@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import planning
 from tillcast.operators.runs import run_dates
-from tillcast.operators.series import SKU
-from tillcast.operators.skew import find_hot_groups
+from tillcast.operators.series import ordered_series
 from tillcast.plans.serving import publish_runs, serving_table
-from tillcast.queries.inputs import daily_sales, issued_forecasts, raw_sales
+from tillcast.queries.inputs import issued_forecasts, raw_sales
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import load_table
 
@@ -72,8 +71,8 @@ def demand_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU's chart series for the latest run: recent sales, then the forecast."""
     records = issued_forecasts(spark, data_dir)
     latest_run = records.where(F.col("run_date") == max(run_dates(records), default=None))
-    hot_skus = find_hot_groups(raw_sales(spark, data_dir), SKU)
-    return planning.demand_timeline(daily_sales(spark, data_dir), latest_run, hot_skus)
+    daily, ordering = ordered_series(raw_sales(spark, data_dir))
+    return planning.demand_timeline(daily, latest_run, ordering.hot_groups)
 
 
 def sku_detail_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import series
-from tillcast.operators.skew import find_hot_groups
 from tillcast.queries.inputs import (
     daily_sales,
     pooled_training_set,
@@ -30,9 +29,8 @@ def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every SKU long enough to train on, with their units under its scaler."""
-    daily = daily_sales(spark, data_dir)
-    hot = find_hot_groups(raw_sales(spark, data_dir), series.SKU)
-    standardized = series.standardize(daily, series.fit_scalers(daily), hot)
+    daily, ordering = series.ordered_series(raw_sales(spark, data_dir))
+    standardized = series.standardize(daily, series.fit_scalers(daily), ordering.hot_groups)
     return standardized.select("line_id", "sku_id", "sale_date", "units_sold", "z")
 
 
