@@ -25,6 +25,7 @@ def test_from_an_export_to_an_answer(spark, run, tmp_path):
     assert trained["skus"] == 2
     assert len(json.loads(run("show", output, "--sku", "tea"))["forecast"]) == 14
     assert "1. jam" in run("ask", output, "What should I reorder?")
+    assert json.loads(run("plan", output))["top_sku"] == "jam"
 
     published = Versions(spark, f"{output}/forecast").current_folder()
     weights = f"{published}/model/model_weights.parquet"
@@ -51,13 +52,22 @@ def test_a_rejected_export_fails_with_its_reason(spark, tmp_path, capsys):
     assert "short_history: tea" in capsys.readouterr().err
 
 
-def test_uploads_from_a_folder_and_a_reset(run, tmp_path):
-    (tmp_path / "in" / "7").mkdir(parents=True)
-    (tmp_path / "in" / "7" / "sales.csv").write_text(sales_file({"tea": weekly_pattern(30)}))
-    assert json.loads(run("uploads", tmp_path / "in", tmp_path / "out")) == {
-        "status": "accepted", "count": 1
-    }
-    run("reset", tmp_path / "out", "--retailer", 7)
+def test_from_uploaded_files_to_a_retailers_answer_and_a_reset(spark, run, tmp_path, capsys):
+    inbox, store = tmp_path / "in", tmp_path / "out"
+    (inbox / "7").mkdir(parents=True)
+    (inbox / "7" / "sales.csv").write_text(sales_file({"tea": weekly_pattern(30)}))
+    assert json.loads(run("uploads", inbox, store)) == {"status": "accepted", "count": 1}
+    assert json.loads(run("show", store, "--retailer", 7, "--sku", "tea"))["place"] == 1
+    assert main(["show", str(store), "--retailer", "8"], spark) == 1
+    assert "Retailer 8 has no forecast" in capsys.readouterr().err
+
+    (inbox / "7" / "newer.csv").write_text(sales_file({"jam": weekly_pattern(30)}))
+    (inbox / "7" / "newest.csv").write_text("junk")
+    run("uploads", inbox, store)
+    assert "1. jam" in run("ask", store, "--retailer", 7, "What should I reorder?")
+    run("reset", store, "--retailer", 7)
+    board = spark.read.parquet(f"{Versions(spark, f'{store}/reports').current_folder()}/board")
+    assert board.select("retailer_id", "sku_id", "place").collect() == [(7, "tea", 1)]
 
 
 def test_a_stream_and_a_report(spark, run, tmp_path):

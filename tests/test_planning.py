@@ -5,15 +5,17 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, question, record
-from tests.comparing import by, rows_of
+from tests.comparing import by, run_sql
 from tillcast import frames
 from tillcast.models.chat import ChatEndpoint, configured_endpoint
 from tillcast.operators import planning
-from tillcast.operators.assistant import answer_open_questions
-from tillcast.operators.mentions import question_sku_mentions
+from tillcast.operators.mentions import at_anchors, question_sku_mentions
 from tillcast.operators.questions import answer_questions, classify_questions
+from tillcast.queries import planning as reports
+from tillcast.queries import planning_sql
 
 
 @pytest.fixture(scope="module")
@@ -112,34 +114,33 @@ def test_mentions_are_exactly_the_substrings(spark, monkeypatch, broadcast_limit
     ]
 
 
-def test_without_a_model_open_questions_get_the_facts(spark, run):
-    questions = asked(spark, "Milk or curd?", "What if curd drops 10%?", "And 50 percent overall?")
-    rows = by("question_id", answer_open_questions(questions, run))
-    assert {row["answered_by"] for row in rows.values()} == {"rules"}
-    assert [rows[n]["products"] for n in range(3)] == [["Curd", "Milk"], ["Curd"], []]
-    assert "Curd should earn ₹12,740 more than Milk." in rows[0]["answer"]
-    assert "for Curd comes to 14 units and ₹1,400." in rows[1]["answer"]
-    assert "for all SKUs comes to 392 units and ₹7,637." in rows[2]["answer"]
-
-
-def test_a_model_is_grounded_and_its_failures_fall_back(spark, run):
-    def model(grounding: str, text: str) -> str:
-        if "fail" in text:
-            raise TimeoutError
-        return "" if "mute" in text else f"{text} {grounding}"
-
-    questions = asked(spark, "milk?", "fail on stock", "mute", "milk?")
-    rows = sorted(
-        rows_of(answer_open_questions(questions, run, model)), key=lambda r: r["question_id"]
+def test_a_phrase_in_most_questions_is_spread_over_tasks(spark, monkeypatch, eager_splitting, settings):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    settings({"autoBroadcastJoinThreshold": -1, "adaptive.coalescePartitions.enabled": False})
+    positions = spark.range(30_000).selectExpr(
+        "id AS question_id", "1 AS start", "xxhash64(if(id % 3 = 0, id, 0)) AS anchor"
     )
-    assert [(row["answered_by"], row["model_failure"]) for row in rows] == [
-        ("model", None),
-        ("rules", "TimeoutError"),
-        ("rules", "EmptyReply"),
-        ("model", None),
-    ]
-    assert "Overall MAE: 1.5" in rows[0]["answer"] and "Milk: 630 units" in rows[0]["answer"]
-    assert rows[1]["answer"].startswith("Refill these first")
+    anchors = spark.range(3_000).selectExpr("xxhash64(id) AS anchor")
+    joined = at_anchors(positions, anchors, 3_000).groupBy(F.spark_partition_id()).count()
+    loads = [row["count"] for row in joined.collect()]
+    assert sum(loads) == 21_000 and max(loads) < sum(loads) / 4
+
+
+def test_insights_and_cards_on_the_given_tables_agree_with_sql(spark, small_data):
+    board = run_sql(planning_sql.PLANNING_BOARD, small_data)
+    insights = {(row.run_date, row.sku_id): row for row in reports.trend_insight(spark, small_data).collect()}
+    assert len(insights) == len(board)
+    for row in board:
+        found = insights[row["run_date"], row["sku_id"]]
+        assert found.trend == row["trend"] and f"is {row['trend']}," in found.insight
+        assert found.typical_error == pytest.approx(row["mae"], abs=0.0051)
+
+    cards = {(row.run_date, row.card_no): row.value for row in reports.kpi_cards(spark, small_data).collect()}
+    for row in run_sql(planning_sql.PORTFOLIO_KPIS, small_data):
+        units, revenue, error, leader = (cards.pop((row["run_date"], n)) for n in range(1, 5))
+        assert (units, revenue, leader) == (row["units_text"], row["revenue_text"], row["top_sku"])
+        assert float(error) == row["overall_mae"]
+    assert not cards
 
 
 def test_the_endpoint_speaks_chat_completions(spark, monkeypatch):

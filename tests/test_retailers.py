@@ -1,5 +1,7 @@
 """From uploads to each retailer's own forecast."""
 
+from collections import defaultdict
+
 import pytest
 
 from tests import brute_force as slow
@@ -8,6 +10,7 @@ from tests.comparing import assert_same_rows, by, rows_of
 from tillcast.models import training
 from tillcast.plans import retailers
 from tillcast.plans.retailers import RetailerStore
+from tillcast.queries import intake
 
 TEA_UNITS = weekly_pattern(60)
 TEA = sales_file({"tea": TEA_UNITS})
@@ -49,16 +52,12 @@ def test_the_life_of_a_retailer(spark, tmp_path):
     assert store.archive.read().count() == 151
 
 
-@pytest.mark.parametrize("shard_windows", [training.GROUP_SHARD_WINDOWS, 30])
-def test_a_retailer_is_forecast_by_its_own_network_alone(
-    spark, tmp_path, monkeypatch, shard_windows
-):
-    monkeypatch.setattr(training, "GROUP_SHARD_WINDOWS", shard_windows)
+@pytest.mark.parametrize("averaging", [training.Averaging(), training.Averaging(shard_windows=30)])
+def test_a_retailer_is_forecast_by_its_own_network_alone(spark, tmp_path, averaging):
     alone, shared = (RetailerStore(spark, str(tmp_path / name)) for name in ("alone", "shared"))
-    retailers.upload_to_forecast(uploads(spark, upload(1, TEA)), alone, epochs=3)
-    retailers.upload_to_forecast(
-        uploads(spark, upload(7, TEA), upload(2, JAM, retailer=0)), shared, epochs=3
-    )
+    retailers.upload_to_forecast(uploads(spark, upload(1, TEA)), alone, 3, averaging)
+    both = uploads(spark, upload(7, TEA), upload(2, JAM, retailer=0))
+    retailers.upload_to_forecast(both, shared, 3, averaging)
 
     (published,) = rows_of(shared.bundle["forecasts"].read().where("retailer_id = 1"))
     assert_same_rows(alone.bundle["forecasts"].read(), [published])
@@ -95,3 +94,20 @@ def test_a_reset_also_undoes_a_rebuild_that_was_stopped(spark, tmp_path, stop_be
     retailers.restore_baseline(store)
     for table in (store.features, store.scalers, store.bundle["forecasts"]):
         assert {row.sku_id for row in table.read().collect()} == {"tea"}
+
+
+def test_the_planning_boards_of_the_given_uploads_add_up_to_their_forecasts(spark, small_data):
+    overview, boards = by("retailer_id", intake.upload_to_forecast(spark, small_data)), defaultdict(list)
+    for row in intake.upload_to_planning(spark, small_data).orderBy("place").collect():
+        boards[row.retailer_id].append(row)
+    assert boards and boards.keys() == {retailer for retailer, row in overview.items() if row["skus"]}
+    for retailer, board in boards.items():
+        own = overview[retailer]
+        assert [row.place for row in board] == list(range(1, own["skus"] + 1))
+        assert board == sorted(board, key=lambda row: (-row.forecast_revenue, row.sku_id))
+        assert sum(sum(row.forecast_units) for row in board) == pytest.approx(own["total_units"])
+        most_units = [row.sku_id for row in sorted(board, key=lambda row: -row.total_units)[:3]]
+        for row in board:
+            assert (row.upload_id, row.overall_mae) == (own["upload_id"], own["overall_mae"])
+            assert row.restock_sku_ids == most_units and 28 <= len(row.history_units) <= 60
+            assert all(sku_id in row.restock_answer for sku_id in most_units)

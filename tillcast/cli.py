@@ -14,7 +14,7 @@ from tillcast.operators.assistant import answer_open_questions
 from tillcast.operators.intake import RejectedSales, ingest
 from tillcast.operators.planning import stored_figures
 from tillcast.operators.questions import MAX_QUESTION_LENGTH, MIN_QUESTION_LENGTH, answer_book
-from tillcast.plans import refresh, retailers
+from tillcast.plans import refresh, reports, retailers
 from tillcast.plans.bundle import Bundle, as_forecast_run
 from tillcast.plans.etl import run_etl
 from tillcast.queries.catalog import all_queries
@@ -52,7 +52,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         with scratch_scope():
             options.job(spark or build_session(), options)
-    except (RejectedSales, NotEnoughHistory, FileNotFoundError) as error:
+    except (RejectedSales, NotEnoughHistory, retailers.NoForecast, FileNotFoundError) as error:
         print(f"tillcast: {error}", file=sys.stderr)
         return 1
     return 0
@@ -91,13 +91,13 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the headline figures of the published forecast, or the record of one SKU."""
-    bundle = refresh.published_bundle(spark, options.output)
+    bundle = _published_bundle(spark, options)
     _print(bundle.kpis if options.sku is None else _record_of(bundle, options.sku))
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer one question from the published forecast."""
-    records = as_forecast_run(refresh.published_bundle(spark, options.output), "1970-01-01")
+    records = as_forecast_run(_published_bundle(spark, options), "1970-01-01")
     asked = spark.range(1).select(
         F.col("id").alias("question_id"),
         F.localtimestamp().alias("asked_at"),
@@ -107,14 +107,20 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     print(answered.first().answer)
 
 
+def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish board, KPIs, outlook, charts and answers for the forecast under OUTPUT/reports."""
+    bundle = refresh.published_bundle(spark, options.output)
+    _print(reports.publish_reports(bundle, f"{options.output}/reports").kpis)
+
+
 def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take retailers' uploaded files through to a published forecast for each."""
+    """Take retailers' uploaded files through to a forecast and planning reports for each."""
     store = retailers.RetailerStore(spark, options.output)
     if options.format == "folder":
         files = read_upload_folder(spark, options.input)
     else:
         files = read_table(spark, options.input, SCHEMAS["sales_uploads"])
-    retailers.upload_to_forecast(files, store, options.epochs)
+    reports.upload_to_planning(files, store, options.epochs)
     _print(store.verdicts.read().groupBy("status").count().orderBy("status"))
 
 
@@ -123,6 +129,7 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     chosen = options.retailer and spark.createDataFrame(zip(options.retailer), "retailer_id bigint")
     store = retailers.RetailerStore(spark, options.output)
     retailers.restore_baseline(store, chosen, options.epochs)
+    reports.report_on_retailers(store)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -159,6 +166,12 @@ def _read_network(spark: SparkSession, options: argparse.Namespace):
     return load_network(read_table(spark, options.weights, SCHEMAS["model_weights"]), options.model)
 
 
+def _published_bundle(spark: SparkSession, options: argparse.Namespace) -> Bundle:
+    if options.retailer is None:
+        return refresh.published_bundle(spark, options.output)
+    return retailers.RetailerStore(spark, options.output).published_bundle(options.retailer)
+
+
 def _record_of(bundle: Bundle, sku_id: str) -> DataFrame:
     record = bundle.forecasts.where(F.col("sku_id") == sku_id)
     if record.isEmpty():
@@ -212,8 +225,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--strict-holdout", action="store_true", help="train without the holdout")
 
     add(_forecast, "input", "weights", "output", parents=[sales_input, model_choice])
-    add(_show, "output").add_argument("--sku")
-    add(_ask, "output").add_argument("question", type=_question, metavar="QUESTION")
+    whose = argparse.ArgumentParser(add_help=False)
+    whose.add_argument("--retailer", type=int, help="if OUTPUT is that of the uploads job")
+    add(_show, "output", parents=[whose]).add_argument("--sku")
+    add(_ask, "output", parents=[whose]).add_argument("question", type=_question, metavar="QUESTION")
+    add(_plan, "output")
 
     command = add(_uploads, "input", "output")
     command.add_argument("--format", choices=["folder", "parquet"], default="folder")

@@ -1,20 +1,21 @@
 """Free-form questions, answered by a language model that is grounded in the forecast.
 
 A large catalogue's digest does not fit into a prompt. Each question therefore gets its own
-excerpt: the run's overall errors, the products it names, and what the keyword rules found.
+excerpt: the run's overall errors, the totals and top digest lines of the run and of every subject
+that the question names, its worked-out demand scenarios, and what the keyword rules found.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.formatting import money, short_decimal, whole
-from tillcast.functions.rounding import exact_mean2, exact_sum2
+from tillcast.functions.formatting import money, whole
 from tillcast.models.chat import LanguageModel, reply
 from tillcast.operators import planning
-from tillcast.operators.mentions import join_on_mentions, searchable_name
 from tillcast.operators.questions import answer_questions
+from tillcast.operators.scenarios import demand_scenarios
 from tillcast.operators.skew import find_hot_groups
-from tillcast.session import task_count
+from tillcast.operators.subjects import EVERYTHING, question_subjects
+from tillcast.session import run_together, task_count
 from tillcast.settings import HORIZON
 from tillcast.sources.scratch import materialize
 
@@ -23,31 +24,33 @@ INSTRUCTIONS = (
     "follow, quote their figures, and say so when they are not enough."
 )
 
-_PERCENTAGE = r"(?<![\d.])(\d{1,3}(?:\.\d+)?) ?(?:%|per ?cent)"
-
 
 def ground_questions(questions: DataFrame, figures: DataFrame) -> DataFrame:
-    """Per valid question: the ``products`` it names, its ``grounding`` and a ``rule_answer``."""
-    overview = planning.portfolio_kpis(figures).select(
-        "run_date",
-        "all_sku_units",
-        "all_sku_revenue",
-        F.array_join(planning.digest_heading(), "\n").alias("heading"),
+    """Add to each valid question its ``subjects``, its ``grounding`` and a ``rule_answer``.
+
+    The rule answer is that of the keyword rules, after a sentence for each clear scenario.
+    """
+    heading = F.array_join(planning.digest_heading(), "\n").alias("heading")
+    headings = planning.portfolio_kpis(figures).select("run_date", heading)
+    subjects, scenarios = run_together(
+        questions.sparkSession,
+        lambda: _describe_subjects(question_subjects(questions, figures)),
+        lambda: _describe_scenarios(demand_scenarios(questions, figures)),
     )
     grounded = (
         answer_questions(questions, figures)
-        # The overview has one row per run.
-        .join(F.broadcast(overview), "run_date", "left")
-        .join(_named_products(questions, figures), "question_id", "left")
+        # There is one heading per run.
+        .join(F.broadcast(headings), "run_date", "left")
+        .join(subjects, "question_id", "left")
+        .join(scenarios, "question_id", "left")
     )
-    findings = F.concat_ws("\n", "product_lines", _comparison(), _what_if(), "answer")
+    findings = F.concat_ws("\n", "scenarios", "answer")
     return grounded.select(
-        "question_id",
+        *questions.columns,
         "run_date",
         "intent",
-        "question",
-        F.coalesce("products", F.array().cast("array<string>")).alias("products"),
-        F.concat_ws("\n", F.lit(INSTRUCTIONS), "heading", findings).alias("grounding"),
+        F.coalesce("subjects", F.array().cast("array<string>")).alias("subjects"),
+        F.concat_ws("\n", F.lit(INSTRUCTIONS), "heading", "excerpt", findings).alias("grounding"),
         findings.alias("rule_answer"),
     )
 
@@ -63,14 +66,28 @@ def answer_open_questions(
     grounded = ground_questions(questions, figures)
     if model is None:
         no_reply = F.lit(None).cast("struct<text: string, failure: string>")
-        replied = grounded.withColumn("reply", no_reply)
-    else:
-        replied = _with_replies(materialize(grounded, "grounded-questions"), model)
+        return _answers(grounded.withColumn("reply", no_reply))
+    return _answers(_with_replies(materialize(grounded, "grounded-questions"), model))
+
+
+def replay_open_questions(questions: DataFrame, figures: DataFrame) -> DataFrame:
+    """The same answers from a log of calls, with their ``model_reply`` and ``model_error``.
+
+    A reply counts only if its call did not fail, it is not blank, and there was a forecast.
+    """
+    text = F.regexp_replace("model_reply", r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    failure = F.coalesce("model_error", F.when(text == "", "EmptyReply"))
+    recorded = F.struct(F.when(failure.isNull(), text).alias("text"), failure.alias("failure"))
+    grounded = ground_questions(questions, figures)
+    return _answers(grounded.withColumn("reply", F.when(F.isnotnull("run_date"), recorded)))
+
+
+def _answers(replied: DataFrame) -> DataFrame:
     return replied.selectExpr(
         "question_id",
         "run_date",
         "intent",
-        "products",
+        "subjects",
         "coalesce(reply.text, rule_answer) AS answer",
         "if(reply.text IS NULL, 'rules', 'model') AS answered_by",
         "reply.failure AS model_failure",
@@ -86,51 +103,36 @@ def _with_replies(grounded: DataFrame, model: LanguageModel) -> DataFrame:
     return find_hot_groups(grounded, prompt).join(grounded, replies, ["question_id"], how="left")
 
 
-def _named_products(questions: DataFrame, figures: DataFrame) -> DataFrame:
-    """SKUs that share a name count as one product, so a question's length bounds its list."""
-    products = figures.groupBy("run_date", searchable_name()).agg(
-        F.min(F.trim("sku_name")).alias("product"),
-        exact_sum2(F.col("total_units")).alias("units"),
-        exact_sum2(F.col("forecast_revenue")).alias("revenue"),
-        exact_mean2(F.col("mae")).alias("mae"),
-        *(F.sum(week).alias(week) for week in ("week_1_cents", "week_2_cents")),
+def _describe_subjects(subjects: DataFrame) -> DataFrame:
+    """A question's length bounds its subjects, and each brings at most five lines."""
+    paragraph = F.format_string(
+        f"Forecast for %s (SKUs: %d): %s units and %s in {HORIZON} days. Highest revenue:\n%s",
+        _subject_name(),
+        "skus",
+        whole(F.col("subject_units")),
+        money(F.col("subject_revenue")),
+        F.array_join("digest_lines", "\n"),
     )
-    line = F.format_string(
-        f"%s: %s units and %s in {HORIZON} days, %s, with an error of %s units a day.",
-        "product",
-        whole(F.col("units")),
-        money(F.col("revenue")),
-        planning.trend_label(),
-        short_decimal(F.col("mae")),
-    )
-    products = products.withColumn("line", line)
-    by_revenue = F.sort_array(F.collect_list(F.struct("revenue", "product", "line")), asc=False)
-    return join_on_mentions(questions, figures, products).groupBy("question_id").agg(
-        by_revenue["product"].alias("products"),
-        by_revenue["revenue"].alias("revenues"),
-        F.array_join(by_revenue["line"], "\n").alias("product_lines"),
-        exact_sum2(F.col("units")).alias("named_units"),
-        exact_sum2(F.col("revenue")).alias("named_revenue"),
+    in_order = F.sort_array(F.collect_list(F.struct("subject", paragraph.alias("paragraph"))))
+    return subjects.groupBy("question_id").agg(
+        F.array_remove(in_order["subject"], EVERYTHING).alias("subjects"),
+        F.array_join(in_order["paragraph"], "\n").alias("excerpt"),
     )
 
 
-def _comparison() -> Column:
-    lead = F.get("revenues", 0) - F.get("revenues", 1)
+def _describe_scenarios(scenarios: DataFrame) -> DataFrame:
     sentence = F.format_string(
-        "%s should earn %s more than %s.", F.get("products", 0), money(lead), F.get("products", 1)
+        f"If demand for %s %s %s%%, the next {HORIZON} days go from %s to %s units and from %s to %s.",
+        _subject_name(),
+        F.when(F.col("pct") < 0, "falls").otherwise("rises"),
+        F.expr("format_number(abs(pct), '0.##########')"),
+        *(whole(F.col(f"{when}_units")) for when in ("base", "new")),
+        *(money(F.col(f"{when}_revenue")) for when in ("base", "new")),
     )
-    return F.when(lead > 0, sentence)
+    in_order = F.sort_array(F.collect_list(F.struct("change_no", sentence.alias("sentence"))))
+    joined = F.array_join(in_order["sentence"], "\n").alias("scenarios")
+    return scenarios.where("skus > 0").groupBy("question_id").agg(joined)
 
 
-def _what_if() -> Column:
-    """What a percentage in the question amounts to, for the named products or else for all."""
-    percent = F.regexp_extract("text", _PERCENTAGE, 1)
-    share = percent.try_cast("double") / 100
-    sentence = F.format_string(
-        "A change of %s%% in demand for %s comes to %s units and %s.",
-        percent,
-        F.coalesce(F.array_join("products", " and "), F.lit("all SKUs")),
-        whole(share * F.coalesce("named_units", "all_sku_units")),
-        money(share * F.coalesce("named_revenue", "all_sku_revenue")),
-    )
-    return F.when(share.isNotNull() & F.isnotnull("run_date"), sentence)
+def _subject_name() -> Column:
+    return F.when(F.col("subject") == EVERYTHING, "all SKUs").otherwise(F.col("subject"))

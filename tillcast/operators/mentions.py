@@ -3,58 +3,59 @@
 Every name is filed under its first few characters, its anchor. A question looks up the text
 at each of its positions among the anchors, and learns only which name lengths exist there.
 The whole stretch of that length is then joined with the names by equality. The work per
-question depends on its own length, not on how many names begin alike.
+question depends on its own length, not on how many names begin alike. Where the anchors are too
+many to broadcast, a bitmap of fixed size discards most positions before any is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import broadcast_if_small
-from tillcast.operators.questions import is_valid_question
-from tillcast.operators.runs import run_dates, run_in_force
 from tillcast.operators.skew import find_hot_groups
+from tillcast.operators.subjects import answerable_questions
 from tillcast.session import task_count
 from tillcast.sources.scratch import materialize
 
 # A name's anchor has the greatest of these widths that fits into it.
 _ANCHOR_WIDTHS = (12, 6, 3, 1)
 _ANCHOR_BYTES = 40
+_BITMAP_WORDS = 1 << 20
 
 _NAME_IN_RUN = ("run_date", "name")
 
 
-def searchable_name() -> Column:
-    return F.lower(F.trim("sku_name")).alias("name")
-
-
-def join_on_mentions(questions: DataFrame, figures: DataFrame, products: DataFrame) -> DataFrame:
-    """Pair each valid question with the ``products`` whose ``name`` it contains.
-
-    ``products`` are derived from ``figures``; only those of the question's own run match.
-    """
-    asked = questions.where(is_valid_question()).select(
-        "question_id",
-        run_in_force("asked_at", run_dates(figures)).alias("run_date"),
-        F.lower("question").alias("text"),
-    )
-    asked = asked.where("run_date IS NOT NULL").distinct()
-    candidates = materialize(_candidate_names(asked, figures), "named-products")
-    return find_hot_groups(candidates, _NAME_IN_RUN).join(candidates, products, ["question_id"])
-
-
 def question_sku_mentions(questions: DataFrame, figures: DataFrame) -> DataFrame:
     """The forecast facts of every SKU that a question names, even inside a longer word."""
+    asked = answerable_questions(questions, figures).withColumn("text", F.lower("question"))
+    candidates = materialize(_candidate_names(asked, figures), "named-products")
     facts = ("total_units", "forecast_revenue", "mae")
-    skus = figures.select("run_date", searchable_name(), "sku_id", *facts)
-    mentioned = join_on_mentions(questions, figures, skus)
+    skus = figures.select("run_date", _searchable_name(), "sku_id", *facts)
+    mentioned = find_hot_groups(candidates, _NAME_IN_RUN).join(candidates, skus, ["question_id"])
     return mentioned.select("question_id", "sku_id", "run_date", *facts)
 
 
+def at_anchors(positions: DataFrame, anchors: DataFrame, anchor_count: int) -> DataFrame:
+    """Join text positions with the stored anchors. A phrase in most questions is spread out."""
+    hinted = broadcast_if_small(anchors, anchor_count * _ANCHOR_BYTES)
+    if hinted is not anchors:
+        return positions.join(hinted, "anchor")
+    word = F.pmod(F.shiftright("anchor", 12), F.lit(_BITMAP_WORDS)).alias("word")
+    bits = F.expr("shiftleft(1L, int(anchor & 63)) | shiftleft(1L, int(shiftright(anchor, 6) & 63))")
+    bitmap = anchors.groupBy(word).agg(F.bit_or(bits).alias("bitmap"))
+    passed = positions.select("*", word).join(F.broadcast(bitmap), "word")
+    passed = passed.where(F.col("bitmap").bitwiseAND(bits) == bits).select(*positions.columns)
+    passed = materialize(passed, "text-positions")
+    return find_hot_groups(passed, ["anchor"]).join(passed, anchors, ["question_id", "start"])
+
+
+def _searchable_name() -> Column:
+    return F.lower(F.trim("sku_name")).alias("name")
+
+
 def _candidate_names(asked: DataFrame, figures: DataFrame) -> DataFrame:
     """The distinct stretches of each text that share anchor and length with some name."""
     anchors = materialize(_anchors(figures), "name-anchors")
     anchors_by_width = dict(anchors.groupBy("width").count().collect())
-    anchors = broadcast_if_small(anchors, sum(anchors_by_width.values()) * _ANCHOR_BYTES)
 
     asked = asked.repartition(task_count(asked.sparkSession), "question_id")
     widths = F.array(*map(F.lit, anchors_by_width)).cast("array<int>")
@@ -64,7 +65,8 @@ def _candidate_names(asked: DataFrame, figures: DataFrame) -> DataFrame:
         .withColumn("start", F.expr("explode(sequence(1, length(text) - width + 1))"))
         .selectExpr("question_id", "start", "xxhash64(substr(text, start, width)) AS anchor")
     )
-    hits = positions.join(anchors, "anchor").select("question_id", "start", "length")
+    hits = at_anchors(positions, anchors, sum(anchors_by_width.values()))
+    hits = hits.select("question_id", "start", "length")
     stretches = asked.join(hits, "question_id").selectExpr(
         "question_id", "run_date", "substr(text, start, length) AS name"
     )
@@ -75,7 +77,7 @@ def _anchors(figures: DataFrame) -> DataFrame:
     length = F.col("length")
     width = F.coalesce(*(F.when(length >= width, width) for width in _ANCHOR_WIDTHS))
     return (
-        figures.select(searchable_name())
+        figures.select(_searchable_name())
         .withColumn("length", F.length("name"))
         .where(length > 0)
         .withColumn("width", width)

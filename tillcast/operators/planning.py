@@ -115,20 +115,23 @@ def rank_by_revenue(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame
     return plan_ordering(figures, scope, BY_REVENUE).scan(figures, position="place")
 
 
-def planning_board(figures: DataFrame, scope: Sequence[str] = RUN) -> DataFrame:
+def planning_board(
+    figures: DataFrame, scope: Sequence[str] = RUN, also: Sequence[str] = ()
+) -> DataFrame:
     """Every record ranked by forecast revenue, overall and within its category."""
-    shown = ("sku_name", "category", "total_units", "forecast_revenue", "mae", "trend")
+    shown = ("sku_name", "category", "total_units", "forecast_revenue", "mae", "trend", *also)
     in_category = plan_ordering(figures, (*scope, "category"), BY_REVENUE)
     board = in_category.scan(rank_by_revenue(figures, scope), position="category_place")
     return board.select(*scope, "sku_id", "place", "category_place", *shown)
 
 
-def restock_priorities(figures: DataFrame, count: int = TOP_SKUS) -> DataFrame:
-    """Each run's SKUs with the most forecast units, and its ``overall_mae`` as a daily buffer."""
-    # One row per run.
-    buffers = F.broadcast(figures.groupBy(*RUN).agg(*overall_errors()))
-    return first_rows(figures, RUN, BY_UNITS, count).join(buffers, list(RUN)).select(
-        *RUN, "place", "sku_id", "sku_name", "total_units", "trend", "overall_mae"
+def restock_priorities(
+    figures: DataFrame, scope: Sequence[str] = RUN, count: int = TOP_SKUS
+) -> DataFrame:
+    """The SKUs with the most forecast units, and the ``overall_mae`` as a daily buffer."""
+    buffers = figures.groupBy(*scope).agg(*overall_errors())
+    return first_rows(figures, scope, BY_UNITS, count).join(buffers, list(scope)).select(
+        *scope, "place", "sku_id", "sku_name", "total_units", "trend", "overall_mae"
     )
 
 
@@ -268,18 +271,25 @@ def serve_lookups(lookups: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def demand_timeline(daily: DataFrame, run: DataFrame, hot_skus: HotGroups) -> DataFrame:
-    """Chart series for the records of one run: recent sales, then the forecast.
+    """The ``chart_series`` of one run's records, with the sales that precede each forecast."""
+    starts = run.select("sku_id", F.col("points")[0]["sale_date"].alias("forecast_from"))
+    before = hot_skus.join(daily, starts, SERIES_ORDER).where("sale_date < forecast_from")
+    return chart_series(run.join(history_tail(before), "sku_id", "left"))
+
+
+def chart_series(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each record's ``history``, then its forecast, one row per point.
 
     The last sale also appears as a forecast value, which joins the two lines.
     """
-    starts = run.select("sku_id", F.col("points")[0]["sale_date"].alias("forecast_from"))
-    before = hot_skus.join(daily, starts, SERIES_ORDER).where("sale_date < forecast_from")
-    charts = run.join(history_tail(before), "sku_id", "left").selectExpr(
+    charts = records.selectExpr(
+        *scope,
         "sku_id",
         "coalesce(array_size(history), 0) AS sales",
         "posexplode(if(history IS NULL, points, concat(history, points))) AS (offset, point)",
     )
     return charts.selectExpr(
+        *scope,
         "sku_id",
         "offset + 1 AS pos",
         "point.sale_date",

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.frames import join_on
+from tillcast.frames import broadcast_if_small, join_on, measure_bytes
 from tillcast.session import shuffle_width
 from tillcast.settings import SEED
 
@@ -90,6 +90,20 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     return HotGroups(tuple(keys), {group: pieces + 1 for group, pieces in hot})
 
 
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Broadcast a stored lookup if it measures small; otherwise shuffle, salting the hot keys."""
+    hinted = broadcast_if_small(lookup, measure_bytes(lookup))
+    if hinted is not lookup:
+        return join_on(facts, hinted, keys, how)
+    return find_hot_groups(facts, keys).join(facts, lookup, spread_by, how=how)
+
+
 def sample_for_splitting(rows: DataFrame, min_hot_rows: int | None = None) -> Sample | None:
     """A sample of about a million rows at most; None if no group can be hot.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.store import tensor_rows
-from tillcast.models.training import fit_forecaster_per_group
+from tillcast.models.training import Averaging, fit_forecaster_per_group
 from tillcast.operators.cleaning import clean_sales
 from tillcast.operators.features import calendar_features, trailing_features
 from tillcast.operators.series import SCALERS_SCHEMA, series_ordering, split_windows
@@ -23,7 +23,7 @@ from tillcast.operators.summaries import (
     sku_summary,
 )
 from tillcast.operators.uploads import standing_uploads, typed_records, upload_verdicts
-from tillcast.plans.bundle import SECTION_SCHEMAS, forecast_bundle
+from tillcast.plans.bundle import SECTION_SCHEMAS, Bundle, forecast_bundle
 from tillcast.plans.etl import DERIVED_COLUMNS_SCHEMA
 from tillcast.session import run_together
 from tillcast.settings import UPLOAD_EPOCHS
@@ -41,6 +41,10 @@ _VERDICTS_SCHEMA = (
 )
 
 
+class NoForecast(LookupError):
+    pass
+
+
 class RetailerStore:
     """The stored tables under one folder. Each of them starts with ``retailer_id``."""
 
@@ -49,7 +53,7 @@ class RetailerStore:
             schema = f"retailer_id bigint, {schema}"
             return KeyedTable(spark, f"{folder}/{name}", schema, keys, file_format)
 
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         self.verdicts = table("verdicts", _VERDICTS_SCHEMA, keys=["upload_id"])
         self.archive = table("archive", f"saved_as string, {_RECORDS_SCHEMA}", keys=["upload_id"])
         self.baseline = table("baseline_sales", _RECORDS_SCHEMA)
@@ -66,13 +70,24 @@ class RetailerStore:
         }
         self.published = table("published", "upload_id bigint")
 
+    def published_bundle(self, retailer_id: int | None = None) -> Bundle:
+        """The newest bundle of every retailer, or of one, which is an error if it has none."""
+        chosen = None if retailer_id is None else F.col("retailer_id") == retailer_id
+        bundle = Bundle(**{name: table.read(chosen) for name, table in self.bundle.items()})
+        if retailer_id is not None and bundle.forecasts.isEmpty():
+            raise NoForecast(f"Retailer {retailer_id} has no forecast yet.")
+        return bundle
+
 
 def upload_to_forecast(
-    uploads: DataFrame, store: RetailerStore, epochs: int = UPLOAD_EPOCHS
+    uploads: DataFrame,
+    store: RetailerStore,
+    epochs: int = UPLOAD_EPOCHS,
+    averaging: Averaging = Averaging(),
 ) -> None:
     """The whole way from uploaded files to published forecasts."""
     receive_uploads(uploads, store)
-    refresh_retailers(store, epochs)
+    refresh_retailers(store, epochs, averaging)
 
 
 @scratch_scope()
@@ -125,7 +140,9 @@ def restore_baseline(
 
 
 @scratch_scope()
-def refresh_retailers(store: RetailerStore, epochs: int = UPLOAD_EPOCHS) -> None:
+def refresh_retailers(
+    store: RetailerStore, epochs: int = UPLOAD_EPOCHS, averaging: Averaging = Averaging()
+) -> None:
     """Rebuild all that is derived for retailers whose current upload is not the published one.
 
     A retailer with too little history gets empty results, which replace its earlier ones.
@@ -156,7 +173,7 @@ def refresh_retailers(store: RetailerStore, epochs: int = UPLOAD_EPOCHS) -> None
     def train_and_publish() -> None:
         training = split_windows(daily, ordering, RETAILER).stored(*RETAILER, "pool_size")
         sizes = stale.select(*RETAILER).join(training.sizes, list(RETAILER), "left").fillna(0)
-        model = fit_forecaster_per_group(training.split, hot_retailers, epochs)
+        model = fit_forecaster_per_group(training.split, hot_retailers, epochs, averaging)
         bundle = forecast_bundle(daily, training._replace(sizes=sizes), model, "trained", RETAILER)
         outputs = [
             (store.model_weights, tensor_rows(model.networks)),

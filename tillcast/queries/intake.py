@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import intake, uploads
+from tillcast.operators.skew import join_lookup
 from tillcast.operators.summaries import aggregate_daily
-from tillcast.plans import retailers
-from tillcast.plans.retailers import RetailerStore
+from tillcast.plans import reports, retailers
+from tillcast.plans.retailers import RETAILER, RetailerStore
 from tillcast.queries.inputs import published
 from tillcast.sources.scratch import materialize, scratch_folder
 from tillcast.sources.tables import SALES_COLUMNS, load_table
@@ -59,6 +60,22 @@ def upload_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return retailers.retailer_overview(store)
 
 
+def upload_to_planning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retailer's planning board from its own new forecast, with its restock advice."""
+    store = RetailerStore(spark, scratch_folder(spark, "retailers"))
+    published_reports = reports.upload_to_planning(load_uploads(spark, data_dir), store)
+    advice = published_reports.answers.where("intent = 'restock'").drop("category")
+    advice = advice.join(store.published.read(), list(RETAILER))
+    return join_lookup(published_reports.board, advice, RETAILER, ["sku_id"]).selectExpr(
+        "retailer_id", "sku_id", "upload_id", "place", "sku_name", "category", "unit_price",
+        "history.units AS history_units",
+        "points[0].sale_date AS first_forecast_date",
+        "points.units AS forecast_units",
+        "total_units", "forecast_revenue", "mae", "trend",
+        "sku_ids AS restock_sku_ids", "figure AS overall_mae", "answer AS restock_answer",
+    )
+
+
 def restore_baseline_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all uploads, reset each retailer to its first, and return the rebuilt SKU summary."""
     store = _received(spark, data_dir)

@@ -56,6 +56,10 @@ SCHEMAS = {
     "planner_questions": (
         "question_id bigint, asked_at timestamp_ntz, question string, tagged_intent string"
     ),
+    "open_questions": (
+        "question_id bigint, asked_at timestamp_ntz, question string, model_reply string, "
+        "model_error string"
+    ),
     "sku_lookups": "lookup_id bigint, requested_at timestamp_ntz, sku_id string",
     "model_weights": (
         "model_name string, tensor_name string, dims array<int>, weights array<double>"
