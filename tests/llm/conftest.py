@@ -1,8 +1,45 @@
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.corpora import ODD_TEXTS, prose, write_corpus
 
 
+class Imported:
+    """Stands in for whatever a pickle imports, so that reading it changes nothing."""
+
+    def __init__(self, *_): ...
+
+    def __call__(self, *_):
+        return Imported()
+
+    def __setstate__(self, _): ...
+
+    def __setitem__(self, *_): ...
+
+
+class ImportCheck(pickle.Unpickler):
+    def find_class(self, module: str, name: str):
+        assert not module.startswith("tillcast"), f"Executors would have to import {module}.{name}"
+        return Imported
+
+
+@pytest.fixture(autouse=True, scope="package")
+def tasks_carry_their_own_code():
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task) -> bytes:
+        pickled = dumps(serializer, task)
+        ImportCheck(io.BytesIO(pickled)).load()
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
     """Every odd text twice, a very long text, and texts with repeats and licence phrases."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, by
 from tests.llm.corpora import documents, prose, read_column, split, with_oddities
-from tillcast.llm import queries
+from tillcast.llm import language_model, queries
 from tillcast.llm.blocks import Shards
 from tillcast.llm.language_model import score_texts
 from tillcast.llm.seating import draw_tables, log_stirling
@@ -128,8 +128,7 @@ def test_scores_agree_with_seating_customers_one_by_one(spark):
 def test_partitioning_and_relays_change_no_score(spark, monkeypatch):
     texts = [f"{prose(15, n % 20)} the {prose(5, n)} of the" for n in range(60)]
     direct = score_texts(documents(spark, texts, 1), F.col("doc_id") > 5, **QUICK)
-    sized = Shards.sized
-    monkeypatch.setattr(Shards, "sized", lambda *size: Shards(sized(*size).count, fanout=3))
+    monkeypatch.setattr(language_model, "plan_shards", lambda *_: Shards(8, fanout=3))
     assert_same_rows(score_texts(documents(spark, texts, 5), F.col("doc_id") > 5, **QUICK), direct)
 
 

@@ -105,7 +105,8 @@ def test_a_large_family_and_boilerplate_need_no_tiles(spark, monkeypatch):
     assert tiled == [0]
 
 
-def test_odd_rows_a_long_pair_and_the_threshold_itself(spark, eager_splitting):
+def test_odd_rows_a_long_pair_and_the_threshold_itself(spark, eager_splitting, monkeypatch):
+    monkeypatch.setattr("tillcast.frames.MAX_BROADCAST_BYTES", -1)
     long, short = invent_words(30_000, 1), invent_words(104, 2)
     texts = [long, edited(long, 200, 1), short, short[:84], short[21:], ["ONE!"]]
     docs = with_oddities(documents(spark, [*ODD_TEXTS, *map(" ".join, texts)]), "bucket", "class_id")

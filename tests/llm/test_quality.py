@@ -93,7 +93,7 @@ def test_the_rules_keep_good_documents_and_reject_poor_ones(spark, medium_data):
 def test_a_text_is_judged_by_what_is_usual_where_it_comes_from(
     spark, eager_splitting, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr("tillcast.llm.corpus.MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("tillcast.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
     usual = [(prose(40, n), "en", "news") for n in range(150)]
     usual += [("% ".join(invent_words(40, n)), "en", None) for n in range(20)]
     usual += [("% ".join(invent_words(40, n)), None, f"site{n}") for n in range(20)]

@@ -45,15 +45,6 @@ class Shards:
     count: int
     fanout: int = 512
 
-    @classmethod
-    def sized(cls, spark: SparkSession, total: float, per_shard: float) -> "Shards":
-        """Enough shards to bound each one's load, and some more if the cluster has room.
-
-        Shards send blocks to one another, so many small ones would make countless tiny blocks.
-        """
-        needed = max(1, math.ceil(total / per_shard))
-        return cls(max(needed, min(shuffle_width(spark), _MOST_PER_NEEDED * needed)))
-
     def of(self, keys: np.ndarray) -> np.ndarray:
         return (mix(keys) % self.count).astype(np.int32)
 
@@ -106,6 +97,15 @@ class Shards:
         return pa.RecordBatch.from_pylist(rows, pa.schema(_FIELDS))
 
 
+def plan_shards(spark: SparkSession, total: float, per_shard: float) -> Shards:
+    """Enough shards to bound each one's load, and some more if the cluster has room.
+
+    Shards send blocks to one another, so many small ones would make countless tiny blocks.
+    """
+    needed = max(1, math.ceil(total / per_shard))
+    return Shards(max(needed, min(shuffle_width(spark), _MOST_PER_NEEDED * needed)))
+
+
 def of_kind(blocks: DataFrame, *kinds: str) -> DataFrame:
     return blocks.where(F.col("kind").isin(*kinds) & F.col("total").isNull())
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.corpus import join_salted, store
+from tillcast.llm.corpus import join_by_key, store
 
 LINKS = "doc_id long, component long"
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         if _are_stars(links):
             return links
         targets = links.groupBy("doc_id").agg(F.min("component")).toDF("component", "next")
-        skipped = join_salted(links, targets, "component", "left")
+        skipped = join_by_key(links, targets, "component", "left")
         links = skipped.select("doc_id", F.coalesce("next", "component").alias("component"))
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillcast.frames import MAX_BROADCAST_BYTES, broadcast_if_small, measure_bytes
+from tillcast.frames import broadcast_if_small, measure_bytes
 from tillcast.llm.arrays import offsets_of, runs
-from tillcast.operators.skew import find_hot_groups
+from tillcast.operators.skew import join_lookup
 from tillcast.session import task_count
 from tillcast.sources.scratch import materialize, outside_scope
 
@@ -146,13 +146,6 @@ def join_by_document(rows: DataFrame, stored: DataFrame, how: str = "inner") ->
     return rows.join(broadcast_if_small(stored, measure_bytes(stored)), "doc_id", how)
 
 
-def join_salted(stored: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a lookup with one row per key; documents under a hot key are spread over tasks."""
-    return find_hot_groups(stored, [key]).join(stored, lookup, ["doc_id"], how=how)
-
-
-def join_measured(stored: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Like ``join_salted``, but a stored lookup that measures small is broadcast instead."""
-    if measure_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return stored.join(F.broadcast(lookup), key, how)
-    return join_salted(stored, lookup, key, how)
+def join_by_key(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Store a lookup with one row per key, and join it without gathering a hot key's documents."""
+    return join_lookup(rows, store(lookup, f"by-{key}"), [key], ["doc_id"], how)

@@ -31,6 +31,7 @@ from tillcast.llm.blocks import (
     collect_records,
     collect_totals,
     of_kind,
+    plan_shards,
 )
 from tillcast.llm.corpus import (
     distinct_documents,
@@ -85,7 +86,7 @@ def score_texts(
         raise ValueError("Needs a sample, a positive strength, and discounts between 0 and 1.")
     flagged = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("trains"))
     texts = distinct_documents(flagged, ["trains"])
-    layout = Layout.planned(texts, shard_bytes)
+    layout = _plan_layout(texts, shard_bytes)
     shards = layout.shards
 
     pairs = store(shards.apply([texts.mapInArrow(layout.deal, BLOCKS)], layout.count_pairs), "pairs")
@@ -132,19 +133,6 @@ class Layout:
     frequent_words: np.ndarray
     frequent_pairs: np.ndarray
 
-    @classmethod
-    def planned(cls, texts: DataFrame, shard_bytes: int) -> "Layout":
-        sample = survey(texts)
-        words = sample.frequent_keys(
-            lambda some: split_words(some, LOWER_CASED).hashes(),
-            _FREQUENT_WORD_IN_SAMPLE,
-            _MAX_FREQUENT,
-        )
-        pairs = sample.frequent_keys(
-            lambda some: _tokenize(some, words).pairs, _FREQUENT_PAIR_IN_SAMPLE, _MAX_FREQUENT
-        )
-        return cls(Shards.sized(texts.sparkSession, sample.corpus_bytes, shard_bytes), words, pairs)
-
     def deal(self, batches) -> Iterator[pa.RecordBatch]:
         """Send each token to its pair's shard, but of a frequent pair only the chunk's count."""
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -318,6 +306,19 @@ class Franchise:
         return np.random.default_rng([self.seed, *place])
 
 
+def _plan_layout(texts: DataFrame, shard_bytes: int) -> Layout:
+    sample = survey(texts)
+    words = sample.frequent_keys(
+        lambda some: split_words(some, LOWER_CASED).hashes(),
+        _FREQUENT_WORD_IN_SAMPLE,
+        _MAX_FREQUENT,
+    )
+    pairs = sample.frequent_keys(
+        lambda some: _tokenize(some, words).pairs, _FREQUENT_PAIR_IN_SAMPLE, _MAX_FREQUENT
+    )
+    return Layout(plan_shards(texts.sparkSession, sample.corpus_bytes, shard_bytes), words, pairs)
+
+
 def _tokenize(texts: pa.Array, frequent_words: np.ndarray) -> Tokens:
     """The boundary ends every text, and is also the context of its first token."""
     words = split_words(texts, LOWER_CASED)

@@ -25,7 +25,7 @@ from tillcast.llm.components import LINKS, connected_components
 from tillcast.llm.corpus import (
     distinct_documents,
     join_by_document,
-    join_salted,
+    join_by_key,
     map_texts,
     store,
     store_result,
@@ -39,6 +39,7 @@ from tillcast.llm.shingles import (
     word_codes,
 )
 from tillcast.llm.words import folded_words
+from tillcast.operators.skew import find_hot_groups
 from tillcast.sources.scratch import scratch_scope
 
 
@@ -66,7 +67,7 @@ def near_duplicate_classes(
     sketches = store(_sketch(texts, sketcher, shingle_words), "sketches")
     first = F.min("doc_id").alias("doc_id")
     originals = store(sketches.groupBy("digest").agg(first), "originals")
-    members = store(_shared_buckets(sketches.join(originals, "doc_id", "left_semi")), "members")
+    members = store(_shared_buckets(join_by_document(sketches, originals, "left_semi")), "members")
     candidates = store(members.select("doc_id").distinct(), "candidates")
     codes = store(_encode(join_by_document(texts, candidates, "left_semi")), "word-codes")
 
@@ -80,7 +81,7 @@ def near_duplicate_classes(
 
     linked = originals.join(connected_components(early.unionByName(late)), "doc_id", "left")
     classes = linked.select("digest", F.coalesce("component", "doc_id").alias("class_id"))
-    classed = join_salted(sketches.select("doc_id", "digest"), classes, "digest")
+    classed = join_by_key(sketches.select("doc_id", "digest"), classes, "digest")
     is_duplicate = (F.col("doc_id") != F.col("class_id")).alias("is_duplicate")
     return store_result(classed.select("doc_id", "class_id", is_duplicate), "near-duplicates")
 
@@ -114,7 +115,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of buckets with several. ``centrality`` is how many a member meets in all."""
     entries = sketches.select("doc_id", F.explode("sketch").alias("bucket"))
     entries = store(entries, "sketch-entries")
-    shared = join_salted(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = join_by_key(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
     met = shared.groupBy("doc_id").agg(
         F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets")
     )
@@ -126,7 +127,7 @@ def _align_with_pivots(
 ) -> DataFrame:
     """Try each document against the one that is the most central in most of its buckets."""
     most_central = F.max(F.struct("centrality", "doc_id")).alias("best")
-    led = join_salted(members, members.groupBy("bucket").agg(most_central), "bucket")
+    led = join_by_key(members, members.groupBy("bucket").agg(most_central), "bucket")
     votes = led.where("doc_id != best.doc_id").groupBy("doc_id", "best").count()
     favourite = F.max_by("best.doc_id", F.struct("count", "best")).alias("pivot")
     pairs = store(votes.groupBy("doc_id").agg(favourite).join(codes, "doc_id"), "pivot-pairs")
@@ -139,7 +140,8 @@ def _align_with_pivots(
             linked = batch.select(["doc_id", "pivot"]).filter(holds)
             yield linked.rename_columns(["doc_id", "component"])
 
-    return join_salted(pairs, codes.toDF("pivot", "pivot_codes"), "pivot").mapInArrow(align, LINKS)
+    hot_pivots, pivots = find_hot_groups(pairs, ["pivot"]), codes.toDF("pivot", "pivot_codes")
+    return hot_pivots.join(pairs, pivots, spread_by=["doc_id"]).mapInArrow(align, LINKS)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     members = store(members, "members")
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = members.groupBy("bucket").agg(is_mixed).where("is_mixed").select("bucket")
-    return store(join_salted(members, mixed, "bucket", "left_semi"), "open-members")
+    return store(join_by_key(members, mixed, "bucket", "left_semi"), "open-members")
 
 
 def _with_chances(members: DataFrame, codes: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -164,7 +166,7 @@ def _with_chances(members: DataFrame, codes: DataFrame, width: int, threshold: f
     uses = listed.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     is_contested = (F.min("component") != F.max("component")).alias("is_contested")
     contested = uses.groupBy("shingle").agg(is_contested).where("is_contested").select("shingle")
-    matchable = join_salted(uses, contested, "shingle", "left_semi").groupBy("doc_id").count()
+    matchable = join_by_key(uses, contested, "shingle", "left_semi").groupBy("doc_id").count()
     sized = listed.select("doc_id", F.size("shingles").alias("size")).join(matchable, "doc_id")
     able = sized.where(F.col("count") >= threshold * F.col("size") - 1e-6)
     return members.join(able.select("doc_id", "size"), "doc_id")
@@ -189,7 +191,7 @@ def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
     minor = F.ceil((F.col("words") - F.col("largest.size")) / tile_words)
     major, lot = F.ceil(F.col("largest.size") / tile_words), F.xxhash64("doc_id")
     in_largest = F.col("component") == F.col("largest.component")
-    blocks = join_salted(members, distinct, "bucket").select(
+    blocks = join_by_key(members, distinct, "bucket").select(
         "doc_id",
         "component",
         "bucket",

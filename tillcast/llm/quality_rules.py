@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.frames import broadcast_if_small, join_on, measure_bytes
-from tillcast.llm.corpus import distinct_documents, join_measured, store, store_result
+from tillcast.llm.corpus import distinct_documents, join_by_key, store, store_result
 from tillcast.sources.scratch import scratch_scope
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -74,8 +74,7 @@ def apply_quality_rules(
     sketches = store(sketch_measures(sound, rules), "sketches")
     group = F.struct("lang", "source").alias("origin")
     limits = adaptive_thresholds(sketches, rules, fence, min_group).select(group, "limits")
-    limits = store(limits, "thresholds")
-    judged = join_measured(statistics.select("*", group), limits, "origin", "left")
+    judged = join_by_key(statistics.select("*", group), limits, "origin", "left")
 
     def if_broken(rule: Rule) -> Column:
         low, high = (F.col("limits")[rule.name][side] for side in ("low", "high"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import positions_in, runs, window_hashes, window_minima
-from tillcast.llm.blocks import BLOCKS, Inbox, Shards
+from tillcast.llm.blocks import BLOCKS, Inbox, Shards, plan_shards
 from tillcast.llm.corpus import (
     distinct_documents,
     join_by_document,
@@ -79,7 +79,7 @@ def _repeated_spans(texts: DataFrame, window: int, run_words: int, bucket_bytes:
     frequent = sample.frequent_keys(word_runs, _FREQUENT_IN_SAMPLE, _MAX_FREQUENT_RUNS)
     # A random minimiser lasts for half as many windows as a window has word runs.
     growth = 1 + 2 * (window - 1) / (window - run_words + 2)
-    shards = Shards.sized(texts.sparkSession, growth * sample.corpus_bytes, bucket_bytes)
+    shards = plan_shards(texts.sparkSession, growth * sample.corpus_bytes, bucket_bytes)
     buckets = Buckets(shards, window, run_words, frequent)
     # Sorted, so that a retried task forms the same chunks and sends the same windows.
     in_order = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
