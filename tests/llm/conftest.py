@@ -1,39 +1,28 @@
 import io
-import pickle
+import re
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.corpora import ODD_TEXTS, prose, write_corpus
 
 
-class Imported:
-    """Stands in for whatever a pickle imports, so that reading it changes nothing."""
+class ImportCheck(cloudpickle.Pickler):
+    """Refuses the parts of the library that a task could only import, not carry along."""
 
-    def __init__(self, *_): ...
-
-    def __call__(self, *_):
-        return Imported()
-
-    def __setstate__(self, _): ...
-
-    def __setitem__(self, *_): ...
-
-
-class ImportCheck(pickle.Unpickler):
-    def find_class(self, module: str, name: str):
-        assert not module.startswith("tillcast"), f"Executors would have to import {module}.{name}"
-        return Imported
+    def reducer_override(self, part):
+        module = getattr(part, "__module__", None) or getattr(part, "__name__", "")
+        assert not re.match(r"tillcast(?!\.llm)", module), f"Executors would need {module}"
+        return super().reducer_override(part)
 
 
 @pytest.fixture(autouse=True, scope="package")
 def tasks_carry_their_own_code():
-    dumps = CloudPickleSerializer.dumps
-
-    def checked(serializer, task) -> bytes:
-        pickled = dumps(serializer, task)
-        ImportCheck(io.BytesIO(pickled)).load()
-        return pickled
+    def checked(_, task) -> bytes:
+        pickled = io.BytesIO()
+        ImportCheck(pickled).dump(task)
+        return pickled.getvalue()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CloudPickleSerializer, "dumps", checked)
