@@ -9,15 +9,18 @@ works on a coarse outline, and Spark fills in detail wherever a cut falls. All i
 from bisect import bisect_right
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import distinct_documents, join_by_document, store, store_result
-from tillcast.operators.ordering import plan_ordering
+from tillcast.session import shuffle_width
 from tillcast.sources.scratch import scratch_scope
 
 RECORD_OVERHEAD = 8
 
+_SEGMENTS_PER_TASK = 8
+_MAX_SEGMENTS = 65_536
+
 
 class Stretch(NamedTuple):
     """Groups end at the byte offsets ``low`` and ``high``, and perhaps anywhere in between."""
@@ -87,14 +90,45 @@ def minimax_cuts(ends: DataFrame, shards: int, outline_size: int) -> list[int]:
 
 
 def _lay_out(sized: DataFrame, shards: int) -> DataFrame:
-    """Add each document's ``rank`` from 1 and the byte offset of its ``end``."""
-    even_share = (sized.agg(F.sum("size")).first()[0] or 0) // shards
-    # Fewer groups than shards can each exceed an even share.
-    groups = sized.groupBy("copies").agg(F.sum("size").alias("size"))
-    heavy = [row.copies for row in groups.where(F.col("size") > even_share).collect()]
-    rows = sized.withColumn("light", ~F.col("copies").isin(heavy))
-    ordering = plan_ordering(rows, (), ("light", "copies", "doc_id"))
-    return ordering.scan(rows, position="rank", running={"end": F.col("size")}).drop("light")
+    """Add each document's ``rank`` from 1 and the byte offset of its ``end``.
+
+    Each segment is summed up on its own, and then shifted by the totals of those before it.
+    """
+    rows = _with_segments(sized, shards)
+    totals = rows.groupBy("segment").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    earlier = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = totals.select(
+        "segment", *(F.zeroifnull(F.sum(n).over(earlier)).alias(n) for n in ("rows", "bytes"))
+    )
+    within = Window.partitionBy("segment").orderBy("copies", "doc_id")
+    return rows.join(F.broadcast(shifts), "segment").select(
+        *sized.columns,
+        (F.col("rows") + F.row_number().over(within)).alias("rank"),
+        (F.col("bytes") + F.sum("size").over(within)).alias("end"),
+    )
+
+
+def _with_segments(sized: DataFrame, shards: int) -> DataFrame:
+    """Add a sortable ``segment``: a range of text hashes, or one part of a crowd of copies.
+
+    A crowd has more rows than a range is meant to hold, so there are fewer crowds than ranges,
+    and fewer parts than twice that. Likewise fewer groups than shards exceed an even share.
+    """
+    count, size = sized.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    ranges = min(_MAX_SEGMENTS, _SEGMENTS_PER_TASK * shuffle_width(sized.sparkSession))
+    groups = sized.groupBy("copies").agg(
+        F.ceil(F.count("*") / (count // ranges + 1)).alias("parts"),
+        (F.sum("size") <= size // shards).alias("is_light"),
+    )
+    large = store(groups.where("parts > 1 OR NOT is_light"), "large-groups")
+    segment = F.struct(
+        F.coalesce("is_light", F.lit(True)),
+        F.shiftright("copies", 64 - ranges.bit_length()),
+        F.when(F.col("parts") > 1, F.col("copies")),
+        F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id"), "parts")),
+    )
+    marked = sized.join(F.broadcast(large), "copies", "left")
+    return marked.select(*sized.columns, segment.alias("segment"))
 
 
 def _cut_outline(outline: list[Stretch], shards: int) -> tuple[list[int], set[Stretch]]:
