@@ -32,7 +32,6 @@ from tillcast.llm.corpus import (
 )
 from tillcast.llm.shingles import shingles_per_text
 from tillcast.llm.words import Words, folded_words
-from tillcast.session import task_count
 from tillcast.sources.scratch import scratch_scope
 
 _RESULT = (
@@ -208,8 +207,7 @@ def _training_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     labels = binary_labels(sample_share(labels, min(1.0, limit / max(labels.count(), 1))))
     texts = join_by_document(distinct_documents(docs), store(labels, "toxicity-labels"))
     marked = map_texts(texts, fingerprint, "fingerprint long", ["text", "label"])
-    spread = marked.repartition(task_count(docs.sparkSession), "fingerprint")
-    examples = spread.groupBy("fingerprint", "label").agg(F.min("text").alias("text"))
+    examples = marked.groupBy("fingerprint", "label").agg(F.min("text").alias("text"))
     calibrating = F.pmod("fingerprint", F.lit(_CALIBRATION_FOLDS)) == 0
     return store(examples.select("text", "label", calibrating.alias("calibrating")), "examples")
 
