@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.comparing import by
 from tests.llm.corpora import ODD_TEXTS, documents, invent_words, prose, read_column, with_oddities
 from tillcast.llm import queries
+from tillcast.llm.corpus import load_table
 from tillcast.llm.decontamination import Criteria, Pattern, find_contamination
 from tillcast.llm.latent_space import cut_passages, inverse_frequencies, randomized_svd
 from tillcast.llm.words import folded_words
@@ -67,12 +68,12 @@ def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, medium
 
 def test_the_cosine_search_recalls_what_checking_every_passage_finds(spark, medium_data):
     items, draw = read_column(medium_data, "benchmark", "text"), random.Random(1)
-    texts = []
-    for host, item in zip(read_column(medium_data, "documents", "text").values(), [*items.values()] * 2):
+    hosts, texts = read_column(medium_data, "documents", "text").values(), []
+    for host, item in zip(hosts, [*items.values()] * 2):
         host = host.split()[:80]
         reworded = [draw.choice(host) if draw.random() < 0.3 else word for word in item.split()]
         texts.append(" ".join(host[:37] + reworded + host[37:]))
-    docs, benchmark = documents(spark, texts), spark.read.parquet(f"{medium_data}/benchmark.parquet")
+    docs, benchmark = documents(spark, texts), load_table(spark, medium_data, "benchmark")
     exhaustive = leaks_of(find_contamination(docs, benchmark, Criteria(min_cosine=-np.inf)))
     searched = leaks_of(find_contamination(docs, benchmark, rank=32))
     assert len(exhaustive) > 40 and len(searched & exhaustive) >= 0.9 * len(exhaustive)
@@ -99,6 +100,17 @@ def test_a_paraphrase_counts_only_with_its_answer(spark):
     ]
 
 
+def test_an_excerpt_of_a_long_item_counts_wherever_it_is_taken_from(spark):
+    item = [f"term{n}" for n in range(500)]
+    excerpts = [*(item[first : first + 46] for first in range(0, 455, 13)), item[200:230]]
+    docs = documents(spark, [f"{prose(70, 2)} {' '.join(own)} {prose(9, 3)}" for own in excerpts])
+    benchmark = spark.createDataFrame([(7, " ".join(item), None)], BENCHMARK)
+    found = by("doc_id", find_contamination(docs, benchmark))
+    leaks = [found[n]["leaks"] for n in sorted(found)]
+    spans = [[(leak["first_word"], leak["stop_word"]) for leak in own] for own in leaks]
+    assert spans == [*[[(70, 116)]] * (len(excerpts) - 1), []]
+
+
 def test_odd_rows_on_both_sides_and_a_benchmark_in_blocks(spark):
     short, long = prose(15, 1), prose(400, 2)
     items = [(1, short), (1, short), (2, short), (3, long), (4, None), (5, "one"), (None, long)]
@@ -107,5 +119,6 @@ def test_odd_rows_on_both_sides_and_a_benchmark_in_blocks(spark):
     docs = with_oddities(documents(spark, texts), "leaks", "weight", "item_id")
     result = find_contamination(docs, benchmark, block_bytes=1_200)
     assert leaks_of(result) == {(10, 1), (10, 2), (11, 3)} and result.count() == len(texts)
-    assert find_contamination(docs, benchmark.limit(0)).where("NOT contaminated").count() == len(texts)
+    without_items = find_contamination(docs, benchmark.limit(0))
+    assert without_items.where("NOT contaminated").count() == len(texts)
     assert find_contamination(docs.limit(0), benchmark.limit(0)).count() == 0
