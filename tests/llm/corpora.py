@@ -9,7 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tillcast.llm.corpus import SCHEMAS
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+}
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiouéü"]
 
@@ -53,7 +57,8 @@ def split(text: str | None) -> list[str]:
 
 def documents(spark, texts: list | dict, partitions: int = 3) -> DataFrame:
     """Texts by id, or numbered from 0, as a table of documents."""
-    return spark.createDataFrame(_document_rows(texts), SCHEMAS["documents"]).repartition(partitions)
+    rows = spark.createDataFrame(_document_rows(texts), SCHEMAS["documents"])
+    return rows.repartition(partitions)
 
 
 def with_oddities(docs: DataFrame, *clashing: str) -> DataFrame:

@@ -19,11 +19,6 @@ from tillcast.session import task_count
 from tillcast.sources.scratch import materialize, outside_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
 
 CHUNK_BYTES = 2 << 20
 _SURVEY_DOCUMENTS = 4_000
@@ -33,7 +28,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table, stored as the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def distinct_documents(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
