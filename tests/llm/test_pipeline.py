@@ -6,6 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, invent_words, prose, with_oddities, write_corpus
+from tillcast.llm.__main__ import main
 from tillcast.llm.corpus import load_table, store
 from tillcast.llm.queries import default_tokenizer_file
 
@@ -56,6 +57,17 @@ def test_the_run_packs_the_tokens_of_what_is_left(spark, planted):
     assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in left.items()}
 
 
+def test_toxicity_is_learnt_from_the_folder_whatever_the_stage_is_given(spark, planted):
+    docs = documents(spark, {0: PLANTED[215], 200: CLEAN[0]})
+    kept = corpus_pipeline.drop_toxic(spark, docs, planted)
+    assert [row.doc_id for row in kept.collect()] == [200]
+
+
+def test_the_command_line_writes_a_report(spark, planted, tmp_path):
+    main(["license_scan", planted, "--output", str(tmp_path / "report")], spark)
+    assert spark.read.parquet(str(tmp_path / "report")).count() == len(CLEAN | PLANTED)
+
+
 def test_every_stage_takes_an_empty_table(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), planted).count() == 0
