@@ -120,9 +120,9 @@ def test_scores_agree_with_seating_customers_one_by_one(spark):
     options = {"strength": 2.0, "discounts": (0.6, 0.4), "samples": 5}
     found = by("doc_id", score_texts(documents(spark, texts), F.col("doc_id") < 100, **options))
     for doc_id, own in enumerate(pairs):
-        score = sum(math.log10(averaged[pair]) for pair in own)
-        assert found[doc_id]["score"] == pytest.approx(score, rel=0.015)
-        assert found[doc_id]["perplexity"] == pytest.approx(10 ** (-found[doc_id]["score"] / len(own)))
+        score, row = sum(math.log10(averaged[pair]) for pair in own), found[doc_id]
+        assert row["score"] == pytest.approx(score, rel=0.015)
+        assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / len(own)))
 
 
 def test_partitioning_and_relays_change_no_score(spark, monkeypatch):
@@ -135,6 +135,7 @@ def test_partitioning_and_relays_change_no_score(spark, monkeypatch):
 def test_odd_rows_and_no_training_text(spark):
     docs = with_oddities(documents(spark, [None, "", "a b"]), "trains", "score", "kind")
     found = by("doc_id", score_texts(docs, F.lit(None).cast("boolean"), **QUICK))
-    assert [(found[n]["n_tokens"], found[n]["n_known"]) for n in sorted(found)] == [(1, 0), (1, 0), (3, 0)]
+    counts = [(found[n]["n_tokens"], found[n]["n_known"]) for n in sorted(found)]
+    assert counts == [(1, 0), (1, 0), (3, 0)]
     assert all(row["score"] == pytest.approx(0) == row["unigram_score"] for row in found.values())
     assert score_texts(docs.limit(0), F.lit(True), **QUICK).count() == 0

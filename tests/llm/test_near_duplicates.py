@@ -38,7 +38,8 @@ def classes_by_brute_force(texts: dict[int, str]) -> dict[int, int]:
     classes = {doc_id: doc_id for doc_id in texts}
     for a, b in itertools.combinations(texts, 2):
         if classes[a] != classes[b] and 3 * len(sets[a] & sets[b]) > len(sets[a]):
-            if 5 * edit_distance(shingles[a], shingles[b]) <= max(len(shingles[a]), len(shingles[b])):
+            longer = max(len(shingles[a]), len(shingles[b]))
+            if 5 * edit_distance(shingles[a], shingles[b]) <= longer:
                 low, high = sorted((classes[a], classes[b]))
                 classes = {n: low if found == high else found for n, found in classes.items()}
     return classes
@@ -60,7 +61,8 @@ def test_banded_alignment_is_the_edit_distance_within_its_band(left, right, band
 
 
 def test_sketches_heed_order_and_repetition():
-    shingles, sketcher = np.random.default_rng(0).integers(0, 2**64, 300, np.uint64), OrderMinHash(600, 2)
+    shingles = np.random.default_rng(0).integers(0, 2**64, 300, np.uint64)
+    sketcher = OrderMinHash(600, 2)
 
     def agreement(other: np.ndarray) -> float:
         return np.mean(sketcher.sketch(shingles) == sketcher.sketch(other))
@@ -79,9 +81,9 @@ def test_drifting_families_agree_with_brute_force_in_small_tiles(spark):
     texts = []
     for family in range(6):
         versions = [invent_words(150, family)]
-        for number in range(25):
-            draw = random.Random(100 * family + number)
-            versions.append(edited(draw.choice(versions), draw.randint(1, 8), 100 * family + number))
+        for seed in range(100 * family, 100 * family + 25):
+            draw = random.Random(seed)
+            versions.append(edited(draw.choice(versions), draw.randint(1, 8), seed))
         texts += map(" ".join, versions)
     texts = dict(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     expected = classes_by_brute_force(texts)
@@ -109,7 +111,8 @@ def test_odd_rows_a_long_pair_and_the_threshold_itself(spark, eager_splitting, m
     monkeypatch.setattr("tillcast.frames.MAX_BROADCAST_BYTES", -1)
     long, short = invent_words(30_000, 1), invent_words(104, 2)
     texts = [long, edited(long, 200, 1), short, short[:84], short[21:], ["ONE!"]]
-    docs = with_oddities(documents(spark, [*ODD_TEXTS, *map(" ".join, texts)]), "bucket", "class_id")
+    docs = documents(spark, [*ODD_TEXTS, *map(" ".join, texts)])
+    docs = with_oddities(docs, "bucket", "class_id")
     expected = [0, 0, *range(2, 10), 10, 10, 12, 12, 14, 3]
     assert classes_of(near_duplicate_classes(docs)) == dict(enumerate(expected))
 

@@ -57,9 +57,11 @@ def test_sequences_give_back_every_document(spark, ids_of):
     for row in packed.orderBy("doc_id", "piece").collect():
         sequence = sequences[row.sequence_id]
         assert (row.doc_id, row.offset) in zip(sequence.doc_ids, sequence.offsets)
-        restored[row.doc_id] += np.frombuffer(sequence.ids, "<u4")[row.offset :][: row.length].tolist()
+        ids = np.frombuffer(sequence.ids, "<u4")
+        restored[row.doc_id] += ids[row.offset : row.offset + row.length].tolist()
     assert restored == {doc_id: ids_of(text) for doc_id, text in enumerate(texts)}
-    assert pack_pieces(tokenize_pieces(docs.limit(0), queries.default_tokenizer_file())).count() == 0
+    no_pieces = tokenize_pieces(docs.limit(0), queries.default_tokenizer_file())
+    assert pack_pieces(no_pieces).count() == 0
 
 
 def test_each_piece_goes_where_the_sum_of_squares_is_least():

@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     with_oddities,
 )
 from tillcast.llm import quality_rules, queries, queries_sql
+from tillcast.llm.corpus import load_table
 from tillcast.llm.quality_classifier import (
     STATISTICS,
     FourierFeatures,
@@ -32,7 +33,8 @@ ORIGINS = "doc_id long, text string, lang string, source string"
 def test_fourier_features_estimate_the_gaussian_kernel():
     draw = np.random.default_rng(0)
     points = draw.normal(scale=0.25, size=(20, len(STATISTICS)))
-    features = FourierFeatures(np.zeros(len(STATISTICS)), draw.normal(size=(len(STATISTICS), 8_000)))
+    frequencies = draw.normal(size=(len(STATISTICS), 8_000))
+    features = FourierFeatures(np.zeros(len(STATISTICS)), frequencies)
     mapped = features.of(pa.record_batch(list(points.T), STATISTICS))[:, :-1]
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 2)
     assert mapped @ mapped.T == pytest.approx(kernel, abs=0.04)
@@ -44,8 +46,8 @@ def test_isotonic_calibration_pools_only_the_bins_that_fall():
 
 
 def test_the_partitioned_fit_is_the_ridge_regression_on_all_rows(spark, small_data):
-    statistics = document_statistics(spark.read.parquet(f"{small_data}/documents.parquet"))
-    labels = spark.read.parquet(f"{small_data}/labels.parquet").withColumnRenamed("quality", "label")
+    statistics = document_statistics(load_table(spark, small_data, "documents"))
+    labels = load_table(spark, small_data, "labels").withColumnRenamed("quality", "label")
     model = fit_quality(statistics.repartition(5), labels.union(labels), frequencies=20, ridge=0.5)
     (rows,) = statistics.join(labels, "doc_id").toArrow().combine_chunks().to_batches()
     design = np.vstack((model.features.of(rows), np.sqrt(0.5) * np.eye(41)))
@@ -110,8 +112,8 @@ def test_a_text_is_judged_by_what_is_usual_where_it_comes_from(
 def test_merged_sketches_are_the_sketch_of_the_whole_and_close_to_its_quartiles(spark):
     rules = [Rule("value", "value", 0.0)]
     values = spark.range(1, 1_001).selectExpr("'en' AS lang", "'web' AS source", "id * id AS value")
-    parts = (quality_rules.sketch_measures(values.where(F.col("value") % 3 == n), rules) for n in (0, 1))
-    merged = quality_rules.merge_sketches(*parts)
+    parts = (values.where(F.col("value") % 3 == n) for n in (0, 1))
+    merged = quality_rules.merge_sketches(*(quality_rules.sketch_measures(p, rules) for p in parts))
     assert_same_rows(merged, quality_rules.sketch_measures(values, rules))
     (found,) = quality_rules.sketch_quartiles(merged, []).collect()
     assert (found.n, found.q1, found.q3) == pytest.approx((1_000, 250**2, 750**2), rel=0.011)

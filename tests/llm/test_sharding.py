@@ -37,12 +37,14 @@ def loads_of(rows: list[dict]) -> list[int]:
 
 
 def test_the_report_is_the_best_cut_of_its_order_of_groups(spark, corpus_dir):
-    texts = {n: (text or "").encode() for n, text in read_column(corpus_dir, "documents", "text").items()}
+    texts = read_column(corpus_dir, "documents", "text")
+    texts = {n: (text or "").encode() for n, text in texts.items()}
     rows = rows_of(queries.sharding(spark, corpus_dir).orderBy("shard", "slot"))
     assert sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in rows) == sorted(
         (n, len(text) + 8, zlib.crc32(text)) for n, text in texts.items()
     )
-    groups = [list(own) for _, own in itertools.groupby(rows, lambda r: (r["shard"], texts[r["doc_id"]]))]
+    runs = itertools.groupby(rows, lambda row: (row["shard"], texts[row["doc_id"]]))
+    groups = [list(own) for _, own in runs]
     assert len(groups) == len(set(texts.values())) and len(loads_of(rows)) <= 24
     assert max(loads_of(rows)) == best_capacity([sum(r["size"] for r in own) for own in groups], 24)
 
@@ -70,7 +72,8 @@ def test_written_shards_follow_their_slots_and_odd_rows_have_a_place(spark, tmp_
     docs = with_oddities(documents(spark, texts), "shard", "slot", "size", "end")
     assignment = assign_shards(docs, shards=3)
     placed = by("doc_id", assignment)
-    assert (placed[0]["size"], placed[0]["text_crc32"], placed[0]["shard"]) == (8, 0, placed[1]["shard"])
+    assert (placed[0]["size"], placed[0]["text_crc32"]) == (8, 0)
+    assert placed[0]["shard"] == placed[1]["shard"]
 
     write_shards(docs, assignment, str(tmp_path / "shards"))
     written = {}

@@ -55,7 +55,7 @@ def test_held_out_documents_are_judged_well(spark, medium_data):
     scored = by("doc_id", queries.toxicity(spark, medium_data))
     assert scored.keys() == read_column(medium_data, "documents", "text").keys()
     assert all(row["predicted"] == (0.5 <= row["score"] <= 1) for row in scored.values())
-    unseen = [(label, scored[n]["predicted"]) for n, label in labels.items() if scored[n]["held_out"]]
+    unseen = [(labels[n], scored[n]["predicted"]) for n in labels if scored[n]["held_out"]]
     assert np.mean([predicted for label, predicted in unseen if label]) >= 0.8
     assert np.mean([predicted for label, predicted in unseen if not label]) <= 0.02
 
@@ -87,4 +87,5 @@ def test_odd_rows_are_clean(spark, model):
 @pytest.mark.parametrize("kept", ["false", "label = 1"])
 def test_without_both_classes_nothing_is_toxic(labelled, kept):
     docs, labels = labelled
-    assert score_toxicity(docs, fit_toxicity(docs, labels.where(kept))).where("score > 0.1").isEmpty()
+    model = fit_toxicity(docs, labels.where(kept))
+    assert score_toxicity(docs, model).where("score > 0.1").isEmpty()

@@ -1,4 +1,4 @@
-"""Scoring texts with a hierarchical Pitman-Yor bigram model, fitted to the corpus by Gibbs sampling.
+"""Scoring texts with a hierarchical Pitman-Yor bigram model, fitted by Gibbs sampling.
 
 Every word is a restaurant whose customers are the words that follow it. Each of their tables
 sends a customer to one shared parent restaurant, whose own parent is uniform over the vocabulary
@@ -89,7 +89,8 @@ def score_texts(
     layout = _plan_layout(texts, shard_bytes)
     shards = layout.shards
 
-    pairs = store(shards.apply([texts.mapInArrow(layout.deal, BLOCKS)], layout.count_pairs), "pairs")
+    dealt = texts.mapInArrow(layout.deal, BLOCKS)
+    pairs = store(shards.apply([dealt], layout.count_pairs), "pairs")
     words = store(shards.apply([of_kind(pairs, "uses")], layout.count_words), "words")
     tokens, distinct = collect_totals(words, "tokens", "distinct")
     discounts = discounts or (_estimate_discount(pairs), _estimate_discount(words))
@@ -107,9 +108,10 @@ def score_texts(
             sweeps.append(swept)
             model = replace(model, roots=(*model.roots, root))
 
-    asked = [of_kind(pairs, "uses"), of_kind(words, "words"), *(of_kind(s, "seated") for s in sweeps)]
-    known = [of_kind(pairs, "pairs", "postings"), *(of_kind(s, "tables") for s in sweeps)]
-    scored = store(shards.apply([*known, shards.apply(asked, model.answer)], model.predict), "scored")
+    seated, tables = ([of_kind(swept, kind) for swept in sweeps] for kind in ("seated", "tables"))
+    facts = shards.apply([of_kind(pairs, "uses"), of_kind(words, "words"), *seated], model.answer)
+    known = [of_kind(pairs, "pairs", "postings"), *tables, facts]
+    scored = store(shards.apply(known, model.predict), "scored")
     return store_result(_sum_by_document(texts, scored, layout, int(tokens)), "text-scores")
 
 
@@ -167,7 +169,8 @@ class Layout:
         counts, pair_of = sums_by(pair_of, trained, len(codes)), pair_of[: len(doc_ids)]
 
         send, once, repeated = self.shards.send, counts == 1, counts > 1
-        yield send("pairs", shard, context, word, counts, np.bincount(pair_of, minlength=len(codes)))
+        postings = np.bincount(pair_of, minlength=len(codes))
+        yield send("pairs", shard, context, word, counts, postings)
         yield send("postings", shard, doc_ids[np.argsort(pair_of)])
         yield send("repeated", shard, ids[context[repeated]], ids[word[repeated]], counts[repeated])
         tallies = [sums_by(side, n, len(ids)) for n in (counts, once) for side in (context, word)]
@@ -339,7 +342,9 @@ def _estimate_discount(counted: DataFrame) -> float:
     return min(max((once + 1) / (once + 2 * twice + 2), 0.1), 0.95)
 
 
-def _sum_by_document(texts: DataFrame, scored: DataFrame, layout: Layout, trained: int) -> DataFrame:
+def _sum_by_document(
+    texts: DataFrame, scored: DataFrame, layout: Layout, trained: int
+) -> DataFrame:
     """Add up the shards' sums, and the frequent pairs, of which there are boundedly many."""
     keys, *values = collect_records(scored, "frequent") or np.empty((1 + len(_SUMS), 0), np.uint64)
 
@@ -357,7 +362,8 @@ def _sum_by_document(texts: DataFrame, scored: DataFrame, layout: Layout, traine
         yield pa.record_batch([doc_ids, *sums], ["doc_id", *_SUMS])
 
     frequent = map_texts(texts, add_frequent, f"n_tokens long, {_SUMS_SCHEMA}")
-    rare = layout.shards.apply([of_kind(scored, "sums")], add_shards, f"doc_id long, {_SUMS_SCHEMA}")
+    partial_sums = of_kind(scored, "sums")
+    rare = layout.shards.apply([partial_sums], add_shards, f"doc_id long, {_SUMS_SCHEMA}")
     both = frequent.unionByName(rare, allowMissingColumns=True)
     summed = both.groupBy("doc_id").agg(*(F.sum(n).alias(n) for n in ("n_tokens", *_SUMS)))
     return summed.select(

@@ -56,8 +56,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         written = split_words(chunk["text"], ALPHANUMERIC)
         words = written.single_spaced()
         keyword = positions_in(keyword_hashes, words.hashes())
-        opened = defaultdict(set)
-        for row, gate in set(zip(words.rows[keyword >= 0].tolist(), keyword[keyword >= 0].tolist())):
+        hits, opened = np.flatnonzero(keyword >= 0), defaultdict(set)
+        for row, gate in set(zip(words.rows[hits].tolist(), keyword[hits].tolist())):
             opened[row].update(gates[gate])
 
         scores, detections = np.zeros(len(chunk)), [[] for _ in range(len(chunk))]
@@ -70,7 +70,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
                 )
             ]
             standing = resolve_overlaps(matches)
-            scores[row] = 1 - math.prod(sorted(1 - r.confidence for r in {m.rule for m in standing}))
+            doubts = sorted(1 - rule.confidence for rule in {match.rule for match in standing})
+            scores[row] = 1 - math.prod(doubts)
             detections[row] = [
                 _describe(match, match not in standing, chunk["text"][row], written, row)
                 for match in sorted(matches, key=lambda match: match[:2])
@@ -87,7 +88,7 @@ def resolve_overlaps(matches: Sequence[Match]) -> set[Match]:
     One is suppressed by a standing match that contains it, or overlaps it with a higher priority.
     """
     standing, covering = set(), defaultdict(list)
-    for match in sorted(matches, key=lambda match: (-match.rule.priority, match.first - match.stop)):
+    for match in sorted(matches, key=lambda each: (-each.rule.priority, each.first - each.stop)):
         span = range(match.first, match.stop)
         if not any(
             rival.rule.priority > match.rule.priority

@@ -152,7 +152,7 @@ def sketch_quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def adaptive_thresholds(
     sketches: DataFrame, rules: Sequence[Rule] = RULES, fence: float = 3.0, min_group: int = 100
 ) -> DataFrame:
-    """Per ``lang`` and ``source``, the ``limits`` of each rule: ``fence`` spreads off the quartiles.
+    """Per ``lang`` and ``source``, each rule's ``limits``: ``fence`` spreads off the quartiles.
 
     A group of under ``min_group`` texts takes the limits of its language, or else of the corpus.
     """
@@ -176,7 +176,7 @@ def adaptive_thresholds(
 
 
 def _count_repeated_words(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``n_repeat_words``. Sorting a text's windows puts equal ones in a row."""
+    """Replace ``words`` by ``n_repeat_words``. Sorting puts a text's equal windows in a row."""
     words, windows, ranked, starts = map(F.col, ("words", "windows", "ranked", "starts"))
 
     def window_at(_: Column, at: Column) -> Column:
@@ -189,7 +189,7 @@ def _count_repeated_words(rows: DataFrame) -> DataFrame:
     def words_added(start: Column, at: Column) -> Column:
         return F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW))
 
-    numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+    numbered = F.transform(windows, lambda run, at: F.struct(run.alias("window"), at.alias("at")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     covered = F.aggregate(F.transform(starts, words_added), F.lit(0), lambda total, n: total + n)
     leading = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))

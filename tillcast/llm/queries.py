@@ -44,7 +44,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scanned = scan_licenses(load_table(spark, data_dir, "documents"))
     base = F.filter("detections", lambda found: found["kind"] == FAMILY)
-    reported = F.filter("detections", lambda found: (found["kind"] == FAMILY) | ~found["suppressed"])
+    standing = F.filter("detections", lambda found: ~found["suppressed"])
 
     def labels_of(detections: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
@@ -56,7 +56,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(base["first_word"]).alias("first_word"),
         F.array_max(base["first_word"]).alias("last_word"),
         labels_of(base).alias("base_labels"),
-        labels_of(reported).alias("labels"),
+        labels_of(F.concat(base, standing)).alias("labels"),
         "score",
     )
 
@@ -96,7 +96,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text statistics, and whether the rules for its language and source keep it."""
+    """Each document's statistics, and whether the rules for its language and source keep it."""
     return apply_quality_rules(load_table(spark, data_dir, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
@@ -104,7 +104,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How probable each text is under a model of nine tenths of the corpus, and under word counts."""
+    """How probable each text is under a model of nine tenths of the corpus, and by word counts."""
     held_out = _fold(10) == 0
     return score_texts(load_table(spark, data_dir, "documents"), ~held_out).select(
         *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens"),

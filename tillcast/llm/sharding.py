@@ -66,7 +66,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
 
     Many tasks share the writing of one shard.
     """
-    placed = join_by_document(distinct_documents(docs), assignment.select("doc_id", "shard", "slot"))
+    places = assignment.select("doc_id", "shard", "slot")
+    placed = join_by_document(distinct_documents(docs), places)
     ranged = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ranged.write.partitionBy("shard").parquet(path)
 

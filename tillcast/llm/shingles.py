@@ -60,7 +60,8 @@ class OrderMinHash:
         labelled = label_occurrences(shingles)
         short = labelled.astype(np.uint32)
         step = max(1, _SKETCH_CELLS // len(short))
-        rankings = (self.multipliers[at : at + step] * short for at in range(0, len(self.salts), step))
+        firsts = range(0, len(self.salts), step)
+        rankings = (self.multipliers[first : first + step] * short for first in firsts)
         places = np.sort(np.concatenate([self._least(ranks) for ranks in rankings]), axis=1)
         summed = labelled[places] @ self.place_values[: places.shape[1]]
         return (summed + self.salts).view(np.int64)

@@ -122,8 +122,8 @@ class Buckets:
             doc_ids, first, strings = inbox.pop("strings")
             words = split_words(pa.array(strings, pa.binary()), VERBATIM)
             places, rows, repeats = repeated_windows(words, doc_ids, self.window)
-            shift = first - words.bounds[:-1]
-            yield pa.record_batch(self._spans(places[repeats], rows[repeats], doc_ids, shift), names)
+            spans = self._spans(places[repeats], rows[repeats], doc_ids, first - words.bounds[:-1])
+            yield pa.record_batch(spans, names)
 
     def _minimisers(self, words: Words, places: np.ndarray) -> np.ndarray:
         hashes = words.hashes()

@@ -97,9 +97,8 @@ class Encoder:
         return self.pool[ranges(*spans.T)], offsets_of(spans[:, 1])[words.bounds]
 
     def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for start in range(0, len(texts), _STRINGS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _STRINGS_PER_CALL]]
+        ids, strings = [], (text.decode(errors="replace") for text in texts)
+        while some := list(itertools.islice(strings, _STRINGS_PER_CALL)):
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [encoding.ids for encoding in encoded]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))

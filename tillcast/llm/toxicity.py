@@ -227,7 +227,8 @@ def _count_words(examples: DataFrame, stem_bytes: tuple[int, ...]) -> DataFrame:
             used |= {name: chunk[name].take(rows[once]) for name in ("calibrating", "label")}
             grouped = pa.table(used).group_by(["calibrating", *levels], use_threads=False)
             counted = grouped.aggregate([("label", "count"), ("label", "sum")])
-            yield from counted.rename_columns(["calibrating", *levels, "docs", "toxic"]).to_batches()
+            names = ["calibrating", *levels, "docs", "toxic"]
+            yield from counted.rename_columns(names).to_batches()
 
     schema = ", ".join(["calibrating boolean", *(f"{n} long" for n in (*levels, "docs", "toxic"))])
     return _sum_counts(examples.mapInArrow(count, schema), ["calibrating", *levels])
@@ -276,16 +277,17 @@ def _calibrate(lexicon: Lexicon, unseen: DataFrame) -> ToxicityModel:
         return [words.counts, [[each.score for each in own] for own in lexicon.segments(words)]]
 
     # One short row per document of the bounded training sample.
-    rows = sorted(map_texts(unseen, measure, "n_words long, scores array<double>", ["label"]).collect())
-    model = ToxicityModel(lexicon)
-    clean_words = sum(row.n_words for row in rows if not row.label)
+    measured = map_texts(unseen, measure, "n_words long, scores array<double>", ["label"])
+    rows, model = sorted(measured.collect()), ToxicityModel(lexicon)
+    clean = [row for row in rows if not row.label]
+    clean_words = sum(row.n_words for row in clean)
     if not clean_words or not (lexicon.scores > 0).any():
         return model
 
     # Every segment scores at least as much as the mildest toxic word. One imagined segment with
     # the theoretical decay of true log-odds, which is 1, keeps both estimates finite.
     floor = lexicon.scores[lexicon.scores > 0].min()
-    excess = np.array([1.0, *(score - floor for row in rows if not row.label for score in row.scores)])
+    excess = np.array([1.0, *(score - floor for row in clean for score in row.scores)])
     decay = min(1.0, 1 / excess.mean())
     model = replace(model, decay=decay, rate=len(excess) * math.exp(decay * floor) / clean_words)
 
