@@ -73,7 +73,8 @@ def traffic(spark):
             context.setLocalProperty("spark.jobGroup.id", None)
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, {n for j in jobs for n in j.stageIds}))
+        stage_ids = {number for job in jobs for number in job.stageIds}
+        stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids))
         return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
 
     return measure

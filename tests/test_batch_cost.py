@@ -30,7 +30,8 @@ def one_line(spark, sku_id: str):
 
 
 def test_one_line_reads_little_of_the_sales_and_states(spark, tmp_path, history, traffic):
-    clean, states = (table(spark, str(tmp_path)) for table in (sales.units_table, sales.series_states_table))
+    clean = sales.units_table(spark, str(tmp_path))
+    states = sales.series_states_table(spark, str(tmp_path))
 
     def take_in(lines, label: str) -> None:
         sales.absorb(lines, clean, label)
@@ -40,7 +41,8 @@ def test_one_line_reads_little_of_the_sales_and_states(spark, tmp_path, history,
     for sku_id in ("17", "18"):
         read, shuffled = traffic(lambda: take_in(one_line(spark, sku_id), sku_id))
         assert 0 < read < ROWS / 5 and shuffled < 200
-        assert states.changes(sku_id).select("row_count", "mean", "spread").collect() == [(4, 3, 48)]
+        moments = states.changes(sku_id).select("row_count", "mean", "spread")
+        assert moments.collect() == [(4, 3, 48)]
         clean.compact()
         states.compact()
 

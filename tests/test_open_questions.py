@@ -34,17 +34,20 @@ def data_dir(request, tmp_path, monkeypatch) -> str:
     request.getfixturevalue("eager_splitting")
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     draw, words = random.Random(3), ["a", "B", "दही", "if", "and", "demand", "for", "7"]
-    names = [None, "", "?", *("-".join(draw.choices(words, k=n)) for n in (1, 2, 3, 8, 9, 33, 45) * 3)]
+    lengths = (1, 2, 3, 8, 9, 33, 45) * 3
+    names = [None, "", "?", *("-".join(draw.choices(words, k=n)) for n in lengths)]
     records = [
         record(f"{n} {name}"[:30], n % 5, run, sku_name=name, category=draw.choice(names))
         for run in (0, 2)
         for n, name in enumerate(names)
     ]
-    changes = [" Rises 5%", " falls  by 250.5% and ", " drops 0%, ", " grows 1,200% ", "rises 1% ", " "]
-    texts = [
-        "".join(f"{(draw.choice(names) or '')[draw.choice([0, 0, 5]) :]}{draw.choice(changes)}" for _ in "ab")
-        for _ in range(150)
-    ]
+    changes = [" Rises 5%", " falls  by 250.5% and ", " drops 0%, "]
+    changes += [" grows 1,200% ", "rises 1% ", " "]
+
+    def clause() -> str:
+        return (draw.choice(names) or "")[draw.choice([0, 0, 5]) :] + draw.choice(changes)
+
+    texts = [clause() + clause() for _ in range(150)]
     asked = [question(text, draw.uniform(-0.5, 4)) for text in [*texts, None, records[9]["sku_id"]]]
     return write_tables(tmp_path, issued_forecasts=records, open_questions=asked + asked[:9])
 
@@ -60,16 +63,19 @@ def spans_of(words: list[str]) -> list[tuple[int, int]]:
 def questions_with_catalogue(data_dir: str):
     """Each answerable question with its run's records by every phrase that matches, best first."""
     runs = defaultdict(lambda: defaultdict(list))
-    lines = {(r["run_date"], r["sku_id"]): r for r in run_sql(planning_sql.FORECAST_CONTEXT, data_dir)}
+    digest = run_sql(planning_sql.FORECAST_CONTEXT, data_dir)
+    lines = {(row["run_date"], row["sku_id"]): row for row in digest}
     for row in sorted(run_sql(planning_sql.PLANNING_BOARD, data_dir), key=lambda row: row["place"]):
         name = words_of(row["sku_name"])
-        phrases = [name[a:b] for a, b in spans_of(name)] + [words_of(row["category"]), words_of(row["sku_id"])]
+        phrases = [name[a:b] for a, b in spans_of(name)]
+        phrases += [words_of(row["category"]), words_of(row["sku_id"])]
         for phrase in {"", *map(" ".join, phrases)}:
             runs[row["run_date"]][phrase].append(row | lines[row["run_date"], row["sku_id"]])
     for row in {row["question_id"]: row for row in read_rows(data_dir, "open_questions")}.values():
         run_date = max((day for day in runs if day <= row["asked_at"].date()), default=None)
         if run_date and 3 <= len(row["question"] or "") <= 800:
-            yield {"question_id": row["question_id"], "run_date": run_date}, row["question"], runs[run_date]
+            ids = {"question_id": row["question_id"], "run_date": run_date}
+            yield ids, row["question"], runs[run_date]
 
 
 def test_subjects_agree_with_trying_every_phrase(spark, data_dir):
@@ -107,7 +113,8 @@ def test_scenarios_agree_with_reading_word_by_word(spark, data_dir):
             pct = float(digits) * (1 if verb in ("rises", "grows") else -1)
             facts = {"change_no": number, "subject": subject, "pct": pct, "skus": len(records)}
             for name, column in [("units", "total_units"), ("revenue", "forecast_revenue")]:
-                base = facts[f"base_{name}"] = sum(row[column] for row in records) if records else None
+                base = sum(row[column] for row in records) if records else None
+                facts[f"base_{name}"] = base
                 facts[f"new_{name}"] = base and base * max(0, 1 + pct / 100)
             expected.append(ids | facts)
     assert {bool(row["skus"]) for row in expected} == {True, False}
@@ -115,19 +122,20 @@ def test_scenarios_agree_with_reading_word_by_word(spark, data_dir):
 
 
 def test_without_a_model_only_a_clear_scenario_gets_figures(spark, run):
-    curd_up = "curd rises 10%, the next 14 days go from 140 to 154 units and from ₹14,000 to ₹15,400."
+    going = "the next 14 days go from"
+    curd_up = f"curd rises 10%, {going} 140 to 154 units and from ₹14,000 to ₹15,400."
     scenarios = {
         "Is the error within a 95% confidence band?": [],
         "What if we cut the price of curd by 20%?": [],
         "What if the price of curd drops 20%?": [],
         "Is demand steady? What if it falls 10%?": [],
         "What if curd rises 10%?": [curd_up],
-        "What if curd drops 10%?": ["curd falls 10%, the next 14 days go from 140 to 126 units"],
+        "What if curd drops 10%?": [f"curd falls 10%, {going} 140 to 126 units"],
         "What if curd rises 10% and tea falls 50%?": [curd_up, "tea falls 50%, the next 14 days"],
-        "If demand grows by 1000.5%": ["all SKUs rises 1000.5%, the next 14 days go from 420 to 4622"],
+        "If demand grows by 1000.5%": [f"all SKUs rises 1000.5%, {going} 420 to 4622"],
     }
-    asked = frame(spark, "planner_questions", [question(t, question_id=n) for n, t in enumerate(scenarios)])
-    rows = by("question_id", answer_open_questions(asked, run))
+    asked = [question(text, question_id=n) for n, text in enumerate(scenarios)]
+    rows = by("question_id", answer_open_questions(frame(spark, "planner_questions", asked), run))
     assert {row["answered_by"] for row in rows.values()} == {"rules"}
     assert [rows[n]["subjects"] for n in (3, 6)] == [[], ["curd", "tea"]]
     for number, expected in enumerate(scenarios.values()):
@@ -142,16 +150,16 @@ def test_a_model_is_grounded_and_its_failures_fall_back(spark, run):
         return "" if "mute" in text else f"{text} {grounding}"
 
     texts = ["Curd or beverages?", "fail on stock", "mute", "Curd or beverages?"]
-    answered = answer_open_questions(frame(spark, "planner_questions", map(question, texts)), run, model)
-    rows = rows_of(answered.orderBy("question_id"))
+    asked = frame(spark, "planner_questions", map(question, texts))
+    rows = rows_of(answer_open_questions(asked, run, model).orderBy("question_id"))
     assert [(row["answered_by"], row["model_failure"]) for row in rows] == [
         ("model", None),
         ("rules", "TimeoutError"),
         ("rules", "EmptyReply"),
         ("model", None),
     ]
-    facts = ["Overall MAE: 1.5", "curd (SKUs: 1): 140 units", "beverages (SKUs: 1): 280", "- Green Tea"]
-    assert all(fact in rows[0]["answer"] for fact in facts)
+    facts = ["Overall MAE: 1.5", "curd (SKUs: 1): 140 units", "beverages (SKUs: 1): 280"]
+    assert all(fact in rows[0]["answer"] for fact in [*facts, "- Green Tea"])
     assert rows[1]["answer"].startswith("Refill these first")
 
 
@@ -165,8 +173,10 @@ def test_every_planner_question_gets_at_least_its_keyword_answer(spark, small_da
 def test_a_recorded_reply_counts_only_if_its_call_went_well(spark, medium_data):
     calls = {row["question_id"]: row for row in read_rows(medium_data, "open_questions")}
     answered = by("question_id", questions.replay_open_questions(spark, medium_data))
-    assert answered.keys() == {n for n, row in calls.items() if 3 <= len(row["question"] or "") <= 800}
+    valid = {n for n, row in calls.items() if 3 <= len(row["question"] or "") <= 800}
+    assert answered.keys() == valid
     for number, row in answered.items():
         reply = (calls[number]["model_reply"] or "").strip()
         usable = bool(reply and calls[number]["model_error"] is None and row["run_date"])
-        assert row["answer"] and (row["answer"] == reply) == (row["answered_by"] == "model") == usable
+        assert row["answer"]
+        assert (row["answer"] == reply) == (row["answered_by"] == "model") == usable

@@ -114,7 +114,7 @@ def test_mentions_are_exactly_the_substrings(spark, monkeypatch, broadcast_limit
     ]
 
 
-def test_a_phrase_in_most_questions_is_spread_over_tasks(spark, monkeypatch, eager_splitting, settings):
+def test_a_phrase_in_most_questions_is_spread_out(spark, monkeypatch, eager_splitting, settings):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     settings({"autoBroadcastJoinThreshold": -1, "adaptive.coalescePartitions.enabled": False})
     positions = spark.range(30_000).selectExpr(
@@ -128,14 +128,16 @@ def test_a_phrase_in_most_questions_is_spread_over_tasks(spark, monkeypatch, eag
 
 def test_insights_and_cards_on_the_given_tables_agree_with_sql(spark, small_data):
     board = run_sql(planning_sql.PLANNING_BOARD, small_data)
-    insights = {(row.run_date, row.sku_id): row for row in reports.trend_insight(spark, small_data).collect()}
+    insights = reports.trend_insight(spark, small_data).collect()
+    insights = {(row.run_date, row.sku_id): row for row in insights}
     assert len(insights) == len(board)
     for row in board:
         found = insights[row["run_date"], row["sku_id"]]
         assert found.trend == row["trend"] and f"is {row['trend']}," in found.insight
         assert found.typical_error == pytest.approx(row["mae"], abs=0.0051)
 
-    cards = {(row.run_date, row.card_no): row.value for row in reports.kpi_cards(spark, small_data).collect()}
+    cards = reports.kpi_cards(spark, small_data).collect()
+    cards = {(row.run_date, row.card_no): row.value for row in cards}
     for row in run_sql(planning_sql.PORTFOLIO_KPIS, small_data):
         units, revenue, error, leader = (cards.pop((row["run_date"], n)) for n in range(1, 5))
         assert (units, revenue, leader) == (row["units_text"], row["revenue_text"], row["top_sku"])

@@ -97,10 +97,11 @@ def test_a_reset_also_undoes_a_rebuild_that_was_stopped(spark, tmp_path, stop_be
 
 
 def test_the_planning_boards_of_the_given_uploads_add_up_to_their_forecasts(spark, small_data):
-    overview, boards = by("retailer_id", intake.upload_to_forecast(spark, small_data)), defaultdict(list)
+    overview = by("retailer_id", intake.upload_to_forecast(spark, small_data))
+    boards = defaultdict(list)
     for row in intake.upload_to_planning(spark, small_data).orderBy("place").collect():
         boards[row.retailer_id].append(row)
-    assert boards and boards.keys() == {retailer for retailer, row in overview.items() if row["skus"]}
+    assert boards and boards.keys() == {number for number, row in overview.items() if row["skus"]}
     for retailer, board in boards.items():
         own = overview[retailer]
         assert [row.place for row in board] == list(range(1, own["skus"] + 1))

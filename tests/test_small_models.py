@@ -147,7 +147,8 @@ def test_heavy_skus_are_found_among_far_more_skus_than_counters(spark):
 def test_heavy_skus_of_the_given_feed_are_those_of_an_exact_count(spark, medium_data):
     lines = [row for row in read_rows(medium_data, "retail_sales") if row["sku_id"] is not None]
     totals = Counter(row["category"] for row in lines)
-    found = {(row.category, row.sku_id): row for row in sales.approx_heavy_skus(spark, medium_data).collect()}
+    heavy = sales.approx_heavy_skus(spark, medium_data).collect()
+    found = {(row.category, row.sku_id): row for row in heavy}
     for key, count in Counter((row["category"], row["sku_id"]) for row in lines).items():
         total = totals[key[0]]
         if key in found:

@@ -69,11 +69,13 @@ def test_many_small_changes_to_a_large_table_leave_few_versions_and_the_base_alo
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["store_id"])
     table.replace(spark.range(200_000).selectExpr("string(id) AS store_id", "0 AS units"))
     for number in range(1, 101):
-        table.upsert(spark.sql(f"SELECT '{number % 7}' AS store_id, {number} AS units"), f"b-{number}")
+        row = spark.sql(f"SELECT '{number % 7}' AS store_id, {number} AS units")
+        table.upsert(row, f"b-{number}")
         live = table.versions.live()
         assert len(live) <= 9 and live[0].number == 1
     assert table.has_applied("b-3") and table.changes("b-3").first().units == 3
-    assert sorted(row.units for row in table.read().where("units > 0").collect()) == list(range(94, 101))
+    changed = table.read().where("units > 0").collect()
+    assert sorted(row.units for row in changed) == list(range(94, 101))
     assert table.read().count() == 200_000
 
 

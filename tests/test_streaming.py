@@ -65,8 +65,10 @@ def test_streamed_forecasts_equal_the_batch_at_a_very_high_level(spark, tmp_path
         for seed, store in enumerate(["north", "south", "west"])
         for offset, units in enumerate(weekly_pattern(20 + 15 * seed, 40 + 20 * seed, seed))
     ]
-    data_dir = write_tables(tmp_path, retail_sales=lines, model_weights=weight_rows("live", random_weights(1)))
-    expected = [row.units for row in forecasts.recursive_forecast(spark, data_dir).orderBy("step").collect()]
+    weights = weight_rows("live", random_weights(1))
+    data_dir = write_tables(tmp_path, retail_sales=lines, model_weights=weights)
+    in_batch = forecasts.recursive_forecast(spark, data_dir).orderBy("step")
+    expected = [row.units for row in in_batch.collect()]
     streamed = streams.stream_forecast_refresh(spark, data_dir).first().units
     assert streamed == pytest.approx(expected, abs=0.001)
 

@@ -89,7 +89,8 @@ def test_the_number_of_shards_hardly_changes_the_test_error(spark, medium_data):
 
 @pytest.mark.parametrize("shard_windows", [150, 10_000])
 def test_a_group_gets_the_network_that_it_would_get_alone(spark, sales, shard_windows):
-    averaging, split = training.Averaging(shard_windows), split_windows(*ordered_series(sales)).split
+    averaging = training.Averaging(shard_windows)
+    split = split_windows(*ordered_series(sales)).split
     grouped = split.selectExpr("*", "explode(array(7, 8)) AS retailer_id").cache()
     model = training.fit_forecaster_per_group(grouped, HotGroups(("retailer_id",)), 3, averaging)
     alone = training.fit_forecaster(split, 3, averaging=averaging).weights

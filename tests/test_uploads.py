@@ -218,7 +218,8 @@ def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path):
     data_dir = str(tmp_path / "in box")
     uploads = load_uploads(spark, data_dir)
     assert uploads.dtypes == frame(spark, "sales_uploads", []).dtypes
-    assert uploads.where("retailer_id = 12").first()[1:] == (12, datetime(1970, 1, 2), "march.csv", GOOD)
+    march = uploads.where("retailer_id = 12").first()
+    assert march[1:] == (12, datetime(1970, 1, 2), "march.csv", GOOD)
 
     verdicts = intake.ingest_uploads(spark, data_dir).join(uploads.drop("retailer_id"), "upload_id")
     assert {row.file_name: (row.retailer_id, row.status) for row in verdicts.collect()} == {
@@ -228,13 +229,15 @@ def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path):
         "latin.csv": (34, "unreadable"),
         "empty.csv": (7, "unreadable"),
     }
-    assert {row.file_name for row in unreadable_uploads(uploads).collect()} == {"latin.csv", "empty.csv"}
+    set_aside = unreadable_uploads(uploads).collect()
+    assert {row.file_name for row in set_aside} == {"latin.csv", "empty.csv"}
     assert intake.read_upload_rows(spark, data_dir).count() == 61 * len(contents)
 
 
 def test_a_table_a_folder_and_a_single_file_give_the_same_verdicts(spark, tmp_path):
     texts = [row["csv_text"] or "" for row in odd_uploads()][:14]
-    texts += [GOOD + '2025-03-01,"two\nlines",1\n', GOOD + '2025-03-01,"open,1\n', GOOD + "a,b,1,200"]
+    texts += [GOOD + '2025-03-01,"two\nlines",1\n', GOOD + '2025-03-01,"open,1\n']
+    texts += [GOOD + "a,b,1,200"]
     folder, alone = tmp_path / "files" / "sales_uploads", {}
     for number, text in enumerate(texts):
         (folder / str(number)).mkdir(parents=True)

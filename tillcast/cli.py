@@ -228,7 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     whose = argparse.ArgumentParser(add_help=False)
     whose.add_argument("--retailer", type=int, help="if OUTPUT is that of the uploads job")
     add(_show, "output", parents=[whose]).add_argument("--sku")
-    add(_ask, "output", parents=[whose]).add_argument("question", type=_question, metavar="QUESTION")
+    command = add(_ask, "output", parents=[whose])
+    command.add_argument("question", type=_question, metavar="QUESTION")
     add(_plan, "output")
 
     command = add(_uploads, "input", "output")

@@ -122,7 +122,8 @@ def _describe_subjects(subjects: DataFrame) -> DataFrame:
 
 def _describe_scenarios(scenarios: DataFrame) -> DataFrame:
     sentence = F.format_string(
-        f"If demand for %s %s %s%%, the next {HORIZON} days go from %s to %s units and from %s to %s.",
+        f"If demand for %s %s %s%%, the next {HORIZON} days go from %s to %s units "
+        "and from %s to %s.",
         _subject_name(),
         F.when(F.col("pct") < 0, "falls").otherwise("rises"),
         F.expr("format_number(abs(pct), '0.##########')"),

@@ -40,7 +40,7 @@ def at_anchors(positions: DataFrame, anchors: DataFrame, anchor_count: int) -> D
     if hinted is not anchors:
         return positions.join(hinted, "anchor")
     word = F.pmod(F.shiftright("anchor", 12), F.lit(_BITMAP_WORDS)).alias("word")
-    bits = F.expr("shiftleft(1L, int(anchor & 63)) | shiftleft(1L, int(shiftright(anchor, 6) & 63))")
+    bits = F.expr("(1L << int(anchor & 63)) | (1L << int((anchor >> 6) & 63))")
     bitmap = anchors.groupBy(word).agg(F.bit_or(bits).alias("bitmap"))
     passed = positions.select("*", word).join(F.broadcast(bitmap), "word")
     passed = passed.where(F.col("bitmap").bitwiseAND(bits) == bits).select(*positions.columns)

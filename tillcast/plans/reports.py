@@ -53,7 +53,8 @@ def publish_reports(bundle: Bundle, output: str, scope: Sequence[str] = ()) -> R
     with Versions(spark, output).publishing() as folder:
         writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in reports.items())
         run_together(spark, *writes)
-    return Reports(*(read_table(spark, f"{folder}/{n}", rows.schema) for n, rows in reports.items()))
+    stored = (read_table(spark, f"{folder}/{name}", rows.schema) for name, rows in reports.items())
+    return Reports(*stored)
 
 
 def upload_to_planning(

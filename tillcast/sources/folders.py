@@ -54,7 +54,7 @@ def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
 
     tasks = task_count(spark)
-    root = spark.sql("SELECT '' AS path, true AS is_folder, cast(NULL AS timestamp_ntz) AS modified_at")
+    root = spark.sql("SELECT '' AS path, true AS is_folder, NULL::timestamp_ntz AS modified_at")
     top = root.mapInArrow(expanding(recursive=False), _ENTRIES).repartition(tasks, "path")
     entries = top.mapInArrow(expanding(recursive=True), _ENTRIES)
     files = materialize(entries.where("NOT is_folder").drop("is_folder"), "file-list")

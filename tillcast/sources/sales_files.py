@@ -90,6 +90,8 @@ def _records_by_line(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _records_by_file(spark: SparkSession, path: str) -> DataFrame:
     """The same from whole files, where a null ``header`` marks an unreadable one."""
-    files = spark.read.text(path, wholetext=True).select(F.try_validate_utf8("value").alias("csv_text"))
+    text = F.try_validate_utf8("value").alias("csv_text")
+    files = spark.read.text(path, wholetext=True).select(text)
     records = split_files(files).select("header", F.explode_outer("records").alias("record"))
-    return materialize(records.withColumn("place", F.monotonically_increasing_id()), "export-records")
+    numbered = records.withColumn("place", F.monotonically_increasing_id())
+    return materialize(numbered, "export-records")

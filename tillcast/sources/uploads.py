@@ -33,7 +33,7 @@ def load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``<folder>/<retailer_id>/``, at any depth, in the shape of the uploads table.
+    """Every file under ``<folder>/<retailer_id>/``, at any depth, as a row of the uploads table.
 
     A file's path and modification time identify the upload, so sending it again counts as a
     new one. Text that is not UTF-8 becomes null. A file outside any retailer's folder has a null

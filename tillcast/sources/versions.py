@@ -141,7 +141,7 @@ class KeyedTable:
         return self._without_bookkeeping(rows if where is None else rows.where(where), "_version")
 
     def touched_by(self, batch: DataFrame, on: Sequence[str], history: bool = False) -> DataFrame:
-        """The current rows, or their ``history``, that agree with a row of the batch ``on`` some keys.
+        """The current rows, or their ``history``, that match a row of the batch ``on`` some keys.
 
         ``on`` must include ``bucket_by``. The calendar and ``BUCKETS`` bound the scan's filter.
         """
@@ -153,7 +153,8 @@ class KeyedTable:
         size, *ranges = touched.agg(F.sum(row_bytes(touched)), *sets).first()
         if not size:
             return read(F.lit(False))
-        tests = (f"{name} IN ({', '.join(map(_literal, own))})" for name, own in zip(layout, ranges))
+        listed = (", ".join(map(_literal, own)) for own in ranges)
+        tests = (f"{name} IN ({values})" for name, values in zip(layout, listed))
         nearby = read(F.expr(" AND ".join(["true", *tests])))
         return join_on(nearby, broadcast_if_small(touched, size), on, "left_semi", null_safe=on)
 
@@ -208,7 +209,8 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame, label: str) -> None:
         previous = self.versions.find()
-        self._publish(rows.withColumn("_version", F.lit(previous.number + 1 if previous else 1)), label)
+        number = previous.number + 1 if previous else 1
+        self._publish(rows.withColumn("_version", F.lit(number)), label)
 
     def _publish(self, rows: DataFrame, label: str) -> None:
         layout = self._layout(with_date=True)

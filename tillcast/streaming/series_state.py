@@ -45,7 +45,8 @@ def advance(states: KeyedTable, clean: KeyedTable, label: str) -> DataFrame:
 
     parts = _summarize(rows).unionByName(known, allowMissingColumns=True).groupBy(*keys)
     newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-    return parts.agg(*map(F.expr, _MERGED_MOMENTS), F.slice(newest_first, 1, WINDOW).alias("recent"))
+    recent = F.slice(newest_first, 1, WINDOW).alias("recent")
+    return parts.agg(*map(F.expr, _MERGED_MOMENTS), recent)
 
 
 def with_latest_features(states: DataFrame) -> DataFrame:
