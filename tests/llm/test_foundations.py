@@ -45,6 +45,13 @@ def test_windows_hash_alike_exactly_when_they_are_alike(width):
     assert arrays.window_minima(values, width).tolist() == list(map(min, windows))
 
 
+def test_hashes_do_not_depend_on_the_steps_they_are_computed_in(monkeypatch):
+    words = split_words(pa.array([*ODD_TEXTS[:9], prose(100, 1)]), VERBATIM)
+    at_once = arrays.window_hashes(words.hashes(), 50)
+    monkeypatch.setattr(arrays, "_VALUES_IN_CACHE", 7)
+    assert arrays.window_hashes(words.hashes(), 50).tolist() == at_once.tolist()
+
+
 def test_chunks_are_bounded_and_lose_no_row():
     batch = pa.record_batch({"text": [*ODD_TEXTS, *(prose(20, n) for n in range(200))]})
     chunks = [chunk["text"].to_pylist() for chunk in text_chunks([batch, batch[:0]], 1_000)]

@@ -1,5 +1,7 @@
 """NumPy helpers for the flat arrays in which a task holds many documents at once."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,6 +10,17 @@ import pyarrow.compute as pc
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_VALUES_IN_CACHE = 16_000
+
+
+def hash_in_steps(count: int, hashes_of: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """Compute ``count`` hashes in slices whose temporary arrays fit the processor's cache."""
+    hashes = np.empty(max(count, 0), np.uint64)
+    for first in range(0, count, _VALUES_IN_CACHE):
+        step = slice(first, first + _VALUES_IN_CACHE)
+        hashes[step] = hashes_of(step)
+    return hashes
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into evenly spread 64-bit hashes, one to one."""
@@ -22,16 +35,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive values, in a logarithmic number of passes."""
-    if len(hashes) < width:
-        return np.empty(0, np.uint64)
-    combined, covered = hashes, 1
-    for bit in f"{width:b}"[1:]:
-        combined = combined[:-covered] * pow(GOLDEN, covered, 1 << 64) + combined[covered:]
-        covered *= 2
-        if bit == "1":
-            combined = combined[:-1] * GOLDEN + hashes[covered:]
-            covered += 1
-    return mix(combined)
+
+    def hashes_of(windows: slice) -> np.ndarray:
+        combined = values = hashes[windows.start : windows.stop + width - 1]
+        covered = 1
+        for bit in f"{width:b}"[1:]:
+            combined = combined[:-covered] * pow(GOLDEN, covered, 1 << 64) + combined[covered:]
+            covered *= 2
+            if bit == "1":
+                combined = combined[:-1] * GOLDEN + values[covered:]
+                covered += 1
+        return mix(combined)
+
+    return hash_in_steps(len(hashes) - width + 1, hashes_of)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

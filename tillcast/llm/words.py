@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillcast.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from tillcast.llm.arrays import GOLDEN, hash_in_steps, mix, offsets_of, ranges
 
 SPACE = ord(" ")
 _WHITESPACE = string.whitespace.encode()
@@ -53,21 +53,14 @@ class Words(NamedTuple):
 
     def hashes(self, seed: int = 0, max_bytes: int | None = None) -> np.ndarray:
         """A 64-bit fingerprint of each word, or of its first ``max_bytes`` bytes."""
-        lengths = self.ends - self.starts
-        if max_bytes:
-            lengths = np.minimum(lengths, max_bytes)
-        lanes = np.ndarray(len(self.data) - _LANE + 1, "<u8", self.data, strides=(1,))
-        salts = (lengths + (seed << 32)).astype(np.uint64) * GOLDEN
-        hashes = mix(salts ^ lanes[self.starts] & _LANE_MASKS[np.minimum(lengths, _LANE)])
-        longer = np.flatnonzero(lengths > _LANE)
-        for done in range(_LANE, _LONG_WORD, _LANE):
-            left = lengths[longer] - done
-            lane = lanes[self.starts[longer] + done] & _LANE_MASKS[np.minimum(left, _LANE)]
-            hashes[longer] = mix(hashes[longer] ^ lane)
-            longer = longer[left > _LANE]
-        for word, start, length in zip(longer, self.starts[longer], lengths[longer]):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length], seed)
-        return hashes
+
+        def hashes_of(words: slice) -> np.ndarray:
+            lengths = self.ends[words] - self.starts[words]
+            if max_bytes:
+                lengths = np.minimum(lengths, max_bytes)
+            return _hash_strings(self.data, self.starts[words], lengths, seed)
+
+        return hash_in_steps(len(self.starts), hashes_of)
 
     def single_spaced(self) -> "Words":
         """The same words with one space after each, so that equal runs are equal bytes."""
@@ -113,6 +106,22 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return _padded(b" ".join(raw)), 1 + offsets_of(sizes + 1)
 
 
+def _hash_strings(data: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    """All strings advance together, eight bytes at a time. The rare long ones go alone."""
+    lanes = np.ndarray(len(data) - _LANE + 1, "<u8", data, strides=(1,))
+    salts = (lengths + (seed << 32)).astype(np.uint64) * GOLDEN
+    hashes = mix(salts ^ lanes[starts] & _LANE_MASKS.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > _LANE)
+    for done in range(_LANE, _LONG_WORD, _LANE):
+        left = lengths[longer] - done
+        lane = lanes[starts[longer] + done] & _LANE_MASKS.take(left, mode="clip")
+        hashes[longer] = mix(hashes[longer] ^ lane)
+        longer = longer[left > _LANE]
+    for string_number, start, length in zip(longer, starts[longer], lengths[longer]):
+        hashes[string_number] = xxhash.xxh3_64_intdigest(data[start : start + length], seed)
+    return hashes
+
+
 def _padded(data) -> bytes:
     """The trailing spaces let a whole lane be read from the start of any word."""
     return b"".join((b" ", data, b" " * _LANE))
