@@ -9,8 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,10 +53,13 @@ def start_once_per_id(
 ) -> StreamingQuery:
     """Like ``start``, but each id reaches ``handle`` once, however much later it is repeated."""
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A stream's deduplication has no step before its shuffle, where copies could collapse."""
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+    @F.pandas_udf("boolean")
+    def is_first_here(ids: pd.Series) -> pd.Series:
+        """Thins out a flood of copies before the shuffle, which a stream's own deduplication lacks.
+
+        Only the ids leave the JVM. A streaming aggregate would keep whole rows in its state.
+        """
+        return ~ids.duplicated()
 
     @scratch_scope()
     def handle_stored(batch: DataFrame, label: str) -> None:
@@ -65,7 +67,8 @@ def start_once_per_id(
         handle(materialize(batch, "micro-batch"), label)
 
     spark = feed.sparkSession
-    first_deliveries = feed.mapInArrow(thin_out, feed.schema).dropDuplicates([id_column])
+    thinned = feed.where(is_first_here.asNondeterministic()(id_column))
+    first_deliveries = thinned.dropDuplicates([id_column])
     settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
     # Each partition is a state store that must be opened and committed in every batch.
     settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
