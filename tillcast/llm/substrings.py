@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import positions_in, runs, window_hashes, window_minima
@@ -172,13 +172,13 @@ def repeated_windows(words: Words, doc_ids: np.ndarray, window: int) -> tuple[np
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id").orderBy("first", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = spans.withColumn("after_gap", F.when(F.col("first") > reached, 1))
-    numbered = gaps.withColumn("stretch", F.count("after_gap").over(in_order))
-    whole = F.struct(F.min("first").alias("first"), F.max("stop").alias("stop")).alias("span")
-    merged = numbered.groupBy("doc_id", "stretch").agg(whole)
-    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("removed"))
+    """With firsts and stops sorted apart, a gap lies wherever a stop is short of the next first."""
+    edges = (F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("first", "stop"))
+    last = F.size("stops") - 1
+    opening = F.filter("firsts", lambda first, at: (at == 0) | (F.get("stops", at - 1) < first))
+    closing = F.filter("stops", lambda stop, at: (at == last) | (stop < F.get("firsts", at + 1)))
+    merged = F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("first"), b.alias("stop")))
+    return spans.groupBy("doc_id").agg(*edges).select("doc_id", merged.alias("removed"))
 
 
 def _cut(chunk: pa.RecordBatch) -> list:
