@@ -3,6 +3,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,15 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         gaps[sequence] -= length
 
 
+def test_capitals_marks_and_accents_in_any_order_change_no_id(ids_of):
+    parts = [*"JjAsé1.,!?' \n", "\u030c", "\u0301", "\u0338", "<|endoftext|>", "<|Endoftext|>"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5_000)]
+    encoder = Encoder(Path(queries.default_tokenizer_file()).read_bytes())
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert [[*part, 1] for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="1 to 8 tokens"):
         sum_of_squares([3, 9], 8)

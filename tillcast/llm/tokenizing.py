@@ -1,23 +1,30 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import itertools
-import os
+import string
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillcast.llm.arrays import as_binary, offsets_of, ranges
 from tillcast.llm.corpus import distinct_documents, text_chunks
-from tillcast.llm.words import VERBATIM, split_words
+from tillcast.llm.words import VERBATIM, Words, split_words
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 23
-_STRINGS_PER_CALL = 4_096
-_SPACING_PROBE = " It's  a\ttest,\n\n12 of\r\nthe\x0bÉté\x0cof the end. "
+_CHUNK_BYTES = 1 << 18
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
+_PROBE = f" It's  a\ttest,\n\n12 of\r\nthe\x0bÉté\x0cof The end. Why? Ja! One: {_PLAIN_LETTERS}; "
+_IS_CAPITAL, _IS_LETTER, _IS_MARK = (
+    np.isin(np.arange(256), list(members.encode()))
+    for members in (string.ascii_uppercase, string.ascii_letters, ".,;:!?")
+)
+# No character that UTF-8 begins with a lower byte can combine with the letter before it.
+_FIRST_COMBINING_BYTE = 0xCC
 
 
 def tokenize_pieces(
@@ -37,7 +44,7 @@ def tokenize_pieces(
     def cut(batches):
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["json"])
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             ids, bounds = shared.value["encoder"].encode(chunk["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             counts = -(-totals // capacity)
@@ -56,50 +63,79 @@ def tokenize_pieces(
     return distinct_documents(docs).mapInArrow(cut, _PIECES)
 
 
+def bare_words(texts: pa.Array) -> Words:
+    """Words without a leading capital, and with a closing punctuation mark as a word of its own."""
+    words = split_words(texts, VERBATIM)
+    data, starts, ends = np.frombuffer(bytearray(words.data), np.uint8), words.starts, words.ends
+    capitals = starts[_IS_CAPITAL[data[starts]]]
+    data[capitals[data[capitals + 1] < _FIRST_COMBINING_BYTE]] += ord("a") - ord("A")
+    closed = np.flatnonzero(_IS_MARK[data[ends - 1]])
+    closed = closed[_IS_LETTER[data[ends[closed] - 2]]]
+    marks = ends[closed] - 1
+    starts, ends = np.insert(starts, closed + 1, marks), np.insert(ends, closed, marks)
+    bounds = words.bounds + np.searchsorted(closed, words.bounds)
+    return Words(data.tobytes(), words.origins, starts, ends, bounds)
+
+
 class Encoder:
-    """A tokenizer that remembers the ids of recent words, in a cache of fixed size.
+    """A tokenizer that remembers the ids of recent ``bare_words``, in a cache of fixed size.
 
-    That is sound for a tokenizer that splits at white space and drops it. Any other is given
-    whole texts.
+    That is sound for a byte-level tokenizer that lower-cases, drops white space and splits off
+    punctuation. One that treats a probe otherwise is given whole texts.
     """
 
     def __init__(self, definition: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        probe = _SPACING_PROBE.encode()
-        self.by_word = np.array_equal(self._tokenize([probe])[0], self._tokenize(probe.split())[0])
+        self.model = self.tokenizer.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.spelling = {ord(letter): spell(letter)[0][0] for letter in _PLAIN_LETTERS}
         self.keys = np.zeros(_CACHE_SLOTS, np.uint64)
         self.spans = np.zeros((_CACHE_SLOTS, 2), np.int32)
-        self.pool = np.empty(0, np.uint32)
+        self.pool = array("I")
+        self.by_word = self._encode_words(pa.array([_PROBE]))[0].tolist() == self._ids_of(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between which each text's ids lie."""
-        if not self.by_word:
-            ids, lengths = self._tokenize(texts.cast(pa.binary()).fill_null(b"").to_pylist())
-            return ids, offsets_of(lengths)
+        if self.by_word:
+            return self._encode_words(texts)
+        ids, bounds = array("I"), [0]
+        for text in texts.cast(pa.binary()).fill_null(b"").to_pylist():
+            ids.extend(self._ids_of(text.decode(errors="replace")))
+            bounds.append(len(ids))
+        return np.array(ids, np.uint32), np.array(bounds)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.pool) > _CACHE_IDS:
-            self.keys[:], self.pool = 0, self.pool[:0]
-
-        words = split_words(texts, VERBATIM)
+            self.keys[:], self.pool = 0, array("I")
+        words = bare_words(texts)
         keys = words.hashes()
-        slots = (keys % _CACHE_SLOTS).astype(np.intp)
+        slots = (keys & (_CACHE_SLOTS - 1)).view(np.int64)
         spans = self.spans.take(slots, axis=0)
-        missed = np.flatnonzero(self.keys[slots] != keys)
+        missed = np.flatnonzero(self.keys.take(slots) != keys)
         _, first, which = np.unique(keys[missed], return_index=True, return_inverse=True)
         new = missed[first]
-        ids, lengths = self._tokenize(words.passages(new, 1))
-        spans[missed] = np.column_stack((len(self.pool) + offsets_of(lengths)[:-1], lengths))[which]
-        self.pool = np.concatenate((self.pool, ids))
+        spans[missed] = self._add_to_pool(words.passages(new, 1))[which]
         kept = new[np.unique(slots[new], return_index=True)[1]]
         self.keys[slots[kept]], self.spans[slots[kept]] = keys[kept], spans[kept]
-        return self.pool[ranges(*spans.T)], offsets_of(spans[:, 1])[words.bounds]
-
-    def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, strings = [], (text.decode(errors="replace") for text in texts)
-        while some := list(itertools.islice(strings, _STRINGS_PER_CALL)):
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encoded]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), lengths
+        ids = np.frombuffer(self.pool, np.uint32).take(ranges(*spans.T))
+        return ids, offsets_of(spans[:, 1])[words.bounds]
+
+    def _add_to_pool(self, words: list[bytes]) -> np.ndarray:
+        """Where each word's ids begin, and how many they are.
+
+        Plain letters need no normalising or splitting, which take most of a tokenizer's time.
+        """
+        bounds = [len(self.pool)]
+        for word in (word.decode(errors="replace") for word in words):
+            if word.strip(_PLAIN_LETTERS):
+                self.pool.fromlist(self._ids_of(word))
+            else:
+                tokens = self.model.tokenize(word.translate(self.spelling))
+                self.pool.fromlist([token.id for token in tokens])
+            bounds.append(len(self.pool))
+        return np.column_stack((np.array(bounds)[:-1], np.diff(bounds)))
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
