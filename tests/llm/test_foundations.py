@@ -116,3 +116,29 @@ def test_storing_leaves_the_session_as_it_was(spark):
     store(documents(spark, ["a"]), "test")
     changed = spark.conf.getAll.items() - before.items()
     assert changed <= {("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")}
+
+
+def test_relayed_records_travel_in_few_blocks_and_a_shards_own_stay_whole(spark):
+    shards = Shards(16, fanout=15)
+
+    def send(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            yield shards.send("dealt", ids % 16, ids)
+            yield shards.send("own", 6, -ids)
+
+    def receive(shard, inbox):
+        assert (inbox["dealt"][0] % 16 == shard).all() and ("own" in inbox) == (shard == 6)
+        yield from (pa.record_batch({"id": ids}) for (ids,) in inbox.values())
+
+    sent = spark.range(1, 801, 1, 1).mapInArrow(send, BLOCKS)
+    assert sorted(row.shard for row in sent.collect()) == [0, 4, 6, 8, 12]
+    received = shards.apply([sent], receive, "id long").toArrow()["id"]
+    assert sorted(received.to_pylist()) == [*range(-800, 0), *range(1, 801)]
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(0, (1 << 64) - 1)))
+def test_the_quick_sorts_agree_with_the_plain_ones(values):
+    keys = np.array(values, np.uint64)
+    assert np.array_equal(arrays.stable_order(keys), np.argsort(keys, kind="stable"))
+    assert all(map(np.array_equal, arrays.numbered(keys), np.unique(keys, return_inverse=True)))

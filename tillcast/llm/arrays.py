@@ -81,6 +81,31 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers.
+
+    Where a key and its place fit into one number, sorting those is several times faster.
+    """
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    order = keys.astype(np.int64)
+    order <<= place_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << place_bits) - 1
+    return order
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and where each value stands among them. Sorts only those."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order, ranks = np.argsort(distinct), np.empty(len(distinct), np.int32)
+    ranks[order] = np.arange(len(order), dtype=np.int32)
+    return distinct[order], ranks.take(encoded.indices.to_numpy())
+
+
 def positions_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value stands in ``keys``, or -1."""
     return pc.index_in(pa.array(wanted), value_set=pa.array(keys)).fill_null(-1).to_numpy()

@@ -4,21 +4,24 @@ A Spark row per word would cost several times the word itself. Here a task packs
 for one destination into a single compressed row, and Spark shuffles those blocks.
 """
 
+import io
 import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import mix, offsets_of, runs
+from tillcast.llm.arrays import hash_in_steps, mix, offsets_of, runs, stable_order
 from tillcast.llm.corpus import store
 from tillcast.session import shuffle_width, task_count
 from tillcast.sources.scratch import scratch_scope
@@ -29,6 +32,9 @@ _FIELDS = {"shard": pa.int32(), "kind": pa.string(), "block": pa.binary(), "tota
 
 _MOST_PER_NEEDED = 8
 _OWN_CODE_BYTES = 1024
+_RECORDS_IN_CACHE = 8_000
+# A block's last byte. Only the records of a block that is under way carry their shard with them.
+_ADDRESSED, _UNDER_WAY = b".", b">"
 
 # The columns of all records of each kind that a shard was sent.
 Inbox = dict[str, list[np.ndarray]]
@@ -39,19 +45,25 @@ class Shards:
     """``count`` destinations, each handled by one task.
 
     No task writes to more than ``fanout`` of them, so blocks stay large however many there are.
-    Beyond that, records take one more shuffle for every factor of ``fanout``.
+    Beyond that, records take one more shuffle for every factor of ``fanout``, and all their
+    shuffles spread them equally wide, which makes for the fewest blocks.
     """
 
     count: int
     fanout: int = 512
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys) % self.count).astype(np.int32)
+        return hash_in_steps(len(keys), lambda step: mix(keys[step]) % self.count).astype(np.int32)
 
     def send(self, kind: str, shard: np.ndarray | int, *columns: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``BLOCKS`` that take each record to its shard, in the order given here."""
-        shard = np.broadcast_to(np.asarray(shard, np.int32), len(columns[0]))
-        return self._toward(self._spans[0], kind, shard, columns)
+        """Rows of ``BLOCKS`` that take each record to its shard, in the order given here.
+
+        All records of a kind must have columns of the same types.
+        """
+        if np.ndim(shard):
+            return self._toward(self._spans[0], kind, np.asarray(shard, np.int32), columns)
+        blocks = _pack(columns, [0]) if len(columns[0]) else []
+        return _block_rows(kind, [shard] * len(blocks), blocks)
 
     def apply(
         self,
@@ -62,13 +74,18 @@ class Shards:
         """Call ``work`` with the number and the inbox of every shard that was sent anything."""
 
         def forward(batches, span):
-            for kind, (shard, *columns) in _receive(batches).items():
+            under_way = []
+            for batch in batches:
+                relayed = pc.ends_with(batch["block"], _UNDER_WAY)
+                under_way.append(batch.filter(relayed))
+                yield batch.filter(pc.invert(relayed))
+            for kind, (shard, *columns) in _receive(under_way).items():
                 yield self._toward(span, kind, shard, columns)
 
         def deliver(batches):
-            inbox = _receive(batches)
-            for shard in {int(columns.pop(0)[0]) for columns in inbox.values()}:
-                yield from work(shard, inbox)
+            first = next(filter(len, batches), None)
+            if first is not None:
+                yield from work(first["shard"][0].as_py(), _receive(chain([first], batches)))
 
         blocks = reduce(DataFrame.unionByName, sent)
         for span in self._spans[1:]:
@@ -79,22 +96,23 @@ class Shards:
     @property
     def _spans(self) -> list[int]:
         """After each shuffle, a record lies within the run of this many shards around its own."""
-        spans = [1]
-        while spans[0] * self.fanout < self.count:
-            spans.insert(0, spans[0] * self.fanout)
-        return spans
+        shuffles = 1
+        while self.fanout**shuffles < self.count:
+            shuffles += 1
+        width = next(n for n in range(1, self.fanout + 1) if n**shuffles >= self.count)
+        return [width**left for left in reversed(range(shuffles))]
 
     def _toward(self, span: int, kind: str, shard: np.ndarray, columns) -> pa.RecordBatch:
+        if not len(shard):
+            return _block_rows(kind, [], [])
         group = shard // span
-        order = np.argsort((group % self.fanout).astype(np.uint16), kind="stable")
-        compressor, rows = zstandard.ZstdCompressor(level=1), []
-        for start, length in zip(*runs(group[order])):
-            chosen = order[start : start + length]
-            first = int(group[chosen[0]]) * span
-            relay = first + TaskContext.get().partitionId() % min(span, self.count - first)
-            block = _pack([column[chosen] for column in (shard, *columns)], compressor)
-            rows.append({"shard": relay, "kind": kind, "block": block})
-        return pa.RecordBatch.from_pylist(rows, pa.schema(_FIELDS))
+        order = stable_order(group)
+        starts, _ = runs(group.take(order))
+        first = group[order[starts]] * span
+        relays = first + TaskContext.get().partitionId() % np.minimum(span, self.count - first)
+        carried, mark = (columns, _ADDRESSED) if span == 1 else ((shard, *columns), _UNDER_WAY)
+        blocks = _pack([column.take(order, axis=0) for column in carried], starts.tolist(), mark)
+        return _block_rows(kind, relays, blocks)
 
 
 def plan_shards(spark: SparkSession, total: float, per_shard: float) -> Shards:
@@ -111,8 +129,8 @@ def of_kind(blocks: DataFrame, *kinds: str) -> DataFrame:
 
 
 def collect_records(blocks: DataFrame, kind: str) -> list[np.ndarray]:
-    """The columns of a kind of which there are boundedly many records; none if there are none."""
-    return _receive(of_kind(blocks, kind).toArrow().to_batches()).get(kind, [])[1:]
+    """The columns of the boundedly many records, if any, that shards sent to themselves."""
+    return _receive(of_kind(blocks, kind).toArrow().to_batches()).get(kind, [])
 
 
 def add_to_totals(**terms: float) -> pa.RecordBatch:
@@ -157,46 +175,77 @@ def sum_matrices(
     return np.concatenate([np.frombuffer(row.part, dtype) for row in summed]).reshape(shape)
 
 
+def _block_rows(kind: str, shards: Sequence[int], blocks: list[bytes]) -> pa.RecordBatch:
+    columns = shards, [kind] * len(blocks), blocks, [None] * len(blocks)
+    return pa.record_batch(list(map(pa.array, columns, _FIELDS.values())), list(_FIELDS))
+
+
 def _receive(batches: Iterable[pa.RecordBatch]) -> Inbox:
     blocks = defaultdict(list)
     for batch in batches:
-        for kind, block in zip(batch["kind"].to_pylist(), batch["block"]):
-            blocks[kind].append(_unpack(block.as_py()))
-    return {kind: list(map(np.concatenate, zip(*blocks.pop(kind)))) for kind in list(blocks)}
+        for kind, block in zip(batch["kind"].to_pylist(), batch["block"].to_pylist()):
+            blocks[kind].append(block)
+    return {kind: _unpack(blocks.pop(kind)) for kind in list(blocks)}
 
 
-def _pack(columns: list[np.ndarray], compressor) -> bytes:
-    """Numbers are laid out by byte position, as their high bytes compress far better than the low.
+def _pack(
+    columns: Sequence[np.ndarray], starts: list[int], mark: bytes = _ADDRESSED
+) -> list[bytes]:
+    """One block for the records from each of ``starts`` up to the next.
 
-    A column of objects holds byte strings, and is laid out as their lengths and then their bytes.
+    Numbers are laid out by byte position, as their high bytes compress far better than the low.
+    A column of objects holds byte strings: their lengths count as numbers, and their bytes follow.
     """
-    header = json.dumps([(column.dtype.str, column.shape) for column in columns])
-    stream, parts = compressor.compressobj(), [header.encode(), b"\n"]
+    header = json.dumps([(column.dtype.str, column.shape[1:]) for column in columns]).encode()
+    strings, places = [column for column in columns if column.dtype == object], []
     for column in columns:
-        strings = []
-        if column.dtype == object:
-            strings, column = [b"".join(column)], np.fromiter(map(len, column), np.int64)
-        planes = np.ascontiguousarray(column).reshape(len(column), -1).view(np.uint8).T.copy()
-        if len(column) < _OWN_CODE_BYTES:
-            parts += map(stream.compress, (planes, *strings))
-            continue
-        for plane in (*planes, *strings):
-            parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join((*parts, stream.flush()))
-
-
-def _unpack(block: bytes) -> list[np.ndarray]:
-    header, _, compressed = block.partition(b"\n")
-    data, at, columns = zstandard.ZstdDecompressor().decompressobj().decompress(compressed), 0, []
-    for type_name, shape in json.loads(header):
-        holds_strings = np.dtype(type_name) == object
-        dtype = np.dtype(np.int64 if holds_strings else type_name)
-        planes = np.frombuffer(data, np.uint8, dtype.itemsize * math.prod(shape), at)
-        column = planes.reshape(-1, shape[0]).T.copy().view(dtype).reshape(shape)
-        at += len(planes)
-        if holds_strings:
-            cuts = (at + offsets_of(column)).tolist()
-            column = np.array([data[start:end] for start, end in zip(cuts, cuts[1:])], object)
-            at = cuts[-1]
-        columns.append(column)
+        numbers = np.fromiter(map(len, column), np.int64) if column.dtype == object else column
+        places.extend(np.ascontiguousarray(numbers).reshape(len(column), -1).view(np.uint8).T)
+    planes = np.empty((len(places), len(columns[0])), np.uint8)
+    _copy_in_steps(list(zip(planes, places)), planes.shape[1])
+    compressor, blocks = zstandard.ZstdCompressor(level=1), []
+    for start, stop in pairwise([*starts, len(columns[0])]):
+        own, texts = planes[:, start:stop], [b"".join(column[start:stop]) for column in strings]
+        parts = [b"%b\n%d\n" % (header, stop - start)]
+        if stop - start < _OWN_CODE_BYTES:
+            parts.append(compressor.compress(b"".join((own.tobytes(), *texts))))
+        else:
+            stream = compressor.compressobj(own.size + sum(map(len, texts)))
+            for plane in filter(len, (*own, *texts)):
+                parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.flush())
+        blocks.append(b"".join((*parts, mark)))
+    return blocks
+
+
+def _unpack(blocks: list[bytes]) -> list[np.ndarray]:
+    """The columns of all these blocks' records, end to end."""
+    headers, counts, bodies = zip(*(block.split(b"\n", 2) for block in blocks))
+    (header,) = set(headers)
+    types, bounds = json.loads(header), offsets_of(list(map(int, counts))).tolist()
+    columns = [
+        np.zeros((bounds[-1], *shape), np.int64 if np.dtype(name) == object else name)
+        for name, shape in types
+    ]
+    places = [plane for own in columns for plane in own.reshape(len(own), -1).view(np.uint8).T]
+    planes, texts = np.empty((len(places), bounds[-1]), np.uint8), []
+    decompressor = zstandard.ZstdDecompressor()
+    for body, (start, stop) in zip(bodies, pairwise(bounds)):
+        data, size = decompressor.decompress(memoryview(body)[:-1]), len(places) * (stop - start)
+        planes[:, start:stop] = np.frombuffer(data, np.uint8, size).reshape(len(places), -1)
+        texts.append(io.BytesIO(data[size:]))
+    _copy_in_steps([pair for pair in zip(places, planes) if pair[1].max()], bounds[-1])
+    for number, (name, _) in enumerate(types):
+        if np.dtype(name) == object:
+            lengths = np.split(columns[number], bounds[1:-1])
+            strings = (map(text.read, own.tolist()) for text, own in zip(texts, lengths))
+            columns[number] = np.fromiter(chain.from_iterable(strings), object, bounds[-1])
     return columns
+
+
+def _copy_in_steps(targets_and_sources: list[tuple[np.ndarray, np.ndarray]], count: int) -> None:
+    """Moves all bytes of some records while they are in the processor's cache."""
+    for first in range(0, count, _RECORDS_IN_CACHE):
+        step = slice(first, first + _RECORDS_IN_CACHE)
+        for target, source in targets_and_sources:
+            target[step] = source[step]

@@ -22,7 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import mix, positions_in, sums_by
+from tillcast.llm.arrays import (
+    hash_in_steps,
+    mix,
+    numbered,
+    positions_in,
+    runs,
+    stable_order,
+    sums_by,
+)
 from tillcast.llm.blocks import (
     BLOCKS,
     Inbox,
@@ -99,7 +107,7 @@ def score_texts(
     sweeps, weights, root = [], [], None
     for number in range(burn_in + samples):
         seat_pairs = partial(model.seat_pairs, number, root)
-        served = shards.apply([of_kind(pairs, "repeated"), *weights], seat_pairs)
+        served = shards.apply([of_kind(pairs, "involved", "repeated"), *weights], seat_pairs)
         seat_words = partial(model.seat_words, number, root)
         swept = store(shards.apply([of_kind(words, "words"), served], seat_words), "sweep")
         root = Root(*collect_totals(swept, *Root._fields))
@@ -143,7 +151,7 @@ class Layout:
             number = positions_in(self.frequent_pairs, tokens.pairs)
             rare, frequent = np.flatnonzero(number < 0), np.flatnonzero(number >= 0)
             # In this order a block's contexts compress to almost nothing.
-            rare = rare[np.argsort(tokens.contexts[rare])]
+            rare = rare[stable_order(tokens.contexts[rare].astype(np.uint32))]
             doc_ids = chunk["doc_id"].to_numpy()[tokens.rows[rare]]
             yield self._send("tokens", tokens, rare, trains[rare], doc_ids)
 
@@ -161,18 +169,22 @@ class Layout:
         *rare, doc_ids = inbox.pop("tokens", nothing)
         contexts, words, trained = map(np.concatenate, zip(rare, inbox.pop("counts", nothing)))
         del rare
-        ids = np.union1d(pa.array(contexts).unique(), pa.array(words).unique())
-        codes = positions_in(ids, contexts).astype(np.int64) * len(ids) + positions_in(ids, words)
+        ids, sides = numbered(np.concatenate((contexts, words)))
         del contexts, words
-        codes, pair_of = np.unique(codes, return_inverse=True)
-        context, word = (part.astype(np.int32) for part in np.divmod(codes, len(ids)))
-        counts, pair_of = sums_by(pair_of, trained, len(codes)), pair_of[: len(doc_ids)]
+        sides = sides.reshape(2, -1)
+        order = stable_order(sides[0].astype(np.int64) * len(ids) + sides[1])
+        sides = sides.take(order, axis=1)
+        starts, _ = runs(*sides)
+        context, word = sides = sides.take(starts, axis=1)
+        counts, is_posted = np.add.reduceat(trained[order], starts), order < len(doc_ids)
 
         send, once, repeated = self.shards.send, counts == 1, counts > 1
-        postings = np.bincount(pair_of, minlength=len(codes))
+        postings = np.add.reduceat(is_posted, starts, dtype=np.int32)
         yield send("pairs", shard, context, word, counts, postings)
-        yield send("postings", shard, doc_ids[np.argsort(pair_of)])
-        yield send("repeated", shard, ids[context[repeated]], ids[word[repeated]], counts[repeated])
+        yield send("postings", shard, doc_ids[order[is_posted]])
+        involved, places = numbered(sides[:, repeated].ravel())
+        yield send("involved", shard, ids[involved])
+        yield send("repeated", shard, *places.reshape(2, -1), counts[repeated])
         tallies = [sums_by(side, n, len(ids)) for n in (counts, once) for side in (context, word)]
         senders = np.full(len(ids), shard, np.int32)
         yield send("uses", self.shards.of(ids), ids, senders, np.column_stack(tallies))
@@ -184,7 +196,7 @@ class Layout:
         A pair that occurs once has one table in every seating, so the sweeps leave it out.
         """
         used, _, tallies = inbox["uses"]
-        ids, word_of = np.unique(used, return_inverse=True)
+        ids, word_of = numbered(used)
         customers, counts, *lone = (sums_by(word_of, tally, len(ids)) for tally in tallies.T)
         yield self.shards.send("words", shard, ids, customers, counts, *lone)
         yield add_to_totals(tokens=counts.sum(), distinct=(counts > 0).sum())
@@ -221,13 +233,12 @@ class Franchise:
 
     def seat_pairs(self, sweep: int, root: Root | None, shard: int, inbox: Inbox):
         """Draw the tables of this shard's pairs. The first sweep starts from a power law."""
-        contexts, words, counts = inbox["repeated"]
-        ids, sides = np.unique(np.stack((contexts, words)), return_inverse=True)
+        (ids,), (*sides, counts) = inbox["involved"], inbox["repeated"]
         if root is None:
             tables = np.rint(counts**self.discount).astype(np.int64)
         else:
             sent, weights = inbox["weights"]
-            as_restaurant, as_dish = weights[np.argsort(sent)].astype(np.float64).T
+            as_restaurant, as_dish = weights.take(np.argsort(sent), axis=0).astype(np.float64).T
             parent = as_dish / (root.mass + self._unseen_mass(root.tables))
             weights = as_restaurant[sides[0]] * parent[sides[1]]
             tables = draw_tables(counts, weights, self.discount, self._rng(sweep, shard, 0))
@@ -260,7 +271,7 @@ class Franchise:
         as_restaurant = restaurant_weights(tables, self.discount, self.strength, rng)
 
         weights = np.column_stack((as_restaurant, as_dish)).astype(np.float32)
-        yield self.shards.send("weights", senders, served, weights[word_of])
+        yield self.shards.send("weights", senders, served, weights.take(word_of, axis=0))
         seating = np.column_stack((tables, guests, root_tables))
         yield self.shards.send("seated", shard, np.full(len(ids), sweep, np.int32), seating)
         yield add_to_totals(**Root(guests.sum(), root_tables.sum(), mass.sum())._asdict())
@@ -269,16 +280,16 @@ class Franchise:
         """Tell every shard the counts and the sampled seatings of the words that it uses."""
         ids, customers, counts, *_ = inbox["words"]
         sweep, seating = inbox["seated"]
-        seatings = seating[np.argsort(sweep, kind="stable")].reshape(-1, len(ids), 3)
+        seatings = seating.take(stable_order(sweep), axis=0).reshape(-1, len(ids), 3)
         used, senders, _ = inbox["uses"]
-        word_of = np.searchsorted(ids, used)
-        facts = customers[word_of], counts[word_of], seatings.transpose(1, 0, 2)[word_of]
+        word_of = positions_in(ids, used)
+        facts = customers[word_of], counts[word_of], seatings.swapaxes(0, 1).take(word_of, axis=0)
         yield self.shards.send("facts", senders, used, *facts)
 
     def predict(self, shard: int, inbox: Inbox):
         """Average each pair's probability over the samples, and sum the logarithms by document."""
         order = np.argsort(inbox["facts"][0])
-        ids, customers, counts, seatings = (column[order] for column in inbox.pop("facts"))
+        ids, customers, counts, seatings = (own.take(order, axis=0) for own in inbox.pop("facts"))
         context, word, pair_counts, uses = inbox.pop("pairs")
         tables = np.minimum(pair_counts, 1.0)
         if "tables" in inbox:
@@ -298,7 +309,7 @@ class Franchise:
         keys = _pair_keys(ids[context[frequent]], ids[word[frequent]])
         yield self.shards.send("frequent", shard, keys, *(value[frequent] for value in values))
         if "postings" in inbox:
-            doc_ids, doc_of = np.unique(inbox["postings"][0], return_inverse=True)
+            doc_ids, doc_of = numbered(inbox["postings"][0])
             sums = (np.bincount(doc_of, np.repeat(value, uses)) for value in values)
             yield self.shards.send("sums", self.shards.of(doc_ids), doc_ids, *sums)
 
@@ -333,7 +344,7 @@ def _tokenize(texts: pa.Array, frequent_words: np.ndarray) -> Tokens:
 
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(contexts) + words
+    return hash_in_steps(len(words), lambda step: mix(contexts[step]) + words[step])
 
 
 def _estimate_discount(counted: DataFrame) -> float:
@@ -357,7 +368,7 @@ def _sum_by_document(
 
     def add_shards(_: int, inbox: Inbox):
         sent, *parts = inbox["sums"]
-        doc_ids, doc_of = np.unique(sent, return_inverse=True)
+        doc_ids, doc_of = numbered(sent)
         sums = (np.bincount(doc_of, part) for part in parts)
         yield pa.record_batch([doc_ids, *sums], ["doc_id", *_SUMS])
 

@@ -7,10 +7,12 @@ proportional to ``weight ** t * S(c, t)``, where S is the generalised Stirling n
 over all such seatings (Teh 2006). So one step reseats every customer of any number of restaurants.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 _TABULATED_CUSTOMERS = 256
-_CELLS_PER_STEP = 1 << 20
+_CELLS_PER_STEP = 1 << 16
 _BISECTIONS = 40
 
 
@@ -28,17 +30,22 @@ def draw_tables(
     tables = np.minimum(customers, 1).astype(np.int64)
     log_weights = np.log(np.maximum(weights, 1e-300))
     stirling = log_stirling(min(_TABULATED_CUSTOMERS, customers.max(initial=1)), discount)
+    by_tables = stirling.T.copy()
     size_class = np.ceil(np.log2(np.maximum(customers, 1))).astype(np.int64)
     crowded = customers > _TABULATED_CUSTOMERS
     for power in np.unique(size_class[(customers > 1) & ~crowded]):
         dishes = np.flatnonzero((size_class == power) & ~crowded)
         width = customers[dishes].max()
         for some in np.array_split(dishes, 1 + len(dishes) * width // _CELLS_PER_STEP):
-            logits = stirling[customers[some], 1 : width + 1]
-            logits += log_weights[some, None] * np.arange(1, width + 1)
-            cumulative = np.exp(logits - logits.max(axis=1, keepdims=True)).cumsum(axis=1)
-            drawn = rng.random((len(some), 1)) * cumulative[:, -1:]
-            tables[some] = 1 + (cumulative < drawn).sum(axis=1)
+            # One column per dish, so that each operation runs along the many dishes.
+            logits = by_tables[1 : width + 1].take(customers[some], axis=1)
+            logits += np.arange(1.0, width + 1)[:, None] * log_weights[some]
+            logits -= logits.max(axis=0)
+            cumulative = np.exp(logits, out=logits)
+            for fewer, more in pairwise(cumulative):
+                more += fewer
+            drawn = rng.random(len(some)) * cumulative[-1]
+            tables[some] = 1 + (cumulative < drawn).sum(axis=0)
     tables[crowded] = _draw_for_crowds(customers[crowded], log_weights[crowded], discount, rng)
     return tables
 
