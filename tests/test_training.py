@@ -1,6 +1,7 @@
 """The network's arithmetic, and its training on Spark."""
 
 import statistics
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -47,6 +48,19 @@ def test_the_gradient_matches_finite_differences():
         assert 2 * gradient @ nudge == pytest.approx(change, rel=1e-5), name
 
 
+def test_a_batch_works_within_its_trace_and_leaves_nothing_for_the_next():
+    weights = random_weights(4).astype(np.float32)
+    first, second = np.random.default_rng(0).normal(size=(2, 64, 14)).astype(np.float32)
+    trace = network.blank_trace(first)
+    _, fresh = network.loss_and_gradient(weights, second, second[:, 0], trace)
+    network.loss_and_gradient(weights, first, first[:, 0], trace)
+    tracemalloc.start()
+    _, again = network.loss_and_gradient(weights, second, second[:, 0], trace)
+    _, allocated = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(fresh, again) and allocated < 2 * weights.nbytes
+
+
 def test_the_first_adam_step_moves_each_weight_by_the_learning_rate():
     start = State.starting_from(random_weights(4))
     examples = np.random.default_rng(0).normal(size=(64, 15)).astype(np.float32)
