@@ -2,6 +2,7 @@
 
 import statistics
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from tillcast.operators.skew import HotGroups
 from tillcast.plans.training_runs import continue_training
 from tillcast.queries import learning
 from tillcast.queries.inputs import pooled_training_set
+from tillcast.session import full_waves
 from tillcast.sources.versions import Versions
 
 
@@ -166,3 +168,10 @@ def test_the_full_refresh_beats_repeating_the_last_value(spark, medium_data):
     histories = map(slow.units_of, expected.values())
     naive = sum(slow.errors([units[-15]] * 14, units[-14:])[0] for units in histories)
     assert sum(row["mae"] for row in published) < naive
+
+
+@pytest.mark.parametrize("partitions, tasks", [(5, 12), (32, 24), (200, 192)])
+def test_training_tasks_fill_every_wave_of_a_cluster(partitions, tasks):
+    cluster = Mock(sparkContext=Mock(master="yarn", defaultParallelism=12))
+    cluster.conf.get.return_value = str(partitions)
+    assert full_waves(cluster) == tasks
