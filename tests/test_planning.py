@@ -13,7 +13,7 @@ from tillcast import frames
 from tillcast.models.chat import ChatEndpoint, configured_endpoint
 from tillcast.operators import planning
 from tillcast.operators.mentions import at_anchors, question_sku_mentions
-from tillcast.operators.questions import answer_questions, classify_questions
+from tillcast.operators.questions import answer_questions, classify_questions, possible_answers
 from tillcast.queries import planning as reports
 from tillcast.queries import planning_sql
 
@@ -160,3 +160,10 @@ def test_the_endpoint_speaks_chat_completions(spark, monkeypatch):
     assert [m["content"] for m in json.loads(sent[0].data)["messages"]] == ["facts", "question"]
     assert sent[0].get_header("Authorization") == "Bearer made-up"
     assert configured_endpoint(spark) is None
+
+
+def test_every_retailer_gets_its_own_accuracy_answer(spark, run):
+    figures = run.drop("run_date").selectExpr("*", "explode(array(7, 8)) AS retailer_id")
+    figures = figures.withColumn("mae", F.col("retailer_id") / 2)
+    answers = possible_answers(figures, scope=["retailer_id"]).where("intent = 'accuracy'")
+    assert sorted(answers.select("retailer_id", "figure").collect()) == [(7, 3.5), (8, 4.0)]
