@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import by
 from tests.llm.corpora import ODD_TEXTS, documents, invent_words, prose, read_column, with_oddities
-from tillcast.llm import queries
+from tillcast.llm import decontamination, queries
 from tillcast.llm.corpus import load_table
 from tillcast.llm.decontamination import Criteria, Pattern, find_contamination
 from tillcast.llm.latent_space import cut_passages, inverse_frequencies, randomized_svd
@@ -122,3 +122,26 @@ def test_odd_rows_on_both_sides_and_a_benchmark_in_blocks(spark):
     without_items = find_contamination(docs, benchmark.limit(0))
     assert without_items.where("NOT contaminated").count() == len(texts)
     assert find_contamination(docs.limit(0), benchmark.limit(0)).count() == 0
+
+
+def test_the_space_is_fitted_on_every_document_and_item(spark, monkeypatch):
+    fitted = []
+
+    def counting(texts, *settings):
+        fitted.append(texts.count())
+        return randomized_svd(texts, *settings)
+
+    monkeypatch.setattr(decontamination, "randomized_svd", counting)
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    find_contamination(docs, spark.createDataFrame([(7, prose(20, 1), None)], BENCHMARK))
+    assert fitted == [3_001]
+
+
+def test_passage_vectors_are_summed_by_term_as_by_a_dense_product():
+    passages = cut_passages(pa.array(["again " * 3_000, None, prose(900, 1), "one"]), 64)
+    rows, terms, counts = passages.term_counts()
+    matrix, totals = np.zeros((len(passages.rows), 64)), np.zeros((64, 3))
+    matrix[rows, terms] = counts * (terms > 0)
+    vectors = np.random.default_rng(0).normal(size=(len(matrix), 3))
+    passages.add_to_terms(vectors, totals)
+    assert totals == pytest.approx(matrix.T @ vectors)

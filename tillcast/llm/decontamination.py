@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import measure_bytes
-from tillcast.llm.corpus import distinct_documents, map_texts, sample_share, store, store_result
+from tillcast.llm.corpus import distinct_documents, map_texts, store, store_result
 from tillcast.llm.latent_space import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -33,7 +33,7 @@ _LEAKS = (
     "leaks array<struct<item_id: long, overlap: double, answer_found: boolean, cosine: double, "
     "first_word: long, stop_word: long>>"
 )
-_FIT_DOCS_PER_TASK = 500
+_LEAST_FIT_BYTES, _MOST_FIT_BYTES = 8 << 20, 128 << 20
 _COSINES_PER_STEP = 1 << 19
 _STRETCH = 1.5
 _LEAST_ANSWER_WORDS = 3
@@ -74,7 +74,6 @@ def find_contamination(
     rank: int = 128,
     n_terms: int = 1 << 14,
     power_iterations: int = 1,
-    max_fit_docs: int = 1_000,
     block_bytes: int = 4 << 20,
     seed: int = SEED,
 ) -> DataFrame:
@@ -84,9 +83,9 @@ def find_contamination(
     to end in its answer, its last quarter. Items without an id or words match nothing, equal items
     are each reported, and a null or empty document is clean. Case and punctuation are ignored.
 
-    Term frequencies come from all documents. The space is fitted on the whole benchmark and about
-    ``max_fit_docs`` documents, with equal weight for both. The benchmark then meets all documents
-    in blocks of about ``block_bytes``, one pass for each.
+    Term frequencies come from all documents. The space is fitted on the whole benchmark and all
+    documents, with equal weight for both. The benchmark then meets the documents in blocks of
+    about ``block_bytes``, one pass for each.
     """
     texts = distinct_documents(docs)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -94,11 +93,7 @@ def find_contamination(
     items = store(benchmark.select(*columns).dropna(subset="item_id").distinct(), "benchmark")
 
     idf = inverse_frequencies(texts, n_terms)
-    sample = sample_share(texts, min(1.0, max_fit_docs / max(texts.count(), 1)))
-    # Every task returns a matrix of terms by rank, so it should have enough text to be worth that.
-    fit_tasks = 1 + max_fit_docs // _FIT_DOCS_PER_TASK
-    sample = store(sample.repartition(fit_tasks, "doc_id"), "fit-sample")
-    fitted = _weighted(items).unionByName(_weighted(sample))
+    fitted = _weighted(items).unionByName(_weighted(texts))
     space = randomized_svd(fitted, idf, rank, power_iterations, seed)
 
     blocks, found = max(1, math.ceil(measure_bytes(items) / block_bytes)), []
@@ -112,10 +107,14 @@ def find_contamination(
     return store_result(merged.select("doc_id", contaminated, "leaks"), "contamination")
 
 
-def _weighted(stored: DataFrame) -> DataFrame:
+def _weighted(rows: DataFrame) -> DataFrame:
     """The texts, each with a ``weight`` that gives the table the same say whatever its size."""
-    texts = stored.select("text")
-    return texts.withColumn("weight", F.lit(1e6 / max(measure_bytes(texts), 1)))
+    texts, cores = rows.select("text"), rows.sparkSession.sparkContext.defaultParallelism
+    size = max(measure_bytes(texts), 1)
+    # Every task returns a matrix of terms by rank, so it should have enough text to be worth that.
+    waves = math.ceil(size / _MOST_FIT_BYTES / cores)
+    tasks = min(math.ceil(size / _LEAST_FIT_BYTES), waves * cores)
+    return texts.withColumn("weight", F.lit(1e6 / size)).coalesce(tasks)
 
 
 @dataclass(frozen=True)

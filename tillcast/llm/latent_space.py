@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillcast.llm.arrays import offsets_of, ranges, runs
+from tillcast.llm.arrays import mix, offsets_of, ranges, runs, stable_order
 from tillcast.llm.blocks import sum_matrices
 from tillcast.llm.corpus import text_chunks
 from tillcast.llm.words import folded_words
@@ -18,6 +18,7 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 
 _OVERSAMPLING = 16
+_SKETCH_ENTRIES = 4
 _ROWS_PER_STEP = 512
 
 
@@ -53,6 +54,32 @@ class Passages(NamedTuple):
         squares = np.bincount(passages, (counts * idf[terms]) ** 2, len(self.rows))
         return np.sqrt(np.where(squares > 0, squares, 1.0)).astype(np.float32)
 
+    def add_to_terms(self, vectors: np.ndarray, totals: np.ndarray) -> None:
+        """Add each passage's vector to the row of ``totals`` of every word in it.
+
+        Terms that occur equally often are summed together, as one dense block.
+        """
+        by_stride = np.zeros((len(self.strides), vectors.shape[1]), vectors.dtype)
+        for start in range(0, len(vectors), _ROWS_PER_STEP):
+            step = slice(start, start + _ROWS_PER_STEP)
+            by_stride[self.first_stride[step] + 1] = vectors[step]
+            by_stride[self.first_stride[step]] += vectors[step]
+        strides = stable_order(self.strides.ravel()) // STRIDE
+        counts = np.bincount(self.strides.ravel())
+        starts, ones = offsets_of(counts), np.ones(_ROWS_PER_STEP, vectors.dtype)
+        counts[0] = 0
+        for count in np.unique(counts[counts > 0]).tolist():
+            alike, together = np.flatnonzero(counts == count), max(1, _ROWS_PER_STEP // count)
+            uses = strides[np.arange(count)[:, None] + starts[alike]]
+            sums = totals.take(alike, axis=0)
+            for first in range(0, len(alike), together):
+                some = slice(first, first + together)
+                own = sums[some].reshape(-1)
+                for done in range(0, count, _ROWS_PER_STEP):
+                    block = by_stride.take(uses[done : done + _ROWS_PER_STEP, some], axis=0)
+                    own += ones[: len(block)].dot(block.reshape(len(block), -1))
+            totals[alike] = sums
+
 
 def cut_passages(texts: pa.Array, n_terms: int) -> Passages:
     words = folded_words(texts)
@@ -82,13 +109,16 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's TF-IDF vector, scaled to unit length beforehand."""
+        return self.coordinates(passages) / passages.norms(self.idf)[:, None]
+
+    def coordinates(self, passages: Passages) -> np.ndarray:
         sums = np.zeros((len(passages.strides), self.term_vectors.shape[1]), np.float32)
-        for start in range(0, len(sums), _ROWS_PER_STEP):
-            step = slice(start, start + _ROWS_PER_STEP)
-            for terms in passages.strides[step].T:
-                sums[step] += self.term_vectors.take(terms, axis=0)
-        whole = sums[passages.first_stride] + sums[passages.first_stride + 1]
-        return whole / passages.norms(self.idf)[:, None]
+        ones, together = np.ones(STRIDE, np.float32), _ROWS_PER_STEP // STRIDE
+        for start in range(0, len(sums), together):
+            block = self.term_vectors.take(passages.strides[start : start + together + 1].T, axis=0)
+            halves = ones.dot(block.reshape(STRIDE, -1)).reshape(block.shape[1:])
+            np.add(halves[:-1], halves[1:], out=sums[start : start + len(halves) - 1])
+        return sums.take(passages.first_stride, axis=0)
 
 
 def inverse_frequencies(texts: DataFrame, n_terms: int) -> np.ndarray:
@@ -109,34 +139,63 @@ def randomized_svd(
 ) -> LatentSpace:
     """The leading right singular vectors of the passages of ``texts``, which have a ``weight``.
 
-    Subspace iteration from a random start (Halko, Martinsson and Tropp 2011). Each pass multiplies
-    the basis by the passages' Gram matrix, partition by partition, so no matrix grows with them.
+    Subspace iteration from random sums of all passages (Halko, Martinsson and Tropp 2011). Each
+    power iteration, of which there is at least one, multiplies the basis by the passages' Gram
+    matrix, partition by partition, so no matrix grows with them. The last product also ranks the
+    directions, by the Nyström method.
     """
-    basis = np.random.default_rng(seed).normal(size=(len(idf), rank + _OVERSAMPLING))
-    for _ in range(power_iterations + 1):
-        basis = _orthonormal(_times_gram(texts, LatentSpace.spanned_by(idf, basis)))
-    reduced = basis.T @ _times_gram(texts, LatentSpace.spanned_by(idf, basis))
-    leading = np.linalg.eigh((reduced + reduced.T) / 2).eigenvectors[:, ::-1][:, :rank]
-    return LatentSpace.spanned_by(idf, basis @ leading)
+    product = _random_sums(texts, idf, rank + _OVERSAMPLING, seed).astype(np.float64)
+    for _ in range(max(1, power_iterations)):
+        basis = product @ _whitening(product.T @ product)
+        product = _times_gram(texts, LatentSpace.spanned_by(idf, basis)).astype(np.float64)
+    factor = product @ _whitening(basis.T @ product)
+    return LatentSpace.spanned_by(idf, factor @ _whitening(factor.T @ factor)[:, :rank])
+
+
+def _random_sums(texts: DataFrame, idf: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """A sparse sketch: each passage is added to a few columns, as a hash of its terms decides."""
+
+    def sketch(batches) -> Iterator[np.ndarray]:
+        totals = np.zeros((len(idf), width), np.float32)
+        for chunk in text_chunks(batches):
+            passages = cut_passages(chunk["text"], len(idf))
+            rows, terms, counts = passages.term_counts()
+            (starts, sizes), entries = runs(rows), counts.astype(np.float32) * idf.take(terms)
+            squares = np.add.reduceat(entries**2, starts).clip(min=1e-30)
+            scale = np.sqrt(chunk["weight"].to_numpy()[passages.rows] / squares)
+            lots = mix(np.add.reduceat(mix(np.arange(len(idf)) + seed).take(terms), starts))
+            cells = terms.astype(np.intp) * width
+            for _ in range(_SKETCH_ENTRIES):
+                lots = mix(lots)
+                columns = np.repeat((lots % width).astype(np.intp), sizes)
+                factors = (scale * lots.view(np.int64) / 2**63).astype(np.float32)
+                np.add.at(totals.ravel(), cells + columns, entries * np.repeat(factors, sizes))
+        if totals.any():
+            yield totals
+
+    return sum_matrices(texts, sketch, (len(idf), width), np.float32)
 
 
 def _times_gram(texts: DataFrame, space: LatentSpace) -> np.ndarray:
     def multiply(batches) -> Iterator[np.ndarray]:
+        totals = np.zeros_like(space.term_vectors)
         for chunk in text_chunks(batches):
             passages = space.cut(chunk["text"])
-            scale = chunk["weight"].to_numpy()[passages.rows] / passages.norms(space.idf)
-            rows, terms, counts = passages.term_counts()
-            entries = counts * space.idf[terms] * scale[rows]
-            rows, terms = rows.astype(np.intp), terms.astype(np.intp)
-            axes = np.ascontiguousarray(space.project(passages).T)
-            yield np.stack([np.bincount(terms, entries * a[rows], len(space.idf)) for a in axes])
+            scale = chunk["weight"].to_numpy()[passages.rows] / passages.norms(space.idf) ** 2
+            vectors = space.coordinates(passages)
+            vectors *= scale.astype(np.float32)[:, None]
+            passages.add_to_terms(vectors, totals)
+        if totals.any():
+            yield totals * space.idf[:, None]
+
+    return sum_matrices(texts, multiply, space.term_vectors.shape, np.float32)
 
-    return sum_matrices(texts, multiply, space.term_vectors.T.shape, np.float32).T
 
+def _whitening(square: np.ndarray) -> np.ndarray:
+    """The eigenvectors of a symmetric matrix, largest first, each over the root of its eigenvalue.
 
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """A basis of the columns' span. Where they have fewer dimensions, the rest of it is zero."""
-    columns = columns.astype(np.float64)
-    energy, axes = np.linalg.eigh(columns.T @ columns)
+    Beyond the rank of the matrix they are zero.
+    """
+    energy, axes = np.linalg.eigh((square + square.T) / 2)
     is_real = energy > 1e-11 * energy.max()
-    return columns @ (axes * is_real / np.sqrt(np.where(is_real, energy, 1.0)))
+    return (axes * is_real / np.sqrt(np.where(is_real, energy, 1.0)))[:, ::-1].copy()
