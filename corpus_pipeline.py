@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder ``sf_dir`` holds the ``documents``,
 their ``labels`` and the ``benchmark``. All but the last return the columns of ``documents``, and
 ignore any others. A row without an id is dropped, rows that share an id count as one, other nulls
-stay as they are, and an empty table stays empty.
+stay as they are, and an empty table stays empty. The stages lower the session's Arrow batch size,
+which must still hold when their results are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tillcast.llm.corpus import (
     DOCUMENT_COLUMNS,
     distinct_documents,
     join_by_document,
+    limit_arrow_batches,
     load_table,
     store,
     store_result,
@@ -29,6 +31,7 @@ from tillcast.sources.scratch import scratch_scope
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Empty texts stay."""
+    limit_arrow_batches(spark)
     labels = load_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = fit_toxicity(load_table(spark, sf_dir, "documents"), labels)
     scored = score_toxicity(docs, model, carry=DOCUMENT_COLUMNS)
@@ -37,11 +40,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of every class of near copies. Null and empty texts are one class."""
+    limit_arrow_batches(spark)
     return _without(docs, near_duplicate_classes(docs).where("is_duplicate"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has. A document that loses all its words goes."""
+    limit_arrow_batches(spark)
     cleaned = remove_repeats(docs, carry=DOCUMENT_COLUMNS)
     left = cleaned.where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -50,12 +55,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or reworded."""
+    limit_arrow_batches(spark)
     found = find_contamination(docs, load_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
+    limit_arrow_batches(spark)
     return pack_pieces(tokenize_pieces(docs, default_tokenizer_file()))
 
 

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -8,6 +9,7 @@ import corpus_pipeline
 from tests.llm.corpora import documents, edited, invent_words, prose, with_oddities, write_corpus
 from tillcast.llm.__main__ import main
 from tillcast.llm.corpus import load_table, store
+from tillcast.llm.latent_space import randomized_svd
 from tillcast.llm.queries import default_tokenizer_file
 
 CLEAN = {n: prose(200, n) for n in range(120)}
@@ -63,6 +65,19 @@ def test_toxicity_is_learnt_from_the_folder_whatever_the_stage_is_given(spark, p
     assert [row.doc_id for row in kept.collect()] == [200]
 
 
+def test_decontamination_learns_from_all_that_the_stage_is_given(spark, planted, monkeypatch):
+    fitted = []
+
+    def counting(texts, *settings):
+        fitted.append(texts.count())
+        return randomized_svd(texts, *settings)
+
+    monkeypatch.setattr("tillcast.llm.decontamination.randomized_svd", counting)
+    docs = documents(spark, [*(f"word{n}" for n in range(2_500)), ITEM])
+    assert corpus_pipeline.drop_contaminated(spark, docs, planted).count() == 2_500
+    assert fitted == [2_502]
+
+
 def test_the_command_line_writes_a_report(spark, planted, tmp_path):
     main(["license_scan", planted, "--output", str(tmp_path / "report")], spark)
     assert spark.read.parquet(str(tmp_path / "report")).count() == len(CLEAN | PLANTED)
@@ -71,3 +86,13 @@ def test_the_command_line_writes_a_report(spark, planted, tmp_path):
 def test_every_stage_takes_an_empty_table(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), planted).count() == 0
+
+
+def test_after_a_stage_texts_reach_python_in_small_batches(spark, planted):
+    def sizes(batches):
+        yield from (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    corpus_pipeline.pack_sequences(spark, documents(spark, ["a"]), planted)
+    texts = spark.range(0, 300, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    found = [size for (size,) in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 6 << 20
