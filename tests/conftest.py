@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Beyond this number Spark forgets skipped stages at once, which ``traffic`` asks about.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("tillcast-tests", **settings)
     session.sparkContext.setLogLevel("ERROR")
