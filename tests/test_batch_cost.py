@@ -67,3 +67,16 @@ def test_one_addition_reads_little_of_the_totals(spark, tmp_path, history, traff
     addition = spark.createDataFrame(additions.take(1), additions.schema)
     read, shuffled = traffic(lambda: add_to_totals(table, addition, "one", ["promo_flag"]))
     assert 0 < read < ROWS / 20 and shuffled < 200 and table.changes("one").first().line_count == 2
+
+
+def test_the_rows_of_a_change_are_computed_once(spark, tmp_path, history):
+    computed, table = spark.sparkContext.accumulator(0), sales.units_table(spark, str(tmp_path))
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = history.withColumn("stored_units", F.lit(0.0))
+    table.append(rows.mapInArrow(count, rows.schema))
+    assert computed.value == table.read().count() == ROWS

@@ -8,7 +8,7 @@ supersedes the old output without deleting anything. One job writes to a path at
 import math
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -214,9 +214,12 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, label: str) -> None:
         layout = self._layout(with_date=True)
-        if layout:
-            rows = rows.withColumns(layout).orderBy(*layout, *self.keys)
-        with self.versions.publishing(label) as folder:
+        with self.versions.publishing(label) as folder, ExitStack() as held:
+            if layout:
+                # A sort reads its input twice, first to choose its ranges.
+                rows = rows.withColumns(layout).persist()
+                held.callback(rows.unpersist)
+                rows = rows.orderBy(*layout, *self.keys)
             write_table(rows, folder, self.file_format, **(_SMALL_PAGES if layout else {}))
 
     def _layout(self, with_date: bool) -> dict[str, Column]:
