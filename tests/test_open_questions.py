@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows, by, rows_of, run_sql
 from tillcast import frames
 from tillcast.operators import planning
 from tillcast.operators.assistant import answer_open_questions
+from tillcast.operators.subjects import match_phrases
 from tillcast.queries import planning_sql, questions
 
 WORD = r"[\p{L}\p{M}\p{Nd}]"
@@ -180,3 +181,12 @@ def test_a_recorded_reply_counts_only_if_its_call_went_well(spark, medium_data):
         usable = bool(reply and calls[number]["model_error"] is None and row["run_date"])
         assert row["answer"]
         assert (row["answer"] == reply) == (row["answered_by"] == "model") == usable
+
+
+def test_phrases_that_begin_or_end_outside_the_catalogue_are_not_kept(spark, run):
+    words = "how much green tea will we sell next week".split()
+    asked = spark.createDataFrame(
+        [(1, run.first().run_date, words)], "question_id long, run_date date, words array<string>"
+    )
+    phrases, _ = match_phrases(asked, run)
+    assert sorted(row.subject for row in phrases.collect()) == ["green", "green tea", "tea"]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.frames import broadcast_if_small
-from tillcast.operators.skew import find_hot_groups
+from tillcast.operators.skew import find_hot_groups, possibly_among
 from tillcast.operators.subjects import answerable_questions
 from tillcast.session import task_count
 from tillcast.sources.scratch import materialize
@@ -19,7 +19,6 @@ from tillcast.sources.scratch import materialize
 # A name's anchor has the greatest of these widths that fits into it.
 _ANCHOR_WIDTHS = (12, 6, 3, 1)
 _ANCHOR_BYTES = 40
-_BITMAP_WORDS = 1 << 20
 
 _NAME_IN_RUN = ("run_date", "name")
 
@@ -39,11 +38,7 @@ def at_anchors(positions: DataFrame, anchors: DataFrame, anchor_count: int) -> D
     hinted = broadcast_if_small(anchors, anchor_count * _ANCHOR_BYTES)
     if hinted is not anchors:
         return positions.join(hinted, "anchor")
-    word = F.pmod(F.shiftright("anchor", 12), F.lit(_BITMAP_WORDS)).alias("word")
-    bits = F.expr("(1L << int(anchor & 63)) | (1L << int((anchor >> 6) & 63))")
-    bitmap = anchors.groupBy(word).agg(F.bit_or(bits).alias("bitmap"))
-    passed = positions.select("*", word).join(F.broadcast(bitmap), "word")
-    passed = passed.where(F.col("bitmap").bitwiseAND(bits) == bits).select(*positions.columns)
+    passed = possibly_among(positions, F.col("anchor"), anchors.select("anchor"))
     passed = materialize(passed, "text-positions")
     return find_hot_groups(passed, ["anchor"]).join(passed, anchors, ["question_id", "start"])
 
