@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from tillcast.operators import cleaning, ordering, skew
-from tillcast.queries import forecasts, planning, sales, series
+from tillcast.queries import forecasts, planning, questions, sales, series
 
 
 def executed_plan(result) -> str:
@@ -56,3 +56,7 @@ def test_a_query_samples_and_cleans_the_feed_once(spark, small_data, monkeypatch
     query(spark, small_data)
     assert sum("line_id" in call.args[0].columns for call in sample.call_args_list) == 1
     assert dedupe.call_count == 1
+
+
+def test_replayed_answers_do_not_carry_digest_lines_through_a_shuffle(spark, small_data):
+    assert "digest_lines" not in executed_plan(questions.replay_open_questions(spark, small_data))

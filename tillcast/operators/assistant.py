@@ -104,7 +104,10 @@ def _with_replies(grounded: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _describe_subjects(subjects: DataFrame) -> DataFrame:
-    """A question's length bounds its subjects, and each brings at most five lines."""
+    """A question's length bounds its subjects, and each brings at most five lines.
+
+    The names are gathered apart, so the lines are shuffled only for a reader of the excerpt.
+    """
     paragraph = F.format_string(
         f"Forecast for %s (SKUs: %d): %s units and %s in {HORIZON} days. Highest revenue:\n%s",
         _subject_name(),
@@ -115,7 +118,7 @@ def _describe_subjects(subjects: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("subject", paragraph.alias("paragraph"))))
     return subjects.groupBy("question_id").agg(
-        F.array_remove(in_order["subject"], EVERYTHING).alias("subjects"),
+        F.array_remove(F.sort_array(F.collect_list("subject")), EVERYTHING).alias("subjects"),
         F.array_join(in_order["paragraph"], "\n").alias("excerpt"),
     )
 
