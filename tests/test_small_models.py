@@ -11,8 +11,10 @@ from tests import brute_force as slow
 from tests.builders import frame, question, read_rows, series, weekly_pattern, write_tables
 from tests.comparing import assert_same_rows, by, rows_of
 from tillcast.models.clustering import cluster_profiles
+from tillcast.models.regressor import demand_examples, examples_from_sales
 from tillcast.operators.sketches import heavy_skus
 from tillcast.queries import learning, sales
+from tillcast.queries.inputs import daily_sales, raw_sales
 
 
 def test_the_linear_fit_is_the_least_squares_solution(spark, data_dir):
@@ -156,3 +158,10 @@ def test_heavy_skus_of_the_given_feed_are_those_of_an_exact_count(spark, medium_
             assert found[key].approx_rows == pytest.approx(count, abs=0.005 * total)
         else:
             assert count < 0.01 * total
+
+
+def test_more_sales_make_more_tasks_of_examples_rather_than_larger_ones(spark, data_dir):
+    lines = raw_sales(spark, data_dir)
+    examples = examples_from_sales(lines, lines_per_task=lines.count() // 20)
+    assert examples.rdd.getNumPartitions() >= 20
+    assert by("line_id", examples) == by("line_id", demand_examples(daily_sales(spark, data_dir)))

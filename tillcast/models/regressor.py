@@ -5,6 +5,8 @@ units are divided by the series' recent level, so one linear fit serves products
 volume, and weekday and promotion act as factors rather than as fixed amounts.
 """
 
+import math
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,10 +15,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.cleaning import clean_sales, store_ordering
 from tillcast.operators.features import with_mean_and_deviation
 from tillcast.operators.ordering import Lags
 from tillcast.operators.series import BY_STORE
 from tillcast.operators.summaries import is_promoted
+from tillcast.session import task_count
 from tillcast.settings import HOLDOUT, WEEK
 
 _LEVEL_ROWS = 4 * WEEK
@@ -30,6 +34,19 @@ _HASH_BUCKETS = 256
 _RIDGE_PENALTY = 1e-4
 
 
+def examples_from_sales(sales: DataFrame, lines_per_task: int = 250_000) -> DataFrame:
+    """The ``demand_examples`` of raw sales, in as many tasks as their number asks for.
+
+    A task sorts its rows three times, and so needs many times their shuffled size in memory.
+    """
+    ordering, needed = store_ordering(sales), math.ceil(sales.count() / lines_per_task)
+    if needed <= 1:
+        return demand_examples(clean_sales(sales, ordering))
+    tasks = max(needed, task_count(sales.sparkSession))
+    daily = clean_sales(sales, replace(ordering, tasks=tasks))
+    return demand_examples(daily.repartition(tasks, *BY_STORE.keys) if ordering.cuts else daily)
+
+
 def demand_examples(daily: DataFrame) -> DataFrame:
     """The rows with a week of earlier ones, with features that do not reveal their own units."""
     earlier = Lags("units_sold", WEEK)
