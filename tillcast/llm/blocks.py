@@ -78,7 +78,7 @@ class Shards:
             for batch in batches:
                 relayed = pc.ends_with(batch["block"], _UNDER_WAY)
                 under_way.append(batch.filter(relayed))
-                yield batch.filter(pc.invert(relayed))
+                yield pa.record_batch(batch.filter(pc.invert(relayed)).columns, list(_FIELDS))
             for kind, (shard, *columns) in _receive(under_way).items():
                 yield self._toward(span, kind, shard, columns)
 
