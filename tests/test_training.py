@@ -175,3 +175,18 @@ def test_training_tasks_fill_every_wave_of_a_cluster(partitions, tasks):
     cluster = Mock(sparkContext=Mock(master="yarn", defaultParallelism=12))
     cluster.conf.get.return_value = str(partitions)
     assert full_waves(cluster) == tasks
+
+
+def test_windows_of_a_known_number_are_cut_once_and_train_the_same_network(spark, sales):
+    cut = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            cut.add(len(batch))
+            yield batch
+
+    known = split_windows(*ordered_series(sales), mode="none", strict_holdout=True)
+    windows, number = known.split.mapInArrow(count, known.split.schema), known.sizes.first()[0]
+    direct = training.fit_forecaster(windows, 3, train_windows=number)
+    assert cut.value == number == 6 * (80 - 14 - 14)
+    assert np.array_equal(direct.weights, training.fit_forecaster(known.stored().split, 3).weights)
