@@ -190,3 +190,25 @@ def test_windows_of_a_known_number_are_cut_once_and_train_the_same_network(spark
     direct = training.fit_forecaster(windows, 3, train_windows=number)
     assert cut.value == number == 6 * (80 - 14 - 14)
     assert np.array_equal(direct.weights, training.fit_forecaster(known.stored().split, 3).weights)
+
+
+def test_one_step_errors_are_summed_where_the_windows_are_scored(spark, sales):
+    split = split_windows(*ordered_series(sales)).stored().split
+    weights = {epoch: random_weights(epoch) for epoch in (1, 2)}
+    errors = one_step_errors(
+        split.where("NOT is_train"), {epoch: Network(own) for epoch, own in weights.items()}
+    )
+    tested, found = split.where("NOT is_train").select("x", "y").collect(), by("epoch", errors)
+    for epoch, own in weights.items():
+        misses = np.array([slow.network(network.tensors(own), x) - y for x, y in tested])
+        expected = {
+            "epoch": epoch,
+            "test_mse": np.mean(misses**2),
+            "test_mae": np.mean(abs(misses)),
+            "zero_mse": np.mean([y**2 for _, y in tested]),
+            "last_value_mse": np.mean([(y - x[-1]) ** 2 for x, y in tested]),
+        }
+        assert found[epoch].pop("train_mse") is None
+        assert found[epoch] == pytest.approx(expected, rel=1e-9)
+    plan = errors._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "RoundRobinPartitioning" not in plan
