@@ -80,3 +80,34 @@ def test_the_rows_of_a_change_are_computed_once(spark, tmp_path, history):
     rows = history.withColumn("stored_units", F.lit(0.0))
     table.append(rows.mapInArrow(count, rows.schema))
     assert computed.value == table.read().count() == ROWS
+
+
+def test_a_large_batch_is_shuffled_once_to_be_stored_and_once_to_be_summarized(
+    spark, tmp_path, history, traffic
+):
+    clean = sales.units_table(spark, str(tmp_path))
+    states = sales.series_states_table(spark, str(tmp_path))
+    lines = history.withColumns(
+        {
+            "sku_id": F.expr("string(line_id % 500)"),
+            "sale_date": F.expr(f"date_add(DATE '{START}', int(line_id div 500))"),
+        }
+    )
+    sales.absorb(lines.where("line_id < 50000"), clean, "first")
+    states.upsert(series_state.advance(states, clean, "first"), "first")
+
+    batch = lines.where("line_id >= 49000 AND sku_id != '7'")
+    _, storing = traffic(lambda: sales.absorb(batch, clean, "second"))
+    advanced = series_state.advance(states, clean, "second")
+    _, summarizing = traffic(lambda: states.upsert(advanced, "second"))
+    assert max(storing, summarizing) < 1.1 * batch.count()
+    assert clean.read().count() == ROWS - 300
+    changed = states.changes("second").groupBy("row_count", F.size("recent")).count()
+    assert changed.collect() == [(400, 14, 499)]
+
+
+def test_a_batch_without_any_date_changes_nothing(spark, tmp_path):
+    clean, line = sales.units_table(spark, str(tmp_path)), one_line(spark, "17")
+    sales.absorb(line, clean, "dated")
+    sales.absorb(line.withColumn("sale_date", F.lit(None).cast("date")), clean, "undated")
+    assert clean.changes("undated").isEmpty() and clean.read().count() == 1

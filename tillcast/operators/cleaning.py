@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import is_finite
@@ -57,15 +57,29 @@ def merge_lines(stored: DataFrame, lines: DataFrame, ordering: Ordering) -> Data
     Per key this is the newest stored row, unless a line with a lower id has come. Such a line
     has no ``_version``. ``stored_units`` are the units that its key held so far, if any.
     """
-    arrived = _collapse_copies(filter_valid(lines), ordering, "line_id")
-    stored_line = F.when(F.isnotnull("_version"), F.col("line_id"))
     return ordering.first_of_ties(
-        arrived.unionByName(stored, allowMissingColumns=True),
-        tiebreak=["line_id", F.desc_nulls_last("_version")],
-        over_ties={"stored_units": F.min_by("units_sold", stored_line)},
+        rival_lines(stored, lines, ordering),
+        tiebreak=_precedence(),
+        over_ties={"stored_units": _stored_units()},
     )
 
 
+def rival_lines(stored: DataFrame, lines: DataFrame, ordering: Ordering) -> DataFrame:
+    """The ``stored`` rows together with the usable ``lines`` that may take their keys."""
+    arrived = _collapse_copies(filter_valid(lines), ordering, "line_id")
+    return arrived.unionByName(stored, allowMissingColumns=True)
+
+
+def winning_lines(rivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of ``rival_lines``, the new ones that ``merge_lines`` keeps, in one sort by ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy(*_precedence())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = rivals.withColumns(
+        {"_rank": F.row_number().over(in_order), "stored_units": _stored_units().over(whole)}
+    )
+    return judged.where("_rank = 1 AND _version IS NULL").drop("_rank")
+
+
 def sum_sales(sales: DataFrame) -> DataFrame:
     """Like ``clean_sales``, for feeds of single transactions: a key's lines are added up.
 
@@ -116,6 +130,14 @@ def dropped_lines(sales: DataFrame) -> DataFrame:
     return per_line.agg(F.sum("deliveries").alias("deliveries")).select(*repeated.columns)
 
 
+def _precedence() -> list[Column]:
+    return [F.col("line_id"), F.desc_nulls_last("_version")]
+
+
+def _stored_units() -> Column:
+    return F.min_by("units_sold", F.when(F.isnotnull("_version"), F.col("line_id")))
+
+
 def _collapse_copies(sales: DataFrame, ordering: Ordering, order_by: str) -> DataFrame:
     """Where one key has more lines than a task should get, aggregate them before any shuffle."""
     crowded = ordering.crowded_places

@@ -7,7 +7,7 @@ supersedes the old output without deleting anything. One job writes to a path at
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.frames import broadcast_if_small, join_on, measure_bytes, row_bytes
+from tillcast.operators.skew import possibly_among
 from tillcast.sources.files import hadoop_path, read_table, write_table
 
 _MARKER = "_PUBLISHED"
@@ -28,6 +29,7 @@ _MERGED = "merged-from-"
 
 MIN_CHANGES_TO_COMPACT = 8
 BUCKETS = 4_096
+SMALL_BATCH_ROWS = 100_000
 # Parquet skips files, row groups and pages by their ranges, so small pages make for small reads.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
@@ -153,18 +155,60 @@ class KeyedTable:
         size, *ranges = touched.agg(F.sum(row_bytes(touched)), *sets).first()
         if not size:
             return read(F.lit(False))
-        listed = (", ".join(map(_literal, own)) for own in ranges)
-        tests = (f"{name} IN ({values})" for name, values in zip(layout, listed))
-        nearby = read(F.expr(" AND ".join(["true", *tests])))
+        nearby = read(_within(layout, ranges))
         return join_on(nearby, broadcast_if_small(touched, size), on, "left_semi", null_safe=on)
 
+    def around(self, batch: DataFrame, on: Sequence[str], history: bool = False) -> DataFrame:
+        """All rows of ``touched_by`` and possibly others, found without shuffling the batch.
+
+        It suits a step that groups them with the batch anyway, and can drop the others there.
+        """
+        read = self.history if history else self.read
+        if self.versions.find() is None:
+            return read()
+        layout = self._layout(self.dated_by in on)
+        count, *ranges = batch.agg(F.count("*"), *map(F.collect_set, layout.values())).first()
+        nearby = read(_within(layout, ranges))
+        if count > SMALL_BATCH_ROWS:
+            if self.dated_by not in on:
+                return nearby
+            # Keys of days that are not stored yet would only fill up the Bloom filter.
+            stored_days = F.broadcast(nearby.select(self.dated_by).distinct())
+            batch = batch.join(stored_days, self.dated_by, "left_semi")
+        return possibly_among(nearby, F.xxhash64(*on), batch.select(F.xxhash64(*on)))
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows`` out as a bucketed table stores them, which scans them twice.
+
+        A window partitioned by ``range_keys`` shares this shuffle, and so does a ``ranged`` upsert.
+        """
+        rows = rows.withColumns(self._layout(with_date=True))
+        day = F.unix_date(self.dated_by) if self.dated_by else F.lit(0)
+        # One number that settles nearly every comparison sorts faster than a date and texts do.
+        within_bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(1 << 20))
+        place = F.shiftleft(day.cast("long") * BUCKETS + F.col("_bucket"), 20) + within_bucket
+        return rows.withColumn("_place", place).repartitionByRange(*self.range_keys)
+
+    @property
+    def range_keys(self) -> tuple[str, ...]:
+        return ("_place", *self.keys)
+
     def changes(self, label: str) -> DataFrame:
         """The rows that the change with this label stored."""
         return self._without_bookkeeping(self._scan([self.versions.find(label)]))
 
-    def upsert(self, rows: DataFrame, label: str | None = None, replaces: str = "true") -> None:
-        """Insert or replace single rows. ``replaces`` may be false for keys known to be new."""
-        self._change(self._flagged(rows, replaces), label)
+    def upsert(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        replaces: str = "true",
+        ranged: bool = False,
+    ) -> None:
+        """Insert or replace single rows. ``replaces`` may be false for keys known to be new.
+
+        ``ranged`` rows still lie as ``in_ranges`` dealt them, and are written from there.
+        """
+        self._change(self._flagged(rows, replaces, *(["_place"] if ranged else [])), label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self.upsert(rows, label, replaces="false")
@@ -215,7 +259,10 @@ class KeyedTable:
     def _publish(self, rows: DataFrame, label: str) -> None:
         layout = self._layout(with_date=True)
         with self.versions.publishing(label) as folder, ExitStack() as held:
-            if layout:
+            if "_place" in rows.columns:
+                rows = rows.sortWithinPartitions(*self.range_keys).drop("_place")
+                rows = rows.withColumns(layout)
+            elif layout:
                 # A sort reads its input twice, first to choose its ranges.
                 rows = rows.withColumns(layout).persist()
                 held.callback(rows.unpersist)
@@ -229,8 +276,8 @@ class KeyedTable:
             layout["_bucket"] = F.pmod(F.hash(*self.bucket_by), F.lit(BUCKETS))
         return layout
 
-    def _flagged(self, rows: DataFrame, replaces: str) -> DataFrame:
-        return rows.selectExpr(*self._columns, f"{replaces} AS _replaces", "true AS _is_row")
+    def _flagged(self, rows: DataFrame, replaces: str, *kept: str) -> DataFrame:
+        return rows.selectExpr(*self._columns, f"{replaces} AS _replaces", "true AS _is_row", *kept)
 
     def _without_bookkeeping(self, rows: DataFrame, *kept: str) -> DataFrame:
         return rows.where("_is_row").selectExpr(*self._columns, *kept)
@@ -247,5 +294,14 @@ class KeyedTable:
         return read_table(self.spark, [v.folder for v in versions], schema, self.file_format)
 
 
+def _within(names: Iterable[str], ranges: Sequence[list]) -> Column:
+    """Whether each named column has one of the values listed for it."""
+    if not all(ranges):
+        return F.lit(False)
+    listed = (", ".join(map(_literal, own)) for own in ranges)
+    tests = (f"{name} IN ({values})" for name, values in zip(names, listed))
+    return F.expr(" AND ".join(["true", *tests]))
+
+
 def _literal(value: date | int) -> str:
     return f"DATE '{value}'" if isinstance(value, date) else str(value)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.models.scoring import Forecaster
-from tillcast.operators.cleaning import merge_lines, store_ordering
+from tillcast.operators.cleaning import rival_lines, store_ordering, winning_lines
 from tillcast.operators.features import TRAILING_FEATURES, TRAILING_FEATURES_SCHEMA
 from tillcast.operators.forecasting import forecast_arrays
 from tillcast.operators.monitoring import daily_actuals, point_errors
@@ -160,10 +160,11 @@ def read_latest_features(spark: SparkSession, output: str) -> DataFrame:
 
 def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> None:
     """Store each usable line whose key is new, or is held by a line with a higher id."""
-    stored = clean.touched_by(lines, SALES_KEY, history=True)
+    stored = clean.around(lines, SALES_KEY, history=True)
     stored = stored.select(*SALES_KEY, "line_id", "units_sold", "_version")
-    winners = merge_lines(stored, lines, store_ordering(lines)).where("_version IS NULL")
-    clean.upsert(winners, label, replaces="stored_units IS NOT NULL")
+    rivals = clean.in_ranges(rival_lines(stored, lines, store_ordering(lines)))
+    winners = winning_lines(rivals, clean.range_keys)
+    clean.upsert(winners, label, replaces="stored_units IS NOT NULL", ranged=True)
 
 
 def _units_only(feed: DataFrame) -> DataFrame:

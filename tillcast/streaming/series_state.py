@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.frames import join_on
 from tillcast.operators.features import DEFAULT_LAGS, with_mean_and_deviation
+from tillcast.operators.ordering import last_rows
 from tillcast.operators.series import BY_STORE, history_tail, with_scale
 from tillcast.settings import MIN_FORECAST_ROWS, WEEK, WINDOW
 from tillcast.sources.tables import POINTS_TYPE
@@ -18,7 +19,9 @@ SCHEMA = (
 _MEAN = "sum(row_count * mean) / sum(row_count)"
 # The parts' means add sum(n * (mean - overall)^2). Covariances give that in one pass, and as they
 # are centred, a high level of sales does not drown a small spread.
-_BETWEEN = f"count(*) * (covar_pop(row_count * mean, mean) - {_MEAN} * covar_pop(row_count, mean))"
+_BETWEEN = (
+    f"count(mean) * (covar_pop(row_count * mean, mean) - {_MEAN} * covar_pop(row_count, mean))"
+)
 _MERGED_MOMENTS = (
     "sum(row_count) AS row_count",
     f"{_MEAN} AS mean",
@@ -36,17 +39,20 @@ def advance(states: KeyedTable, clean: KeyedTable, label: str) -> DataFrame:
     """
     keys = BY_STORE.keys
     rows = clean.changes(label)
-    known = states.touched_by(rows, keys)
+    known = states.around(rows, keys)
     displaced = rows.where("stored_units IS NOT NULL").select(*keys)
     if not displaced.isEmpty():
         whole_series = clean.touched_by(displaced, keys)
         rows = join_on(rows, displaced, keys, "left_anti").unionByName(whole_series)
         known = join_on(known, displaced, keys, "left_anti")
 
-    parts = _summarize(rows).unionByName(known, allowMissingColumns=True).groupBy(*keys)
+    arrived = _summarize(rows).withColumn("is_touched", F.lit(True))
+    parts = arrived.unionByName(known, allowMissingColumns=True).groupBy(*keys)
     newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
     recent = F.slice(newest_first, 1, WINDOW).alias("recent")
-    return parts.agg(*map(F.expr, _MERGED_MOMENTS), recent)
+    is_touched = F.bool_or("is_touched").alias("is_touched")
+    merged = parts.agg(*map(F.expr, _MERGED_MOMENTS), recent, is_touched)
+    return merged.where("is_touched").drop("is_touched")
 
 
 def with_latest_features(states: DataFrame) -> DataFrame:
@@ -75,12 +81,21 @@ def sku_profiles(states: DataFrame) -> DataFrame:
 
 
 def _summarize(rows: DataFrame) -> DataFrame:
-    """A store has at most one row of a SKU per day, which bounds the list."""
-    return rows.groupBy(*BY_STORE.keys).agg(
-        F.count("*").alias("row_count"),
+    """Two partial states per series: one with its moments, and one with its last rows.
+
+    Rows are stored by date, so in a large batch a task reads hardly two of one series. They are
+    shuffled once and as they are, since a summary of each would be several times their size.
+    """
+    keys = BY_STORE.keys
+    rows = rows.select(*keys, "sale_date", "units_sold").repartition(*keys)
+    moments = rows.groupBy(*keys).agg(
+        # Both parts must read the same columns to share the shuffle. No clean row lacks a date.
+        F.count("sale_date").alias("row_count"),
         F.avg("units_sold").alias("mean"),
-        F.expr("var_pop(units_sold) * count(*) AS spread"),
+        F.expr("var_pop(units_sold) * count(sale_date) AS spread"),
         F.min("units_sold").alias("lowest"),
         F.max("units_sold").alias("highest"),
-        F.expr("collect_list(struct(sale_date, units_sold AS units)) AS recent"),
     )
+    tails = last_rows(rows, keys, BY_STORE.order, WINDOW).groupBy(*keys)
+    recent = tails.agg(F.expr("collect_list(struct(sale_date, units_sold AS units)) AS recent"))
+    return moments.unionByName(recent, allowMissingColumns=True)
