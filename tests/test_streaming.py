@@ -21,7 +21,7 @@ from tillcast.operators.planning import with_figures
 from tillcast.operators.questions import answer_book
 from tillcast.plans.retailers import RetailerStore
 from tillcast.queries import forecasts, intake_sql, questions_sql, streams, streams_sql
-from tillcast.sources.tables import load_table
+from tillcast.sources.tables import POINTS_TYPE, load_table
 from tillcast.streaming import questions, sales, tills, uploads
 from tillcast.streaming.runner import read_feed
 
@@ -115,3 +115,28 @@ def test_an_older_upload_that_arrives_late_replaces_nothing(spark, tmp_path):
         feed = read_feed(spark, "sales_uploads", str(landing))
         uploads.start_upload_ingest(feed, output).awaitTermination()
     assert uploads.intake_status(RetailerStore(spark, output)).first()[:6] == (1, 3, 2, 1, 30, 60)
+
+
+def test_only_changed_days_that_have_a_forecast_are_scored(spark, tmp_path, monkeypatch):
+    scored, daily_actuals = [], sales.daily_actuals
+
+    def recording(sold):
+        scored.append(sold.count())
+        return daily_actuals(sold)
+
+    monkeypatch.setattr(sales, "daily_actuals", recording)
+    north = [sale(offset, 2, store_id="north") for offset in range(30)]
+    late = [sale(11, 1, store_id="south"), sale(25, 1, store_id="south"), north[10]]
+    points = [(line["sale_date"], 5.0) for line in north[10:12]]
+    records = spark.createDataFrame(
+        [(north[9]["sale_date"], north[9]["sku_id"], "Dairy", points)],
+        f"run_date date, sku_id string, category string, points {POINTS_TYPE}",
+    )
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for number, lines in enumerate([north, late]):
+        pq.write_table(arrow_table("retail_sales", lines), landing / f"{number}.parquet")
+        feed = read_feed(spark, "retail_sales", str(landing))
+        sales.start_forecast_error(feed, records, output).awaitTermination()
+    assert scored == [2, 2]
+    assert sales.forecast_errors_table(spark, output).read().first()[2:6] == (2, 10, 5, 2.5)

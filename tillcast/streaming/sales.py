@@ -6,6 +6,7 @@ that changed is then brought forward from those rows, not recomputed from all hi
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillcast.models.scoring import Forecaster
 from tillcast.operators.cleaning import rival_lines, store_ordering, winning_lines
 from tillcast.operators.features import TRAILING_FEATURES, TRAILING_FEATURES_SCHEMA
 from tillcast.operators.forecasting import forecast_arrays
-from tillcast.operators.monitoring import daily_actuals, point_errors
+from tillcast.operators.monitoring import daily_actuals, forecast_points, point_errors
 from tillcast.operators.series import BY_STORE, SKU
 from tillcast.sources.tables import CLEAN_SALES_SCHEMA, SALES_KEY
 from tillcast.sources.versions import KeyedTable
@@ -118,17 +119,19 @@ def start_forecast_error(
     """Keep the error of the issued ``records`` current, per run and category.
 
     A further store's line revises a day's sales, so errors are kept per day. A batch scores
-    only its own days again, and the totals follow from that small table.
+    only the forecast days that it changed, and the totals follow from that small table.
     """
     spark = feed.sparkSession
     clean, errors = units_table(spark, output), forecast_errors_table(spark, output)
     daily_errors = daily_errors_table(spark, output)
+    forecast_days = _days(forecast_points(records))
 
     def update(lines: DataFrame, label: str) -> None:
         absorb(lines, clean, label)
-        days_of_batch = [day for (day,) in lines.select("sale_date").dropna().distinct().collect()]
-        sold = clean.read(F.col("sale_date").isin(days_of_batch))
-        points = point_errors(records, daily_actuals(sold), "category")
+        changed_days = sorted(forecast_days & _days(clean.changes(label)))
+        is_changed = F.col("sale_date").isin(changed_days)
+        sold = clean.read(is_changed)
+        points = point_errors(records, daily_actuals(sold), "category").where(is_changed)
         days = points.groupBy(*daily_errors.keys).agg(
             F.count("*").alias("point_count"),
             F.sum("units").alias("forecast_units"),
@@ -167,5 +170,9 @@ def absorb(lines: DataFrame, clean: KeyedTable, label: str) -> None:
     clean.upsert(winners, label, replaces="stored_units IS NOT NULL", ranged=True)
 
 
+def _days(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select("sale_date").dropna().distinct().collect()}
+
+
 def _units_only(feed: DataFrame) -> DataFrame:
     return feed.select("line_id", *SALES_KEY, "units_sold")
